@@ -9,30 +9,48 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The spellings of a missing value in the exports: those that pandas reads as missing by default.
+EXPORT_NULL_MARKERS = (
+    "", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "None",
+    "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
+
 
 @dataclass(frozen=True)
 class Dialect:
     """How a source writes text inside quotes, and which whole fields mean null.
 
     ``quoted_text`` matches what stands between a field's quotes. ``escape`` matches one escape
-    sequence in it, and captures the character that it stands for.
+    sequence in it, and captures the character that it stands for. Null markers hold no commas.
     """
 
     quoted_text: str
     escape: str
     null_markers: tuple[str, ...] = ("",)
 
+    def split(self, line: Column) -> Column:
+        """The fields of a line, unquoted and untrimmed. An unclosed quote runs to its end."""
+        body = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+        field = F.lit(f'(?s),("{self.quoted_text}[^,]*+|[^,]*+)')
+        raw_fields = F.regexp_extract_all(F.concat(F.lit(","), body), field, 1)
+        unquoted = F.transform(raw_fields, self._unquote)
+        return F.when(line.contains('"'), unquoted).otherwise(F.split(body, ","))
 
-# The spellings of a missing value in the exports: those that pandas reads as missing by default.
-EXPORT_NULL_MARKERS = (
-    "", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "None",
-    "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
-)
+    def has_value(self, field: Column) -> Column:
+        """Whether a field is no null marker; null if the field is missing."""
+        return ~F.array_contains(F.split(F.lit(",".join(self.null_markers)), ","), field)
+
+    def _unquote(self, raw: Column) -> Column:
+        inner = F.regexp_replace(raw, f'(?s)\\A"({self.quoted_text})"?', "$1")
+        unescaped = F.regexp_replace(inner, self.escape, "$1")
+        return F.when(raw.startswith('"'), unescaped).otherwise(raw)
 
-# The quantifiers are possessive so that a field of any length is matched without recursion.
+
+# The sales feed escapes with a backslash; the exports double their quotes. The quantifiers are
+# possessive so that a field of any length is matched without recursion.
 FEED = Dialect(quoted_text=r'(?:[^"\\]++|\\.?)*+', escape=r'\\(["\\])')
 EXPORT = Dialect(quoted_text=r'(?:[^"]++|"")*+', escape=r'"(")', null_markers=EXPORT_NULL_MARKERS)
 
@@ -40,33 +58,3 @@ EXPORT = Dialect(quoted_text=r'(?:[^"]++|"")*+', escape=r'"(")', null_markers=EX
 def is_empty_line(line: Column) -> Column:
     """Whether a line holds nothing but its line end, and so is neither header nor record."""
     return line.isin("", "\r")
-
-
-def split_fields(line: Column, dialect: Dialect) -> Column:
-    """The fields of a line, unquoted and untrimmed, with null for each null marker.
-
-    A quote that is never closed runs to the end of the line.
-    """
-    body = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    field = F.lit(f'(?s),("{dialect.quoted_text}[^,]*+|[^,]*+)')
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), body), field, 1)
-    fields = F.when(
-        line.contains('"'), F.transform(quoted_fields, lambda raw: _unquote(raw, dialect))
-    ).otherwise(F.split(body, ","))
-    return F.transform(fields, lambda text: F.when(~text.isin(*dialect.null_markers), text))
-
-
-def _unquote(raw: Column, dialect: Dialect) -> Column:
-    inner = F.regexp_replace(raw, f'(?s)\\A"({dialect.quoted_text})"?', "$1")
-    return F.when(raw.startswith('"'), F.regexp_replace(inner, dialect.escape, "$1")).otherwise(raw)
-
-
-def with_fields(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Add ``fields``, the split ``line_text``; it is null for an empty line.
-
-    Exploding a one-element array keeps the rows as they are, but stops Catalyst from copying the
-    split into every filter that mentions a field, so each line is split once.
-    """
-    line = F.col("line_text")
-    fields = F.when(~is_empty_line(line), split_fields(line, dialect))
-    return lines.withColumn("fields", F.explode(F.array(fields)))

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,11 +26,3 @@ def calendar_date() -> Column:
     zero = F.lit(0)
     midnight = F.try_make_timestamp_ntz("sale_year", "sale_month", "sale_day", zero, zero, zero)
     return F.when(F.col("sale_year").between(1000, 9999), midnight.cast("date"))
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
-def any_null(columns: Iterable[str]) -> Column:
-    return any_of(F.isnull(column) for column in columns)

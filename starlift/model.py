@@ -37,7 +37,9 @@ SALE_SCHEMA = _schema(
 SALE_COLUMNS = tuple(SALE_SCHEMA.names)
 
 # A sale with the number of the delivery that appended it to the source.
-DELIVERED_SALE_SCHEMA = StructType([*SALE_SCHEMA.fields, StructField("load_no", INT)])
+DELIVERED_SALE_SCHEMA = StructType([*SALE_SCHEMA, *_schema(load_no=INT)])
+
+SILVER_SCHEMA = StructType([*SALE_SCHEMA, *_schema(model_category=TEXT, rev_per_unit=DOUBLE)])
 
 # The header name under which a sales file holds each sale column.
 FEED_HEADERS = {

@@ -2,25 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlift.model import Dimension
 from starlift.operators.keys import assign_keys, number_after
 from starlift.operators.lookup import Keyed, keyed
-from starlift.operators.merge import merge, take_greatest, take_incoming
+from starlift.operators.merge import merge, merge_unique, take_greatest, take_incoming
+from starlift.operators.repeats import greatest_per_key
 from starlift.session import checkpoint_with
-
-
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """For each key, the row that is greatest by ``columns`` in their order, nulls lowest.
-
-    An aggregate rather than a window, so a hot key is reduced before the shuffle.
-    """
-    greatest = F.max(F.struct(*columns)).alias("_greatest")
-    return rows.groupBy(*keys).agg(greatest).select(*keys, "_greatest.*")
+from starlift.sources.snapshots import Snapshot, SnapshotTable
 
 
 def current_members(rows: DataFrame, dimension: Dimension) -> DataFrame:
@@ -29,35 +20,43 @@ def current_members(rows: DataFrame, dimension: Dimension) -> DataFrame:
     That row's recency columns come along as ``last_<column>``, so that a later load can tell
     whether what it brings is newer.
     """
-    identified = rows.where(F.col(dimension.id).isNotNull())
+    identified = rows.where(F.isnotnull(dimension.id))
     if not dimension.recency:
         return identified.select(dimension.id, *dimension.attributes).distinct()
     newest = greatest_per_key(identified, [dimension.id], dimension.recency + dimension.attributes)
     return newest.withColumnsRenamed({column: f"last_{column}" for column in dimension.recency})
 
 
-def upsert_members(
-    stored: DataFrame | None, rows: DataFrame, dimension: Dimension, whole_history: bool = True
-) -> DataFrame:
-    """The dimension after a load: known members updated, new ones keyed above the stored keys.
+def load_dimension(
+    table: SnapshotTable, rows: DataFrame, dimension: Dimension, whole_history: bool = True
+) -> Snapshot:
+    """Create the dimension's table from ``rows``, or merge their members into it.
 
-    If ``rows`` are the whole history, their attributes always win. If they are only an increment,
-    they win where they are newer, so that a late row never brings back an old name.
+    Known members are updated, new ones are keyed above the stored keys, and none is deleted. If
+    ``rows`` are the whole history, their attributes always win. If they are only an increment, they
+    win where they are newer, so that a late row never brings back an old name.
+
+    A table that was not created here may hold an id under several keys. All of them are updated.
     """
-    members = current_members(rows, dimension)
-    if stored is None:
+    members, ids = current_members(rows, dimension), [dimension.id]
+    update = take_greatest if dimension.recency and not whole_history else take_incoming
+    base = table.current()
+    is_unique = base is None or base.is_unique_by(ids)
+    if base is None:
         merged = members.withColumn(dimension.key, F.lit(None).cast("bigint"))
+    elif is_unique:
+        merged = merge_unique(base.read(), members, ids, update)
     else:
-        update = take_incoming if whole_history else take_greatest
-        merged = merge(stored, keyed(members, dimension.id), update)
-    return assign_keys(merged, dimension.key, dimension.id)
+        merged = merge(base.read(), keyed(members, *ids), update)
+    numbered = assign_keys(merged, dimension.key, dimension.id)
+    return table.publish(numbered, base, unique_by=ids if is_unique else None)
 
 
 def new_member_keys(stored: DataFrame, rows: DataFrame, dimension: Dimension) -> DataFrame:
     """The ids in ``rows`` that ``stored`` lacks, numbered on from its greatest key."""
-    ids = rows.select(dimension.id).dropna().withColumn(dimension.key, F.lit(None).cast("bigint"))
+    ids = rows.select(dimension.id).dropna()
     held = (
-        ids.unionByName(stored.select(dimension.id, dimension.key))
+        ids.unionByName(stored.select(dimension.id, dimension.key), allowMissingColumns=True)
         .groupBy(dimension.id)
         .agg(F.max(dimension.key).alias(dimension.key))
     )
@@ -68,8 +67,21 @@ def new_member_keys(stored: DataFrame, rows: DataFrame, dimension: Dimension) ->
     )
 
 
+def keys_by_id(stored: Snapshot, dimension: Dimension) -> Keyed:
+    """The lookup from business id to surrogate key."""
+    if not stored.is_unique_by([dimension.id]):
+        return least_keys(stored.read(), dimension)
+    return Keyed(stored.read().select(dimension.id, dimension.key), (dimension.id,), stored.size)
+
+
+def members_by_key(stored: Snapshot, dimension: Dimension) -> Keyed:
+    """The lookup from surrogate key to business id and attributes."""
+    members = stored.read().select(dimension.key, dimension.id, *dimension.attributes)
+    return Keyed(members, (dimension.key,), stored.size)
+
+
 def least_keys(stored: DataFrame, dimension: Dimension) -> Keyed:
     """Each id with its least key: a lookup that multiplies no row even where ids are repeated."""
-    held = stored.where(F.col(dimension.id).isNotNull())
+    held = stored.where(F.isnotnull(dimension.id))
     least = held.groupBy(dimension.id).agg(F.min(dimension.key).alias(dimension.key))
     return keyed(least, dimension.id)

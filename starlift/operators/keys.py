@@ -24,7 +24,8 @@ def running_total(
     to make both passes see the same one.
     """
     range_count = min(max(math.ceil(row_count / ROWS_PER_RANGE), 1), MAX_RANGES)
-    ranged = rows.repartitionByRange(range_count, order).withColumn("_range", F.spark_partition_id())
+    ranged = rows.repartitionByRange(range_count, order)
+    ranged = ranged.withColumn("_range", F.spark_partition_id())
     before = F.lit(0)
     if range_count > 1:
         ranged = checkpoint(ranged)

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlift.functions.sizes import total_bytes
-from starlift.session import checkpoint_with
+from starlift.operators.skew import hot_key_tests
+from starlift.session import checkpoint_with, shuffle_partitions
 
 BROADCAST_SETTING = "spark.starlift.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -53,8 +54,9 @@ def lookup(rows: DataFrame, *tables: Keyed) -> DataFrame:
     """Add the other columns of each table to ``rows``: a left join that keeps every row once."""
     small = [table for table in tables if table.fits_broadcast]
     large = [table for table in tables if not table.fits_broadcast]
-    for table, hot in zip(large, _hot_hashes(rows, large), strict=True):
-        rows = _salted_join(rows, table, hot)
+    hot_tests = hot_key_tests(rows, [table.keys for table in large], HOT_SHARE)
+    for table, is_hot in zip(large, hot_tests, strict=True):
+        rows = _salted_join(rows, table, is_hot)
     for table in small:
         rows = join_on(rows, F.broadcast(table.rows), table.keys, "left", table.null_safe)
     return rows
@@ -69,7 +71,7 @@ def matching(rows: DataFrame, table: Keyed) -> DataFrame:
 def unmatched(table: Keyed, rows: DataFrame) -> DataFrame:
     """The rows of ``table`` whose key doesn't occur in ``rows``.
 
-    If ``table`` is small, so are the keys that it shares with ``rows``, and ``rows`` is only scanned.
+    If ``table`` is small, so are the keys that the two share, and ``rows`` needs no shuffle.
     """
     present = rows.select(*table.keys)
     if table.fits_broadcast:
@@ -82,38 +84,21 @@ def unmatched(table: Keyed, rows: DataFrame) -> DataFrame:
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:
-    """Join on columns of the same name, keeping those of ``left``."""
+    """Join on columns of the same name, which the result holds once."""
     other = {key: f"_other_{key}" for key in keys}
     equal = [
-        F.col(key).eqNullSafe(F.col(name)) if null_safe else F.col(key) == F.col(name)
+        F.equal_null(key, name) if null_safe else F.col(key) == F.col(name)
         for key, name in other.items()
     ]
-    return left.join(right.withColumnsRenamed(other), equal, how).drop(*other.values())
+    joined = left.join(right.withColumnsRenamed(other), equal, how)
+    if how == "full":
+        joined = joined.withColumns({key: F.coalesce(key, name) for key, name in other.items()})
+    return joined.drop(*other.values())
 
 
-def hash_is_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
-    """Whether the ``xxhash64`` of the key columns is one of ``hashes``.
-
-    Written as SQL because ``isin`` makes one call to the JVM for every value.
-    """
-    if not hashes:
-        return F.lit(False)
-    columns = ", ".join(f"`{key}`" for key in keys)
-    return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in hashes)})")
-
-
-def _hot_hashes(rows: DataFrame, tables: Sequence[Keyed]) -> list[list[int]]:
-    """For each table, the hashes of the keys that may be hot in ``rows``, found in one pass."""
-    if not tables:
-        return []
-    hashes = rows.select(*(F.xxhash64(*t.keys).alias(f"hash_{i}") for i, t in enumerate(tables)))
-    return list(hashes.freqItems(hashes.columns, HOT_SHARE).first())
-
-
-def _salted_join(rows: DataFrame, table: Keyed, hot: list[int]) -> DataFrame:
+def _salted_join(rows: DataFrame, table: Keyed, is_hot: Column) -> DataFrame:
     """A hot row's salt is its input partition: it parts equal rows, and a retry repeats it."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = hash_is_among(table.keys, hot)
+    salts = shuffle_partitions(rows.sparkSession)
     spread = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copied = table.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from starlift.functions.delimited import FEED, Dialect, is_empty_line, with_fields
-from starlift.functions.values import parse_as
+from starlift.functions.delimited import FEED, Dialect, is_empty_line
 from starlift.model import FEED_HEADERS, SALE_SCHEMA
+from starlift.operators.fields import with_fields, with_typed_columns
 from starlift.operators.lookup import keyed, lookup
 
 
@@ -23,7 +23,7 @@ def map_columns(
     """Add the columns of ``schema`` to numbered lines, and say what is wrong with each record.
 
     A file's first non-empty line is its header. ``headers`` gives the header name of each column;
-    it is found in any place and case, and unmapped fields are dropped. Every line is returned, with:
+    it is found in any place and case, and unmapped fields are dropped. Every line comes back with:
 
     * ``is_record``: false for the header and for empty lines;
     * ``header_ok``: whether the file's header holds each mapped name exactly once;
@@ -31,44 +31,26 @@ def map_columns(
     * ``bad_column``: for 'number', the first column whose value doesn't fit its type.
     """
     layouts = _file_layouts(lines, [headers[name] for name in schema.names], dialect)
-    split = lookup(with_fields(lines, dialect), keyed(layouts, "file_name"))
-    texts = {
-        name: F.get("fields", F.get("places", index)) for index, name in enumerate(schema.names)
-    }
-    typed = split.withColumns({f.name: parse_as(texts[f.name], f.dataType) for f in schema})
+    split = with_fields(lookup(lines, keyed(layouts, "file_name")), dialect)
+    places = [F.get("places", index) for index in range(len(schema))]
 
     is_record = F.isnotnull("fields") & (F.col("line_no") > F.col("header_line"))
     reason = (
-        F.when(~F.col("is_record"), None)
+        F.when(~is_record, None)
         .when(~F.col("header_ok"), "header")
         .when(F.size("fields") != F.col("header_width"), "field_count")
         .when(F.isnotnull("misfit"), "number")
     )
     return (
-        typed.withColumns({"is_record": is_record, "misfit": first_misfit(texts, schema)})
-        .withColumn("reason", reason)
+        with_typed_columns(split, schema, places, dialect)
+        .withColumns({"is_record": is_record, "reason": reason})
         .withColumn("bad_column", F.when(F.col("reason") == "number", F.col("misfit")))
         .select(*lines.columns, *schema.names, "is_record", "header_ok", "reason", "bad_column")
     )
 
 
-def is_good_record() -> Column:
-    """Whether a mapped line is a record with nothing wrong."""
-    return F.col("is_record") & F.isnull("reason")
-
-
-def first_misfit(texts: Mapping[str, Column], schema: StructType) -> Column:
-    """The name of the first typed column that is null although its field had a text."""
-    misfits = [
-        F.when(texts[field.name].isNotNull() & F.isnull(field.name), field.name)
-        for field in schema
-        if not isinstance(field.dataType, StringType)
-    ]
-    return F.coalesce(*misfits, F.lit(None).cast("string"))
-
-
 def file_ledger(mapped: DataFrame) -> DataFrame:
-    """For each file of the mapped lines, whether it can load whole and where it first goes wrong."""
+    """For each file of the mapped lines, whether it can load whole and where it first fails."""
     is_bad = F.isnotnull("reason")
     files = mapped.groupBy("file_name", "header_ok").agg(
         F.count_if("is_record").alias("record_count"),

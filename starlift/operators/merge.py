@@ -8,7 +8,8 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlift.operators.lookup import Keyed, keyed, lookup, unmatched
+from starlift.operators.lookup import Keyed, join_on, keyed, lookup, unmatched
+from starlift.session import checkpoint_with
 from starlift.sources.snapshots import Snapshot, SnapshotTable
 
 # Takes the stored and the incoming values, as structs of the source's other columns in its order,
@@ -17,7 +18,14 @@ Update = Callable[[Column, Column], Column]
 
 
 class AmbiguousMergeError(ValueError):
-    """Several source rows share a key, so the outcome would depend on their order."""
+    """Several source rows share a key, so the outcome would depend on their order.
+
+    ``conflicts`` holds each such key with its ``row_count``.
+    """
+
+    def __init__(self, conflicts: DataFrame, count: int) -> None:
+        super().__init__(f"the merge source holds {count} of its keys more than once")
+        self.conflicts = conflicts
 
 
 def take_incoming(stored: Column, incoming: Column) -> Column:
@@ -29,56 +37,86 @@ def take_greatest(stored: Column, incoming: Column) -> Column:
     return F.greatest(stored, incoming)
 
 
+def unambiguous(rows: DataFrame, *keys: str, null_safe: bool = False) -> Keyed:
+    """``rows`` as a merge source, or ``AmbiguousMergeError`` if a key that can match repeats."""
+    matchable = rows if null_safe else rows.dropna(subset=list(keys))
+    counted = matchable.groupBy(*keys).agg(F.count("*").alias("row_count"))
+    conflicts, found = checkpoint_with(counted.where("row_count > 1"), count=F.count("*"))
+    if found["count"]:
+        raise AmbiguousMergeError(conflicts, found["count"])
+    return keyed(rows, *keys, null_safe=null_safe)
+
+
 def merge(target: DataFrame, source: Keyed, update: Update = take_incoming) -> DataFrame:
     """The rows of ``target`` after merging ``source`` into them. Nothing is deleted.
 
     Every target row with a matching key is updated, also if several share it. Columns that only
     the target has keep their value, and are null in inserted rows. This is a lookup and an anti
-    join rather than one full outer join, because that could neither broadcast a small source nor
-    split a hot key.
+    join, because a full outer join could neither broadcast a small source nor split a hot key.
     """
-    values = [field for field in source.rows.schema if field.name not in source.keys]
-    names = [field.name for field in values]
-    updated = target
-    if values:
-        added = {f.name: F.lit(None).cast(f.dataType) for f in values if f.name not in target.columns}
-        packed = source.rows.select(*source.keys, F.struct(*names).alias("_incoming"))
-        stored, incoming = F.struct(*names), F.col("_incoming")
-        updated = (
-            lookup(target.withColumns(added), replace(source, rows=packed))
-            .withColumn("_new", F.when(incoming.isNull(), stored).otherwise(update(stored, incoming)))
-            .withColumns({name: F.col("_new")[name] for name in names})
-            .drop("_incoming", "_new")
-        )
+    values = [name for name in source.rows.columns if name not in source.keys]
+    incoming = replace(source, rows=_packed(source.rows, source.keys, values))
+    updated = _updated(lookup(_widened(target, source.rows), incoming), values, update)
     return updated.unionByName(unmatched(source, target), allowMissingColumns=True)
 
 
-def require_unique(source: Keyed) -> None:
-    """Raise ``AmbiguousMergeError`` if a key that can match is held by several rows."""
-    rows = source.rows if source.null_safe else source.rows.dropna(subset=list(source.keys))
-    counted = rows.groupBy(*source.keys).agg(F.count("*").alias("source_rows"))
-    example = counted.where("source_rows > 1").first()
-    if example is not None:
-        raise AmbiguousMergeError(f"the merge source repeats a key: {example.asDict()}")
-
-
-def merge_into(
-    table: SnapshotTable,
-    rows: DataFrame,
+def merge_unique(
+    target: DataFrame,
+    source: DataFrame,
     keys: Sequence[str],
     update: Update = take_incoming,
     null_safe: bool = False,
-    **notes: object,
+) -> DataFrame:
+    """``merge`` as one full outer join, for when neither side repeats a key, so none is hot."""
+    values = [name for name in source.columns if name not in keys]
+    stored = _widened(target, source).withColumn("_is_stored", F.lit(True))
+    joined = join_on(stored, _packed(source, keys, values), keys, "full", null_safe)
+
+    def update_or_insert(old: Column, new: Column) -> Column:
+        return F.when(F.col("_is_stored"), update(old, new)).otherwise(new)
+
+    return _updated(joined, values, update_or_insert).drop("_is_stored")
+
+
+def merge_into(
+    table: SnapshotTable, source: Keyed, update: Update = take_incoming, **notes: object
 ) -> Snapshot:
-    """Merge ``rows`` into a stored table, which is created if missing.
+    """Merge ``source`` into a stored table, which is created if missing.
 
-    An ambiguous source is refused before anything is written. If the table has sections, they must
-    follow from ``keys``; only those that ``rows`` fall into are rewritten.
+    If the table has sections, they must follow from the keys; only those that the source falls
+    into are rewritten. A table that has only ever taken null-safe merges can't repeat a key.
     """
-    source = keyed(rows, *keys, null_safe=null_safe)
-    require_unique(source)
-    return table.revise(
-        lambda stored: source.rows if stored is None else merge(stored, source, update),
-        near=source.rows,
-        **notes,
+    base = table.current()
+    is_unique = source.null_safe and (base is None or base.is_unique_by(source.keys))
+    notes["unique_by"] = source.keys if is_unique else None
+    if base is None:
+        return table.publish(source.rows, None, **notes)
+
+    touched = base.folders_near(source.rows)
+    stored = base.read(touched)
+    if is_unique and not source.fits_broadcast:
+        merged = merge_unique(stored, source.rows, source.keys, update, null_safe=True)
+    else:
+        merged = merge(stored, source, update)
+    return table.publish(merged, base, replacing=touched, **notes)
+
+
+def _widened(target: DataFrame, source: DataFrame) -> DataFrame:
+    """``target`` with a null column for each that only ``source`` has."""
+    lacking = [column for column in source.schema if column.name not in target.columns]
+    return target.withColumns({c.name: F.lit(None).cast(c.dataType) for c in lacking})
+
+
+def _packed(source: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The values travel as one struct, so that a miss differs from a match with null values."""
+    return source.select(*keys, F.struct(*values).alias("_incoming"))
+
+
+def _updated(joined: DataFrame, values: Sequence[str], update: Update) -> DataFrame:
+    stored, incoming = F.struct(*values), F.col("_incoming")
+    merged = F.when(incoming.isNull(), stored).otherwise(update(stored, incoming))
+    return (
+        joined.withColumn("_merged", merged)
+        .withColumns({name: F.col("_merged")[name] for name in values})
+        .drop("_incoming", "_merged")
     )

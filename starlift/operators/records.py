@@ -6,15 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starlift.functions.delimited import EXPORT, is_empty_line, with_fields
-from starlift.functions.values import is_number, json_number, json_string, parse_as
+from starlift.functions.delimited import EXPORT
+from starlift.functions.values import is_number, json_number, json_string
 from starlift.model import DATA_FILE_PREFIX, RETAIL_SCHEMAS
-from starlift.operators.dimension import greatest_per_key
-from starlift.operators.mapping import first_misfit
+from starlift.operators.fields import with_fields, with_typed_columns
+from starlift.operators.repeats import greatest_per_key
 from starlift.sources.catalog import Catalog
 
 FILE = ("dataset", "file_name")
 
+# Files with greater names are newer, and so are later lines.
+RECORD_ORDER = ("file_name", "line_no")
+
 
 def data_lines(export_lines: DataFrame, *datasets: str) -> DataFrame:
     """The lines of the given datasets' data files."""
@@ -23,91 +26,81 @@ def data_lines(export_lines: DataFrame, *datasets: str) -> DataFrame:
     )
 
 
-def typed_records(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the columns of ``schema`` to the non-empty lines; a missing or unfit value is null.
+def split_records(lines: DataFrame, width: Column | int) -> DataFrame:
+    """Add ``fields``, ``is_record`` (false for an empty line) and ``reason``.
 
-    ``reason`` is 'extra_fields' or 'bad_type' for a record that doesn't fit the schema, else null.
+    The reason is 'extra_fields' for a record with more than ``width`` fields, else null.
     """
-    records = with_fields(lines.where(~is_empty_line(F.col("line_text"))), EXPORT)
-    texts = {name: F.get("fields", index) for index, name in enumerate(schema.names)}
-    reason = F.when(F.size("fields") > len(schema), "extra_fields").when(
-        first_misfit(texts, schema).isNotNull(), "bad_type"
-    )
-    return (
-        records.withColumns({f.name: parse_as(texts[f.name], f.dataType) for f in schema})
-        .withColumn("reason", reason)
-        .drop("fields")
-    )
+    too_wide = F.when(F.size("fields") > width, "extra_fields")
+    split = with_fields(lines, EXPORT)
+    return split.withColumns({"is_record": F.isnotnull("fields"), "reason": too_wide})
+
+
+def typed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Like ``split_records``, with the columns of ``schema`` and the reason 'bad_type'."""
+    split = split_records(lines, len(schema))
+    reason = F.coalesce("reason", F.when(F.isnotnull("misfit"), "bad_type"))
+    typed = with_typed_columns(split, schema, range(len(schema)), EXPORT)
+    return typed.withColumn("reason", reason).drop("fields", "misfit")
 
 
 def retail_records(export_lines: DataFrame, dataset: str) -> DataFrame:
     """The typed records of one retail dataset."""
-    return typed_records(data_lines(export_lines, dataset), RETAIL_SCHEMAS[dataset])
+    lines = data_lines(export_lines, dataset)
+    return typed_lines(lines, RETAIL_SCHEMAS[dataset]).where("is_record")
 
 
 def newest_records(export_lines: DataFrame, dataset: str, *columns: str) -> DataFrame:
-    """Each id of a retail dataset with ``columns`` of its last record. Later files are newer."""
+    """Each id of a retail dataset with ``columns`` of its newest record."""
     record_id = RETAIL_SCHEMAS[dataset].names[0]
     identified = retail_records(export_lines, dataset).where(F.isnotnull(record_id))
-    newest = greatest_per_key(identified, [record_id], ["file_name", "line_no", *columns])
+    newest = greatest_per_key(identified, [record_id], [*RECORD_ORDER, *columns])
     return newest.select(record_id, *columns)
 
 
-def fits_catalog(catalog: Catalog) -> Column:
-    """Whether a split line is a record with no more fields than its dataset has columns."""
-    return F.isnotnull("fields") & (F.size("fields") <= catalog.width())
-
-
 def profile_files(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """For each file: its ``records``, how many are ``too_wide``, and which fields are ``numeric``.
 
     A field is numeric if all its values are numbers, not counting the records that are too wide.
     """
-    split = with_fields(lines.select(*FILE, "line_text"), EXPORT)
-    fits = F.col("fits")
-    numeric = [
-        F.bool_and(F.when(fits, is_number(F.get("fields", index))))
-        for index in range(catalog.max_width)
-    ]
-    return (
-        split.withColumn("fits", fits_catalog(catalog))
-        .groupBy(*FILE)
-        .agg(
-            F.count("fields").alias("records"),
-            (F.count("fields") - F.count_if(fits)).alias("too_wide"),
-            F.array(*numeric).cast("array<boolean>").alias("numeric"),
-        )
+
+    def is_numeric(field: Column) -> Column:
+        return F.bool_and(F.when(F.isnull("reason") & EXPORT.has_value(field), is_number(field)))
+
+    numeric = [is_numeric(F.get("fields", index)) for index in range(catalog.max_width)]
+    split = split_records(lines.select(*FILE, "line_text"), catalog.width())
+    return split.groupBy(*FILE).agg(
+        F.count_if("is_record").alias("records"),
+        F.count("reason").alias("too_wide"),
+        F.array(*numeric).cast("array<boolean>").alias("numeric"),
     )
 
 
-def with_json(lines: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add ``json_text`` to lines that carry their file's ``numeric`` flags.
+def json_lines(lines: DataFrame, catalog: Catalog) -> DataFrame:
+    """Like ``split_records``, with ``json_text``, for lines that carry their file's profile.
 
     The object holds every catalog column, missing ones as explicit nulls; ``null_fields`` and
-    ``number_fields`` count its values. ``fits`` is false for empty and too wide lines, which have no
-    object. The text is put together by hand because one column may be a number in one file and a
-    string in the next, which no single Spark schema can express.
+    ``number_fields`` count its values. The text is put together by hand because one column may be
+    a number in one file and a string in the next, which no single Spark schema can express.
     """
 
-    def member(key: Column, index: Column) -> Column:
-        text = F.get("fields", index)
-        value = (
-            F.when(text.isNull(), "null")
-            .when(F.get("numeric", index), json_number(text))
-            .otherwise(json_string(text))
-        )
-        return F.concat(key, F.lit(":"), value)
-
-    members = F.array_join(F.transform(catalog.json_keys(), member), ",")
-    numbers = F.filter("fields", lambda text, index: text.isNotNull() & F.get("numeric", index))
+    def json_value(key: Column, index: Column) -> Column:
+        field = F.get("fields", index)
+        written = F.when(F.get("numeric", index), json_number(field)).otherwise(json_string(field))
+        return F.when(EXPORT.has_value(field), written)
+
+    def member(key: Column, value: Column) -> Column:
+        return F.concat(key, F.lit(":"), F.coalesce(value, F.lit("null")))
+
+    keys = catalog.json_keys()
+    members = F.array_join(F.zip_with(keys, "values", member), ",")
+    described = {
+        "json_text": F.concat(F.lit("{"), members, F.lit("}")),
+        "null_fields": F.size(F.filter("values", F.isnull)),
+        "number_fields": F.size(F.filter("values", lambda value: ~value.startswith('"'))),
+    }
     return (
-        with_fields(lines, EXPORT)
-        .withColumn("fits", fits_catalog(catalog))
-        .withColumns(
-            {
-                "json_text": F.when(F.col("fits"), F.concat(F.lit("{"), members, F.lit("}"))),
-                "null_fields": catalog.width() - F.size(F.array_compact("fields")),
-                "number_fields": F.size(numbers),
-            }
-        )
+        split_records(lines, catalog.width())
+        .withColumn("values", F.transform(keys, json_value))
+        .withColumns(described)
     )

@@ -1,32 +1,38 @@
-"""Working with tables in which equal rows repeat, possibly very often.
+"""Working with tables in which keys or whole rows repeat, possibly very often.
 
-Equal rows are counted, which shrinks them before the shuffle, and are written out again at the end.
+Repeats are reduced by aggregates rather than windows, so a hot group shrinks before the shuffle.
+Where all copies are wanted, they travel as a count and are written out again at the end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlift.session import stage
+from starlift.session import shuffle_partitions, stage
 
 COPIES_PER_CHUNK = 10_000
 
 
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """For each key, the row that is greatest by ``columns`` in their order, nulls lowest."""
+    greatest = F.max(F.struct(*columns)).alias("_greatest")
+    return rows.groupBy(*keys).agg(greatest).select(*keys, "_greatest.*")
+
+
 def repeat_rows(counted: DataFrame, copies: str) -> DataFrame:
-    """Each row as often as its column ``copies`` says. ``counted`` is read twice, so store it first.
+    """Each row as often as its column ``copies`` says. ``counted`` is read twice, so store it.
 
     A very frequent row is cut into chunks, which are shuffled so that many tasks expand it.
     """
     count = F.col(copies)
     left = F.explode(F.sequence(count, F.lit(1), F.lit(-COPIES_PER_CHUNK)))
-    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = (
         counted.where(count > COPIES_PER_CHUNK)
         .withColumn(copies, left)
-        .repartition(tasks, *counted.columns)
+        .repartition(shuffle_partitions(counted.sparkSession), *counted.columns)
         .withColumn(copies, F.least(count, F.lit(COPIES_PER_CHUNK)))
     )
     return (
@@ -69,7 +75,7 @@ def split_resent(
             }
         )
     )
-    is_first: Column = F.col(delivery) == F.col(first)
+    is_first = F.col(delivery) == F.col(first)
     return (
         repeat_rows(counted.where(is_first).drop(first), "_copies"),
         repeat_rows(counted.where(~is_first).drop("resent_copies"), "_copies"),

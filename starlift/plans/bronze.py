@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlift.functions.sales import has_proper_date_id
 from starlift.model import SALE_COLUMNS, SALE_SCHEMA
 from starlift.operators.repeats import surplus_rows
 from starlift.operators.watermark import (
@@ -22,47 +23,11 @@ from starlift.operators.watermark import (
 )
 from starlift.session import checkpoint_with, local_frame, observe
 from starlift.sources import filesystem
-from starlift.sources.snapshots import SnapshotTable
+from starlift.sources.control import MarkStore
 
 # The source table, or a function that fetches its rows above a mark (for a database).
 Source = DataFrame | Callable[[str | None], DataFrame]
 
-_FIRST_BATCH = "first"
-
-
-class MarkStore(Protocol):
-    """Where the high-water mark is kept between loads."""
-
-    def read(self) -> str | None: ...
-
-    def advance(self, mark: str | None) -> None: ...
-
-
-@dataclass(frozen=True)
-class ControlTable:
-    """The high-water mark, kept as a one-row table with the column ``last_load``."""
-
-    table: SnapshotTable
-
-    def create(self) -> None:
-        """Create the table, without a mark, unless it exists."""
-        if self.table.current() is None:
-            self.table.publish(self._row(None), None, last_load=None)
-
-    def read(self) -> str | None:
-        stored = self.table.current()
-        return stored.notes["last_load"] if stored else None
-
-    def advance(self, mark: str | None) -> None:
-        """Store ``mark``, unless it is null or no higher than the stored one."""
-        base = self.table.current()
-        stored = base.notes["last_load"] if base else None
-        if mark is not None and (stored is None or mark > stored):
-            self.table.publish(self._row(mark), base, last_load=mark)
-
-    def _row(self, mark: str | None) -> DataFrame:
-        return local_frame(self.table.spark, [(mark,)], "last_load string")
-
 
 class Batch(NamedTuple):
     """What one copy wrote: the rows with ``lower < date_id <= upper``."""
@@ -77,14 +42,18 @@ class Batch(NamedTuple):
 class Bronze:
     """The bronze folder, together with the mark that says how far it reaches.
 
-    A batch is named after the mark from which it starts, and counts only once the mark has moved on.
-    So a load that stops before it stores its mark leaves nothing visible, and the next load, which
-    starts from the same mark, replaces that batch instead of adding its rows twice.
+    A batch is named after the mark from which it starts, and counts only once the mark has moved
+    on. So a load that stops before it stores its mark leaves nothing visible, and the next load,
+    which starts from the same mark, replaces that batch instead of adding its rows twice.
+
+    One misspelt date id such as 'dt04050' sorts above all proper ones, and as the mark it would
+    hide every later delivery. With ``proper_dates_only``, such rows are left to ``backfill``.
     """
 
     spark: SparkSession
     folder: str
     control: MarkStore
+    proper_dates_only: bool = False
 
     def copy_increment(self, source: Source) -> Batch:
         """Copy the rows above the mark, then raise the mark."""
@@ -99,7 +68,8 @@ class Bronze:
         next load.
         """
         lower = self.control.read()
-        pending = slice_between(source(lower) if callable(source) else source, lower, None)
+        rows = source(lower) if callable(source) else source
+        pending = slice_between(rows.where(~self._is_held_back()), lower, None)
         upper = greatest_value(pending, "date_id")
         name = _batch_after(lower)
         if upper is None:
@@ -109,15 +79,13 @@ class Bronze:
     def replay(self, source: DataFrame) -> DataFrame:
         """Load ``source`` as if a copy had run after each of its deliveries; return the run log.
 
-        Each run's mark follows from the deliveries before it, so one pass writes all the batches,
-        rather than one pass for each delivery.
+        Each run's mark follows from the deliveries before it, so one pass writes the batches of
+        all runs. They lie in one folder, by ``load_no``, and count together once the final mark
+        is stored.
         """
-        marked = with_delivery_marks(source, self.control.read())
-        name = F.coalesce(F.concat(F.lit("after-"), F.sha1("mark_before")), F.lit(_FIRST_BATCH))
-        batches = marked.where(is_on_time()).select(*SALE_COLUMNS, name.alias("batch"))
-        batches.write.option("partitionOverwriteMode", "dynamic").parquet(
-            self.folder, mode="overwrite", partitionBy="batch", compression="snappy"
-        )
+        lower = self.control.read()
+        marked = with_delivery_marks(source.where(~self._is_held_back()), lower)
+        self._write(_batch_after(lower), marked.where(is_on_time()), by=["load_no"])
         run_log = marked.groupBy("load_no", "mark_before", "mark_after").agg(
             F.count_if(is_on_time()).alias("rows_copied"),
             F.count_if(is_late()).alias("late_rows"),
@@ -128,39 +96,42 @@ class Bronze:
         return run_log
 
     def backfill(self, source: DataFrame) -> Batch:
-        """Append, as a batch of their own, the late and undated source rows that bronze lacks.
+        """Append, as a batch of their own, the source rows that the increments have missed.
 
-        Rows above the mark are left to the next increment, which would otherwise copy them again.
+        Rows that the next increment will take are left to it, as it would copy them again.
         """
         mark = self.control.read()
-        covered = source.where(F.isnull("date_id") | (F.col("date_id") <= F.lit(mark)))
+        is_passed = F.isnull("date_id") | (F.col("date_id") <= F.lit(mark)) | self._is_held_back()
+        missing = surplus_rows(source.where(is_passed).select(*SALE_COLUMNS), self.read())
         name = f"backfill-{uuid.uuid4().hex}"
-        missing = surplus_rows(covered.select(*SALE_COLUMNS), self.read())
         return Batch(name, None, mark, self._write(name, missing))
 
     def batches(self) -> list[str]:
         """The names of the batches that count."""
         entries = filesystem.list_folder(self.spark, self.folder)
         unfinished = _batch_after(self.control.read())
-        names = (entry.name.removeprefix("batch=") for entry in entries)
-        return [name for name in names if name != unfinished]
+        return [entry.name for entry in entries if entry.name != unfinished]
 
-    def read(self, batches: list[str] | None = None) -> DataFrame:
-        """The sale columns of the given batches, by default of all that count."""
-        paths = [self._path(name) for name in (self.batches() if batches is None else batches)]
-        if not paths:
+    def read(self, batches: Sequence[str] | None = None) -> DataFrame:
+        """The sales of the given batches, by default of all that count."""
+        names = self.batches() if batches is None else batches
+        if not names:
             return local_frame(self.spark, [], SALE_SCHEMA)
-        return self.spark.read.parquet(*paths)
-
-    def _write(self, name: str, rows: DataFrame) -> int:
-        watched, written = observe(rows.select(*SALE_COLUMNS), count=F.count("*"))
-        watched.write.parquet(self._path(name), mode="overwrite", compression="snappy")
+        reader = self.spark.read.schema(SALE_SCHEMA).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.folder}/{name}" for name in names))
+
+    def _is_held_back(self) -> Column:
+        if not self.proper_dates_only:
+            return F.lit(False)
+        return F.isnotnull("date_id") & ~has_proper_date_id()
+
+    def _write(self, name: str, rows: DataFrame, by: Sequence[str] = ()) -> int:
+        watched, written = observe(rows.select(*SALE_COLUMNS, *by), count=F.count("*"))
+        writer = watched.write.partitionBy(list(by))
+        writer.parquet(f"{self.folder}/{name}", mode="overwrite", compression="snappy")
         return written.get["count"]
 
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/batch={name}"
-
 
 def _batch_after(mark: str | None) -> str:
     """A mark is any text, so the folder name holds its hash."""
-    return _FIRST_BATCH if mark is None else f"after-{hashlib.sha1(mark.encode()).hexdigest()}"
+    return "first" if mark is None else f"after-{hashlib.sha256(mark.encode()).hexdigest()[:32]}"

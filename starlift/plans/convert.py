@@ -1,8 +1,9 @@
 """Converting header-less CSV exports to JSON Lines, one output for each input file.
 
-An export folder holds the catalog and one folder of ``part-*`` files for each dataset. The output of
-a file is ``<target>/dataset=<dataset>/file_name=<file>/``, so a large file is written by many tasks
-and ``spark.read.json`` gives both names back as columns. Null fields are written out.
+An export folder holds the catalog and one folder of ``part-*`` files for each dataset. The output
+of a file is ``<target>/dataset=<dataset>/outcome=accepted/file_name=<file>/``, so a large file is
+written by many tasks; its pieces, in name order, hold the records in the order of the input. Null
+fields are written out.
 """
 
 from __future__ import annotations
@@ -10,35 +11,23 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starlift.model import DATA_FILE_PREFIX
-from starlift.operators.lookup import Keyed, keyed, lookup
-from starlift.operators.records import FILE, data_lines, profile_files, typed_records, with_json
-from starlift.session import local_frame, run_together
+from starlift.operators.lookup import keyed, lookup
+from starlift.operators.records import FILE, data_lines, json_lines, profile_files
+from starlift.session import local_frame, map_together
 from starlift.sources import filesystem
 from starlift.sources.catalog import Catalog
-from starlift.sources.journal import Journal
-from starlift.sources.lines import (
-    TextFile,
-    entry_name,
-    in_file_order,
-    list_files,
-    partition_folder,
-    read_per_file,
-    scan_lines,
-    write_per_file,
-)
+from starlift.sources.lines import TextFile, in_file_order, list_files, scan_lines
+from starlift.sources.outputs import ACCEPTED, write_json_outputs
+from starlift.sources.partitions import partition_folder, partition_value
 
 log = logging.getLogger(__name__)
 
-_QUARANTINE = "line_no bigint, reason string, line_text string"
-
 
 class DatasetReport(NamedTuple):
     """What became of a dataset.
@@ -62,7 +51,7 @@ def report_frame(spark: SparkSession, reports: Sequence[DatasetReport]) -> DataF
 def data_files(spark: SparkSession, source: str, dataset: str) -> list[TextFile]:
     """The data files of a dataset in an export folder; none if it has no folder."""
     for entry in filesystem.list_folder(spark, source):
-        if entry.is_folder and entry_name(entry.name, "dataset") == dataset:
+        if entry.is_folder and partition_value(entry.name, "dataset") == dataset:
             return list_files(spark, entry.path, DATA_FILE_PREFIX)
     return []
 
@@ -92,7 +81,7 @@ def convert_datasets(
         log.log(level, "dataset %s: %s %s", dataset, report.status, report.detail or "")
         return report
 
-    return run_together(spark, convert, names or list(catalog.datasets))
+    return map_together(spark, convert, names or list(catalog.datasets))
 
 
 def _dataset_names(datasets: Sequence[str] | str | None) -> list[str]:
@@ -128,114 +117,41 @@ def _convert_dataset(
         typed = lookup(lines(in_order=True), profile)
     else:
         typed = in_file_order(lookup(lines(in_order=False), profile))
-    output = partition_folder(target, "dataset", dataset)
-    write_per_file(with_json(typed, columns), output, "text", ["json_text"], F.col("fits"))
+    output = partition_folder(target, dataset=dataset)
+    write_json_outputs(json_lines(typed, columns), F.col("json_text"), output)
     return DatasetReport(dataset, "converted", len(files), records)
 
 
 def convert_lines(export_lines: DataFrame, catalog: Catalog, target: str) -> DataFrame:
     """Convert a table of numbered export lines, setting records aside instead of failing datasets.
 
-    Types are inferred for each file. Records with too many fields are logged, file by file. Returns
-    the converted lines with the columns that ``with_json`` adds.
+    Types are inferred for each file. Records with too many fields go to the file's quarantine.
+    Returns the converted lines with the columns that ``json_lines`` adds.
     """
     lines = data_lines(export_lines, *catalog.datasets)
     profile = keyed(profile_files(lines, catalog), *FILE)
-    _log_set_aside(profile)
+    if too_wide := profile.rows.agg(F.sum("too_wide")).first()[0]:
+        log.warning("setting aside %d records with too many fields below %s", too_wide, target)
     typed = lookup(lines, profile).select(*lines.columns, "numeric")
-    ordered = with_json(in_file_order(typed, FILE), catalog)
-    write_per_file(ordered, target, "text", ["json_text"], F.col("fits"), FILE)
-    return with_json(typed, catalog).where("fits")
-
-
-def _log_set_aside(profile: Keyed) -> None:
-    for file in profile.rows.where("too_wide > 0").toLocalIterator():
-        log.warning(
-            "%s/%s: set aside %d records with too many fields",
-            file.dataset,
-            file.file_name,
-            file.too_wide,
-        )
+    in_order = json_lines(in_file_order(typed, FILE), catalog)
+    write_json_outputs(in_order, F.col("json_text"), target, by=["dataset"])
+    return json_lines(typed, catalog).where("is_record AND reason IS NULL")
 
 
 def count_output(spark: SparkSession, target: str) -> DataFrame:
     """Read a conversion's output back: ``records_out`` and ``null_values`` of each file."""
-    schema = "dataset string, file_name string, value string"
+    schema = "dataset string, outcome string, file_name string, value string"
     outputs = [
-        (entry_name(entry.name, "dataset"), file.name, None)
+        (partition_value(entry.name, "dataset"), ACCEPTED, file.name, None)
         for entry in filesystem.list_folder(spark, target)
-        for file in list_files(spark, entry.path)
+        for file in list_files(spark, partition_folder(entry.path, outcome=ACCEPTED))
     ]
     lines = local_frame(spark, outputs, schema)
     if outputs:
-        written = spark.read.schema(schema).text(target).fillna({"dataset": ""})
-        lines = lines.unionByName(written)
+        written = spark.read.schema(schema).text(target).where(F.col("outcome") == ACCEPTED)
+        lines = lines.unionByName(written.fillna({"dataset": ""}))
     values = F.map_values(F.from_json("value", "map<string, string>"))
     nulls = F.when(F.col("value").contains(":null"), F.size(F.filter(values, F.isnull)))
     return lines.groupBy(*FILE).agg(
         F.count("value").alias("records_out"), F.sum(nulls.otherwise(0)).alias("null_values")
     )
-
-
-@dataclass(frozen=True)
-class TypedConversion:
-    """Converts one dataset with a fixed ``schema``, so that all its files get the same types.
-
-    Each record goes either to the JSON output below ``target`` or, with its raw line and the reason,
-    to a Parquet quarantine below ``target/_quarantine``.
-    """
-
-    spark: SparkSession
-    dataset: str
-    schema: StructType
-    target: str
-
-    @property
-    def output(self) -> str:
-        return partition_folder(self.target, "dataset", self.dataset)
-
-    @property
-    def quarantine(self) -> str:
-        return partition_folder(f"{self.target}/_quarantine", "dataset", self.dataset)
-
-    @property
-    def _finished(self) -> Journal:
-        folder = partition_folder(f"{self.target}/_finished", "dataset", self.dataset)
-        return Journal(self.spark, folder)
-
-    def convert_lines(self, lines: DataFrame) -> None:
-        """Convert the lines of whole files, replacing whatever output those files have."""
-        records = typed_records(lines, self.schema)
-        is_good = F.isnull("reason")
-        located = ["line_no"] if "line_no" in lines.columns else []
-        outputs = [
-            (self.output, "json", self.schema.names, is_good),
-            (self.quarantine, "parquet", [*located, "reason", "line_text"], ~is_good),
-        ]
-        run_together(self.spark, lambda output: write_per_file(records, *output), outputs)
-
-    def convert_files(self, files: Sequence[TextFile]) -> None:
-        self.convert_lines(scan_lines(self.spark, files, in_order=True))
-
-    def resume(self, files: Sequence[TextFile], files_per_step: int = 1000) -> list[TextFile]:
-        """Convert those of ``files`` that no earlier call has finished, and return them.
-
-        Files count as finished only after their step is fully written, so whatever a stopped run left
-        half done is converted again and replaced. So is a file whose size has changed.
-        """
-        steps = self._finished.last_number()
-        finished = {}
-        for step in range(1, steps + 1):
-            finished.update(self._finished.read(step))
-        pending = [file for file in files if finished.get(file.name) != file.size]
-        for step, start in enumerate(range(0, len(pending), files_per_step), steps + 1):
-            chosen = pending[start : start + files_per_step]
-            self.convert_files(chosen)
-            self._finished.write(step, {file.name: file.size for file in chosen})
-        return pending
-
-    def read_output(self) -> DataFrame:
-        return read_per_file(self.spark, self.output, "json", self.schema)
-
-    def read_quarantine(self) -> DataFrame:
-        return read_per_file(self.spark, self.quarantine, "parquet", StructType.fromDDL(_QUARANTINE))

@@ -1,62 +1,82 @@
-"""Loading landed sales CSV files into the source table."""
+"""Loading landed sales CSV files: whole files only, or record by record with a quarantine."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starlift.model import SALE_COLUMNS
+from starlift.model import SALE_COLUMNS, SALE_SCHEMA
 from starlift.operators.lookup import keyed, lookup
-from starlift.operators.mapping import file_ledger, is_good_record, map_columns
-from starlift.session import run_together
+from starlift.operators.mapping import file_ledger, map_columns
+from starlift.sources import filesystem
 from starlift.sources.lines import TextFile, list_files, read_lines
+from starlift.sources.outputs import ACCEPTED, REJECTED, read_outputs, write_outputs
 
 log = logging.getLogger(__name__)
 
-QUARANTINE_COLUMNS = ("line_no", "reason", "bad_column", "line_text")
-
-# Adds rows to a table, for example ``SnapshotTable.append`` or ``parquet_appender(folder)``.
-Append = Callable[[DataFrame], object]
-
-
-def parquet_appender(folder: str) -> Append:
-    return lambda rows: rows.write.parquet(folder, mode="append")
+_QUARANTINE = "line_no bigint, reason string, bad_column string, line_text string"
 
 
 def ingest_files(
-    spark: SparkSession, folder: str, append: Append, file_names: Sequence[str] | None = None
+    spark: SparkSession,
+    folder: str,
+    append: Callable[[DataFrame], object],
+    file_names: Sequence[str] | None = None,
 ) -> DataFrame:
     """Append the sales of the named files in ``folder`` (by default all), each whole or not at all.
 
-    All files are validated before any row is appended, and a failed file doesn't hold back the
-    others. The rows have ``file_name`` and the sale columns. Returns the ledger of the files.
+    All files are validated before any row goes to ``append``, and a failed file doesn't hold back
+    the others. The rows have ``file_name`` and the sale columns. Returns the ledger of the files.
     """
     mapped = map_columns(read_lines(spark, _choose_files(spark, folder, file_names)))
     ledger = keyed(file_ledger(mapped), "file_name")
-    for failed in ledger.rows.where(F.col("status") != "ok").toLocalIterator():
+    is_ok = F.col("status") == "ok"
+    # At most one row for each of the files that were listed above.
+    for failed in ledger.rows.where(~is_ok).toLocalIterator():
         where = f" from line {failed.first_bad_line}" if failed.first_bad_line else ""
         log.warning("%s was not loaded: %s%s", failed.file_name, failed.status, where)
-    loadable = lookup(mapped, ledger).where(F.col("is_record") & (F.col("status") == "ok"))
+    loadable = lookup(mapped, ledger).where(F.col("is_record") & is_ok)
     append(loadable.select("file_name", *SALE_COLUMNS))
     return ledger.rows
 
 
-def ingest_good_records(lines: DataFrame, append: Append, quarantine: Append) -> None:
-    """Append every good record, also from damaged files, and quarantine the rest with a reason."""
-    mapped = map_columns(lines)
-    outputs = [
-        (append, mapped.where(is_good_record()).select("file_name", *SALE_COLUMNS)),
-        (quarantine, mapped.where(F.isnotnull("reason")).select("file_name", *QUARANTINE_COLUMNS)),
-    ]
-    run_together(lines.sparkSession, lambda output: output[0](output[1]), outputs)
-
-
 def _choose_files(spark: SparkSession, folder: str, names: Sequence[str] | None) -> list[TextFile]:
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(f"there is no landing folder {folder}")
     files = {file.name: file for file in list_files(spark, folder)}
     missing = sorted(set(names or ()) - files.keys())
     if missing:
         raise FileNotFoundError(f"{folder} lacks {', '.join(missing)}")
     return [files[name] for name in (files if names is None else dict.fromkeys(names))]
+
+
+@dataclass(frozen=True)
+class SalesIntake:
+    """Two tables below ``folder``: the good records of sales files, and a quarantine for the rest.
+
+    A damaged file still gives its good records. A file that is taken again replaces its own rows.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def take_files(self, files: Sequence[TextFile]) -> None:
+        self.take_lines(read_lines(self.spark, files))
+
+    def take_lines(self, lines: DataFrame) -> None:
+        """Add the numbered lines of whole files. Only bad records keep their raw line."""
+        raw = [F.when(F.isnotnull("reason"), F.col(c)).alias(c) for c in ("line_no", "line_text")]
+        columns = [*SALE_COLUMNS, "reason", "bad_column", *raw]
+        write_outputs(map_columns(lines), self.folder, "parquet", columns)
+
+    def read_sales(self) -> DataFrame:
+        return read_outputs(self.spark, self.folder, ACCEPTED, "parquet", SALE_SCHEMA)
+
+    def read_quarantine(self) -> DataFrame:
+        schema = StructType.fromDDL(_QUARANTINE)
+        return read_outputs(self.spark, self.folder, REJECTED, "parquet", schema)

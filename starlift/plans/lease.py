@@ -21,8 +21,8 @@ class LeaseTimeoutError(TimeoutError):
 class Lease:
     """Held inside a ``with`` block, by one run at a time.
 
-    Each journal entry says until when the lease is taken. The holder renews it in the background, so
-    a run may last any time, while one that dies blocks the others for ``term`` seconds at most.
+    Each journal entry says until when the lease is taken. The holder renews it in the background,
+    so a run may last any time, while one that dies blocks the others for ``term`` seconds at most.
     """
 
     def __init__(self, journal: Journal, term: float = 600.0, patience: float = 43_200.0) -> None:

@@ -40,7 +40,7 @@ class MonthlyFact:
     def refresh(self, all_facts: DataFrame, new_facts: DataFrame) -> None:
         """Rebuild, from ``all_facts``, the months in which ``new_facts`` fall.
 
-        The stored rows play no part, so a refresh that is repeated or was cut off comes out the same.
+        The stored rows play no part, so a repeated or interrupted refresh comes out the same.
         """
         touched = keyed(new_facts.select(*MONTH).distinct(), *MONTH, null_safe=True)
         self.replace_months(matching(all_facts, touched))
@@ -53,7 +53,7 @@ class MonthlyFact:
 class CategorySummary:
     """Monthly totals by model category.
 
-    Only sums are stored, so new deliveries fold in without the old rows; the price is derived on read.
+    Only sums are stored, so new deliveries fold in without the old rows. Prices follow on reading.
     """
 
     table: SnapshotTable

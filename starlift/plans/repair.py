@@ -18,11 +18,12 @@ def repair_keys(
     repaired: SnapshotTable,
     key_map: SnapshotTable,
 ) -> None:
-    """Collapse each id of ``stored`` into the row with its least key, and drop rows without an id.
+    """Collapse each id of ``stored`` into the row with its least key; drop rows without an id.
 
-    Survivors take their current attributes from ``sales``, if the id occurs there. ``key_map`` gets
-    every old key with its ``outcome`` ('kept', 'merged' or 'dropped'), its ``surviving_key`` and the
-    survivor's attributes. It is published first, so no key vanishes before it can be translated.
+    Survivors take their current attributes from ``sales``, if the id occurs there. ``key_map``
+    gets every old key with its ``outcome`` ('kept', 'merged' or 'dropped'), its ``surviving_key``
+    and the survivor's attributes. It is published first, so no key vanishes before it can be
+    translated.
     """
     key, member, attributes = dimension.key, dimension.id, dimension.attributes
     current = current_members(sales, dimension).select(

@@ -8,25 +8,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlift.model import Dimension
+from starlift.operators.dimension import load_dimension
 from starlift.operators.lookup import keyed, lookup
 from starlift.operators.merge import merge_into
-from starlift.operators.records import newest_records, retail_records
-from starlift.plans.star import StarVersion, load_dimension, with_keys
-from starlift.session import run_together
-from starlift.sources.lines import write_per_file
+from starlift.operators.records import RECORD_ORDER, data_lines, newest_records, retail_records
+from starlift.operators.watermark import greatest_value
+from starlift.plans.star import StarVersion, with_keys
+from starlift.session import map_together, run_together
+from starlift.sources.outputs import read_json_rejects, write_json_outputs
 from starlift.sources.snapshots import SnapshotTable
 
-_RECORD_ORDER = ("file_name", "line_no")
-
-PRODUCT = Dimension("product", "product_id", ("product_name",), _RECORD_ORDER)
-CUSTOMER = Dimension("customer", "customer_id", ("customer_state",), _RECORD_ORDER)
+PRODUCT = Dimension("product", "product_id", ("product_name",), RECORD_ORDER)
+CUSTOMER = Dimension("customer", "customer_id", ("customer_state",), RECORD_ORDER)
 
 
 @dataclass(frozen=True)
 class CurrentOrders:
     """The newest state of each order, kept below ``folder``. Files with greater names are newer.
 
-    Orders are stored in sections of consecutive ids, so a file of recent orders rewrites few of them.
+    Orders are stored in sections of consecutive ids, so a file of recent orders rewrites few.
     """
 
     spark: SparkSession
@@ -38,33 +38,37 @@ class CurrentOrders:
         by_id = f"order_id div {self.orders_per_section}"
         return SnapshotTable(self.spark, f"{self.folder}/orders", section_by=by_id)
 
-    @property
-    def quarantine(self) -> str:
-        return f"{self.folder}/quarantine"
-
     def upsert(self, export_lines: DataFrame) -> None:
-        """Merge the order files that are newer than the last one merged, so a repeat does nothing."""
-        stored = self.table.current()
+        """Merge the order files that are newer than the last one merged, so a repeat does nothing.
+
+        Records that don't fit the schema or have no id go to the quarantine.
+        """
+        lines, stored = data_lines(export_lines, "orders"), self.table.current()
         if stored:
-            export_lines = export_lines.where(F.col("file_name") > stored.notes["last_file"])
-        records = retail_records(export_lines, "orders").withColumn(
-            "reason", F.coalesce("reason", F.when(F.isnull("order_id"), "missing_id"))
-        )
-        last_file = records.agg(F.max("file_name")).first()[0]
+            lines = lines.where(F.col("file_name") > stored.notes["last_file"])
+        last_file = greatest_value(lines, "file_name")
         if last_file is None and stored:
             return
-        rejected = F.isnotnull("reason")
-        quarantined = ["line_no", "reason", "line_text"]
-        write_per_file(records, self.quarantine, "parquet", quarantined, rejected)
 
-        state = F.struct(*_RECORD_ORDER, "order_date", "order_customer_id", "order_status")
+        reason = F.coalesce("reason", F.when(F.isnull("order_id"), "missing_id"))
+        records = retail_records(lines, "orders").withColumn("reason", reason)
+        rejected = records.where(F.isnotnull("reason"))
+        state = F.struct(*RECORD_ORDER, "order_date", "order_customer_id", "order_status")
         newest = (
-            records.where(~rejected)
+            records.where(F.isnull("reason"))
             .groupBy("order_id")
             .agg(F.max(state).alias("state"), F.count("*").alias("record_count"))
             .select("order_id", "state.*", "record_count")
         )
-        merge_into(self.table, newest, ["order_id"], _replace_and_count, last_file=last_file or "")
+        source, _ = run_together(
+            self.spark,
+            lambda: keyed(newest, "order_id", null_safe=True),
+            lambda: write_json_outputs(rejected, F.lit(None), f"{self.folder}/quarantine"),
+        )
+        merge_into(self.table, source, _replace_and_count, last_file=last_file or "")
+
+    def read_quarantine(self) -> DataFrame:
+        return read_json_rejects(self.spark, f"{self.folder}/quarantine")
 
 
 def _replace_and_count(stored: Column, incoming: Column) -> Column:
@@ -78,7 +82,7 @@ def load_order_item_star(export_lines: DataFrame, folder: str) -> StarVersion:
     """
     spark = export_lines.sparkSession
     datasets = {PRODUCT: "products", CUSTOMER: "customers"}
-    products, customers = run_together(
+    products, customers = map_together(
         spark,
         lambda dimension: load_dimension(
             SnapshotTable(spark, f"{folder}/{dimension.table}"),

@@ -8,8 +8,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from starlift.functions.sales import model_category, revenue_per_unit
-from starlift.sources import filesystem
-from starlift.sources.metastore import parquet_relation
+from starlift.model import SILVER_SCHEMA
+from starlift.plans.bronze import Bronze
+from starlift.sources import filesystem, metastore
+from starlift.sources.journal import Journal
+
+SILVER_TABLE = "sales"
 
 
 def to_silver(sales: DataFrame) -> DataFrame:
@@ -28,18 +32,42 @@ class Silver:
 
     @property
     def folder(self) -> str:
-        return f"{self.layer}/sales"
+        return f"{self.layer}/{SILVER_TABLE}"
+
+    def refresh(self, bronze_rows: DataFrame) -> DataFrame:
+        """Replace the folder's rows by those derived from all of bronze, and read them back."""
+        self._write(bronze_rows, "overwrite")
+        return self.read()
+
+    def catch_up(self, bronze: Bronze) -> None:
+        """Append only the bronze batches that silver lacks.
 
-    def refresh(self, bronze: DataFrame) -> DataFrame:
-        """Replace the folder's rows by those derived from ``bronze``, and read them back."""
-        silver = to_silver(bronze)
-        silver.write.parquet(self.folder, mode="overwrite")
-        return self.spark.read.schema(silver.schema).parquet(self.folder)
+        A journal in the folder lists the batches that it holds, and says null while they change.
+        If it has no list to go by, as after a write that broke off, silver is rebuilt.
+        """
+        journal = Journal(self.spark, f"{self.folder}/_batches")
+        held, batches = journal.last(), bronze.batches()
+        if held == batches:
+            return
+        if held is None:
+            self._write(bronze.read(batches), "overwrite")
+        else:
+            journal.append(None)
+            self._write(bronze.read(sorted(set(batches) - set(held))), "append")
+        journal.append(batches)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.folder)
+        return self.spark.read.schema(SILVER_SCHEMA).parquet(self.folder)
+
+    def register(self, schema: str) -> None:
+        """Make the folder readable as a table of the given catalog schema."""
+        name = f"{schema}.{SILVER_TABLE}"
+        metastore.register(self.spark, name, self.layer, [SILVER_TABLE], SILVER_SCHEMA)
 
     def sql(self, query: str, **parameters: Any) -> DataFrame:
         """Run SQL in which ``{silver}`` stands for the folder and ``:name`` for a bound value."""
-        relation = parquet_relation(filesystem.qualified(self.spark, self.folder))
+        relation = metastore.parquet_relation(filesystem.qualified(self.spark, self.folder))
         return self.spark.sql(query.replace("{silver}", relation), args=parameters)
+
+    def _write(self, bronze_rows: DataFrame, mode: str) -> None:
+        to_silver(bronze_rows).select(*SILVER_SCHEMA.names).write.parquet(self.folder, mode=mode)

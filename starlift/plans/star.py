@@ -2,67 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlift.functions.sales import any_null, revenue_per_unit
+from starlift.functions.conditions import any_null
 from starlift.model import DATE, FACT_KEYS, MEASURES, SALE_DIMENSIONS, SALE_IDS, Dimension
-from starlift.operators.dimension import greatest_per_key, upsert_members
-from starlift.operators.lookup import Keyed, lookup
-from starlift.operators.merge import Update, merge_into, take_incoming
-from starlift.session import run_together
+from starlift.operators.dimension import keys_by_id, load_dimension, members_by_key
+from starlift.operators.lookup import keyed, lookup
+from starlift.operators.merge import merge_into, take_greatest, unambiguous
+from starlift.operators.repeats import greatest_per_key
+from starlift.session import map_together
 from starlift.sources.snapshots import Snapshot, SnapshotTable
 
 FACT_TABLE = "factsales"
 
-# Which of several rows with the same four ids is the newest correction.
-CORRECTION_ORDER = ("load_no", "revenue", "units_sold")
+# Of several sales with the same four ids, the greatest by these columns is the newest correction.
+CORRECTION_ORDER = ("load_no", *MEASURES)
 
 Members = Mapping[Dimension, Snapshot]
 
 
-def load_dimension(
-    table: SnapshotTable, rows: DataFrame, dimension: Dimension, whole_history: bool = True
-) -> Snapshot:
-    """Create the dimension's table from ``rows``, or merge their members into it."""
-    return table.revise(lambda stored: upsert_members(stored, rows, dimension, whole_history))
-
-
 def with_keys(rows: DataFrame, members: Members) -> DataFrame:
     """Add each dimension's surrogate key; it is null where the id is null or unknown."""
-    return lookup(
-        rows,
-        *(Keyed(s.read().select(d.id, d.key), (d.id,), s.size) for d, s in members.items()),
-    )
+    return lookup(rows, *(keys_by_id(stored, d) for d, stored in members.items()))
 
 
 def with_members(facts: DataFrame, members: Members) -> DataFrame:
     """Add the ids and attributes to which the surrogate keys lead."""
-    return lookup(
-        facts,
-        *(
-            Keyed(s.read().select(d.key, d.id, *d.attributes), (d.key,), s.size)
-            for d, s in members.items()
-        ),
-    )
-
-
-def newest_corrections(sales: DataFrame, nulls_match: bool = False) -> DataFrame:
-    """Reduce sales that share their four ids to the newest, which makes them a valid merge source.
-
-    Unless ``nulls_match``, a sale with a null id corrects nothing and is passed on as it is.
-    """
-    rows = sales.select(*SALE_IDS, *CORRECTION_ORDER)
-    if nulls_match:
-        newest = greatest_per_key(rows, SALE_IDS, CORRECTION_ORDER)
-    else:
-        incomplete = any_null(SALE_IDS)
-        newest = greatest_per_key(rows.where(~incomplete), SALE_IDS, CORRECTION_ORDER)
-        newest = newest.unionByName(rows.where(incomplete))
-    return newest.withColumn("rev_per_unit", revenue_per_unit())
+    return lookup(facts, *(members_by_key(stored, d) for d, stored in members.items()))
 
 
 @dataclass(frozen=True)
@@ -75,9 +45,10 @@ class StarVersion:
     fact: Snapshot
     members: Members
 
-    def sales(self) -> DataFrame:
-        """The fact rows with everything that their keys lead to."""
-        return with_members(self.fact.read(), self.members)
+    def sales(self, *dimensions: Dimension) -> DataFrame:
+        """The fact rows with what their keys lead to in the given dimensions, by default in all."""
+        wanted = {dimension: self.members[dimension] for dimension in dimensions or self.members}
+        return with_members(self.fact.read(), wanted)
 
 
 @dataclass(frozen=True)
@@ -101,12 +72,9 @@ class Star:
     def dimension(self, dimension: Dimension) -> SnapshotTable:
         return self._table(dimension.table)
 
-    def tables(self) -> list[SnapshotTable]:
-        return [*map(self.dimension, SALE_DIMENSIONS), self.fact]
-
     def load_dimensions(self, silver: DataFrame, whole_history: bool = True) -> Members:
         """Create or upsert the four dimensions side by side. Each reads only its own columns."""
-        loaded = run_together(
+        loaded = map_together(
             self.spark,
             lambda d: load_dimension(self.dimension(d), silver, d, whole_history),
             SALE_DIMENSIONS,
@@ -115,23 +83,40 @@ class Star:
 
     def rebuild_fact(self, silver: DataFrame, members: Members, **notes: Any) -> StarVersion:
         """Replace the fact by one row for each row of ``silver``."""
-        facts = with_keys(silver, members).select(*MEASURES, *FACT_KEYS)
-        return StarVersion(self.fact.overwrite(facts, **_versions(members), **notes), members)
+        fact = self.fact.overwrite(_facts(silver, members), **_versions(members), **notes)
+        return StarVersion(fact, members)
+
+    def append_fact(self, silver: DataFrame, members: Members, **notes: Any) -> StarVersion:
+        """Add one fact row for each row of ``silver``, without touching the stored ones."""
+        fact = self.fact.append(_facts(silver, members), **_versions(members), **notes)
+        return StarVersion(fact, members)
 
     def merge_fact(
-        self,
-        sales: DataFrame,
-        members: Members,
-        values: Sequence[str] = MEASURES,
-        update: Update = take_incoming,
-        nulls_match: bool = False,
+        self, silver: DataFrame, members: Members, newest_wins: bool = False
     ) -> StarVersion:
-        """Merge the ``values`` of ``sales`` into the fact on its four keys.
+        """Merge sales into the fact on its four keys. One with a null id is always inserted.
 
-        Sales that repeat a combination of keys are refused; see ``newest_corrections``.
+        Sales that share their four ids raise ``AmbiguousMergeError``, unless ``newest_wins``:
+        then the one from the latest delivery, by ``load_no``, stands for them.
         """
-        facts = with_keys(sales, members).select(*values, *FACT_KEYS)
-        merged = merge_into(self.fact, facts, FACT_KEYS, update, nulls_match, **_versions(members))
+        if newest_wins:
+            sales, incomplete = silver.select(*SALE_IDS, *CORRECTION_ORDER), any_null(SALE_IDS)
+            newest = greatest_per_key(sales.where(~incomplete), SALE_IDS, CORRECTION_ORDER)
+            source = keyed(_facts(newest.unionByName(sales.where(incomplete)), members), *FACT_KEYS)
+        else:
+            source = unambiguous(_facts(silver, members), *FACT_KEYS)
+        return StarVersion(merge_into(self.fact, source, **_versions(members)), members)
+
+    def keep_newest(self, silver: DataFrame, members: Members) -> StarVersion:
+        """Merge sales into a fact that holds only the newest of each combination of the four ids.
+
+        This fact keeps each row's ``load_no`` and its null keys match each other, so sales that
+        come out of order or a second time can neither undo a correction nor be added twice.
+        """
+        newest = greatest_per_key(silver, SALE_IDS, CORRECTION_ORDER)
+        facts = with_keys(newest, members).select(*CORRECTION_ORDER, *FACT_KEYS)
+        source = keyed(facts, *FACT_KEYS, null_safe=True)
+        merged = merge_into(self.fact, source, take_greatest, **_versions(members))
         return StarVersion(merged, members)
 
     def read(self, version: int | None = None) -> StarVersion:
@@ -140,10 +125,26 @@ class Star:
         members = {d: self.dimension(d).at(fact.notes[d.table]) for d in SALE_DIMENSIONS}
         return StarVersion(fact, members)
 
+    def register(self) -> None:
+        """Point the catalog names at the latest star, for a session whose catalog is new."""
+        latest = self.read()
+        for snapshot in (*latest.members.values(), latest.fact):
+            snapshot.table.register(snapshot)
+
+    def superseded_folders(self, keep_versions: int) -> list[str]:
+        """The folders that the latest versions of the star don't use. None is removed here."""
+        oldest = self.read(max(self.fact.existing().version - keep_versions + 1, 1))
+        snapshots = (*oldest.members.values(), oldest.fact)
+        return [folder for s in snapshots for folder in s.table.superseded_folders(s.version)]
+
     def _table(self, name: str, section_by: str | None = None) -> SnapshotTable:
         qualified = f"{self.schema}.{name}" if self.schema else None
         return SnapshotTable(self.spark, f"{self.folder}/{name}", qualified, section_by)
 
 
+def _facts(silver: DataFrame, members: Members) -> DataFrame:
+    return with_keys(silver, members).select(*MEASURES, *FACT_KEYS)
+
+
 def _versions(members: Members) -> dict[str, int]:
     return {dimension.table: snapshot.version for dimension, snapshot in members.items()}

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from starlift.model import SALE_COLUMNS, SALE_SCHEMA
-from starlift.plans.bronze import Batch, Bronze, ControlTable, MarkStore, Source
+from starlift.plans.bronze import Batch, Bronze, Source
 from starlift.plans.ingest import ingest_files
 from starlift.plans.lease import Lease
-from starlift.plans.silver import Silver
+from starlift.plans.silver import Silver, to_silver
 from starlift.plans.star import Star
 from starlift.sources import metastore
+from starlift.sources.control import ControlTable, MarkStore
 from starlift.sources.journal import Journal
+from starlift.sources.sales import SalesSource
 from starlift.sources.snapshots import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -36,15 +37,21 @@ class Step(Enum):
 class Warehouse:
     """All layers below one ``root`` folder. It keeps no state of its own between calls.
 
-    With a ``schema_prefix`` (which may be empty), the tables are registered in the catalog schemas
-    ``<prefix>silver`` and ``<prefix>gold``. ``mark_store`` keeps the mark elsewhere than in the
-    warehouse's own control table, for example next to the source in its database.
+    * ``schema_prefix`` (which may be empty) registers the tables in the catalog schemas
+      ``<prefix>silver`` and ``<prefix>gold``.
+    * ``mark_store`` keeps the mark elsewhere than in the warehouse's own control table, for example
+      next to the source in its database.
+    * ``incremental`` extends silver and the fact by the new bronze batches instead of rebuilding
+      them. The outcome is the same, but the cost follows the increment rather than the history.
+    * ``proper_dates_only`` keeps misspelt date ids from moving the mark; see ``Bronze``.
     """
 
     spark: SparkSession
     root: str
     schema_prefix: str | None = None
     mark_store: MarkStore | None = None
+    incremental: bool = False
+    proper_dates_only: bool = False
 
     @property
     def control(self) -> MarkStore:
@@ -52,7 +59,7 @@ class Warehouse:
 
     @property
     def bronze(self) -> Bronze:
-        return Bronze(self.spark, f"{self.root}/bronze", self.control)
+        return Bronze(self.spark, f"{self.root}/bronze", self.control, self.proper_dates_only)
 
     @property
     def silver(self) -> Silver:
@@ -71,7 +78,7 @@ class Warehouse:
         return None if self.schema_prefix is None else f"{self.schema_prefix}{name}"
 
     def lease(self) -> Lease:
-        """Hold this while changing the warehouse other than through ``load``."""
+        """Hold this while changing the warehouse other than through its own methods."""
         return Lease(Journal(self.spark, f"{self.root}/control/lease"))
 
     def load(self, source: Source, stop_after: Step = Step.FACT) -> Batch:
@@ -84,52 +91,68 @@ class Warehouse:
         with self.lease() as lease:
             self._set_up()
             batch = self.bronze.write_increment(source)
-            for finished in self._finish(batch):
+            for finished in self._steps_from(batch):
                 log.info("finished step %s in %s", finished.value, self.root)
                 if finished is stop_after:
                     break
                 lease.confirm()
         return batch
 
-    def _finish(self, batch: Batch):
-        """Take the steps that follow the write of ``batch``, naming each once it is done."""
+    def backfill(self, source: DataFrame) -> Batch:
+        """Add to bronze the rows that earlier loads missed. The next load takes them on to gold."""
+        with self.lease():
+            return self.bronze.backfill(source)
+
+    def _set_up(self) -> None:
+        for layer in ("silver", "gold"):
+            if schema := self.catalog_name(layer):
+                metastore.create_schema(self.spark, schema, f"{self.root}/{layer}")
+        if self.mark_store is None:
+            self._control_table.create()
+
+    def _steps_from(self, batch: Batch) -> Iterator[Step]:
+        """Take the steps from the write of ``batch`` on, naming each once it is done."""
         yield Step.BRONZE
         self.control.advance(batch.upper)
         yield Step.MARK
-        silver = self.silver.refresh(self.bronze.read())
-        if name := self.catalog_name("silver.sales"):
-            metastore.register(self.spark, name, [self.silver.folder], silver.schema)
+        batches = self.bronze.batches()
+        if self.incremental:
+            self.silver.catch_up(self.bronze)
+        else:
+            self.silver.refresh(self.bronze.read(batches))
+        if schema := self.catalog_name("silver"):
+            self.silver.register(schema)
         yield Step.SILVER
-        members = self.star.load_dimensions(silver)
+        yield from self._gold_steps(batches, batch.upper)
+
+    def _gold_steps(self, batches: list[str], mark: str | None) -> Iterator[Step]:
+        """The fact notes the batches that it holds, in the same write that adds their rows."""
+        star = self.star
+        extended = star.fact.current() if self.incremental else None
+        if extended is None:
+            sales, write_fact = self.silver.read(), star.rebuild_fact
+        elif pending := sorted(set(batches) - set(extended.notes["batches"])):
+            sales, write_fact = to_silver(self.bronze.read(pending)), star.append_fact
+        else:
+            star.register()
+            return
+        members = star.load_dimensions(sales, whole_history=extended is None)
         yield Step.DIMENSIONS
-        self.star.rebuild_fact(silver, members, mark=batch.upper)
+        write_fact(sales, members, batches=batches, mark=mark)
         yield Step.FACT
 
-    def _set_up(self) -> None:
-        for layer in ("silver", "gold"):
-            if name := self.catalog_name(layer):
-                metastore.create_schema(self.spark, name, f"{self.root}/{layer}")
-        if self.mark_store is None:
-            self._control_table.create()
-
 
 def run_scheduled_load(
     warehouse: Warehouse,
-    source_folder: str,
+    source: SalesSource,
     landing_folder: str | None = None,
     file_names: Sequence[str] | None = None,
 ) -> Batch:
-    """The whole run: append the landed files to the Parquet source table, then load the warehouse.
+    """The whole run: append the landed files to the source table, then load the warehouse.
 
     A file that fails validation is logged and left out; it doesn't stop the run.
     """
-    spark = warehouse.spark
     if landing_folder is not None:
         with warehouse.lease():
-            ingest_files(
-                spark,
-                landing_folder,
-                lambda rows: rows.select(*SALE_COLUMNS).write.parquet(source_folder, mode="append"),
-                file_names,
-            )
-    return warehouse.load(lambda mark: spark.read.schema(SALE_SCHEMA).parquet(source_folder))
+            ingest_files(warehouse.spark, landing_folder, source.append, file_names)
+    return warehouse.load(source.read_after)

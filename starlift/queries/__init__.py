@@ -1,6 +1,6 @@
 """Ready-made runs of the library's jobs over a folder of Parquet tables.
 
-Each function takes ``(spark, data_dir)`` and returns a DataFrame. What it writes on the way goes to a
-new folder in the session's scratch space. Beside each module, ``<module>_sql`` states the same results
-in DuckDB's SQL; the tests compare the two.
+Each function takes ``(spark, data_dir)`` and returns a DataFrame. What it writes on the way goes to
+a new folder in the session's scratch space. Beside each module, ``<module>_sql`` states the same
+results in DuckDB's SQL; the tests compare the two.
 """

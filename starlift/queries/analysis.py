@@ -7,10 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from starlift.model import DEALER, SALE_COLUMNS, SALE_IDS
+from starlift.operators.dimension import load_dimension
 from starlift.operators.repeats import split_resent
 from starlift.operators.watermark import on_time_rows
 from starlift.plans.monthly import CategorySummary
-from starlift.plans.star import load_dimension, with_keys
+from starlift.plans.star import with_keys
 from starlift.queries.inputs import (
     delivered_after,
     delivered_by,
@@ -40,8 +41,9 @@ def date_calendar_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_drop_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source without the rows that a later delivery sent again; those go to a side table."""
     kept, resent = split_resent(source_sales(spark, data_dir), SALE_COLUMNS, "load_no")
-    outputs = [(kept, "cleaned_source"), (resent, "resent_rows")]
-    cleaned, _ = run_together(spark, lambda output: written(*output), outputs)
+    cleaned, _ = run_together(
+        spark, lambda: written(kept, "cleaned_source"), lambda: written(resent, "resent_rows")
+    )
     return cleaned
 
 
@@ -79,7 +81,7 @@ def branch_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales priced over five times above or below their model's median: likely typing errors."""
+    """Sales priced over five times above or below their model's median: likely typing errors."""
     return sales.price_outliers(silver_sales(spark, data_dir))
 
 

@@ -10,11 +10,13 @@ from starlift.queries.fragments_sql import (
 )
 
 _IDS = ("branch_id", "dealer_id", "model_id", "date_id")
+_ANY_MISSING = " OR ".join(f"coalesce({name}, '') = ''" for name in _IDS)
+_ANY_PADDED = " OR ".join(f"trim({name}, ' ') <> {name}" for name in _IDS)
 
 DELIVERY_QUALITY = f"""
 SELECT load_no, count(*) AS row_count,
-       count(*) FILTER ({" OR ".join(f"coalesce({name}, '') = ''" for name in _IDS)}) AS missing_id,
-       count(*) FILTER ({" OR ".join(f"trim({name}, ' ') <> {name}" for name in _IDS)}) AS padded_id,
+       count(*) FILTER ({_ANY_MISSING}) AS missing_id,
+       count(*) FILTER ({_ANY_PADDED}) AS padded_id,
        count(*) FILTER (revenue IS NULL OR units_sold IS NULL) AS missing_measure,
        count(*) FILTER (units_sold = 0) AS zero_units,
        count(*) FILTER (revenue < 0 OR units_sold < 0) AS negative_measure,
@@ -28,7 +30,8 @@ WITH dated AS (
     SELECT date_id, {CALENDAR_DATE} AS typed FROM source_cars_data WHERE date_id IS NOT NULL
 ),
 winners AS (
-    SELECT date_id, typed AS calendar_date FROM dated WHERE typed IS NOT NULL GROUP BY date_id, typed
+    SELECT date_id, typed AS calendar_date FROM dated WHERE typed IS NOT NULL
+    GROUP BY date_id, typed
     QUALIFY row_number() OVER (PARTITION BY date_id ORDER BY count(*) DESC, typed) = 1
 )
 SELECT date_id, calendar_date, count(DISTINCT typed) AS date_count,
@@ -56,8 +59,8 @@ FROM delivered GROUP BY dealer_id
 
 CATEGORY_MONTHS = f"""
 WITH {SILVER}
-SELECT sale_year, sale_month, model_category, count(*) AS row_count, sum(revenue)::BIGINT AS revenue,
-       sum(units_sold)::BIGINT AS units_sold,
+SELECT sale_year, sale_month, model_category, count(*) AS row_count,
+       sum(revenue)::BIGINT AS revenue, sum(units_sold)::BIGINT AS units_sold,
        (sum(revenue) FILTER (units_sold IS NOT NULL))::DOUBLE
            / nullif(sum(units_sold) FILTER (revenue IS NOT NULL), 0) AS avg_unit_price
 FROM silver GROUP BY sale_year, sale_month, model_category
@@ -90,10 +93,12 @@ QUALIFY dealer_rank <= 10
 
 BRANCH_GROWTH = f"""
 WITH yearly AS (
-    SELECT branch_id, sale_year, sum(revenue)::BIGINT AS revenue, sum(units_sold)::BIGINT AS units_sold
+    SELECT branch_id, sale_year,
+           sum(revenue)::BIGINT AS revenue, sum(units_sold)::BIGINT AS units_sold
     FROM source_cars_data WHERE branch_id IS NOT NULL AND sale_year IS NOT NULL GROUP BY ALL
 )
-SELECT y.branch_id, y.sale_year, branch_name, y.revenue, y.units_sold, p.revenue AS previous_revenue,
+SELECT y.branch_id, y.sale_year, branch_name, y.revenue, y.units_sold,
+       p.revenue AS previous_revenue,
        CASE WHEN p.revenue > 0 THEN (y.revenue - p.revenue)::DOUBLE / p.revenue END AS growth
 FROM yearly y
 JOIN {current_names("source_cars_data", "branch")} n ON y.branch_id = n.branch_id

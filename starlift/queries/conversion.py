@@ -6,24 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlift.model import RETAIL_SCHEMAS
-from starlift.operators.records import FILE, data_lines, typed_records
+from starlift.operators.records import FILE, data_lines
 from starlift.plans.convert import (
-    TypedConversion,
     convert_datasets,
     convert_lines,
     count_output,
     data_files,
     report_frame,
 )
+from starlift.plans.typed_conversion import TypedConversion
 from starlift.queries.inputs import export_catalog, export_lines, restore_exports
 from starlift.session import scratch_folder
 
 SELECTED_DATASETS = '["orders", "refunds", "products", "shipments"]'
 
 
-def retail_conversion(spark: SparkSession, dataset: str) -> TypedConversion:
+def retail_conversion(spark: SparkSession, dataset: str, numbered: bool = False) -> TypedConversion:
     """A conversion of one retail dataset, with its fixed schema, into a new folder."""
-    return TypedConversion(spark, dataset, RETAIL_SCHEMAS[dataset], scratch_folder(spark, "json"))
+    target = scratch_folder(spark, "json")
+    return TypedConversion(spark, dataset, RETAIL_SCHEMAS[dataset], target, numbered)
 
 
 def convert_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,8 @@ def convert_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_folder(spark, "json")
     reports = convert_datasets(spark, restore_exports(spark, data_dir), target)
     counts = ["records_out", "null_values"]
-    output = count_output(spark, target).groupBy("dataset").agg(*(F.sum(c).alias(c) for c in counts))
+    totals = [F.sum(name).alias(name) for name in counts]
+    output = count_output(spark, target).groupBy("dataset").agg(*totals)
     status = report_frame(spark, reports).drop("detail")
     return status.join(output, "dataset", "left").fillna(0, counts)
 
@@ -49,9 +51,8 @@ def convert_selected_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convert_files_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert all catalog datasets record by record, and return each JSON line with its origin."""
-    converted = convert_lines(
-        export_lines(spark, data_dir), export_catalog(spark, data_dir), scratch_folder(spark, "json")
-    )
+    lines, catalog = export_lines(spark, data_dir), export_catalog(spark, data_dir)
+    converted = convert_lines(lines, catalog, scratch_folder(spark, "json"))
     return converted.select(*FILE, "line_no", "json_text", "null_fields", "number_fields")
 
 
@@ -64,14 +65,10 @@ def convert_products_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def convert_customers_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the customers and quarantine the malformed ones; return the outcome of each record."""
-    conversion = retail_conversion(spark, "customers")
-    lines = data_lines(export_lines(spark, data_dir), conversion.dataset)
-    conversion.convert_lines(lines)
-    is_good = F.isnull("reason")
-    return typed_records(lines, conversion.schema).select(
-        "file_name",
-        "line_no",
-        F.coalesce("reason", F.lit("converted")).alias("outcome"),
-        *(F.when(is_good, F.col(name)).alias(name) for name in conversion.schema.names),
-    )
+    """Convert the customers and quarantine the malformed ones; read both back with the outcome."""
+    conversion = retail_conversion(spark, "customers", numbered=True)
+    conversion.convert_lines(data_lines(export_lines(spark, data_dir), conversion.dataset))
+    converted = conversion.read_output().withColumn("outcome", F.lit("converted"))
+    quarantined = conversion.read_quarantine().withColumnRenamed("reason", "outcome")
+    records = converted.unionByName(quarantined, allowMissingColumns=True)
+    return records.select("file_name", "line_no", "outcome", *conversion.schema.names)

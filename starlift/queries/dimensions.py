@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlift.model import BRANCH, DATE, DEALER, MODEL, Dimension
-from starlift.operators.dimension import new_member_keys
+from starlift.operators.dimension import load_dimension, new_member_keys
 from starlift.operators.lookup import keyed, lookup
 from starlift.plans.repair import repair_keys
-from starlift.plans.star import load_dimension
 from starlift.queries.inputs import (
     delivered_by,
     read_table,
@@ -93,7 +92,7 @@ def surrogate_keys_continue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_known_new_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview a branch load: which ids and names the inherited dimension knows, and which are new."""
+    """Preview a branch load: the ids and names that the inherited dimension knows or lacks."""
     stored = inherited_dimension(spark, data_dir, BRANCH)
     return members.known_and_new(source_sales(spark, data_dir), stored, BRANCH)
 
@@ -130,7 +129,8 @@ def dim_incremental_vs_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branches and dealers that occur under several names, and the name that each keeps."""
     source = source_sales(spark, data_dir)
-    return members.name_conflicts(source, BRANCH).unionByName(members.name_conflicts(source, DEALER))
+    branches, dealers = (members.name_conflicts(source, d) for d in (BRANCH, DEALER))
+    return branches.unionByName(dealers)
 
 
 def dealer_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,5 +139,5 @@ def dealer_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dealer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dealer ids that are one business, linked through renames and new ids, with its revenue."""
+    """The dealer ids that are one business through renames and new ids, with its revenue."""
     return members.identity_groups(source_sales(spark, data_dir), DEALER)

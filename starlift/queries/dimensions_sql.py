@@ -82,9 +82,11 @@ LEFT JOIN {current_names(_SOURCE, "branch")} c ON p.branch_id = c.branch_id
 
 INTEGRITY_AUDIT = " UNION ALL ".join(
     f"""
-SELECT '{member}' AS dimension, count(*) AS stored_rows, count(*) - count({member}_id) AS null_id_rows,
+SELECT '{member}' AS dimension, count(*) AS stored_rows,
+       count(*) - count({member}_id) AS null_id_rows,
        (SELECT count({member}_id) FROM (
-           SELECT {member}_id FROM prior_dim_{member} GROUP BY ALL HAVING count(*) > 1)) AS repeated_ids,
+           SELECT {member}_id FROM prior_dim_{member}
+           GROUP BY ALL HAVING count(*) > 1)) AS repeated_ids,
        (SELECT count({member}_id) FROM prior_dim_{member}
            ANTI JOIN source_cars_data USING ({member}_id)) AS unused_rows,
        (SELECT count({member}_id) FROM source_cars_data
@@ -127,7 +129,8 @@ WITH daily AS (
 ),
 changes AS (
     SELECT * FROM daily
-    QUALIFY dealer_name IS DISTINCT FROM lag(dealer_name) OVER (PARTITION BY dealer_id ORDER BY date_id)
+    QUALIFY dealer_name IS DISTINCT FROM
+        lag(dealer_name) OVER (PARTITION BY dealer_id ORDER BY date_id)
 )
 SELECT dealer_id, (row_number() OVER by_date)::INTEGER AS version_no, dealer_name,
        date_id AS valid_from, lead(date_id) OVER by_date AS valid_to
@@ -139,7 +142,9 @@ WITH RECURSIVE names AS (
     SELECT DISTINCT dealer_id, dealer_name FROM source_cars_data
     WHERE dealer_id <> '' AND dealer_name <> ''
 ),
-links AS (SELECT a.dealer_id AS one, b.dealer_id AS other FROM names a JOIN names b USING (dealer_name)),
+links AS (
+    SELECT a.dealer_id AS one, b.dealer_id AS other FROM names a JOIN names b USING (dealer_name)
+),
 reach(dealer_id, reached) AS (
     SELECT DISTINCT dealer_id, dealer_id FROM source_cars_data WHERE dealer_id IS NOT NULL
     UNION

@@ -26,13 +26,14 @@ def export_ragged_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each column's inferred type, file by file: where one dataset's files would come out unlike."""
+    """Each column's inferred type, file by file: where a dataset's files would come out unlike."""
     return exports.infer_types(export_lines(spark, data_dir), export_catalog(spark, data_dir))
 
 
 def catalog_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that don't fit the types which the catalog declares."""
-    return exports.catalog_mismatches(export_lines(spark, data_dir), export_catalog(spark, data_dir))
+    lines, catalog = export_lines(spark, data_dir), export_catalog(spark, data_dir)
+    return exports.catalog_mismatches(lines, catalog)
 
 
 def export_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:

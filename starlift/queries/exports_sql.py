@@ -11,8 +11,10 @@ from starlift.queries.fragments_sql import (
 
 _NEWEST_RECORDS = ",\n".join(
     f"""kept_{dataset} AS (
-    SELECT {", ".join(schema.names)} FROM {typed_records(dataset)} WHERE {schema.names[0]} IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY {schema.names[0]} ORDER BY file_name DESC, line_no DESC) = 1
+    SELECT {", ".join(schema.names)} FROM {typed_records(dataset)}
+    WHERE {schema.names[0]} IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY {schema.names[0]} ORDER BY file_name DESC, line_no DESC) = 1
 )"""
     for dataset, schema in RETAIL_SCHEMAS.items()
 )
@@ -106,14 +108,18 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY file_name DESC, line_n
 """
 
 ORDER_ITEMS_IN_STAR = f"""
-WITH {EXPORT_RECORDS}, {_NEWEST_RECORDS}
+WITH {EXPORT_RECORDS}, {_NEWEST_RECORDS},
+products AS (
+    SELECT *, row_number() OVER (ORDER BY product_id) AS dim_product_key FROM kept_products
+),
+customers AS (
+    SELECT *, row_number() OVER (ORDER BY customer_id) AS dim_customer_key FROM kept_customers
+)
 SELECT order_item_id, order_item_order_id AS order_id, order_item_quantity AS quantity,
        order_item_subtotal AS subtotal, order_date, product_id, product_name, customer_id,
        customer_state, dim_product_key, dim_customer_key
 FROM kept_order_items
 LEFT JOIN kept_orders o ON order_item_order_id = o.order_id
-LEFT JOIN (SELECT *, row_number() OVER (ORDER BY product_id) AS dim_product_key FROM kept_products)
-    ON order_item_product_id = product_id
-LEFT JOIN (SELECT *, row_number() OVER (ORDER BY customer_id) AS dim_customer_key FROM kept_customers)
-    ON order_customer_id = customer_id
+LEFT JOIN products ON order_item_product_id = product_id
+LEFT JOIN customers ON order_customer_id = customer_id
 """

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from starlift.model import BRANCH, DEALER, FACT_KEYS, MEASURES, SALE_IDS
 from starlift.operators.dimension import least_keys
-from starlift.operators.lookup import lookup
-from starlift.operators.merge import AmbiguousMergeError, merge_into
+from starlift.operators.lookup import keyed, lookup, matching
+from starlift.operators.merge import AmbiguousMergeError, merge_into, unambiguous
 from starlift.plans.monthly import MONTH, MonthlyFact
-from starlift.plans.star import Star, newest_corrections
+from starlift.plans.star import Star
 from starlift.queries.dimensions import inherited_dimension
 from starlift.queries.inputs import (
     delivered_after,
@@ -22,7 +22,7 @@ from starlift.queries.inputs import (
     source_sales,
 )
 from starlift.reports.quality import merge_conflicts
-from starlift.session import run_together, scratch_folder
+from starlift.session import local_frame, map_together, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ MONTHLY_FACT_DELIVERIES = 11
 
 
 def fact_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the dimensions and the fact from silver; return the fact with the ids behind its keys."""
+    """Build dimensions and fact from silver; return the fact with the ids behind its keys."""
     silver = silver_sales(spark, data_dir)
     star = Star(spark, scratch_folder(spark, "gold"))
     loaded = star.rebuild_fact(silver, star.load_dimensions(silver))
@@ -41,31 +41,32 @@ def fact_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the later deliveries into a stored fact, so that corrections replace earlier measures."""
+    """Merge the later deliveries into a stored fact: corrections replace earlier measures."""
     silver = silver_sales(spark, data_dir)
     earlier, later = delivered_by(silver), delivered_after(silver)
     star = Star(spark, scratch_folder(spark, "gold"), dates_per_section=DATES_PER_SECTION)
     star.rebuild_fact(earlier, star.load_dimensions(earlier))
     members = star.load_dimensions(later, whole_history=False)
-    return star.merge_fact(newest_corrections(later), members).sales().select(*SALE_IDS, *MEASURES)
+    return star.merge_fact(later, members, newest_wins=True).sales().select(*SALE_IDS, *MEASURES)
 
 
 def merge_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try to merge the raw source into its first delivery; list the ids for which that is refused."""
-    source = source_sales(spark, data_dir)
-    sales = source.select(*SALE_IDS, "revenue", "units_sold", "load_no")
+    """Try to merge the raw source into a stored table; list the ids for which that is refused."""
+    sales = source_sales(spark, data_dir).select(*SALE_IDS, "revenue", "units_sold", "load_no")
+    refused = local_frame(spark, [], sales.schema)
     target = scratch_table(spark, "merge_target")
-    target.overwrite(delivered_by(sales, 1))
+    target.overwrite(refused)
     try:
-        merge_into(target, sales, SALE_IDS)
+        merge_into(target, unambiguous(sales, *SALE_IDS))
     except AmbiguousMergeError as refusal:
         log.warning("merge refused, target left unchanged: %s", refusal)
-    return merge_conflicts(source)
+        refused = matching(sales, keyed(refusal.conflicts, *SALE_IDS))
+    return merge_conflicts(refused)
 
 
 def fact_lookup_prior_dims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key all sales against the inherited dimensions, losing and multiplying none."""
-    tables = run_together(
+    tables = map_together(
         spark, lambda d: least_keys(inherited_dimension(spark, data_dir, d), d), (BRANCH, DEALER)
     )
     sales = source_sales(spark, data_dir)

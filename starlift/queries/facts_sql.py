@@ -6,13 +6,14 @@ _IDS = "model_id, branch_id, dealer_id, date_id"
 _COMPLETE = "(model_id || branch_id || dealer_id || date_id) IS NOT NULL"
 
 _DENSE_KEYS = ", ".join(
-    f"CASE WHEN {member}_id IS NOT NULL THEN dense_rank() OVER (ORDER BY {member}_id NULLS LAST) END"
-    f" AS dim_{member}_key"
+    f"CASE WHEN {member}_id IS NOT NULL"
+    f" THEN dense_rank() OVER (ORDER BY {member}_id NULLS LAST) END AS dim_{member}_key"
     for member in ("model", "branch", "dealer", "date")
 )
 
 KEYED_FACTS = f"""
-SELECT revenue, units_sold, {UNIT_PRICE} AS rev_per_unit, {_DENSE_KEYS}, {_IDS} FROM source_cars_data
+SELECT revenue, units_sold, {UNIT_PRICE} AS rev_per_unit, {_DENSE_KEYS}, {_IDS}
+FROM source_cars_data
 """
 
 MERGED_FACTS = f"""

@@ -13,7 +13,8 @@ STORED_MARK = "(SELECT max(last_load) FROM water_table)"
 PROPER_DATE_ID = "regexp_full_match(date_id, 'DT[0-9]{5}')"
 
 CALENDAR_DATE = """
-CASE WHEN sale_year BETWEEN 1000 AND 9999 AND sale_month BETWEEN 1 AND 12 AND sale_day BETWEEN 1 AND 31
+CASE WHEN sale_year BETWEEN 1000 AND 9999 AND sale_month BETWEEN 1 AND 12
+          AND sale_day BETWEEN 1 AND 31
      THEN try_cast(printf('%04d-%02d-%02d', sale_year, sale_month, sale_day) AS DATE) END"""
 
 SILVER = f"""
@@ -23,7 +24,8 @@ silver AS (
 
 DELIVERED = """
 delivery_marks AS (
-    SELECT load_no, (SELECT max(date_id) FROM source_cars_data s WHERE s.load_no < d.load_no) AS mark
+    SELECT load_no,
+           (SELECT max(date_id) FROM source_cars_data s WHERE s.load_no < d.load_no) AS mark
     FROM (SELECT DISTINCT load_no FROM source_cars_data) d
 ),
 delivered AS (
@@ -38,8 +40,8 @@ def current_names(rows: str, member: str) -> str:
     return f"""(
     SELECT {member}_id, {member}_name, date_id AS last_date_id FROM {rows}
     WHERE {member}_id IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY {member}_id ORDER BY date_id DESC NULLS LAST, {member}_name DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY {member}_id
+        ORDER BY date_id DESC NULLS LAST, {member}_name DESC NULLS LAST) = 1
 )"""
 
 
@@ -85,7 +87,7 @@ cells AS (
 
 
 def typed_records(dataset: str) -> str:
-    """A subquery over ``records``: a dataset's typed fields, and the ``reason`` why one doesn't fit."""
+    """A subquery over ``records``: a dataset's typed fields, and the ``reason`` for a misfit."""
     schema = RETAIL_SCHEMAS[dataset]
     columns, misfits = [], []
     for place, field in enumerate(schema, start=1):
@@ -123,7 +125,8 @@ feed_lines AS (
     SELECT *, list_transform(
         regexp_extract_all(',' || {_BODY}, ',("(?:[^"\\]|\\.?)*"?|[^,]*)', 1),
         lambda f: nullif(CASE WHEN starts_with(f, '"')
-            THEN regexp_replace(regexp_extract(f, '^"((?:[^"\\]|\\.?)*)', 1), '\\(["\\])', '\1', 'g')
+            THEN regexp_replace(
+                regexp_extract(f, '^"((?:[^"\\]|\\.?)*)', 1), '\\(["\\])', '\1', 'g')
             ELSE f END, '')
     ) AS fields
     FROM car_feed_lines WHERE {_BODY} <> ''
@@ -133,7 +136,8 @@ headers AS (
            list_bool_and(list_transform(
                ['branch_id', 'dealer_id', 'model_id', 'revenue', 'units_sold', 'date_id', 'day',
                 'month', 'year', 'branchname', 'dealername'],
-               lambda wanted: len(list_filter(fields, lambda f: lower(f) = wanted)) = 1)) AS header_ok
+               lambda wanted: len(list_filter(fields, lambda f: lower(f) = wanted)) = 1
+           )) AS header_ok
     FROM feed_lines QUALIFY line_no = min(line_no) OVER (PARTITION BY file_name)
 ),
 feed_values AS (
@@ -158,7 +162,8 @@ feed_misfits AS (
     FROM feed_values
 ),
 feed_records AS (
-    SELECT *, CASE WHEN NOT header_ok THEN 'header' WHEN len(fields) <> len(names) THEN 'field_count'
+    SELECT *, CASE WHEN NOT header_ok THEN 'header'
+                   WHEN len(fields) <> len(names) THEN 'field_count'
                    WHEN misfit IS NOT NULL THEN 'number' END AS reason
     FROM feed_misfits
 ),

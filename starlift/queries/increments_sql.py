@@ -9,6 +9,11 @@ SELECT {SALE}, (SELECT max(date_id) FROM source_cars_data) AS new_mark
 FROM source_cars_data WHERE {_PENDING}
 """
 
+PROPER_SLICE_ABOVE_MARK = f"""
+SELECT {SALE}, max(date_id) OVER () AS new_mark
+FROM source_cars_data WHERE {_PENDING} AND {PROPER_DATE_ID}
+"""
+
 MARK_STATUS = f"""
 WITH flagged AS (
     SELECT date_id, {_PENDING} AS pending, {PROPER_DATE_ID} AS proper FROM source_cars_data
@@ -38,8 +43,9 @@ FROM delivered WHERE late
 
 BACKFILL_BY_DATE = f"""
 WITH {DELIVERED}
-SELECT date_id, count(*) FILTER (on_time) AS rows_before, count(*) FILTER (NOT on_time) AS rows_added,
-       count(*) AS rows_after, (sum(revenue) FILTER (NOT on_time))::BIGINT AS revenue_added
+SELECT date_id, count(*) FILTER (on_time) AS rows_before,
+       count(*) FILTER (NOT on_time) AS rows_added, count(*) AS rows_after,
+       (sum(revenue) FILTER (NOT on_time))::BIGINT AS revenue_added
 FROM delivered GROUP BY date_id
 """
 

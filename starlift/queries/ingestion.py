@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starlift.operators.mapping import file_ledger, map_columns
-from starlift.plans.ingest import ingest_files, ingest_good_records
+from starlift.plans.ingest import SalesIntake, ingest_files
 from starlift.queries.inputs import feed_lines, restore_feed, scratch_table, written
+from starlift.reports.feed import resent_files
+from starlift.session import scratch_folder
 
 
 def ingest_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +24,12 @@ def ingest_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the good records of all sales files, and return the quarantined ones with their reason."""
-    sales, quarantine = scratch_table(spark, "sales"), scratch_table(spark, "quarantine")
-    ingest_good_records(feed_lines(spark, data_dir), sales.append, quarantine.append)
-    return quarantine.read()
+    """Load the good records of all sales files; return the quarantined ones with their reason."""
+    intake = SalesIntake(spark, scratch_folder(spark, "intake"))
+    intake.take_lines(feed_lines(spark, data_dir))
+    return intake.read_quarantine()
+
+
+def ingest_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sales files repeat an earlier one under another name, and would load its rows twice."""
+    return resent_files(feed_lines(spark, data_dir))

@@ -24,3 +24,14 @@ SELECT file_name, line_no, reason, CASE WHEN reason = 'number' THEN misfit END A
        line_text
 FROM feed_records WHERE reason IS NOT NULL
 """
+
+FILES_WITH_THEIR_ORIGINALS = """
+WITH files AS (
+    SELECT file_name, list((line_no, line_text) ORDER BY line_no) AS lines
+    FROM car_feed_lines GROUP BY file_name
+)
+SELECT file_name, len(lines) AS line_count,
+       min(file_name) OVER (PARTITION BY lines) AS original_file,
+       file_name <> original_file AS is_resent
+FROM files
+"""

@@ -1,7 +1,7 @@
 """The streaming jobs, fed with a whole table in waves.
 
-After each wave has landed, the stream is started, takes what is new and stops. So every wave but the
-first is taken by a stream that has resumed from its saved progress.
+After each wave has landed, the stream is started, takes what is new and stops. So every wave but
+the first is taken by a stream that has resumed from its saved progress.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starlift.model import DEALER, MEASURES, SALE_IDS
 from starlift.operators.watermark import slice_between
+from starlift.plans.ingest import SalesIntake
 from starlift.plans.silver import Silver
 from starlift.plans.star import Star
 from starlift.queries.conversion import retail_conversion
@@ -29,7 +30,7 @@ from starlift.queries.inputs import (
 from starlift.reports.estimates import equal_slices
 from starlift.session import scratch_folder
 from starlift.sources.lines import write_files
-from starlift.streaming.files import SalesIntake, convert_as_landed
+from starlift.streaming.files import convert_as_landed, ingest_as_landed
 from starlift.streaming.runner import sales_stream
 from starlift.streaming.sales import append_to_silver, maintain_star, upsert_dimension
 from starlift.streaming.totals import DailyTotals
@@ -97,7 +98,7 @@ def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good records of the sales files, taken as the files land; the rest are quarantined."""
     intake = SalesIntake(spark, scratch_folder(spark, "intake"))
-    _stream_files(feed_lines(spark, data_dir), intake.follow)
+    _stream_files(feed_lines(spark, data_dir), lambda landing: ingest_as_landed(intake, landing))
     return intake.read_sales()
 
 

@@ -11,7 +11,8 @@ from starlift.queries.fragments_sql import (
 
 STREAMED_DEALERS = f"""
 WITH arrivals AS (
-    SELECT dealer_id, CASE WHEN min(load_no) <= 1 THEN 1 WHEN min(load_no) <= 9 THEN 2 ELSE 3 END AS wave
+    SELECT dealer_id,
+           CASE WHEN min(load_no) <= 1 THEN 1 WHEN min(load_no) <= 9 THEN 2 ELSE 3 END AS wave
     FROM source_cars_data GROUP BY dealer_id
 )
 SELECT dealer_id, dealer_name, last_date_id,
@@ -28,8 +29,8 @@ QUALIFY row_number() OVER (PARTITION BY model_id, branch_id, dealer_id, date_id
 """
 
 DAILY_TOTALS = f"""
-SELECT date_id, {CATEGORY} AS model_category, count(*) AS sale_count, sum(revenue)::BIGINT AS revenue,
-       sum(units_sold)::BIGINT AS units_sold
+SELECT date_id, {CATEGORY} AS model_category, count(*) AS sale_count,
+       sum(revenue)::BIGINT AS revenue, sum(units_sold)::BIGINT AS units_sold
 FROM (SELECT DISTINCT {SALE} FROM source_cars_data) GROUP BY ALL
 """
 

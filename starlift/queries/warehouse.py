@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlift.model import MEASURES, SALE_COLUMNS
+from starlift.model import DATE, MEASURES
 from starlift.plans.warehouse import Step, Warehouse, run_scheduled_load
 from starlift.queries.inputs import (
     FIRST_RUN_DELIVERIES,
@@ -17,7 +17,8 @@ from starlift.queries.inputs import (
     stored_mark,
 )
 from starlift.reports.layers import layer_summary, star_consistency
-from starlift.session import run_together, scratch_folder
+from starlift.session import map_together, run_together, scratch_folder
+from starlift.sources.sales import ParquetSource
 
 SALE_DETAILS = (
     "branch_id",
@@ -30,26 +31,41 @@ SALE_DETAILS = (
     *MEASURES,
 )
 
+# As an analyst might write it. The fact is summed first, so no join sees a hot dealer's rows.
+REVENUE_BY_DEALER_AND_CATEGORY = """
+SELECT dealer_id, dealer_name, model_category, sum(sales) AS sales, sum(revenue) AS revenue
+FROM (
+    SELECT dim_dealer_key, dim_model_key, count(*) AS sales, sum(revenue) AS revenue
+    FROM IDENTIFIER(:gold || '.factsales') GROUP BY ALL
+)
+LEFT JOIN IDENTIFIER(:gold || '.dim_model') USING (dim_model_key)
+LEFT JOIN IDENTIFIER(:gold || '.dim_dealer') USING (dim_dealer_key)
+GROUP BY ALL
+"""
+
 
-def empty_warehouse(spark: SparkSession, registered: bool = False) -> Warehouse:
+def empty_warehouse(
+    spark: SparkSession, registered: bool = False, incremental: bool = False
+) -> Warehouse:
     """A new warehouse in the scratch space; if ``registered``, with catalog schemas of its own."""
     root = scratch_folder(spark, "warehouse")
-    return Warehouse(spark, root, f"cars_{root[-12:]}_" if registered else None)
+    schema_prefix = f"cars_{root[-12:]}_" if registered else None
+    return Warehouse(spark, root, schema_prefix, incremental=incremental)
 
 
 def star_load_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole scheduled run, from landed CSV files to the star; returns the sales in the star.
 
-    The files are appended to a working copy of the source, and the load starts from the stored mark.
+    The files are appended to a working copy of the source. The load starts from the stored mark.
     """
     warehouse = empty_warehouse(spark)
-    source = f"{warehouse.root}/source"
-    preparations = [
+    source = ParquetSource(spark, f"{warehouse.root}/source")
+    landing, _, _ = run_together(
+        spark,
         lambda: restore_feed(spark, data_dir),
-        lambda: source_sales(spark, data_dir).select(*SALE_COLUMNS).write.parquet(source),
+        lambda: source.append(source_sales(spark, data_dir)),
         lambda: warehouse.control.advance(stored_mark(spark, data_dir)),
-    ]
-    landing, _, _ = run_together(spark, lambda prepare: prepare(), preparations)
+    )
     run_scheduled_load(warehouse, source, landing)
     return warehouse.star.read().sales().select(*SALE_DETAILS)
 
@@ -62,7 +78,7 @@ def star_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_two_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load twice as deliveries arrive. Members keep their keys, so new names reach the old facts."""
+    """Load twice as deliveries arrive. Members keep their keys, so new names reach old facts."""
     source = source_sales(spark, data_dir)
     warehouse = empty_warehouse(spark)
     warehouse.load(delivered_by(source))
@@ -70,6 +86,22 @@ def star_two_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.star.read().sales().select(*SALE_DETAILS)
 
 
+def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same two loads, but the second only extends silver and the fact by its new rows."""
+    source = source_sales(spark, data_dir)
+    warehouse = empty_warehouse(spark, incremental=True)
+    warehouse.load(delivered_by(source))
+    warehouse.load(source)
+    return warehouse.star.read().sales().select(*SALE_DETAILS)
+
+
+def gold_sql_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star, then ask its catalog tables in SQL for each dealer's revenue by category."""
+    warehouse = empty_warehouse(spark, registered=True)
+    warehouse.load(source_sales(spark, data_dir))
+    return spark.sql(REVENUE_BY_DEALER_AND_CATEGORY, args={"gold": warehouse.star.schema})
+
+
 def star_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: daily totals of the fact after two loads were stopped half way.
 
@@ -82,7 +114,7 @@ def star_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Warehouse(spark, root).load(delivered_by(source, FIRST_RUN_DELIVERIES + 1), Step.BRONZE)
     Warehouse(spark, root).load(source, Step.DIMENSIONS)
     Warehouse(spark, root).load(source)
-    sales = Warehouse(spark, root).star.read().sales()
+    sales = Warehouse(spark, root).star.read().sales(DATE)
     return sales.groupBy("date_id").agg(
         F.count("*").alias("fact_rows"),
         F.sum("revenue").alias("revenue"),
@@ -93,17 +125,17 @@ def star_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_load_overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trigger two loads at once after a first one, and check every version of the star.
 
-    The lease lets one copy the new rows; the other waits and finds nothing left. The first version is
-    opened before both and read after both, as a long report would. See ``star_consistency``.
+    The lease lets one copy the new rows; the other waits and finds nothing left to do. The first
+    version is opened before both and read after both, as by a long report. Each row says whether
+    a version's fact equals its part of bronze, and whether all its keys lead to members.
     """
     source = source_sales(spark, data_dir)
-    warehouse = empty_warehouse(spark)
+    warehouse = empty_warehouse(spark, incremental=True)
     warehouse.load(delivered_by(source))
     opened_before = warehouse.star.read()
-    triggered = [Warehouse(spark, warehouse.root), Warehouse(spark, warehouse.root)]
-    run_together(spark, lambda run: run.load(source), triggered)
+    map_together(spark, warehouse.load, [source, source])
 
     newer = range(opened_before.fact.version + 1, warehouse.star.fact.existing().version + 1)
     versions = [opened_before, *map(warehouse.star.read, newer)]
-    bronze = warehouse.bronze.read()
-    return reduce(DataFrame.unionByName, (star_consistency(star, bronze) for star in versions))
+    checks = (star_consistency(star, warehouse.bronze) for star in versions)
+    return reduce(DataFrame.unionByName, checks)

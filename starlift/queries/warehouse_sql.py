@@ -52,6 +52,12 @@ layers AS (
 SELECT *, (SELECT max(date_id) FROM bronze) AS stored_mark FROM layers
 """
 
+DEALER_CATEGORY_REVENUE = f"""
+WITH bronze AS (SELECT * FROM source_cars_data WHERE date_id IS NOT NULL)
+SELECT dealer_id, dealer_name, model_category, count(*) AS sales, sum(revenue)::BIGINT AS revenue
+FROM ({_SALES_IN_STAR}) GROUP BY ALL
+"""
+
 DAILY_TOTALS_AFTER_TWO_LOADS = f"""
 WITH {_BRONZE_AFTER_TWO_LOADS}
 SELECT date_id, count(*) AS fact_rows, sum(revenue)::BIGINT AS revenue,
@@ -63,7 +69,8 @@ STAR_VERSIONS_AFTER_OVERLAP = f"""
 WITH {_BRONZE_AFTER_TWO_LOADS},
 versions AS (
     SELECT 1 AS version, max(date_id) AS mark, count(*) AS fact_rows FROM first_load
-    UNION ALL SELECT unnest([2, 3]), max(date_id), count(*) FROM bronze
+    UNION ALL
+    SELECT 2, max(date_id), count(*) FROM bronze HAVING count(*) > (SELECT count(*) FROM first_load)
 )
 SELECT *, fact_rows AS bronze_rows, 0::BIGINT AS dangling_rows FROM versions
 """

@@ -1,7 +1,7 @@
 """A forecast of the monthly units sold in each model category.
 
-One category has too few sales to show its own seasons, so trend and seasons are fitted to the demand
-of all categories together, and each category gets its recent share of that forecast.
+One category has too few sales to show its own seasons, so trend and seasons are fitted to the
+demand of all categories together, and each category gets its recent share of that forecast.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ def forecast_demand(
     """
     month = (F.col("sale_year").cast("bigint") - first_year) * 12 + F.col("sale_month") - 1
     demand = checkpoint(
-        silver.where("model_category IS NOT NULL AND units_sold > 0 AND sale_month BETWEEN 1 AND 12")
+        silver.where("model_category IS NOT NULL AND units_sold > 0")
+        .where(F.col("sale_month").between(1, 12))
         .where(month.between(-12, training_months + horizon - 1))
         .groupBy("model_category", month.alias("month"))
         .agg(F.sum("units_sold").alias("units"))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlift.functions.sales import any_null
+from starlift.functions.conditions import any_null
 from starlift.model import SALE_IDS
 from starlift.operators.keys import running_total
-from starlift.operators.lookup import hash_is_among
+from starlift.operators.skew import for_sketching, hot_key_tests
 from starlift.session import checkpoint_with
 
 # A sketch of 2**15 buckets has a standard error of about 0.6%.
@@ -30,7 +30,7 @@ def member_growth(source: DataFrame) -> DataFrame:
         "fact_keys": SALE_IDS,
     }
     # Ids are hashed first because a sketch ignores the empty string, which is an id here.
-    sketches = source.groupBy("load_no").agg(
+    sketches = for_sketching(source).groupBy("load_no").agg(
         F.count("*").alias("rows"),
         *(
             F.hll_sketch_agg(F.when(~any_null(ids), F.xxhash64(*ids)), _SKETCH_BITS).alias(name)
@@ -38,10 +38,11 @@ def member_growth(source: DataFrame) -> DataFrame:
         ),
     )
     so_far = Window.orderBy("load_no")
+    merged = {name: F.hll_union_agg(name).over(so_far) for name in counted}
     return sketches.select(
         "load_no",
         F.sum("rows").over(so_far).alias("row_count"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)).alias(name) for name in counted),
+        *(F.hll_sketch_estimate(sketch).alias(name) for name, sketch in merged.items()),
     )
 
 
@@ -50,7 +51,7 @@ def price_bands(silver: DataFrame) -> DataFrame:
     bands = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     quantiles = F.percentile_approx("rev_per_unit", list(bands.values()), _QUANTILE_ACCURACY)
     return (
-        silver.where(F.isnotnull("rev_per_unit"))
+        for_sketching(silver.where(F.isnotnull("rev_per_unit")))
         .groupBy("model_category")
         .agg(
             F.count("*").alias("row_count"),
@@ -65,14 +66,10 @@ def hot_members(source: DataFrame, share: float = 0.01) -> DataFrame:
     A first pass keeps a fixed number of counters for each column, and is sure to name every such
     value. A second counts only those candidates, so the long tail of ids is never shuffled.
     """
-    hashes = source.select(*(F.xxhash64(name).alias(name) for name in SALE_IDS))
-    candidates = hashes.freqItems(SALE_IDS, share / 2).first()
+    candidates = hot_key_tests(source, [[name] for name in SALE_IDS], share / 2)
     pairs = [
-        F.struct(
-            F.lit(name).alias("id_column"),
-            F.when(hash_is_among([name], likely), F.col(name)).alias("id_value"),
-        )
-        for name, likely in zip(SALE_IDS, candidates, strict=True)
+        F.struct(F.lit(name).alias("id_column"), F.when(is_likely, F.col(name)).alias("id_value"))
+        for name, is_likely in zip(SALE_IDS, candidates, strict=True)
     ]
     rows = F.col("estimated_rows")
     return (

@@ -1,4 +1,4 @@
-"""Checks and reports on a table of export lines: ``dataset``, ``file_name``, ``line_no`` and text."""
+"""Checks and reports on a table of numbered export lines."""
 
 from __future__ import annotations
 
@@ -7,16 +7,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlift.functions.delimited import EXPORT, with_fields
+from starlift.functions.conditions import sum_if
+from starlift.functions.delimited import EXPORT
 from starlift.functions.values import is_integer, is_number, is_timestamp
 from starlift.model import DATA_FILE_PREFIX, RETAIL_SCHEMAS
-from starlift.operators.lookup import keyed, lookup, matching
+from starlift.operators.lookup import Keyed, keyed, lookup, matching
 from starlift.operators.records import (
     FILE,
     data_lines,
-    fits_catalog,
     newest_records,
     retail_records,
+    split_records,
 )
 from starlift.session import local_frame, run_together
 from starlift.sources.catalog import Catalog
@@ -32,7 +33,7 @@ RETAIL_LINKS = {
 
 
 def discover_files(lines: DataFrame, catalog: Catalog) -> DataFrame:
-    """Each file with its size and whether a conversion reads it, and each dataset without a folder."""
+    """Each file with its size and whether a conversion reads it; each dataset without a folder."""
     decision = (
         F.when(catalog.width().isNull(), "unknown_dataset")
         .when(F.col("file_name").startswith(DATA_FILE_PREFIX), "read")
@@ -53,8 +54,8 @@ def discover_files(lines: DataFrame, catalog: Catalog) -> DataFrame:
 def ragged_records(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """The records with fewer or more fields than their dataset has columns."""
     found, expected = F.size("fields"), catalog.width()
-    records = with_fields(data_lines(lines, *catalog.datasets), EXPORT)
-    return records.where(F.isnotnull("fields") & (found != expected)).select(
+    records = split_records(data_lines(lines, *catalog.datasets), expected)
+    return records.where(F.col("is_record") & (found != expected)).select(
         *FILE,
         "line_no",
         F.when(found < expected, "too_few").otherwise("too_many").alias("reason"),
@@ -121,19 +122,22 @@ def catalog_mismatches(lines: DataFrame, catalog: Catalog) -> DataFrame:
 
 def _values(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """One row for each line and catalog column. ``value`` is null unless the line ``fits``."""
-    split = with_fields(data_lines(lines, *catalog.datasets), EXPORT)
-    nulls = F.array_repeat(F.lit(None).cast("string"), catalog.width())
-    padded = F.when(F.col("fits"), F.slice(F.concat("fields", nulls), 1, catalog.width()))
-    return split.withColumn("fits", fits_catalog(catalog)).select(
-        *FILE, "fits", F.posexplode(padded.otherwise(nulls)).alias("field", "value")
+    width = catalog.width()
+    nulls = F.array_repeat(F.lit(None).cast("string"), width)
+    padded = F.when(F.col("fits"), F.slice(F.concat("fields", nulls), 1, width)).otherwise(nulls)
+    return (
+        split_records(data_lines(lines, *catalog.datasets), width)
+        .withColumn("fits", F.col("is_record") & F.isnull("reason"))
+        .select(*FILE, "fits", F.posexplode(padded).alias("field", "text"))
+        .withColumn("value", F.when(EXPORT.has_value(F.col("text")), F.col("text")))
     )
 
 
 def broken_links(lines: DataFrame) -> DataFrame:
     """For each link between the retail datasets, how many records point nowhere or to nothing.
 
-    The uses and the definitions of each id are counted in one aggregation, so there is no join to be
-    skewed by a hot id or multiplied by a repeated one.
+    The uses and the definitions of each id are counted in one aggregation, so there is no join to
+    be skewed by a hot id or multiplied by a repeated one.
     """
     mentions = reduce(DataFrame.unionByName, (_mentions(lines, name) for name in RETAIL_SCHEMAS))
     every_link = local_frame(
@@ -149,8 +153,8 @@ def broken_links(lines: DataFrame) -> DataFrame:
     uses, is_orphan = F.col("uses"), F.isnotnull("id") & ~F.col("defined")
     return ids.groupBy("link").agg(
         F.sum(uses).alias("record_count"),
-        F.sum(F.when(F.isnull("id"), uses).otherwise(0)).alias("null_refs"),
-        F.sum(F.when(is_orphan, uses).otherwise(0)).alias("orphan_records"),
+        sum_if(F.isnull("id"), uses).alias("null_refs"),
+        sum_if(is_orphan, uses).alias("orphan_records"),
         F.count_if(is_orphan).alias("orphan_ids"),
     )
 
@@ -164,9 +168,9 @@ def _mentions(lines: DataFrame, dataset: str) -> DataFrame:
         )
 
     record_id, *others = RETAIL_SCHEMAS[dataset].names
-    mentions = [mention(link, record_id, True) for link, to in RETAIL_LINKS.items() if to == dataset]
-    mentions += [mention(link, link, False) for link in others if link in RETAIL_LINKS]
-    return retail_records(lines, dataset).select(F.inline(F.array(*mentions)))
+    defined = [mention(link, record_id, True) for link, to in RETAIL_LINKS.items() if to == dataset]
+    used = [mention(link, link, False) for link in others if link in RETAIL_LINKS]
+    return retail_records(lines, dataset).select(F.inline(F.array(*defined, *used)))
 
 
 def department_revenue(lines: DataFrame) -> DataFrame:
@@ -175,11 +179,14 @@ def department_revenue(lines: DataFrame) -> DataFrame:
     Items are summed by order and department before they meet the orders. That evens out the large
     join, and turns the count of distinct orders into a plain count.
     """
-    parents = {"departments": "department_name", "categories": "category_department_id"}
+
+    def by_id(dataset: str, column: str) -> Keyed:
+        return keyed(newest_records(lines, dataset, column), RETAIL_SCHEMAS[dataset].names[0])
+
     departments, categories = run_together(
         lines.sparkSession,
-        lambda name: keyed(newest_records(lines, name, parents[name]), RETAIL_SCHEMAS[name].names[0]),
-        parents,
+        lambda: by_id("departments", "department_name"),
+        lambda: by_id("categories", "category_department_id"),
     )
     products = newest_records(lines, "products", "product_cateogry_id")
     products = lookup(products.toDF("product_id", "category_id"), categories)

@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlift.functions.sales import any_null, any_of
+from starlift.functions.conditions import any_null, any_of
 from starlift.model import FACT_KEYS, SALE_DIMENSIONS, SALE_IDS
+from starlift.plans.bronze import Bronze
 from starlift.plans.star import FACT_TABLE, StarVersion
 from starlift.plans.warehouse import Warehouse
 from starlift.sources.snapshots import SnapshotTable
@@ -40,16 +41,16 @@ def layer_summary(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, summaries).withColumn("stored_mark", mark)
 
 
-def star_consistency(star: StarVersion, bronze: DataFrame) -> DataFrame:
+def star_consistency(star: StarVersion, bronze: Bronze) -> DataFrame:
     """One row that says whether a version of the star fits together.
 
-    It does if ``fact_rows`` equals ``bronze_rows``, those up to the mark at which it was built, and
-    no fact row has a key that its dimensions lack (``dangling_rows``).
+    It does if ``fact_rows`` equals ``bronze_rows``, those of the batches from which it was built,
+    and no fact row has a key that its dimensions lack (``dangling_rows``).
     """
     mark = F.lit(star.fact.notes["mark"]).cast("string")
     dangling = any_of(F.isnotnull(d.key) & F.isnull(d.id) for d in star.members)
     facts = star.sales().select(F.lit(True).alias("is_fact"), dangling.alias("dangling"))
-    copied = bronze.where(F.isnull("date_id") | (F.col("date_id") <= mark))
+    copied = bronze.read(star.fact.notes["batches"])
     return facts.union(copied.select(F.lit(False), F.lit(False))).agg(
         F.lit(star.fact.version).alias("version"),
         mark.alias("mark"),

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlift.functions.conditions import sum_if
 from starlift.model import Dimension
 from starlift.operators.components import connected_components
-from starlift.operators.dimension import greatest_per_key
 from starlift.operators.lookup import keyed, lookup
+from starlift.operators.repeats import greatest_per_key
 from starlift.operators.watermark import is_on_time, with_delivery_marks
 from starlift.session import checkpoint
 
@@ -27,8 +28,8 @@ def known_and_new(source: DataFrame, stored: DataFrame, dimension: Dimension) ->
     held = stored.where(F.isnotnull(member)).select(member, dimension.key, name)
     held = held.withColumnRenamed(name, "stored_name")
 
-    sides = named.select(member, F.lit(True).alias("named")).union(held.select(member, F.lit(False)))
-    blocks = sides.groupBy(member).agg(
+    sides = named.select(member, F.lit(True)).union(held.select(member, F.lit(False)))
+    blocks = sides.toDF(member, "named").groupBy(member).agg(
         F.ceil(F.count_if("named") / ROWS_PER_BLOCK).alias("name_blocks"),
         F.ceil(F.count_if(~F.col("named")) / ROWS_PER_BLOCK).alias("key_blocks"),
     )
@@ -71,18 +72,14 @@ def integrity_audit(source: DataFrame, stored: DataFrame, dimension: Dimension)
         F.count_if("stored").alias("held"), F.count_if(~F.col("stored")).alias("sales")
     )
     held, sales, has_id = F.col("held"), F.col("sales"), member.isNotNull()
-
-    def total(amount: Column, condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))
-
     return by_id.agg(
         F.lit(dimension.name).alias("dimension"),
-        total(held, F.lit(True)).alias("stored_rows"),
-        total(held, ~has_id).alias("null_id_rows"),
+        F.coalesce(F.sum(held), F.lit(0)).alias("stored_rows"),
+        sum_if(~has_id, held).alias("null_id_rows"),
         F.count_if(has_id & (held > 1)).alias("repeated_ids"),
-        total(held, has_id & (sales == 0)).alias("unused_rows"),
-        total(sales, has_id & (held == 0)).alias("unmatched_sales"),
-        total(sales * (held - 1), has_id & (held > 1)).alias("extra_fact_rows"),
+        sum_if(has_id & (sales == 0), held).alias("unused_rows"),
+        sum_if(has_id & (held == 0), sales).alias("unmatched_sales"),
+        sum_if(has_id & (held > 1), sales * (held - 1)).alias("extra_fact_rows"),
     )
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlift.operators.lookup import Keyed, keyed, lookup
-from starlift.session import run_together
+from starlift.operators.skew import for_sketching
+from starlift.session import map_together
 
 _MEDIAN_ACCURACY = 2000
 
@@ -35,7 +36,7 @@ class PriceModel:
     @classmethod
     def fit(cls, silver: DataFrame) -> PriceModel:
         """Learn from the sales with positive revenue and units."""
-        training = silver.where("revenue > 0 AND units_sold > 0")
+        training = for_sketching(silver.where("revenue > 0 AND units_sold > 0"))
         log_price = F.log("rev_per_unit")
         level = F.struct(_median(log_price).alias("log_price"), _median(_month()).alias("month"))
 
@@ -43,7 +44,8 @@ class PriceModel:
             known = training.where(F.isnotnull(column))
             return keyed(known.groupBy(column).agg(level.alias(f"{column}_level")), column)
 
-        models, categories = run_together(silver.sparkSession, levels, ["model_id", "model_category"])
+        groupings = ["model_id", "model_category"]
+        models, categories = map_together(silver.sparkSession, levels, groupings)
         own = F.col("model_id_level")
         deviation = log_price - own["log_price"]
         slope = F.regr_slope(
@@ -70,9 +72,9 @@ class PriceModel:
 
 
 def estimate_errors(estimated: DataFrame) -> DataFrame:
-    """One row: the median relative error of the model and of the baseline, where revenue is known."""
+    """One row: the median relative errors of model and baseline, where revenue is known."""
     revenue = F.col("revenue")
-    return estimated.where(revenue > 0).agg(
+    return for_sketching(estimated.where(revenue > 0)).agg(
         _median(F.abs(F.col("estimated_revenue") - revenue) / revenue).alias("model_error"),
         _median(F.abs(F.col("baseline_revenue") - revenue) / revenue).alias("baseline_error"),
     )

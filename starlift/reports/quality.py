@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlift.functions.sales import any_null, any_of, calendar_date, has_proper_date_id
+from starlift.functions.conditions import any_null, any_of, sum_if
+from starlift.functions.sales import calendar_date, has_proper_date_id
 from starlift.model import DEALER, SALE_IDS
 from starlift.operators.watermark import is_late, is_on_time, with_delivery_marks
 
 
 def mark_status(source: DataFrame, mark: str | None) -> DataFrame:
-    """One row: the backlog above ``mark``, and the misspelt ids that would push the mark too far."""
+    """One row: the backlog above ``mark``, and misspelt ids that would push the mark too far."""
     date_id, last_load = F.col("date_id"), F.lit(mark).cast("string")
     pending = date_id.isNotNull() if mark is None else date_id > last_load
     dates = source.groupBy("date_id").agg(F.count("*").alias("rows"))
@@ -25,10 +26,7 @@ def mark_status(source: DataFrame, mark: str | None) -> DataFrame:
         last_load.alias("last_load"),
         F.max(date_id).alias("max_date"),
         F.max(F.when(has_proper_date_id(), date_id)).alias("max_proper_date"),
-        *(
-            F.coalesce(F.sum(F.when(applies, F.col("rows"))), F.lit(0)).alias(name)
-            for name, applies in counts.items()
-        ),
+        *(sum_if(applies, F.col("rows")).alias(name) for name, applies in counts.items()),
     )
 
 
@@ -70,7 +68,7 @@ def calendar_conflicts(source: DataFrame) -> DataFrame:
 
 
 def merge_conflicts(source: DataFrame) -> DataFrame:
-    """The combinations of the four ids that several rows hold, which make a fact merge ambiguous."""
+    """The combinations of the four ids that several rows hold. They make a merge ambiguous."""
     return (
         source.where(~any_null(SALE_IDS))
         .groupBy(*SALE_IDS)

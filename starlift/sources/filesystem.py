@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import threading
 import uuid
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +19,8 @@ class Entry(NamedTuple):
     size: int
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system for ``path``, and the path as it wants it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
@@ -45,24 +47,41 @@ def remove_at_exit(spark: SparkSession, own_scratch_folder: str) -> None:
     fs.deleteOnExit(location)
 
 
+def describe(spark: SparkSession, path: str) -> Entry:
+    fs, location = _locate(spark, path)
+    return _entry(fs.getFileStatus(location))
+
+
 def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     """The visible entries of a folder, by name; none if there is no such folder."""
     fs, location = _locate(spark, path)
     if not fs.isDirectory(location):
         return []
-    folder = fs.makeQualified(location).toString()
-    entries = []
-    for status in fs.listStatus(location):
-        name = status.getPath().getName()
-        if not name.startswith(("_", ".")):
-            entries.append(Entry(name, f"{folder}/{name}", status.isDirectory(), status.getLen()))
-    return sorted(entries)
+    entries = map(_entry, fs.listStatus(location))
+    return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
+
+
+def last_entry(spark: SparkSession, folder: str, pattern: str) -> Entry | None:
+    """The last by name of a folder's entries that match ``pattern``, without fetching the rest."""
+    fs, location = _locate(spark, f"{exact_pattern(folder)}/{pattern}")
+    found = fs.globStatus(location)
+    return _entry(found[len(found) - 1]) if found else None
+
+
+def exact_pattern(path: str) -> str:
+    """Spark takes paths as patterns, so escape the characters that mean something there."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def _entry(status: Any) -> Entry:
+    path = status.getPath().toString()
+    return Entry(path.rsplit("/", 1)[-1], path, status.isDirectory(), status.getLen())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     fs, location = _locate(spark, path)
     if not fs.exists(location):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"there is no file {path}")
     stream = fs.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")

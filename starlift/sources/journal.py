@@ -24,8 +24,16 @@ class Journal:
 
     def last_number(self) -> int:
         """The number of the newest entry, 0 if there is none."""
-        entries = filesystem.list_folder(self.spark, self.folder)
-        return int(entries[-1].name.removesuffix(".json")) if entries else 0
+        newest = filesystem.last_entry(self.spark, self.folder, "*.json")
+        return int(newest.name.removesuffix(".json")) if newest else 0
+
+    def last(self) -> Any:
+        """The newest entry, None if there is none."""
+        number = self.last_number()
+        return self.read(number) if number else None
+
+    def append(self, entry: Any) -> None:
+        self.write(self.last_number() + 1, entry)
 
     def read(self, number: int) -> Any:
         return json.loads(filesystem.read_text(self.spark, self._path(number)))

@@ -1,7 +1,7 @@
-"""Text files as rows, and rows written back as one output per file.
+"""Text files as rows.
 
 A *file* is a plain file, or a folder ``file_name=<name>`` of pieces in name order. The second form
-is how many tasks write one large file at once, so outputs take it; inputs may take either.
+is how many tasks write one large file at once.
 
 *Lines* are rows with ``file_name``, ``line_text`` and one column that orders them within the file:
 ``line_no``, or ``position`` where counting the lines isn't worth a pass.
@@ -9,28 +9,24 @@ is how many tasks write one large file at once, so outputs take it; inputs may t
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from starlift.operators.lookup import keyed, lookup
-from starlift.session import local_frame, observe, stage
+from starlift.session import local_frame, stage
 from starlift.sources import filesystem
+from starlift.sources.partitions import partition_value
+
+PIECES_PREFIX = "file_name="
 
 _SCANNED = (
     "file_name string, position struct<piece: string, split: bigint, row: bigint>, line_text string"
 )
 
-# How Spark names partition folders: the characters it escapes, and its word for an empty value.
-_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
-_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
-
 
 class TextFile(NamedTuple):
     """A file and where it lies. ``pieces`` is None for a plain file."""
@@ -41,29 +37,22 @@ class TextFile(NamedTuple):
     pieces: int | None
 
 
-def partition_folder(parent: str, column: str, value: str) -> str:
-    """The folder in which Spark stores the rows with this value of a partition column."""
-    escaped = _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found.group()):02X}", value)
-    return f"{parent}/{column}={escaped or _EMPTY_VALUE}"
-
-
-def entry_name(stored_name: str, column: str) -> str:
-    """The name behind a folder entry: ``x`` for both ``x`` and ``<column>=x``."""
-    if not stored_name.startswith(f"{column}="):
-        return stored_name
-    value = stored_name.removeprefix(f"{column}=")
-    return "" if value == _EMPTY_VALUE else unquote(value)
-
-
 def list_files(spark: SparkSession, folder: str, prefix: str = "") -> list[TextFile]:
     """The files directly in ``folder`` whose name starts with ``prefix``, by name."""
+    return files_among(spark, filesystem.list_folder(spark, folder), prefix)
+
+
+def files_among(
+    spark: SparkSession, entries: Iterable[filesystem.Entry], prefix: str = ""
+) -> list[TextFile]:
+    """Those of a folder's entries that are files and whose name starts with ``prefix``, by name."""
     files = []
-    for entry in filesystem.list_folder(spark, folder):
+    for entry in entries:
         if not entry.is_folder:
             files.append(TextFile(entry.name, entry.path, entry.size, None))
-        elif entry.name.startswith("file_name="):
+        elif entry.name.startswith(PIECES_PREFIX):
             sizes = [piece.size for piece in filesystem.list_folder(spark, entry.path)]
-            name = entry_name(entry.name, "file_name")
+            name = partition_value(entry.name, "file_name")
             files.append(TextFile(name, entry.path, sum(sizes), len(sizes)))
     return sorted(file for file in files if file.name.startswith(prefix))
 
@@ -98,8 +87,7 @@ def scan_lines(spark: SparkSession, files: Sequence[TextFile], in_order: bool =
 
 
 def _exact_paths(files: Sequence[TextFile]) -> list[str]:
-    """Spark takes paths as patterns, so the characters that mean something there are escaped."""
-    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", file.path) for file in files]
+    return [filesystem.exact_pattern(file.path) for file in files]
 
 
 def _as_lines(text: DataFrame, file_name: Column) -> DataFrame:
@@ -143,54 +131,7 @@ def in_file_order(lines: DataFrame, by: Sequence[str] = ("file_name",)) -> DataF
     return lines.repartitionByRange(*by, order_column(lines))
 
 
-def write_per_file(
-    lines: DataFrame,
-    folder: str,
-    file_format: str,
-    columns: Sequence[str],
-    keep: Column | None = None,
-    by: Sequence[str] = ("file_name",),
-) -> None:
-    """Write ``columns`` of the lines that satisfy ``keep``, as one output for each of their files.
-
-    Each output replaces the earlier one of the same file, and is empty if no line was kept. The
-    outputs of other files stay. Nothing is shuffled: each task writes its own lines, in order.
-    """
-    keep = F.lit(True) if keep is None else keep
-    file = F.struct(*by)
-    watched, files = observe(
-        lines.select(*by, F.col(order_column(lines)).alias("_order"), keep.alias("_keep"), *columns),
-        seen=F.collect_set(file),
-        written=F.collect_set(F.when(F.col("_keep"), file)),
-    )
-    rows = watched.where("_keep").sortWithinPartitions(*by, "_order").select(*by, *columns)
-    rows.write.options(partitionOverwriteMode="dynamic", ignoreNullFields=False).save(
-        folder, format=file_format, mode="overwrite", partitionBy=list(by)
-    )
-
-    spark = lines.sparkSession
-    for names in set(files.get["seen"]) - set(files.get["written"]):
-        output = folder
-        for column, name in zip(by, names, strict=True):
-            output = partition_folder(output, column, name)
-        if filesystem.list_folder(spark, output):
-            nothing = local_frame(spark, [], rows.drop(*by).schema)
-            nothing.write.save(output, format=file_format, mode="overwrite")
-        else:
-            filesystem.make_folder(spark, output)
-
-
-def read_per_file(
-    spark: SparkSession, folder: str, file_format: str, schema: StructType
-) -> DataFrame:
-    """Read what ``write_per_file`` wrote, with ``file_name`` first."""
-    named = StructType([StructField("file_name", StringType()), *schema.fields])
-    if not filesystem.exists(spark, folder):
-        return local_frame(spark, [], named)
-    rows = spark.read.load(folder, format=file_format, schema=named)
-    return rows.select(F.coalesce("file_name", F.lit("")).alias("file_name"), *schema.names)
-
-
 def write_files(lines: DataFrame, folder: str, by: Sequence[str] = ("file_name",)) -> None:
-    """Turn a table of lines back into the files that it describes."""
-    write_per_file(in_file_order(lines, by), folder, "text", ["line_text"], by=by)
+    """Add to ``folder`` the files that a table of lines describes."""
+    ordered = in_file_order(lines, by).sortWithinPartitions(*by, order_column(lines))
+    ordered.select(*by, "line_text").write.partitionBy(*by).mode("append").text(folder)

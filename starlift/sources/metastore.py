@@ -14,26 +14,30 @@ def create_schema(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name)} LOCATION {place}")
 
 
-def register(spark: SparkSession, name: str, folders: list[str], schema: StructType) -> None:
-    """Make ``name`` read the given Parquet folders: as an external table if one, else as a view."""
-    paths = [filesystem.qualified(spark, folder) for folder in folders]
-    target = _identifier(name)
+def register(
+    spark: SparkSession, name: str, parent: str, folders: list[str], schema: StructType
+) -> None:
+    """Make ``name`` read Parquet folders below ``parent``.
+
+    One folder becomes an external table. A table has one location, so any other number is a view.
+    """
+    target, parent = _identifier(name), filesystem.qualified(spark, parent)
     kind = spark.catalog.getTable(target).tableType if spark.catalog.tableExists(target) else None
     if kind not in (None, "EXTERNAL", "VIEW"):
         raise ValueError(f"{name} is already a {kind.lower()} table, which owns its own data")
 
-    if len(paths) == 1 and kind == "EXTERNAL" and spark.table(target).schema == schema:
-        spark.sql(f"ALTER TABLE {target} SET LOCATION {_text_literal(paths[0])}")
+    location = f"{parent}/{folders[0]}" if len(folders) == 1 else None
+    if location and kind == "EXTERNAL" and spark.table(target).schema == schema:
+        spark.sql(f"ALTER TABLE {target} SET LOCATION {_text_literal(location)}")
         spark.catalog.refreshTable(target)
         return
     if kind == "EXTERNAL":
         spark.sql(f"DROP TABLE {target}")
-    if len(paths) == 1:
-        if kind == "VIEW":
-            spark.sql(f"DROP VIEW {target}")
-        spark.catalog.createTable(target, path=paths[0], source="parquet", schema=schema)
+    if location:
+        spark.sql(f"DROP VIEW IF EXISTS {target}")
+        spark.catalog.createTable(target, path=location, source="parquet", schema=schema)
     else:
-        spark.sql(f"CREATE OR REPLACE VIEW {target} AS {_select_all(paths, schema)}")
+        spark.sql(f"CREATE OR REPLACE VIEW {target} AS {_select_all(parent, folders, schema)}")
 
 
 def parquet_relation(path: str) -> str:
@@ -41,10 +45,10 @@ def parquet_relation(path: str) -> str:
     return f"parquet.{_quoted(path)}"
 
 
-def _select_all(paths: list[str], schema: StructType) -> str:
-    if paths:
-        columns = ", ".join(map(_quoted, schema.names))
-        return " UNION ALL ".join(f"SELECT {columns} FROM {parquet_relation(p)}" for p in paths)
+def _select_all(parent: str, folders: list[str], schema: StructType) -> str:
+    if folders:
+        any_folder = parent + "/{" + ",".join(folders) + "}"
+        return f"SELECT {', '.join(map(_quoted, schema.names))} FROM {parquet_relation(any_folder)}"
     nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {_quoted(f.name)}" for f in schema)
     return f"SELECT {', '.join(nulls)} WHERE false"
 

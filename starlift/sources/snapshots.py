@@ -8,7 +8,7 @@ Readers of an earlier version are never disturbed, and a failed change leaves no
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -22,41 +22,47 @@ from starlift.sources import filesystem, metastore
 from starlift.sources.journal import Journal
 
 MAX_SECTIONS = 1024
-_SECTION = "section"
 
 
 @dataclass(frozen=True)
 class Snapshot:
     """One version of a table.
 
-    ``folders`` maps each of its folders, relative to the table, to the section it holds. ``size``
-    is at least the number of bytes that its rows take in memory.
+    Its ``folders`` are relative to the table. ``size`` is at least the number of bytes that its
+    rows take in memory. ``notes`` are whatever the job that wrote it wanted to remember.
     """
 
     table: SnapshotTable
     version: int
     schema: dict[str, Any]
-    folders: dict[str, int | None]
+    folders: list[str]
     section_by: str | None
     size: int
     notes: dict[str, Any]
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """All rows, or only the sections into which the rows of ``near`` fall."""
-        return self.read_folders(self.folders_near(near))
-
-    def read_folders(self, folders: list[str]) -> DataFrame:
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the given folders, by default of all."""
         spark, schema = self.table.spark, StructType.fromJson(self.schema)
-        if not folders:
+        paths = [f"{self.table.path}/{f}" for f in (self.folders if folders is None else folders)]
+        if not paths:
             return local_frame(spark, [], schema)
-        return spark.read.schema(schema).parquet(*(f"{self.table.path}/{f}" for f in folders))
+        return spark.read.schema(schema).parquet(*paths)
+
+    def new_folders(self) -> list[str]:
+        """The folders that were written for this version."""
+        return [folder for folder in self.folders if _version_of(folder) == self.version]
 
-    def folders_near(self, rows: DataFrame | None) -> list[str]:
-        if rows is None or self.section_by is None or self.section_by != self.table.section_by:
-            return list(self.folders)
+    def folders_near(self, rows: DataFrame) -> list[str]:
+        """The folders of the sections into which ``rows`` fall; all if there are no sections."""
+        if self.section_by is None or self.section_by != self.table.section_by:
+            return self.folders
         sections = rows.select(_section(self.section_by)).distinct().collect()
-        touched = {row[0] for row in sections}
-        return [folder for folder, section in self.folders.items() if section in touched]
+        endings = tuple(f"/section={section}" for (section,) in sections)
+        return [folder for folder in self.folders if folder.endswith(endings)]
+
+    def is_unique_by(self, keys: Sequence[str]) -> bool:
+        """Whether the writer noted, as ``unique_by``, that no two rows share these columns."""
+        return list(self.notes.get("unique_by") or ()) == list(keys)
 
 
 @dataclass(frozen=True)
@@ -95,67 +101,34 @@ class SnapshotTable:
         return self.existing().read()
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> Snapshot:
-        """Create the table or replace all its rows. ``notes`` are stored with the version."""
+        """Create the table or replace all its rows."""
         return self.publish(rows, self.current(), **notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> Snapshot:
-        """Add rows without reading or rewriting the stored ones."""
+        """Add rows. The stored ones are rewritten only if the table's sections have changed."""
         base = self.current()
         if base and base.section_by != self.section_by:
             return self.publish(base.read().unionByName(rows), base, **notes)
-        return self._write(rows, base, base.folders if base else {}, notes)
+        return self.publish(rows, base, replacing=(), **notes)
 
-    def revise(
+    def publish(
         self,
-        change: Callable[[DataFrame | None], DataFrame],
-        near: DataFrame | None = None,
+        rows: DataFrame,
+        base: Snapshot | None,
+        replacing: Collection[str] | None = None,
         **notes: Any,
     ) -> Snapshot:
-        """Replace the stored rows by ``change(stored)``; ``stored`` is None for a new table.
+        """Make the version after ``base``, with ``rows`` in place of some or all of its folders.
 
-        With ``near``, only the sections into which those rows fall are passed on and replaced.
+        Raises ``ConcurrentUpdateError`` if another run has made that version meanwhile.
         """
-        base = self.current()
-        if base is None:
-            return self.publish(change(None), None, **notes)
-        replaced = base.folders_near(near)
-        kept = {folder: base.folders[folder] for folder in sorted(base.folders.keys() - replaced)}
-        return self._write(change(base.read_folders(replaced)), base, kept, notes)
-
-    def publish(self, rows: DataFrame, base: Snapshot | None, **notes: Any) -> Snapshot:
-        """Make ``rows`` the version after ``base``, unless another run has already made one."""
-        return self._write(rows, base, {}, notes)
-
-    def register(self, snapshot: Snapshot) -> None:
-        """Point the table's catalog name, if it has one, at ``snapshot``."""
-        if self.name:
-            paths = [f"{self.path}/{folder}" for folder in snapshot.folders]
-            metastore.register(self.spark, self.name, paths, StructType.fromJson(snapshot.schema))
-
-    def superseded_folders(self, keep_versions: int = 2) -> list[str]:
-        """Folders that the newest versions don't use, for a retention job to remove."""
-        newest = self._journal.last_number()
-        recent = range(max(newest - keep_versions, 0) + 1, newest + 1)
-        used = {folder.split("/")[0] for version in recent for folder in self.at(version).folders}
-        return [
-            entry.path
-            for entry in filesystem.list_folder(self.spark, self.path)
-            if entry.name not in used and "v" < entry.name < _version_prefix(newest + 1)
-        ]
-
-    def _write(
-        self,
-        rows: DataFrame,
-        base: Snapshot | None,
-        kept: dict[str, int | None],
-        notes: dict[str, Any],
-    ) -> Snapshot:
         version = base.version + 1 if base else 1
+        kept = [] if not base or replacing is None else sorted(set(base.folders) - set(replacing))
         watched, written = observe(rows, size=total_bytes(rows.schema))
-        folders = self._write_folders(watched, f"{_version_prefix(version)}-{uuid.uuid4().hex}")
+        added = self._write(watched, f"v{version:08d}-{uuid.uuid4().hex}")
         entry = {
             "schema": rows.schema.toNullable().jsonValue(),
-            "folders": {**kept, **folders},
+            "folders": kept + added,
             "section_by": self.section_by,
             "size": written.get["size"] + (base.size if kept else 0),
             "notes": notes,
@@ -165,22 +138,33 @@ class SnapshotTable:
         self.register(snapshot)
         return snapshot
 
-    def _write_folders(self, rows: DataFrame, folder: str) -> dict[str, int | None]:
+    def register(self, snapshot: Snapshot) -> None:
+        """Point the table's catalog name, if it has one, at ``snapshot``."""
+        if self.name:
+            schema = StructType.fromJson(snapshot.schema)
+            metastore.register(self.spark, self.name, self.path, snapshot.folders, schema)
+
+    def superseded_folders(self, oldest_version: int) -> list[str]:
+        """The folders that no version from ``oldest_version`` on uses, for a retention job."""
+        used = {folder.split("/")[0] for folder in self.at(oldest_version).folders}
+        return [
+            entry.path
+            for entry in filesystem.list_folder(self.spark, self.path)
+            if entry.name not in used and _version_of(entry.name) <= oldest_version
+        ]
+
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
         path = f"{self.path}/{folder}"
         if self.section_by is None:
             rows.write.parquet(path)
-            return {folder: None}
-        rows.withColumn(_SECTION, _section(self.section_by)).write.parquet(
-            path, partitionBy=_SECTION
-        )
-        return {
-            f"{folder}/{entry.name}": int(entry.name.removeprefix(f"{_SECTION}="))
-            for entry in filesystem.list_folder(self.spark, path)
-        }
+            return [folder]
+        sectioned = rows.withColumn("section", _section(self.section_by))
+        sectioned.write.parquet(path, partitionBy="section")
+        return [f"{folder}/{entry.name}" for entry in filesystem.list_folder(self.spark, path)]
 
 
-def _version_prefix(version: int) -> str:
-    return f"v{version:08d}"
+def _version_of(folder: str) -> int:
+    return int(folder.removeprefix("v").split("-")[0])
 
 
 def _section(expression: str) -> Column:

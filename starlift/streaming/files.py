@@ -8,48 +8,50 @@ batch replaces; that makes the result exactly-once. Move files into the folder o
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
-
-from starlift.model import DATA_FILE_PREFIX, SALE_COLUMNS, SALE_SCHEMA
-from starlift.operators.mapping import is_good_record, map_columns
-from starlift.plans.convert import TypedConversion
-from starlift.plans.ingest import QUARANTINE_COLUMNS
-from starlift.session import run_together
-from starlift.sources.lines import TextFile, list_files, read_lines, read_per_file, write_per_file
+
+from starlift.model import DATA_FILE_PREFIX
+from starlift.plans.ingest import SalesIntake
+from starlift.plans.typed_conversion import TypedConversion
+from starlift.sources import filesystem
+from starlift.sources.lines import PIECES_PREFIX, TextFile, files_among
 from starlift.streaming.runner import FILES_PER_BATCH, for_each_batch
 
 _ARRIVAL = "path string, modificationTime timestamp, length bigint, content binary"
-_QUARANTINE = "line_no bigint, reason string, bad_column string, line_text string"
 
 # Spark skips files that are a week older than the newest it has seen. A moved file keeps its time.
 _ANY_AGE = "36500d"
 
 
-def watch_files(
-    spark: SparkSession,
+def ingest_as_landed(
+    intake: SalesIntake,
     landing: str,
-    handle: Callable[[list[TextFile]], None],
-    folder: str,
-    prefix: str = "",
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Pass the new files in ``landing`` whose name starts with ``prefix`` to ``handle``."""
+    """Take the sales files that land in a folder."""
+    arrivals = _arrivals(intake.spark, landing, files_per_batch)
+    return for_each_batch(arrivals, _on_files(intake.take_files, landing), intake.folder, interval)
 
-    def take(arrivals: DataFrame, batch_id: int) -> None:
-        paths = {unquote(row.file_path) for row in arrivals.collect()}
-        paths |= {path.rsplit("/", 1)[0] for path in paths}
-        files = [file for file in list_files(spark, landing, prefix) if file.path in paths]
-        if files:
-            handle(files)
 
-    arrivals = spark.readStream.load(
+def convert_as_landed(
+    conversion: TypedConversion,
+    landing: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Convert the data files that land in a dataset's folder. Other files there are ignored."""
+    arrivals = _arrivals(conversion.spark, landing, files_per_batch)
+    convert = _on_files(conversion.convert_files, landing, DATA_FILE_PREFIX)
+    return for_each_batch(arrivals, convert, conversion.folder, interval)
+
+
+def _arrivals(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
+    """A stream of new paths, at most ``files_per_batch`` in a batch. No content is read."""
+    files = spark.readStream.load(
         landing,
         format="binaryFile",
         schema=_ARRIVAL,
@@ -57,52 +59,27 @@ def watch_files(
         maxFilesPerTrigger=files_per_batch,
         maxFileAge=_ANY_AGE,
     )
-    return for_each_batch(arrivals.select("_metadata.file_path"), take, folder, interval)
-
+    return files.select("_metadata.file_path")
 
-@dataclass(frozen=True)
-class SalesIntake:
-    """The good records of all landed sales files, and a quarantine for the rest, below ``folder``."""
 
-    spark: SparkSession
-    folder: str
+def _on_files(
+    handle: Callable[[list[TextFile]], None], landing: str, prefix: str = ""
+) -> Callable[[DataFrame, int], None]:
+    """A batch handler that passes on the arrivals directly in ``landing`` that have ``prefix``."""
 
-    def follow(
-        self, landing: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
-    ) -> StreamingQuery:
-        return watch_files(
-            self.spark, landing, self.take_files, self.folder, "", files_per_batch, interval
-        )
-
-    def take_files(self, files: list[TextFile]) -> None:
-        mapped = map_columns(read_lines(self.spark, files))
-        outputs = [
-            (f"{self.folder}/sales", "parquet", SALE_COLUMNS, is_good_record()),
-            (f"{self.folder}/quarantine", "parquet", QUARANTINE_COLUMNS, F.isnotnull("reason")),
-        ]
-        run_together(self.spark, lambda output: write_per_file(mapped, *output), outputs)
-
-    def read_sales(self) -> DataFrame:
-        return read_per_file(self.spark, f"{self.folder}/sales", "parquet", SALE_SCHEMA)
+    def take(arrivals: DataFrame, batch_id: int) -> None:
+        spark = arrivals.sparkSession
+        folder = filesystem.qualified(spark, landing)
+        paths = {_whole_file(unquote(path)) for (path,) in arrivals.collect()}
+        entries = [filesystem.describe(spark, path) for path in paths]
+        direct = [entry for entry in entries if entry.path == f"{folder}/{entry.name}"]
+        if files := files_among(spark, direct, prefix):
+            handle(files)
 
-    def read_quarantine(self) -> DataFrame:
-        schema = StructType.fromDDL(_QUARANTINE)
-        return read_per_file(self.spark, f"{self.folder}/quarantine", "parquet", schema)
+    return take
 
 
-def convert_as_landed(
-    conversion: TypedConversion,
-    landing: str,
-    files_per_batch: int = FILES_PER_BATCH,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Convert the data files that land in a dataset's folder. Other files there are ignored."""
-    return watch_files(
-        conversion.spark,
-        landing,
-        conversion.convert_files,
-        conversion.output,
-        DATA_FILE_PREFIX,
-        files_per_batch,
-        interval,
-    )
+def _whole_file(path: str) -> str:
+    """A piece stands for the folder of which it is part."""
+    parent = path.rsplit("/", 1)[0]
+    return parent if parent.rsplit("/", 1)[-1].startswith(PIECES_PREFIX) else path

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starlift.model import SALE_COLUMNS, Dimension
-from starlift.operators.merge import take_greatest
+from starlift.operators.dimension import load_dimension
 from starlift.plans.silver import Silver, to_silver
-from starlift.plans.star import CORRECTION_ORDER, Star, load_dimension, newest_corrections
+from starlift.plans.star import Star
 from starlift.sources.snapshots import SnapshotTable
 from starlift.streaming.runner import for_each_batch, start
 
@@ -24,7 +24,7 @@ def append_to_silver(
 def upsert_dimension(
     sales: DataFrame, table: SnapshotTable, dimension: Dimension, interval: str | None = None
 ) -> StreamingQuery:
-    """Upsert each batch's members. Only newer attributes win, so order and replays don't matter."""
+    """Upsert each batch's members. Only newer attributes win, whatever the order of batches."""
     members = to_silver(sales).select(dimension.id, *dimension.recency, *dimension.attributes)
     return for_each_batch(
         members,
@@ -36,22 +36,8 @@ def upsert_dimension(
 
 def maintain_star(sales: DataFrame, star: Star, interval: str | None = None) -> StreamingQuery:
     """Keep one fact row for each combination of the four ids, with its newest measures."""
-    return for_each_batch(
-        sales, lambda batch, batch_id: merge_batch(star, batch), star.folder, interval
-    )
-
 
-def merge_batch(star: Star, sales: DataFrame) -> None:
-    """Extend the dimensions, then merge the facts.
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        star.keep_newest(batch, star.load_dimensions(batch, whole_history=False))
 
-    The fact keeps each row's ``load_no`` and null ids match each other, so a batch that comes out of
-    order or a second time can neither undo a correction nor add a row twice.
-    """
-    members = star.load_dimensions(to_silver(sales), whole_history=False)
-    star.merge_fact(
-        newest_corrections(sales, nulls_match=True),
-        members,
-        values=(*CORRECTION_ORDER, "rev_per_unit"),
-        update=take_greatest,
-        nulls_match=True,
-    )
+    return for_each_batch(to_silver(sales), merge_batch, star.folder, interval)

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from starlift.functions.sales import model_category
 from starlift.model import SALE_COLUMNS
 from starlift.operators.lookup import keyed, unmatched
-from starlift.session import checkpoint
 from starlift.sources.snapshots import Snapshot, SnapshotTable
 from starlift.streaming.runner import for_each_batch
 
@@ -25,8 +24,8 @@ class DailyTotals:
     """Totals by date and model category, kept below ``folder``.
 
     A copy may follow its original after any time, so no watermark could bound the stream's state.
-    The sales seen so far are therefore kept in a table instead. It has sections of consecutive days,
-    and a batch is compared only with the sections of its own dates.
+    The sales seen so far are therefore kept in a table instead. It has sections of consecutive
+    days, and a batch is compared only with the sections of its own dates.
     """
 
     spark: SparkSession
@@ -46,20 +45,26 @@ class DailyTotals:
         return for_each_batch(sales.select(*SALE_COLUMNS), self.add_batch, self.folder, interval)
 
     def add_batch(self, sales: DataFrame, batch_id: int) -> None:
-        """Add the batch's unseen sales to the totals, then remember them.
+        """Remember the batch's unseen sales, then add them to the totals.
 
         Each table notes the last batch that it holds, so a replay finishes only what is missing.
         """
-        seen = self.seen.current()
-        if _holds(seen, batch_id):
-            return
-        distinct = keyed(sales.select(*SALE_COLUMNS).distinct(), *SALE_COLUMNS, null_safe=True)
-        fresh = distinct.rows
-        if seen:
-            fresh = checkpoint(unmatched(distinct, seen.read(near=distinct.rows)))
-        if not _holds(self.totals.current(), batch_id):
-            self.totals.revise(lambda stored: _add(stored, fresh), batch_id=batch_id)
-        self.seen.append(fresh, batch_id=batch_id)
+        seen, totals = self.seen.current(), self.totals.current()
+        if not _holds(seen, batch_id):
+            seen = self.seen.append(_unseen(sales, seen), batch_id=batch_id)
+        if not _holds(totals, batch_id):
+            # If a change of sections had the whole table rewritten, the totals start afresh.
+            earlier = totals.read() if totals and seen.new_folders() != seen.folders else None
+            added = _add(earlier, seen.read(seen.new_folders()))
+            self.totals.publish(added, totals, batch_id=batch_id)
+
+
+def _unseen(sales: DataFrame, seen: Snapshot | None) -> DataFrame:
+    distinct = sales.select(*SALE_COLUMNS).distinct()
+    if seen is None:
+        return distinct
+    batch = keyed(distinct, *SALE_COLUMNS, null_safe=True)
+    return unmatched(batch, seen.read(seen.folders_near(batch.rows)))
 
 
 def _holds(snapshot: Snapshot | None, batch_id: int) -> bool:

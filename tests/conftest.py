@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from starlift.operators.lookup import BROADCAST_SETTING
 from starlift.session import build_session
 from tests.odd_tables import odd_rows, write_tables
-from tests.support import settings
+from tests.support import NO_BROADCASTS, settings
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +13,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # Tests run many tiny jobs, for which the JVM's optimising compiler doesn't pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -45,8 +46,7 @@ def empty_tables(tmp_path_factory):
 
 @pytest.fixture
 def without_broadcasts(spark):
-    """Take the paths that tables too large to broadcast would take."""
-    with settings(spark, {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, NO_BROADCASTS):
         yield
 
 

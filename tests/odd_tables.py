@@ -1,4 +1,4 @@
-"""Small input tables full of awkward rows. All names and damaged lines are made up for the tests."""
+"""Small input tables full of awkward rows. Names and damaged lines are made up for the tests."""
 
 from __future__ import annotations
 
@@ -75,7 +75,10 @@ EXPORT_FILES = {
         "",
         '6,1,"never closed, at all',
     ],
-    ("products", "part-é b%41+[1].csv"): ["7,1,Odd name,007,1e999,x", "99999999999999999999,1,Huge"],
+    ("products", "part-é b%41+[1].csv"): [
+        "7,1,Odd name,007,1e999,x",
+        "99999999999999999999,1,Huge",
+    ],
     ("products", "part-blank"): ["", "\r"],
     ("customers", "part-00000"): [
         "1,Al,Bo,al@mail.example,****,1 Row,Town,NA,00725",
@@ -144,9 +147,9 @@ def _catalog() -> list[tuple]:
     declared = {"bigint": "integer", "double": "float", "string": "string"}
     special = {"order_date": "timestamp", "product_name": "", "product_image": None}
     rows = [
-        (dataset, field.name, special.get(field.name, declared[field.dataType.simpleString()]), 2 * n)
+        (dataset, c.name, special.get(c.name, declared[c.dataType.simpleString()]), 2 * n)
         for dataset, schema in RETAIL_SCHEMAS.items()
-        for n, field in enumerate(schema, start=1)
+        for n, c in enumerate(schema, start=1)
     ]
     rows += [("shipments", "shipment_id", "integer", 1), ("promotions", "promotion_id", "INT", 1)]
     rows += [("a/b é", 'x."y"', "timestamp", 1), ("a/b é", "file_name", "float", 2)]
@@ -163,10 +166,14 @@ def odd_rows() -> dict[str, list[tuple]]:
         "prior_dim_branch": members,
         "prior_dim_dealer": members,
         "car_feed_lines": [
-            (name, 3 * n, text) for name, lines in FEED_FILES.items() for n, text in enumerate(lines, 1)
+            (name, 3 * n, text)
+            for name, lines in FEED_FILES.items()
+            for n, text in enumerate(lines, 1)
         ][::-1],
         "export_lines": [
-            (*file, n, text) for file, lines in EXPORT_FILES.items() for n, text in enumerate(lines, 1)
+            (*file, n, text)
+            for file, lines in EXPORT_FILES.items()
+            for n, text in enumerate(lines, 1)
         ][::-1],
         "schema_catalog": _catalog(),
     }

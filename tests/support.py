@@ -11,8 +11,12 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from starlift.model import DELIVERED_SALE_SCHEMA
+from starlift.operators.lookup import BROADCAST_SETTING
 from starlift.session import local_frame
 
+# With these, joins take the paths that tables too large to broadcast would take.
+NO_BROADCASTS = {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 _PLAIN_SALE = {
