@@ -18,6 +18,11 @@ def any_null(columns: Iterable[str]) -> Column:
     return any_of(F.isnull(column) for column in columns)
 
 
+def how_many(conditions: Iterable[Column]) -> Column:
+    """How many of the conditions are true in a row."""
+    return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
+
+
 def sum_if(condition: Column, amount: Column) -> Column:
     """An aggregate: the sum of ``amount`` over the rows that meet ``condition``, 0 if none do."""
     return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))

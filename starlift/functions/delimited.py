@@ -18,41 +18,64 @@ EXPORT_NULL_MARKERS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+_SEPARATOR = "\n"
+
 
 @dataclass(frozen=True)
 class Dialect:
     """How a source writes text inside quotes, and which whole fields mean null.
 
     ``quoted_text`` matches what stands between a field's quotes. ``escape`` matches one escape
-    sequence in it, and captures the character that it stands for. Null markers hold no commas.
+    sequence in it, and captures the character that it stands for. ``escape_start`` is the plain
+    text with which every such sequence begins.
     """
 
     quoted_text: str
     escape: str
+    escape_start: str
     null_markers: tuple[str, ...] = ("",)
 
     def split(self, line: Column) -> Column:
-        """The fields of a line, unquoted and untrimmed. An unclosed quote runs to its end."""
+        """The fields of a line, unquoted and untrimmed. An unclosed quote runs to its end.
+
+        Unquoting field by field is several times slower than the other two ways, so it is kept
+        for the lines with an escape sequence.
+        """
         body = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-        field = F.lit(f'(?s),("{self.quoted_text}[^,]*+|[^,]*+)')
-        raw_fields = F.regexp_extract_all(F.concat(F.lit(","), body), field, 1)
-        unquoted = F.transform(raw_fields, self._unquote)
-        return F.when(line.contains('"'), unquoted).otherwise(F.split(body, ","))
+        after_commas = F.concat(F.lit(","), body)
+        has_escape = line.contains(self.escape_start) | line.contains(_SEPARATOR)
+        return (
+            F.when(~line.contains('"'), F.split(body, ","))
+            .when(~has_escape, _split_and_unquote(after_commas))
+            .otherwise(self._split_and_unescape(after_commas))
+        )
 
     def has_value(self, field: Column) -> Column:
         """Whether a field is no null marker; null if the field is missing."""
-        return ~F.array_contains(F.split(F.lit(",".join(self.null_markers)), ","), field)
+        return ~field.isin(*self.null_markers)
+
+    def _split_and_unescape(self, after_commas: Column) -> Column:
+        def unescape(raw: Column) -> Column:
+            inner = F.regexp_replace(raw, f'(?s)\\A"({self.quoted_text})"?', "$1")
+            unescaped = F.regexp_replace(inner, self.escape, "$1")
+            return F.when(raw.startswith('"'), unescaped).otherwise(raw)
+
+        field = F.lit(f'(?s),("{self.quoted_text}[^,]*+|[^,]*+)')
+        return F.transform(F.regexp_extract_all(after_commas, field, 1), unescape)
 
-    def _unquote(self, raw: Column) -> Column:
-        inner = F.regexp_replace(raw, f'(?s)\\A"({self.quoted_text})"?', "$1")
-        unescaped = F.regexp_replace(inner, self.escape, "$1")
-        return F.when(raw.startswith('"'), unescaped).otherwise(raw)
+
+def _split_and_unquote(after_commas: Column) -> Column:
+    """One pass drops the quotes, and turns the commas outside them into separators."""
+    separated = F.regexp_replace(after_commas, ',(?:"([^"]*+)"?)?+', _SEPARATOR + "$1")
+    return F.split(F.substr(separated, F.lit(2)), _SEPARATOR)
 
 
 # The sales feed escapes with a backslash; the exports double their quotes. The quantifiers are
 # possessive so that a field of any length is matched without recursion.
-FEED = Dialect(quoted_text=r'(?:[^"\\]++|\\.?)*+', escape=r'\\(["\\])')
-EXPORT = Dialect(quoted_text=r'(?:[^"]++|"")*+', escape=r'"(")', null_markers=EXPORT_NULL_MARKERS)
+FEED = Dialect(r'(?:[^"\\]++|\\.?)*+', escape=r'\\(["\\])', escape_start="\\")
+EXPORT = Dialect(
+    r'(?:[^"]++|"")*+', escape=r'"(")', escape_start='""', null_markers=EXPORT_NULL_MARKERS
+)
 
 
 def is_empty_line(line: Column) -> Column:

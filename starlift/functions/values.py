@@ -14,7 +14,7 @@ _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 _PLAIN_JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?\z"
-_NEEDS_JSON_ESCAPE = r'["\\\x00-\x1f]'
+_PLAIN_JSON_TEXT = r'\A[^"\\\x00-\x1f]*+\z'
 
 
 def parse_as(text: Column, data_type: DataType) -> Column:
@@ -48,11 +48,20 @@ def json_number(number: Column) -> Column:
     bare = F.regexp_replace(number, r"\A *\+?| +\z|\.(?![0-9])", "")
     with_whole_part = F.regexp_replace(bare, r"(?<![0-9])\.", "0.")
     respelt = F.regexp_replace(with_whole_part, r"\A(-?)0+(?=[0-9])", "$1")
-    return F.when(number.rlike(_PLAIN_JSON_NUMBER), number).otherwise(respelt)
+    return F.coalesce(plain_json_number(number), respelt)
+
+
+def plain_json_number(number: Column) -> Column:
+    """The text of a number if JSON spells it the same way, else null."""
+    return F.when(number.rlike(_PLAIN_JSON_NUMBER), number)
 
 
 def json_string(text: Column) -> Column:
     """``text`` as a JSON string, with its quotes."""
-    escaped = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    return F.coalesce(plain_json_string(text), F.btrim(F.to_json(F.array(text)), F.lit("[]")))
+
+
+def plain_json_string(text: Column) -> Column:
+    """``text`` in quotes if JSON needs no escape in it, else null."""
     quote = F.lit('"')
-    return F.when(text.rlike(_NEEDS_JSON_ESCAPE), escaped).otherwise(F.concat(quote, text, quote))
+    return F.when(text.rlike(_PLAIN_JSON_TEXT), F.concat(quote, text, quote))

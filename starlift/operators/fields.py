@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +13,10 @@ from starlift.functions.values import parse_as
 
 
 def with_fields(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Add ``fields``, the split ``line_text``; it is null for an empty line.
-
-    Exploding a one-element array keeps the rows as they are, but stops Catalyst from copying the
-    split into every filter that mentions a field, so each line is split once.
-    """
+    """Add ``fields``, the split ``line_text``; it is null for an empty line."""
     line = F.col("line_text")
-    fields = F.when(~is_empty_line(line), dialect.split(line))
-    return lines.withColumn("fields", F.explode(F.array(fields)))
+    split = lines.withColumn("_split", F.when(~is_empty_line(line), dialect.split(line)))
+    return _with_columns_once(split, {"fields": F.col("_split")}).drop("_split")
 
 
 def with_typed_columns(
@@ -30,12 +26,34 @@ def with_typed_columns(
 
     ``misfit`` names the first column whose field had a value that doesn't fit its type.
     """
-    columns, misfits = {}, []
+    texts, parsed = {}, {}
     for column, place in zip(schema, places, strict=True):
         field = F.get("fields", place)
-        has_value = dialect.has_value(field)
-        columns[column.name] = F.when(has_value, parse_as(field, column.dataType))
-        if not isinstance(column.dataType, StringType):
-            misfits.append(F.when(F.isnull(column.name) & has_value, column.name))
-    first_misfit = F.coalesce(*misfits, F.lit(None).cast("string"))
-    return split.withColumns(columns).withColumn("misfit", first_misfit)
+        is_text = isinstance(column.dataType, StringType)
+        name = column.name if is_text else _text_of(column.name)
+        texts[name] = F.when(dialect.has_value(field), field)
+        if not is_text:
+            parsed[column.name] = parse_as(F.col(name), column.dataType)
+
+    misfits = [F.when(F.isnull(name) & F.isnotnull(_text_of(name)), name) for name in parsed]
+    return (
+        _with_columns_once(_with_columns_once(split, texts), parsed)
+        .withColumn("misfit", F.coalesce(*misfits, F.lit(None).cast("string")))
+        .drop(*map(_text_of, parsed))
+    )
+
+
+def _text_of(column: str) -> str:
+    return f"_text_of_{column}"
+
+
+def _with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns that are evaluated once for each row, however often they are used.
+
+    Catalyst copies a column's expression into every filter that mentions it. Taking the columns
+    out of a one-element array keeps the rows as they are, but prevents that.
+    """
+    if not columns:
+        return rows
+    record = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(record)))

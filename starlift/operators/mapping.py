@@ -75,7 +75,9 @@ def _file_layouts(lines: DataFrame, names: list[str], dialect: Dialect) -> DataF
         F.min(place).alias("header_line"), F.min_by("line_text", place).alias("line_text")
     )
     wanted = F.lit([name.lower() for name in names])
-    found = F.transform("fields", lambda name: F.lower(name))
+    # Only the wanted letters need folding; ``lower`` would load Unicode tables in every executor.
+    letters = "".join(sorted({c for c in "".join(names).lower() if len(c.upper()) == 1}))
+    found = F.transform("fields", lambda name: F.translate(name, letters.upper(), letters))
     once = F.forall(wanted, lambda name: F.size(F.filter(found, lambda other: other == name)) == 1)
     places = F.transform(wanted, lambda name: (F.array_position(found, name) - 1).cast("int"))
     return with_fields(first_lines, dialect).select(

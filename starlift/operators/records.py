@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starlift.functions.conditions import how_many
 from starlift.functions.delimited import EXPORT
-from starlift.functions.values import is_number, json_number, json_string
+from starlift.functions.values import (
+    is_number,
+    json_number,
+    json_string,
+    plain_json_number,
+    plain_json_string,
+)
 from starlift.model import DATA_FILE_PREFIX, RETAIL_SCHEMAS
 from starlift.operators.fields import with_fields, with_typed_columns
 from starlift.operators.repeats import greatest_per_key
@@ -18,6 +27,8 @@ FILE = ("dataset", "file_name")
 # Files with greater names are newer, and so are later lines.
 RECORD_ORDER = ("file_name", "line_no")
 
+_Spelling = Callable[[Column], Column]
+
 
 def data_lines(export_lines: DataFrame, *datasets: str) -> DataFrame:
     """The lines of the given datasets' data files."""
@@ -65,7 +76,7 @@ def profile_files(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """
 
     def is_numeric(field: Column) -> Column:
-        return F.bool_and(F.when(F.isnull("reason") & EXPORT.has_value(field), is_number(field)))
+        return F.bool_and(F.when(F.isnull("reason"), is_number(field) | ~EXPORT.has_value(field)))
 
     numeric = [is_numeric(F.get("fields", index)) for index in range(catalog.max_width)]
     split = split_records(lines.select(*FILE, "line_text"), catalog.width())
@@ -79,28 +90,38 @@ def profile_files(lines: DataFrame, catalog: Catalog) -> DataFrame:
 def json_lines(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """Like ``split_records``, with ``json_text``, for lines that carry their file's profile.
 
-    The object holds every catalog column, missing ones as explicit nulls; ``null_fields`` and
-    ``number_fields`` count its values. The text is put together by hand because one column may be
-    a number in one file and a string in the next, which no single Spark schema can express.
+    The object holds every catalog column, missing ones as explicit nulls. The text is put together
+    here because one column may be a number in one file and a string in the next, which no single
+    Spark schema can express.
+
+    Most records hold only values that JSON spells as the file does, and are joined in generated
+    code. For the others that gives null, and they take the slower way that respells and escapes.
     """
 
-    def json_value(key: Column, index: Column) -> Column:
+    def member(key: Column, index: Column | int, number: _Spelling, string: _Spelling) -> Column:
         field = F.get("fields", index)
-        written = F.when(F.get("numeric", index), json_number(field)).otherwise(json_string(field))
-        return F.when(EXPORT.has_value(field), written)
-
-    def member(key: Column, value: Column) -> Column:
-        return F.concat(key, F.lit(":"), F.coalesce(value, F.lit("null")))
-
-    keys = catalog.json_keys()
-    members = F.array_join(F.zip_with(keys, "values", member), ",")
-    described = {
-        "json_text": F.concat(F.lit("{"), members, F.lit("}")),
-        "null_fields": F.size(F.filter("values", F.isnull)),
-        "number_fields": F.size(F.filter("values", lambda value: ~value.startswith('"'))),
-    }
+        value = F.when(F.get("numeric", index), number(field)).otherwise(string(field))
+        return F.concat(key, F.when(EXPORT.has_value(field), value).otherwise("null"))
+
+    def plain_member(index: int) -> Column:
+        key = F.get("keys", index)
+        spelt = member(key, index, plain_json_number, plain_json_string)
+        return F.when(key.isNull(), "").otherwise(spelt)
+
+    plain = F.concat(*map(plain_member, range(catalog.max_width)))
+    respelt = F.transform("keys", lambda key, index: member(key, index, json_number, json_string))
+    members = F.coalesce(plain, F.array_join(respelt, ""))
     return (
-        split_records(lines, catalog.width())
-        .withColumn("values", F.transform(keys, json_value))
-        .withColumns(described)
+        split_records(lines.withColumn("keys", catalog.json_keys()), F.size("keys"))
+        .withColumn("json_text", F.concat(F.lit("{"), members, F.lit("}")))
+        .drop("keys")
+    )
+
+
+def with_value_counts(converted: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add to ``json_lines`` how many of an object's values are nulls and how many are numbers."""
+    present = [EXPORT.has_value(F.get("fields", index)) for index in range(catalog.max_width)]
+    numbers = [has_value & F.get("numeric", index) for index, has_value in enumerate(present)]
+    return converted.withColumns(
+        {"null_fields": catalog.width() - how_many(present), "number_fields": how_many(numbers)}
     )

@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 
 from starlift.model import DATA_FILE_PREFIX
 from starlift.operators.lookup import keyed, lookup
-from starlift.operators.records import FILE, data_lines, json_lines, profile_files
+from starlift.operators.records import (
+    FILE,
+    data_lines,
+    json_lines,
+    profile_files,
+    with_value_counts,
+)
 from starlift.session import local_frame, map_together
 from starlift.sources import filesystem
 from starlift.sources.catalog import Catalog
@@ -126,7 +132,7 @@ def convert_lines(export_lines: DataFrame, catalog: Catalog, target: str) -> Dat
     """Convert a table of numbered export lines, setting records aside instead of failing datasets.
 
     Types are inferred for each file. Records with too many fields go to the file's quarantine.
-    Returns the converted lines with the columns that ``json_lines`` adds.
+    Returns the converted lines with ``json_text``, ``null_fields`` and ``number_fields``.
     """
     lines = data_lines(export_lines, *catalog.datasets)
     profile = keyed(profile_files(lines, catalog), *FILE)
@@ -135,7 +141,8 @@ def convert_lines(export_lines: DataFrame, catalog: Catalog, target: str) -> Dat
     typed = lookup(lines, profile).select(*lines.columns, "numeric")
     in_order = json_lines(in_file_order(typed, FILE), catalog)
     write_json_outputs(in_order, F.col("json_text"), target, by=["dataset"])
-    return json_lines(typed, catalog).where("is_record AND reason IS NULL")
+    converted = json_lines(typed, catalog).where("is_record AND reason IS NULL")
+    return with_value_counts(converted, catalog)
 
 
 def count_output(spark: SparkSession, target: str) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 from starlift.model import SALE_COLUMNS, SALE_SCHEMA
 from starlift.operators.lookup import keyed, lookup
 from starlift.operators.mapping import file_ledger, map_columns
+from starlift.session import checkpoint
 from starlift.sources import filesystem
-from starlift.sources.lines import TextFile, list_files, read_lines
+from starlift.sources.lines import FinishedFiles, TextFile, list_files, numbered_lines
 from starlift.sources.outputs import ACCEPTED, REJECTED, read_outputs, write_outputs
 
 log = logging.getLogger(__name__)
@@ -27,22 +28,46 @@ def ingest_files(
     folder: str,
     append: Callable[[DataFrame], object],
     file_names: Sequence[str] | None = None,
+    finished: FinishedFiles | None = None,
 ) -> DataFrame:
     """Append the sales of the named files in ``folder`` (by default all), each whole or not at all.
 
     All files are validated before any row goes to ``append``, and a failed file doesn't hold back
     the others. The rows have ``file_name`` and the sale columns. Returns the ledger of the files.
+
+    With ``finished``, files that an earlier call has appended are skipped, and failed ones are
+    tried again. Without it, every call appends again.
     """
-    mapped = map_columns(read_lines(spark, _choose_files(spark, folder, file_names)))
-    ledger = keyed(file_ledger(mapped), "file_name")
-    is_ok = F.col("status") == "ok"
-    # At most one row for each of the files that were listed above.
-    for failed in ledger.rows.where(~is_ok).toLocalIterator():
+    files = _choose_files(spark, folder, file_names)
+    if finished:
+        files = finished.pending(files)
+    with numbered_lines(spark, files) as lines:
+        mapped = map_columns(lines)
+        ledger = keyed(file_ledger(mapped), "file_name")
+        failed = _report_failures(ledger.rows)
+        loadable = lookup(mapped, ledger).where("is_record AND status = 'ok'")
+        append(loadable.select("file_name", *SALE_COLUMNS))
+    if finished:
+        finished.add([file for file in files if file.name not in failed])
+    return ledger.rows
+
+
+def validate_files(
+    spark: SparkSession, folder: str, file_names: Sequence[str] | None = None
+) -> DataFrame:
+    """The ledger that ``ingest_files`` would return, without loading anything."""
+    with numbered_lines(spark, _choose_files(spark, folder, file_names)) as lines:
+        return checkpoint(file_ledger(map_columns(lines)))
+
+
+def _report_failures(ledger: DataFrame) -> set[str]:
+    """Log the failed files and return their names. They are no more than the folder's listing."""
+    names = set()
+    for failed in ledger.where("status <> 'ok'").toLocalIterator():
         where = f" from line {failed.first_bad_line}" if failed.first_bad_line else ""
         log.warning("%s was not loaded: %s%s", failed.file_name, failed.status, where)
-    loadable = lookup(mapped, ledger).where(F.col("is_record") & is_ok)
-    append(loadable.select("file_name", *SALE_COLUMNS))
-    return ledger.rows
+        names.add(failed.file_name)
+    return names
 
 
 def _choose_files(spark: SparkSession, folder: str, names: Sequence[str] | None) -> list[TextFile]:
@@ -66,7 +91,8 @@ class SalesIntake:
     folder: str
 
     def take_files(self, files: Sequence[TextFile]) -> None:
-        self.take_lines(read_lines(self.spark, files))
+        with numbered_lines(self.spark, files) as lines:
+            self.take_lines(lines)
 
     def take_lines(self, lines: DataFrame) -> None:
         """Add the numbered lines of whole files. Only bad records keep their raw line."""

@@ -11,7 +11,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from starlift.operators.records import typed_lines
 from starlift.sources.journal import Journal
-from starlift.sources.lines import TextFile, in_file_order, read_lines, scan_lines
+from starlift.sources.lines import (
+    FinishedFiles,
+    TextFile,
+    in_file_order,
+    numbered_lines,
+    scan_lines,
+)
 from starlift.sources.outputs import ACCEPTED, read_json_rejects, read_outputs, write_json_outputs
 from starlift.sources.partitions import partition_folder
 
@@ -48,7 +54,8 @@ class TypedConversion:
     def convert_files(self, files: Sequence[TextFile]) -> None:
         """Convert files from one folder, keeping the order of their records."""
         if self.numbered:
-            self.convert_lines(in_file_order(read_lines(self.spark, files)))
+            with numbered_lines(self.spark, files) as lines:
+                self.convert_lines(in_file_order(lines))
         else:
             self.convert_lines(scan_lines(self.spark, files, in_order=True))
 
@@ -56,17 +63,14 @@ class TypedConversion:
         """Convert those of ``files`` that no earlier call has finished, and return them.
 
         Files count as finished only after their step is fully written, so whatever a stopped run
-        left half done is converted again and replaced. So is a file whose size has changed.
+        left half done is converted again and replaced. So is a file that has changed.
         """
-        steps = Journal(self.spark, f"{self.folder}/_finished")
-        finished = {}
-        for number in range(1, steps.last_number() + 1):
-            finished.update(steps.read(number))
-        pending = [file for file in files if finished.get(file.name) != file.size]
+        finished = FinishedFiles(Journal(self.spark, f"{self.folder}/_finished"))
+        pending = finished.pending(files)
         for start in range(0, len(pending), files_per_step):
             chosen = pending[start : start + files_per_step]
             self.convert_files(chosen)
-            steps.append({file.name: file.size for file in chosen})
+            finished.add(chosen)
         return pending
 
     def read_output(self) -> DataFrame:

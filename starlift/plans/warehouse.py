@@ -17,6 +17,7 @@ from starlift.plans.star import Star
 from starlift.sources import metastore
 from starlift.sources.control import ControlTable, MarkStore
 from starlift.sources.journal import Journal
+from starlift.sources.lines import FinishedFiles
 from starlift.sources.sales import SalesSource
 from starlift.sources.snapshots import SnapshotTable
 
@@ -69,6 +70,10 @@ class Warehouse:
     def star(self) -> Star:
         return Star(self.spark, f"{self.root}/gold", self.catalog_name("gold"))
 
+    @property
+    def ingested_files(self) -> FinishedFiles:
+        return FinishedFiles(Journal(self.spark, f"{self.root}/control/ingested_files"))
+
     @property
     def _control_table(self) -> ControlTable:
         name = self.catalog_name("silver.water_table")
@@ -148,11 +153,13 @@ def run_scheduled_load(
     landing_folder: str | None = None,
     file_names: Sequence[str] | None = None,
 ) -> Batch:
-    """The whole run: append the landed files to the source table, then load the warehouse.
+    """The whole run: append the newly landed files to the source table, then load the warehouse.
 
-    A file that fails validation is logged and left out; it doesn't stop the run.
+    A file that fails validation is logged and left out; it doesn't stop the run. The warehouse
+    notes each file right after it was appended, so files may stay in the landing folder.
     """
     if landing_folder is not None:
+        finished = warehouse.ingested_files
         with warehouse.lease():
-            ingest_files(warehouse.spark, landing_folder, source.append, file_names)
+            ingest_files(warehouse.spark, landing_folder, source.append, file_names, finished)
     return warehouse.load(source.read_after)

@@ -95,6 +95,16 @@ def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.star.read().sales().select(*SALE_DETAILS)
 
 
+def star_backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A second load that first takes up the late and undated rows, so the star misses no sale."""
+    source = source_sales(spark, data_dir)
+    warehouse = empty_warehouse(spark, incremental=True)
+    warehouse.load(delivered_by(source))
+    warehouse.backfill(source)
+    warehouse.load(source)
+    return warehouse.star.read().sales().select(*SALE_DETAILS)
+
+
 def gold_sql_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star, then ask its catalog tables in SQL for each dealer's revenue by category."""
     warehouse = empty_warehouse(spark, registered=True)

@@ -36,6 +36,8 @@ bronze AS (
 
 SALES_AFTER_TWO_LOADS = f"WITH {_BRONZE_AFTER_TWO_LOADS} {_SALES_IN_STAR}"
 
+SALES_AFTER_BACKFILL = f"WITH bronze AS (SELECT * FROM source_cars_data) {_SALES_IN_STAR}"
+
 LAYERS_AFTER_FIRST_LOAD = """
 WITH bronze AS (SELECT * FROM source_cars_data WHERE date_id IS NOT NULL),
 layers AS (

@@ -15,28 +15,32 @@ from starlift.session import checkpoint
 def drill_down(silver: DataFrame) -> DataFrame:
     """Subtotals at ``depth`` 0 (everything), 1 (dealer), 2 (and branch) and 3 (and model category).
 
-    Rows are summed by model first, so the rollup multiplies those sums rather than every sale.
+    Rows are summed by model first, which turns the count of distinct models into a plain count.
+    A model has one category, so the two deepest levels can share those sums.
     """
-    levels = ["dealer_id", "branch_id", "model_category"]
-    by_model = silver.groupBy(*levels, "model_id").agg(
-        F.count("*").alias("row_count"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("units_sold").alias("units_sold"),
-    )
+
+    def by_model(*columns: str) -> DataFrame:
+        return silver.groupBy(*columns, "model_id").agg(
+            F.count("*").alias("row_count"),
+            F.sum("revenue").alias("revenue"),
+            F.sum("units_sold").alias("units_sold"),
+        )
+
     totals = [
         F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
         F.sum("revenue").alias("revenue"),
         F.sum("units_sold").alias("units_sold"),
-        F.count_distinct("model_id").alias("model_count"),
+        F.count("model_id").alias("model_count"),
     ]
-    depth = len(levels) - F.bit_count(F.grouping_id())
-    subtotals = by_model.groupingSets([levels[:1], levels[:2], levels], *levels).agg(
-        depth.alias("depth"), *totals
-    )
-    # Taken apart from the others because a grouping set, unlike this, gives no row for no sales.
-    grand_total = by_model.agg(F.lit(0).alias("depth"), *totals)
-    return subtotals.unionByName(grand_total, allowMissingColumns=True).select(
-        "depth", *levels, "row_count", "revenue", "units_sold", "model_count"
+    levels = ["dealer_id", "branch_id", "model_category"]
+    depth = (len(levels) - F.grouping("model_category")).alias("depth")
+    deepest = by_model(*levels).groupingSets([levels[:2], levels], *levels).agg(depth, *totals)
+    dealers = by_model("dealer_id").groupBy("dealer_id").agg(F.lit(1).alias("depth"), *totals)
+    everything = by_model().agg(F.lit(0).alias("depth"), *totals)
+    return (
+        deepest.unionByName(dealers, allowMissingColumns=True)
+        .unionByName(everything, allowMissingColumns=True)
+        .select("depth", *levels, "row_count", "revenue", "units_sold", "model_count")
     )
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any, TypeVar
 
@@ -31,6 +32,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM doesn't compile longer methods, so for wide records Spark should generate several.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load is many short jobs. These make each quicker to plan, and let them share generated code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -67,17 +70,12 @@ def checkpoint_folder(spark: SparkSession) -> str:
 def _single_machine_folder(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    folder = "file:" + tempfile.mkdtemp(prefix="starlift-")
-    filesystem.remove_at_exit(spark, folder)
-    return folder
+    return filesystem.new_scratch_folder(spark, f"file:{tempfile.gettempdir()}", "starlift")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder in the shared scratch space. It lasts until the application ends."""
-    folder = f"{checkpoint_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    filesystem.make_folder(spark, folder)
-    filesystem.remove_at_exit(spark, folder)
-    return folder
+    return filesystem.new_scratch_folder(spark, checkpoint_folder(spark), purpose)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -101,9 +99,20 @@ def observe(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observati
 
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint`` for large, wide rows: Parquet is smaller, and later passes can prune."""
-    path = f"{scratch_folder(rows.sparkSession, 'staged')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _through_parquet(rows, scratch_folder(rows.sparkSession, "staged"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``stage`` for the length of a block, so that a long-running stream doesn't pile up copies."""
+    spark = rows.sparkSession
+    with filesystem.short_lived_folder(spark, checkpoint_folder(spark), "staged") as folder:
+        yield _through_parquet(rows, folder)
+
+
+def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def local_frame(

@@ -82,9 +82,12 @@ class Catalog:
         return _by_dataset({name: len(columns) for name, columns in self.datasets.items()}, "int")
 
     def json_keys(self) -> Column:
-        """The column names of a row's ``dataset``, each written as a JSON string."""
+        """What leads up to each value in the JSON of a row's ``dataset``: ``"a":``, ``,"b":``."""
         keys = {
-            name: [json.dumps(column.column_name, ensure_ascii=False) for column in columns]
+            name: [
+                f"{',' if place else ''}{json.dumps(column.column_name, ensure_ascii=False)}:"
+                for place, column in enumerate(columns)
+            ]
             for name, columns in self.datasets.items()
         }
         return _by_dataset(keys, "array<string>")

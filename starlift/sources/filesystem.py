@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -17,6 +19,7 @@ class Entry(NamedTuple):
     path: str
     is_folder: bool
     size: int
+    modified: int
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -41,10 +44,25 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(location)
 
 
-def remove_at_exit(spark: SparkSession, own_scratch_folder: str) -> None:
-    """Have a scratch folder that this application has just made removed when it ends."""
-    fs, location = _locate(spark, own_scratch_folder)
+def new_scratch_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    """Make a folder with a new name in ``parent``. It is removed when the application ends."""
+    folder = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    fs, location = _locate(spark, folder)
+    fs.mkdirs(location)
     fs.deleteOnExit(location)
+    return folder
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Like ``new_scratch_folder``, but the new folder is removed as soon as the block ends."""
+    folder = new_scratch_folder(spark, parent, purpose)
+    try:
+        yield folder
+    finally:
+        fs, location = _locate(spark, folder)
+        fs.delete(location, True)
+        fs.cancelDeleteOnExit(location)
 
 
 def describe(spark: SparkSession, path: str) -> Entry:
@@ -75,7 +93,8 @@ def exact_pattern(path: str) -> str:
 
 def _entry(status: Any) -> Entry:
     path = status.getPath().toString()
-    return Entry(path.rsplit("/", 1)[-1], path, status.isDirectory(), status.getLen())
+    name = path.rsplit("/", 1)[-1]
+    return Entry(name, path, status.isDirectory(), status.getLen(), status.getModificationTime())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -32,6 +33,9 @@ class Journal:
         number = self.last_number()
         return self.read(number) if number else None
 
+    def entries(self) -> Iterator[Any]:
+        return map(self.read, range(1, self.last_number() + 1))
+
     def append(self, entry: Any) -> None:
         self.write(self.last_number() + 1, entry)
 

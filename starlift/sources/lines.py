@@ -9,7 +9,9 @@ is how many tasks write one large file at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
@@ -17,8 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlift.operators.lookup import keyed, lookup
-from starlift.session import local_frame, stage
+from starlift.session import local_frame, staged
 from starlift.sources import filesystem
+from starlift.sources.journal import Journal
 from starlift.sources.partitions import partition_value
 
 PIECES_PREFIX = "file_name="
@@ -34,9 +37,27 @@ class TextFile(NamedTuple):
     name: str
     path: str
     size: int
+    modified: int
     pieces: int | None
 
 
+@dataclass(frozen=True)
+class FinishedFiles:
+    """The files that a job is done with. One that has changed since counts as new."""
+
+    journal: Journal
+
+    def pending(self, files: Sequence[TextFile]) -> list[TextFile]:
+        finished = {}
+        for entry in self.journal.entries():
+            finished.update(entry)
+        return [file for file in files if finished.get(file.name) != [file.size, file.modified]]
+
+    def add(self, files: Sequence[TextFile]) -> None:
+        if files:
+            self.journal.append({file.name: [file.size, file.modified] for file in files})
+
+
 def list_files(spark: SparkSession, folder: str, prefix: str = "") -> list[TextFile]:
     """The files directly in ``folder`` whose name starts with ``prefix``, by name."""
     return files_among(spark, filesystem.list_folder(spark, folder), prefix)
@@ -49,11 +70,13 @@ def files_among(
     files = []
     for entry in entries:
         if not entry.is_folder:
-            files.append(TextFile(entry.name, entry.path, entry.size, None))
+            files.append(TextFile(entry.name, entry.path, entry.size, entry.modified, None))
         elif entry.name.startswith(PIECES_PREFIX):
-            sizes = [piece.size for piece in filesystem.list_folder(spark, entry.path)]
+            pieces = filesystem.list_folder(spark, entry.path)
+            size = sum(piece.size for piece in pieces)
+            modified = max((piece.modified for piece in pieces), default=0)
             name = partition_value(entry.name, "file_name")
-            files.append(TextFile(name, entry.path, sum(sizes), len(sizes)))
+            files.append(TextFile(name, entry.path, size, modified, len(pieces)))
     return sorted(file for file in files if file.name.startswith(prefix))
 
 
@@ -101,24 +124,25 @@ def _as_lines(text: DataFrame, file_name: Column) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, files: Sequence[TextFile]) -> DataFrame:
-    """The lines of files from one folder, with ``line_no`` counted from 1.
+@contextmanager
+def numbered_lines(spark: SparkSession, files: Sequence[TextFile]) -> Iterator[DataFrame]:
+    """For the length of a block, the lines of files from one folder, with ``line_no`` from 1.
 
     A line's number is its place in its split plus the lines of the file's earlier splits, so no
     file has to pass through a single task. The scan is staged first: every later pass then sees the
     same splits and the same text, even if the cluster shrinks or a file is replaced meanwhile.
     """
-    scanned = stage(scan_lines(spark, files).select("file_name", "position.*", "line_text"))
     split = ["file_name", "piece", "split"]
     so_far = Window.partitionBy("file_name").orderBy(F.length("piece"), "piece", "split")
-    shifts = (
-        scanned.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
-        .select(*split, (F.sum("lines").over(so_far) - F.col("last_row")).alias("shift"))
-    )
-    return lookup(scanned, keyed(shifts, *split)).select(
-        "file_name", (F.col("row") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    with staged(scan_lines(spark, files).select("file_name", "position.*", "line_text")) as scanned:
+        shifts = (
+            scanned.groupBy(*split)
+            .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
+            .select(*split, (F.sum("lines").over(so_far) - F.col("last_row")).alias("shift"))
+        )
+        yield lookup(scanned, keyed(shifts, *split)).select(
+            "file_name", (F.col("row") + F.col("shift")).alias("line_no"), "line_text"
+        )
 
 
 def order_column(lines: DataFrame) -> str:
