@@ -12,11 +12,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import SparkSession
 
 from starlift.plans.convert import convert_datasets
+from starlift.plans.ingest import SalesIntake, validate_files
 from starlift.plans.warehouse import Warehouse, run_scheduled_load
 from starlift.reports.quality import mark_status
 from starlift.session import build_session
 from starlift.sources.database import ROW_ID, Database, DatabaseControlTable
 from starlift.sources.sales import DatabaseSource, ParquetSource, SalesSource
+from starlift.streaming.files import ingest_as_landed
 
 log = logging.getLogger(__name__)
 
@@ -58,6 +60,20 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Check landed sales files without loading them, and exit with 1 if any would fail."""
+    ledger = validate_files(spark, options.landing, options.files)
+    _print(file.asDict() for file in ledger.orderBy("file_name").toLocalIterator())
+    return int(not ledger.where("status <> 'ok'").isEmpty())
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Take sales files as they land, each once: good records to a table, bad ones to quarantine."""
+    intake = SalesIntake(spark, options.target)
+    ingest_as_landed(intake, options.landing, interval=options.interval).awaitTermination()
+    return 0
+
+
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> int:
     """List the gold folders that recent versions don't use, for a retention job to remove."""
     folders = Warehouse(spark, options.warehouse).star.superseded_folders(options.keep)
@@ -102,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starlift")
     commands = parser.add_subparsers(required=True, metavar="command")
     parsers = {}
-    for run in (_load, _backfill, _status, _superseded, _convert):
+    for run in (_load, _backfill, _status, _validate, _follow, _superseded, _convert):
         name = run.__name__.removeprefix("_")
         parsers[name] = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         parsers[name].set_defaults(run=run)
@@ -111,9 +127,18 @@ def _parser() -> argparse.ArgumentParser:
         _add_warehouse_options(parsers[name])
 
     add = parsers["load"].add_argument
-    add("--landing", help="folder of sales CSV files to append to the source first")
+    add("--landing", help="folder whose new sales CSV files are appended to the source first")
     add("--files", nargs="+", help="names of the files to take from it (default: all)")
 
+    add = parsers["validate"].add_argument
+    add("--landing", required=True, help="folder of sales CSV files")
+    add("--files", nargs="+", help="names of the files to check (default: all)")
+
+    add = parsers["follow"].add_argument
+    add("--landing", required=True, help="folder in which sales CSV files land")
+    add("--target", required=True, help="folder for the sales, the quarantine and the progress")
+    add("--interval", help="keep running and look this often, such as '1 minute' (default: once)")
+
     add = parsers["superseded"].add_argument
     add("--warehouse", required=True, help="root folder of the warehouse")
     add("--keep", type=int, default=3, help="versions of the star that must stay readable")

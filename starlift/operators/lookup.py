@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starlift.functions.sizes import total_bytes
 from starlift.operators.skew import hot_key_tests
-from starlift.session import checkpoint_with, shuffle_partitions
+from starlift.session import checkpoint_with, shuffle_partitions, stage
 
 BROADCAST_SETTING = "spark.starlift.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -50,10 +50,16 @@ def keyed(table: DataFrame, *keys: str, null_safe: bool = False) -> Keyed:
     return Keyed(stored, keys, measured["size"], null_safe)
 
 
-def lookup(rows: DataFrame, *tables: Keyed) -> DataFrame:
-    """Add the other columns of each table to ``rows``: a left join that keeps every row once."""
+def lookup(rows: DataFrame, *tables: Keyed, costly: bool = False) -> DataFrame:
+    """Add the other columns of each table to ``rows``: a left join that keeps every row once.
+
+    If any table is large, one extra pass over the key columns finds the hot keys. Say that ``rows``
+    are ``costly`` if they come from parsing or a shuffle, and they are staged before that pass.
+    """
     small = [table for table in tables if table.fits_broadcast]
     large = [table for table in tables if not table.fits_broadcast]
+    if large and costly:
+        rows = stage(rows)
     hot_tests = hot_key_tests(rows, [table.keys for table in large], HOT_SHARE)
     for table, is_hot in zip(large, hot_tests, strict=True):
         rows = _salted_join(rows, table, is_hot)

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starlift.functions.conditions import any_of
 from starlift.operators.lookup import keyed, matching
 from starlift.session import checkpoint_with
 from starlift.sources.snapshots import SnapshotTable
 
 MONTH = ("sale_year", "sale_month")
 
+# Up to this many months are chosen by a filter, which the scan can use to skip the other months.
+MAX_LISTED_MONTHS = 100
+
 
 @dataclass(frozen=True)
 class MonthlyFact:
@@ -42,13 +46,22 @@ class MonthlyFact:
 
         The stored rows play no part, so a repeated or interrupted refresh comes out the same.
         """
-        touched = keyed(new_facts.select(*MONTH).distinct(), *MONTH, null_safe=True)
-        self.replace_months(matching(all_facts, touched))
+        touched = new_facts.select(*MONTH).distinct()
+        listed = touched.take(MAX_LISTED_MONTHS + 1)
+        if len(listed) <= MAX_LISTED_MONTHS:
+            self.replace_months(all_facts.where(any_of(map(_is_in_month, listed))))
+        else:
+            self.replace_months(matching(all_facts, keyed(touched, *MONTH, null_safe=True)))
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.folder)
 
 
+def _is_in_month(month: Row) -> Column:
+    in_year, in_month = (F.col(name).eqNullSafe(month[name]) for name in MONTH)
+    return in_year & in_month
+
+
 @dataclass(frozen=True)
 class CategorySummary:
     """Monthly totals by model category.

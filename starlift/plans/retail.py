@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlift.model import Dimension
-from starlift.operators.dimension import load_dimension
+from starlift.operators.dimension import keys_by_id, load_dimension
 from starlift.operators.lookup import keyed, lookup
 from starlift.operators.merge import merge_into
 from starlift.operators.records import RECORD_ORDER, data_lines, newest_records, retail_records
 from starlift.operators.watermark import greatest_value
-from starlift.plans.star import StarVersion, with_keys
-from starlift.session import map_together, run_together
+from starlift.plans.star import StarVersion
+from starlift.session import run_together
 from starlift.sources.outputs import read_json_rejects, write_json_outputs
-from starlift.sources.snapshots import SnapshotTable
+from starlift.sources.snapshots import Snapshot, SnapshotTable
 
 PRODUCT = Dimension("product", "product_id", ("product_name",), RECORD_ORDER)
 CUSTOMER = Dimension("customer", "customer_id", ("customer_state",), RECORD_ORDER)
@@ -81,18 +81,17 @@ def load_order_item_star(export_lines: DataFrame, folder: str) -> StarVersion:
     Only the newest record of each id counts. An item whose links lead nowhere keeps null keys.
     """
     spark = export_lines.sparkSession
-    datasets = {PRODUCT: "products", CUSTOMER: "customers"}
-    products, customers = map_together(
-        spark,
-        lambda dimension: load_dimension(
-            SnapshotTable(spark, f"{folder}/{dimension.table}"),
-            retail_records(export_lines, datasets[dimension]),
-            dimension,
-        ),
-        datasets,
+
+    def load(dimension: Dimension, dataset: str) -> Snapshot:
+        table = SnapshotTable(spark, f"{folder}/{dimension.table}")
+        return load_dimension(table, retail_records(export_lines, dataset), dimension)
+
+    products, customers = run_together(
+        spark, lambda: load(PRODUCT, "products"), lambda: load(CUSTOMER, "customers")
     )
     orders = newest_records(export_lines, "orders", "order_date", "order_customer_id")
-    orders = with_keys(orders.toDF("order_id", "order_date", CUSTOMER.id), {CUSTOMER: customers})
+    orders = orders.toDF("order_id", "order_date", CUSTOMER.id)
+    orders = lookup(orders, keys_by_id(customers, CUSTOMER), costly=True).drop(CUSTOMER.id)
     items = newest_records(
         export_lines,
         "order_items",
@@ -101,8 +100,6 @@ def load_order_item_star(export_lines: DataFrame, folder: str) -> StarVersion:
         "order_item_quantity",
         "order_item_subtotal",
     ).toDF("order_item_id", "order_id", PRODUCT.id, "quantity", "subtotal")
-    facts = lookup(
-        with_keys(items, {PRODUCT: products}), keyed(orders.drop(CUSTOMER.id), "order_id")
-    )
+    facts = lookup(items, keys_by_id(products, PRODUCT), keyed(orders, "order_id"), costly=True)
     fact = SnapshotTable(spark, f"{folder}/fact_order_items").overwrite(facts.drop(PRODUCT.id))
     return StarVersion(fact, {PRODUCT: products, CUSTOMER: customers})

@@ -25,9 +25,9 @@ CORRECTION_ORDER = ("load_no", *MEASURES)
 Members = Mapping[Dimension, Snapshot]
 
 
-def with_keys(rows: DataFrame, members: Members) -> DataFrame:
+def with_keys(rows: DataFrame, members: Members, costly: bool = False) -> DataFrame:
     """Add each dimension's surrogate key; it is null where the id is null or unknown."""
-    return lookup(rows, *(keys_by_id(stored, d) for d, stored in members.items()))
+    return lookup(rows, *(keys_by_id(stored, d) for d, stored in members.items()), costly=costly)
 
 
 def with_members(facts: DataFrame, members: Members) -> DataFrame:
@@ -102,7 +102,8 @@ class Star:
         if newest_wins:
             sales, incomplete = silver.select(*SALE_IDS, *CORRECTION_ORDER), any_null(SALE_IDS)
             newest = greatest_per_key(sales.where(~incomplete), SALE_IDS, CORRECTION_ORDER)
-            source = keyed(_facts(newest.unionByName(sales.where(incomplete)), members), *FACT_KEYS)
+            facts = _facts(newest.unionByName(sales.where(incomplete)), members, costly=True)
+            source = keyed(facts, *FACT_KEYS)
         else:
             source = unambiguous(_facts(silver, members), *FACT_KEYS)
         return StarVersion(merge_into(self.fact, source, **_versions(members)), members)
@@ -114,7 +115,7 @@ class Star:
         come out of order or a second time can neither undo a correction nor be added twice.
         """
         newest = greatest_per_key(silver, SALE_IDS, CORRECTION_ORDER)
-        facts = with_keys(newest, members).select(*CORRECTION_ORDER, *FACT_KEYS)
+        facts = with_keys(newest, members, costly=True).select(*CORRECTION_ORDER, *FACT_KEYS)
         source = keyed(facts, *FACT_KEYS, null_safe=True)
         merged = merge_into(self.fact, source, take_greatest, **_versions(members))
         return StarVersion(merged, members)
@@ -142,8 +143,8 @@ class Star:
         return SnapshotTable(self.spark, f"{self.folder}/{name}", qualified, section_by)
 
 
-def _facts(silver: DataFrame, members: Members) -> DataFrame:
-    return with_keys(silver, members).select(*MEASURES, *FACT_KEYS)
+def _facts(silver: DataFrame, members: Members, costly: bool = False) -> DataFrame:
+    return with_keys(silver, members, costly).select(*MEASURES, *FACT_KEYS)
 
 
 def _versions(members: Members) -> dict[str, int]:

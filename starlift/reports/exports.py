@@ -197,7 +197,7 @@ def department_revenue(lines: DataFrame) -> DataFrame:
         lines, "order_items", "order_item_order_id", "order_item_product_id", "order_item_subtotal"
     ).toDF("order_item_id", "order_id", "product_id", "subtotal")
     by_order = (
-        lookup(items, keyed(products, "product_id"))
+        lookup(items, keyed(products, "product_id"), costly=True)
         .groupBy("order_id", "department_id")
         .agg(F.count("*").alias("items"), F.sum("subtotal").alias("revenue"))
     )

@@ -44,6 +44,11 @@ def empty_tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["larger_tables", "odd_tables", "empty_tables"])
+def any_tables(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def without_broadcasts(spark):
     with settings(spark, NO_BROADCASTS):

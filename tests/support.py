@@ -4,19 +4,26 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from starlift.model import DELIVERED_SALE_SCHEMA
 from starlift.operators.lookup import BROADCAST_SETTING
-from starlift.session import local_frame
+from starlift.session import checkpoint, local_frame
 
 # With these, joins take the paths that tables too large to broadcast would take.
 NO_BROADCASTS = {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
 
+# With these, small data is cut into as many pieces as large data would be.
+UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+TINY_SPLITS = {**UNMERGED_PARTITIONS, "spark.sql.files.maxPartitionBytes": 4096}
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 _PLAIN_SALE = {
@@ -50,6 +57,25 @@ def rows_of(frame: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))
 
 
+def table_rows(data_dir: str, name: str) -> list[Row]:
+    """The rows of an input table, read without Spark."""
+    return [Row(**row) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str]
+) -> list:
+    """A column function's value for each text. The checkpoint has tasks work it out."""
+    frame = checkpoint(local_frame(spark, [(text,) for text in texts], "text string"))
+    return [value for (value,) in frame.select(function(F.col("text"))).collect()]
+
+
+def largest_partition(frame: DataFrame) -> int:
+    """The most rows that one task of the last stage produces."""
+    placed = frame.select(F.spark_partition_id(), "*").collect()
+    return max(Counter(row[0] for row in placed).values())
+
+
 def final_plan(frame: DataFrame) -> str:
     """The physical plan with which ``frame`` really ran."""
     frame.collect()
