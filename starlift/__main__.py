@@ -1,3 +1,5 @@
+"""Runs the command line; this is also the file to give to ``spark-submit``."""
+
 import sys
 
 from starlift.cli import main

@@ -1,4 +1,4 @@
-"""The command line: ``python -m starlift <command>``, or this file given to ``spark-submit``."""
+"""The command line: ``python -m starlift <command>``."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ import argparse
 import json
 import logging
 import os
-import sys
 from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from starlift.plans.convert import convert_datasets
@@ -33,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("starlift").setLevel(logging.INFO)
     try:
         return options.run(SparkSession.getActiveSession() or build_session(), options)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         log.error("%s", error)
         return 1
 
@@ -164,7 +164,3 @@ def _add_warehouse_options(parser: argparse.ArgumentParser) -> None:
     add("--control-table", help="keep the mark in this table of the database")
     add("--split-by", default=ROW_ID, help="integer column by which readers share the source")
     add("--connections", type=int, default=8, help="most tasks that use the database at a time")
-
-
-if __name__ == "__main__":
-    sys.exit(main())

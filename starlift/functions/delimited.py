@@ -18,6 +18,7 @@ EXPORT_NULL_MARKERS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+# Stands in for the commas between fields while a quoted line is split. Lines from files hold none.
 _SEPARATOR = "\n"
 
 
@@ -27,7 +28,7 @@ class Dialect:
 
     ``quoted_text`` matches what stands between a field's quotes. ``escape`` matches one escape
     sequence in it, and captures the character that it stands for. ``escape_start`` is the plain
-    text with which every such sequence begins.
+    text with which every such sequence begins. Null markers hold no commas.
     """
 
     quoted_text: str
@@ -52,7 +53,7 @@ class Dialect:
 
     def has_value(self, field: Column) -> Column:
         """Whether a field is no null marker; null if the field is missing."""
-        return ~field.isin(*self.null_markers)
+        return F.find_in_set(field, F.lit(",".join(self.null_markers))) == 0
 
     def _split_and_unescape(self, after_commas: Column) -> Column:
         def unescape(raw: Column) -> Column:

@@ -85,6 +85,7 @@ def merge_into(
 
     If the table has sections, they must follow from the keys; only those that the source falls
     into are rewritten. A table that has only ever taken null-safe merges can't repeat a key.
+    The table keeps its earlier notes, except where ``notes`` replace them.
     """
     base = table.current()
     is_unique = source.null_safe and (base is None or base.is_unique_by(source.keys))
@@ -98,7 +99,7 @@ def merge_into(
         merged = merge_unique(stored, source.rows, source.keys, update, null_safe=True)
     else:
         merged = merge(stored, source, update)
-    return table.publish(merged, base, replacing=touched, **notes)
+    return table.publish(merged, base, replacing=touched, **(base.notes | notes))
 
 
 def _widened(target: DataFrame, source: DataFrame) -> DataFrame:

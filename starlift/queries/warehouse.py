@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,11 +120,12 @@ def star_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     source = source_sales(spark, data_dir)
     root = scratch_folder(spark, "warehouse")
-    Warehouse(spark, root).load(delivered_by(source))
-    Warehouse(spark, root).load(delivered_by(source, FIRST_RUN_DELIVERIES + 1), Step.BRONZE)
-    Warehouse(spark, root).load(source, Step.DIMENSIONS)
-    Warehouse(spark, root).load(source)
-    sales = Warehouse(spark, root).star.read().sales(DATE)
+    restarted = partial(Warehouse, spark, root, incremental=True)
+    restarted().load(delivered_by(source))
+    restarted().load(delivered_by(source, FIRST_RUN_DELIVERIES + 1), stop_after=Step.BRONZE)
+    restarted().load(source, stop_after=Step.DIMENSIONS)
+    restarted().load(source)
+    sales = restarted().star.read().sales(DATE)
     return sales.groupBy("date_id").agg(
         F.count("*").alias("fact_rows"),
         F.sum("revenue").alias("revenue"),

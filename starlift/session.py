@@ -57,6 +57,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own JVM."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's folder for intermediate data, which every executor must be able to reach."""
     context = spark.sparkContext
@@ -68,7 +73,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 def _single_machine_folder(spark: SparkSession) -> str:
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_single_process(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return filesystem.new_scratch_folder(spark, f"file:{tempfile.gettempdir()}", "starlift")
 

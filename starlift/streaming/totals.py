@@ -60,11 +60,13 @@ class DailyTotals:
 
 
 def _unseen(sales: DataFrame, seen: Snapshot | None) -> DataFrame:
+    """A small batch is broadcast to the earlier sales; a large one meets them in an aggregate."""
     distinct = sales.select(*SALE_COLUMNS).distinct()
     if seen is None:
         return distinct
     batch = keyed(distinct, *SALE_COLUMNS, null_safe=True)
-    return unmatched(batch, seen.read(seen.folders_near(batch.rows)))
+    earlier = seen.read(seen.folders_near(batch.rows))
+    return unmatched(batch, earlier) if batch.fits_broadcast else batch.rows.exceptAll(earlier)
 
 
 def _holds(snapshot: Snapshot | None, batch_id: int) -> bool:
