@@ -41,15 +41,17 @@ class TypedConversion:
         return partition_folder(self.target, dataset=self.dataset)
 
     @property
-    def _written_schema(self) -> StructType:
-        origin = [StructField("line_no", LongType())] if self.numbered else []
-        return StructType([*origin, *self.schema.fields])
+    def _origin(self) -> StructType:
+        return StructType([StructField("line_no", LongType())] if self.numbered else [])
 
     def convert_lines(self, lines: DataFrame) -> None:
         """Convert the lines of whole files, replacing whatever output those files have."""
-        record = F.struct(*self._written_schema.names)
-        json_text = F.to_json(record, {"ignoreNullFields": "false"})
-        write_json_outputs(typed_lines(lines, self.schema), json_text, self.folder)
+        # Fields get their names last, so that one called "reason" can't be taken for a rejection.
+        by_place = {f"field_{place}": column for place, column in enumerate(self.schema)}
+        unnamed = StructType([StructField(place, c.dataType) for place, c in by_place.items()])
+        values = [F.col(place).alias(column.name) for place, column in by_place.items()]
+        json_text = F.to_json(F.struct(*self._origin.names, *values), {"ignoreNullFields": "false"})
+        write_json_outputs(typed_lines(lines, unnamed), json_text, self.folder)
 
     def convert_files(self, files: Sequence[TextFile]) -> None:
         """Convert files from one folder, keeping the order of their records."""
@@ -74,7 +76,8 @@ class TypedConversion:
         return pending
 
     def read_output(self) -> DataFrame:
-        return read_outputs(self.spark, self.folder, ACCEPTED, "json", self._written_schema)
+        written = StructType([*self._origin, *self.schema])
+        return read_outputs(self.spark, self.folder, ACCEPTED, "json", written)
 
     def read_quarantine(self) -> DataFrame:
         return read_json_rejects(self.spark, self.folder)

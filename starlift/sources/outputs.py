@@ -68,7 +68,7 @@ def read_outputs(
     if not filesystem.exists(spark, path):
         return local_frame(spark, [], named)
     rows = spark.read.load(path, format=file_format, schema=named)
-    return rows.fillna({"file_name": ""}).select(*named.names)
+    return rows.withColumn("file_name", F.coalesce("file_name", F.lit(""))).to(named)
 
 
 def write_json_outputs(

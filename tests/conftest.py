@@ -6,6 +6,15 @@ from starlift.session import build_session
 from tests.odd_tables import odd_rows, write_tables
 from tests.support import NO_BROADCASTS, settings
 
+# Tests run many tiny jobs. The JVM's optimising compiler doesn't pay off for those.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=1g",
+    "-XX:+UseParallelGC",
+    "-XX:MetaspaceSize=512m",
+    "-Xms4g",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,8 +22,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # Tests run many tiny jobs, for which the JVM's optimising compiler doesn't pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

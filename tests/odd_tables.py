@@ -110,14 +110,14 @@ EXPORT_FILES = {
 
 def _source(rng: random.Random) -> list[tuple]:
     """Few values in each column, so that ids, names and whole rows collide often."""
-    ids = [None, "", " ", "1", "1 ", "a", "A", "é", "￿", "😀"]
-    names = [None, "", "North", "north", "North ", 'A, "B" \\', "￿", "😀"]
+    ids = [None, "", " ", "1", "1 ", "a", "A", "é", "\uffff", "😀"]
+    names = [None, "", "North", "north", "North ", 'A, "B" \\', "\uffff", "😀"]
     models = [None, "", "-", "-M1", "Orb", "Orb-M1", "Orb-M1", "Orb-M2-x", "orb-M1", " Orb-M1"]
     rows = []
     for load_no in (-1, 1, 3, 9, 10, 11, 12, 14):
         dates = [f"DT{max(load_no * 60 + step, 0):05d}" for step in (-200, -60, -30, 0, 0, 0)]
         dates += [None, "", "DT00540 ", "DT00540\t"] if load_no > 9 else [None]
-        dates += ["DT999", "dt1", "x'y", "￿", "😀"] if load_no == 12 else []
+        dates += ["DT999", "dt1", "x'y", "\uffff", "😀"] if load_no == 12 else []
         for _ in range(60):
             dealer = rng.randrange(load_no + 12)
             rows.append(

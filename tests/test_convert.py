@@ -8,6 +8,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from starlift.functions.delimited import EXPORT_NULL_MARKERS
 from starlift.model import RETAIL_SCHEMAS
@@ -28,9 +29,9 @@ COLUMNS = [
 NUMBER = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
 
 
-def exports(folder, files):
-    datasets = ("goods", "wide", "absent", "blocked")
-    return write_tree(folder, {"schemas.json": json.dumps(dict.fromkeys(datasets, COLUMNS)), **files})
+def exports(folder, files, columns=COLUMNS):
+    catalog = dict.fromkeys(["goods", "wide", "absent", "blocked"], columns)
+    return write_tree(folder, {"schemas.json": json.dumps(catalog), **files})
 
 
 def output_lines(target, dataset, file_name):
@@ -136,6 +137,23 @@ def test_a_large_file_is_converted_by_many_tasks_in_order(spark, tmp_path, eithe
     assert len(list((tmp_path / "out").rglob("part-*.txt"))) > 4
 
 
+def test_a_record_may_have_many_columns(spark, tmp_path):
+    columns = [{"column_name": f"c{n}", "column_position": n} for n in range(150)]
+    record = {f"c{n}": n if n % 2 else f"text {n}" for n in range(150)}
+    files = {"goods/part-0": ",".join(map(str, record.values()))}
+    convert_datasets(spark, exports(tmp_path / "in", files, columns), str(tmp_path / "out"))
+    assert list(map(json.loads, output_lines(tmp_path / "out", "goods", "part-0"))) == [record]
+
+
+def test_a_fixed_schema_may_use_any_column_names(spark, tmp_path):
+    schema = StructType.fromDDL("`refund.id` bigint, reason string, fields double")
+    conversion = TypedConversion(spark, "refunds", schema, str(tmp_path / "out"))
+    conversion.convert_files(list_files(spark, write_tree(tmp_path / "in", {"a": "1,Too big,2"})))
+    (line,) = output_lines(tmp_path / "out", "refunds", "a")
+    assert json.loads(line) == {"refund.id": 1, "reason": "Too big", "fields": 2.0}
+    assert rows_of(conversion.read_output()) == Counter([("a", 1, "Too big", 2.0)])
+
+
 @pytest.mark.parametrize(
     ("source", "target", "datasets"),
     [("", "out", None), ("in", "", None), ("in", "in/", None), ("in", "out", '"goods"')],

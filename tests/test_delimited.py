@@ -103,5 +103,5 @@ def test_json_numbers_keep_every_digit(spark):
 
 
 def test_json_strings_come_back_unchanged(spark):
-    texts = ["plain", 'a "b"', "\\", "[\t]", "]\x00[", "é😀 ", "a/b", " "]
+    texts = ["plain", 'a "b"', "\\", "[\t]", "]\x00[", "é😀\u2028", "a/b", " "]
     assert list(map(json.loads, evaluate(spark, values.json_string, texts))) == texts

@@ -1,7 +1,5 @@
 """Surrogate keys, type-1 loads and the repair of inherited dimensions."""
 
-from collections import Counter
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,7 +40,8 @@ def test_keys_follow_the_ids_without_gaps_across_many_tasks(spark, monkeypatch):
 
 def test_members_keep_their_keys_and_are_never_deleted(spark, table):
     first = sales(spark, sale(branch_id="b"), sale(branch_id="gone"), sale(branch_id=None))
-    assert members(load_dimension(table, first, BRANCH)) == [(1, "b", "North"), (2, "gone", "North")]
+    created = load_dimension(table, first, BRANCH)
+    assert members(created) == [(1, "b", "North"), (2, "gone", "North")]
 
     second = sales(
         spark,

@@ -49,7 +49,7 @@ def test_a_file_loads_whole_or_not_at_all(spark, tmp_path, caplog):
     folder = write_tree(
         tmp_path,
         {
-            "marked.csv": f"﻿{HEADER},Product_Name\r\n{RECORD},Coupe\r\n{RECORD},Coupe",
+            "marked.csv": f"\ufeff{HEADER},Product_Name\r\n{RECORD},Coupe\r\n{RECORD},Coupe",
             "backwards.csv": "\n".join(["", *backwards, ""]),
             "cut.csv": f"{HEADER}\n{RECORD}\n\nB1,D1\n",
             "misnamed.csv": f"{HEADER.replace('Revenue', 'Turnover')}\n{RECORD}\n",
@@ -71,7 +71,8 @@ def test_a_file_loads_whole_or_not_at_all(spark, tmp_path, caplog):
 
 def test_files_can_be_chosen_by_name(spark, tmp_path):
     folder = write_tree(tmp_path, dict.fromkeys(["a.csv", "b.csv"], f"{HEADER}\n{RECORD}\n"))
-    assert rows_of(validate_files(spark, folder, ["b.csv"])) == Counter([("b.csv", "ok", 1, 0, None)])
+    ledger = validate_files(spark, folder, ["b.csv"])
+    assert rows_of(ledger) == Counter([("b.csv", "ok", 1, 0, None)])
     with pytest.raises(FileNotFoundError, match="c.csv"):
         ingest(spark, folder, ["a.csv", "c.csv"])
     with pytest.raises(FileNotFoundError, match="no landing folder"):

@@ -95,4 +95,5 @@ def test_a_merge_rewrites_only_the_sections_that_it_touches(spark, tmp_path, eit
     before = upsert((1, "a", 1), (11, "a", 5), (12, None, 1))
     after = upsert((11, "a", 2), (12, None, 2), (21, "a", 2))
     assert [f.split("/")[1] for f in set(before.folders) & set(after.folders)] == ["section=0"]
-    assert rows_of(after.read()) == Counter([(1, "a", 1), (11, "a", 5), (12, None, 2), (21, "a", 2)])
+    expected = [(1, "a", 1), (11, "a", 5), (12, None, 2), (21, "a", 2)]
+    assert rows_of(after.read()) == Counter(expected)

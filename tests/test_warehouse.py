@@ -87,6 +87,15 @@ def test_an_ambiguous_fact_merge_changes_nothing(spark, tmp_path):
     assert revenues(star.read().sales()) == [1]
 
 
+def test_incremental_loads_go_on_after_a_correction_was_merged(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), incremental=True)
+    warehouse.load(sales(spark, *FIRST))
+    correction = to_silver(sales(spark, sale(date_id="DT00002", revenue=7)))
+    warehouse.star.merge_fact(correction, warehouse.star.read().members)
+    warehouse.load(sales(spark, *FIRST, *THIRD))
+    assert revenues(warehouse.star.read().sales()) == [5, 6, 7, 7]
+
+
 def test_silver_is_replaced_and_its_sql_takes_parameters_as_values(spark, tmp_path):
     silver = Silver(spark, str(tmp_path))
     for _ in range(2):
