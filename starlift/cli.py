@@ -83,7 +83,9 @@ def _superseded(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _convert(spark: SparkSession, options: argparse.Namespace) -> int:
     """Convert header-less CSV exports to JSON Lines."""
-    reports = convert_datasets(spark, options.source, options.target, options.datasets)
+    reports = convert_datasets(
+        spark, options.source, options.target, options.datasets, options.declared_types
+    )
     _print(report._asdict() for report in reports)
     return int(options.strict and any(report.status != "converted" for report in reports))
 
@@ -146,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     add = parsers["convert"].add_argument
     add("--source", required=True, help="folder with schemas.json and one folder for each dataset")
     add("--target", required=True, help="folder for the JSON Lines")
+    add("--declared-types", action="store_true", help="use the catalog's types; quarantine misfits")
     add("--strict", action="store_true", help="exit with 1 if any dataset was not converted")
     add("datasets", nargs="?", help="JSON list of dataset names (default: all in the catalog)")
     return parser

@@ -25,6 +25,7 @@ from starlift.operators.records import (
     profile_files,
     with_value_counts,
 )
+from starlift.plans.typed_conversion import TypedConversion
 from starlift.session import local_frame, map_together
 from starlift.sources import filesystem
 from starlift.sources.catalog import Catalog
@@ -63,13 +64,19 @@ def data_files(spark: SparkSession, source: str, dataset: str) -> list[TextFile]
 
 
 def convert_datasets(
-    spark: SparkSession, source: str, target: str, datasets: Sequence[str] | str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    datasets: Sequence[str] | str | None = None,
+    declared_types: bool = False,
 ) -> list[DatasetReport]:
-    """Convert datasets with the catalog's names, and with types inferred for each file.
+    """Convert datasets side by side. One that fails is reported and doesn't affect the others.
 
-    ``datasets`` is a list of names or its JSON text; none means all in the catalog. They are
-    converted side by side. Each is checked before anything of it is written, and one that fails is
-    reported without affecting the others.
+    ``datasets`` is a list of names or its JSON text; none means all in the catalog.
+
+    Types are inferred for each file, and a dataset is checked before anything of it is written.
+    With ``declared_types`` they come from the catalog instead: records that don't fit go to a
+    quarantine, and files that an earlier such run has finished are skipped.
     """
     if not source or not target:
         raise ValueError("both a source and a target folder are required")
@@ -77,10 +84,16 @@ def convert_datasets(
         raise ValueError("the target folder must differ from the source folder")
     names = _dataset_names(datasets)
     catalog = Catalog.read(spark, source)
+    convert_files = _with_declared_types if declared_types else _with_inferred_types
 
     def convert(dataset: str) -> DatasetReport:
         try:
-            report = _convert_dataset(spark, catalog, source, target, dataset)
+            if dataset not in catalog.datasets:
+                report = DatasetReport(dataset, "unknown_dataset")
+            elif files := data_files(spark, source, dataset):
+                report = convert_files(spark, catalog, dataset, files, target)
+            else:
+                report = DatasetReport(dataset, "no_files")
         except Exception as error:
             report = DatasetReport(dataset, "failed", detail=str(error))
         level = logging.INFO if report.status == "converted" else logging.WARNING
@@ -97,15 +110,19 @@ def _dataset_names(datasets: Sequence[str] | str | None) -> list[str]:
     return list(dict.fromkeys(names))
 
 
-def _convert_dataset(
-    spark: SparkSession, catalog: Catalog, source: str, target: str, dataset: str
+def _with_declared_types(
+    spark: SparkSession, catalog: Catalog, dataset: str, files: list[TextFile], target: str
 ) -> DatasetReport:
-    if dataset not in catalog.datasets:
-        return DatasetReport(dataset, "unknown_dataset")
-    files = data_files(spark, source, dataset)
-    if not files:
-        return DatasetReport(dataset, "no_files")
+    conversion = TypedConversion(spark, dataset, catalog.schema(dataset), target)
+    conversion.resume(files)
+    converted, rejected = conversion.read_output().count(), conversion.read_quarantine().count()
+    detail = f"{rejected} records are in the quarantine" if rejected else None
+    return DatasetReport(dataset, "converted", len(files), converted + rejected, detail)
+
 
+def _with_inferred_types(
+    spark: SparkSession, catalog: Catalog, dataset: str, files: list[TextFile], target: str
+) -> DatasetReport:
     def lines(in_order: bool) -> DataFrame:
         return scan_lines(spark, files, in_order).withColumn("dataset", F.lit(dataset))
 

@@ -27,10 +27,9 @@ def retail_conversion(spark: SparkSession, dataset: str, numbered: bool = False)
     return TypedConversion(spark, dataset, RETAIL_SCHEMAS[dataset], target, numbered)
 
 
-def convert_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert every dataset in the catalog; report its status, and what its output holds."""
-    target = scratch_folder(spark, "json")
-    reports = convert_datasets(spark, restore_exports(spark, data_dir), target)
+def _convert_and_count(spark: SparkSession, data_dir: str, declared_types: bool) -> DataFrame:
+    source, target = restore_exports(spark, data_dir), scratch_folder(spark, "json")
+    reports = convert_datasets(spark, source, target, declared_types=declared_types)
     counts = ["records_out", "null_values"]
     totals = [F.sum(name).alias(name) for name in counts]
     output = count_output(spark, target).groupBy("dataset").agg(*totals)
@@ -38,6 +37,16 @@ def convert_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.join(output, "dataset", "left").fillna(0, counts)
 
 
+def convert_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert every dataset in the catalog; report its status, and what its output holds."""
+    return _convert_and_count(spark, data_dir, declared_types=False)
+
+
+def convert_with_declared_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with the catalog's types: all files come out alike, and misfits are quarantined."""
+    return _convert_and_count(spark, data_dir, declared_types=True)
+
+
 def convert_selected_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert four listed datasets; give one row for each output, or for each failed dataset."""
     target = scratch_folder(spark, "json")

@@ -4,7 +4,9 @@ from starlift.model import RETAIL_SCHEMAS
 from starlift.queries.fragments_sql import (
     CATALOG_VALUES,
     EXPORT_RECORDS,
+    as_integer,
     converted_records,
+    is_number,
     typed_records,
 )
 
@@ -27,6 +29,19 @@ SELECT *, if(status = 'converted', records_in, 0) AS records_out,
 FROM datasets d
 """
 
+DATASET_STATUS_WITH_DECLARED_TYPES = f"""
+WITH {_DATASETS},
+fitting AS (
+    SELECT dataset, count(*) - count(value) AS nulls FROM cells
+    GROUP BY dataset, file_name, line_no
+    HAVING count(value) FILTER (data_type = 'integer' AND {as_integer("value")} IS NULL
+                                OR data_type = 'float' AND NOT {is_number("value")}) = 0
+)
+SELECT dataset, if(status = 'malformed', 'converted', status) AS status, files_in, records_in,
+       count(nulls) AS records_out, coalesce(sum(nulls), 0)::BIGINT AS null_values
+FROM datasets LEFT JOIN fitting USING (dataset) GROUP BY ALL
+"""
+
 SELECTED_FILE_STATUS = f"""
 WITH {_DATASETS},
 listed AS (

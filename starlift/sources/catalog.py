@@ -8,7 +8,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from starlift.model import DOUBLE, LONG, TEXT
 from starlift.session import local_frame
 from starlift.sources import filesystem
 
@@ -17,6 +19,9 @@ CATALOG_FILE = "schemas.json"
 # The catalog is configuration and is built into query plans, so its size has to be bounded.
 MAX_CATALOG_COLUMNS = 100_000
 
+# The declared types that JSON tells from text. All others, 'timestamp' too, are read as text.
+_NUMERIC_TYPES = {"integer": LONG, "float": DOUBLE}
+
 
 class CatalogColumn(NamedTuple):
     column_position: int
@@ -73,6 +78,13 @@ class Catalog:
     def only(self, dataset: str) -> Catalog:
         return Catalog({dataset: self.datasets[dataset]})
 
+    def schema(self, dataset: str) -> StructType:
+        """A dataset's columns with their declared types."""
+        columns = self.datasets[dataset]
+        return StructType(
+            [StructField(c.column_name, _NUMERIC_TYPES.get(c.data_type, TEXT)) for c in columns]
+        )
+
     @property
     def max_width(self) -> int:
         return max(map(len, self.datasets.values()), default=0)

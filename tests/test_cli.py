@@ -66,3 +66,12 @@ def test_a_failed_dataset_changes_the_exit_code_only_if_strict(run, tmp_path):
     code, reports = run(*convert, "[]")
     assert (code, [report["status"] for report in reports]) == (0, ["converted", "no_files"])
     assert run(*convert, "--strict", '["absent"]')[0] == 1
+
+
+def test_declared_types_quarantine_what_would_fail_a_dataset(run, tmp_path):
+    catalog = {"goods": [{"column_name": "id", "data_type": "integer", "column_position": 1}]}
+    files = {"schemas.json": json.dumps(catalog), "goods/part-0": "1\nx\n2,3\n"}
+    places = ["--source", write_tree(tmp_path / "in", files), "--target", tmp_path / "out"]
+    code, (report,) = run("convert", *places, "--declared-types", "--strict")
+    assert (code, report["records_in"]) == (0, 3)
+    assert report["detail"] == "2 records are in the quarantine"
