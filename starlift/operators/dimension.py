@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starlift.model import Dimension
 from starlift.operators.keys import assign_keys, number_after
-from starlift.operators.lookup import Keyed, keyed
+from starlift.operators.lookup import Keyed, broadcast_limit, keyed
 from starlift.operators.merge import merge, merge_unique, take_greatest, take_incoming
 from starlift.operators.repeats import greatest_per_key
 from starlift.session import checkpoint_with
@@ -44,10 +44,11 @@ def load_dimension(
     is_unique = base is None or base.is_unique_by(ids)
     if base is None:
         merged = members.withColumn(dimension.key, F.lit(None).cast("bigint"))
-    elif is_unique:
+    elif is_unique and (whole_history or base.size <= broadcast_limit(table.spark)):
         merged = merge_unique(base.read(), members, ids, update)
     else:
-        merged = merge(base.read(), keyed(members, *ids), update)
+        # Measuring the members pays off here: if they are few, the stored table isn't shuffled.
+        merged = merge(base.read(), keyed(members, *ids), update, unique_target=is_unique)
     numbered = assign_keys(merged, dimension.key, dimension.id)
     return table.publish(numbered, base, unique_by=ids if is_unique else None)
 

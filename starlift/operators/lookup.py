@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlift.functions.sizes import total_bytes
@@ -40,8 +40,12 @@ class Keyed:
 
     @property
     def fits_broadcast(self) -> bool:
-        limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.size <= int(limit)
+        return self.size <= broadcast_limit(self.rows.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may take in memory if it is to be broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def keyed(table: DataFrame, *keys: str, null_safe: bool = False) -> Keyed:
@@ -74,6 +78,19 @@ def matching(rows: DataFrame, table: Keyed) -> DataFrame:
     return lookup(rows, replace(table, rows=flags)).where("_found").drop("_found")
 
 
+def narrowed(table: Keyed, rows: DataFrame) -> Keyed:
+    """The part of a large table that ``rows`` need, if they have few keys; otherwise all of it.
+
+    The table is then only scanned, where a lookup in all of it would have to shuffle it.
+    """
+    if table.fits_broadcast:
+        return table
+    wanted = keyed(rows.select(*table.keys).distinct(), *table.keys, null_safe=table.null_safe)
+    if not wanted.fits_broadcast:
+        return table
+    return keyed(matching(table.rows, wanted), *table.keys, null_safe=table.null_safe)
+
+
 def unmatched(table: Keyed, rows: DataFrame) -> DataFrame:
     """The rows of ``table`` whose key doesn't occur in ``rows``.
 

@@ -47,13 +47,18 @@ def unambiguous(rows: DataFrame, *keys: str, null_safe: bool = False) -> Keyed:
     return keyed(rows, *keys, null_safe=null_safe)
 
 
-def merge(target: DataFrame, source: Keyed, update: Update = take_incoming) -> DataFrame:
+def merge(
+    target: DataFrame, source: Keyed, update: Update = take_incoming, unique_target: bool = False
+) -> DataFrame:
     """The rows of ``target`` after merging ``source`` into them. Nothing is deleted.
 
     Every target row with a matching key is updated, also if several share it. Columns that only
     the target has keep their value, and are null in inserted rows. This is a lookup and an anti
     join, because a full outer join could neither broadcast a small source nor split a hot key.
+    That join is used only for a large source and a ``unique_target``, one that repeats no key.
     """
+    if unique_target and not source.fits_broadcast:
+        return merge_unique(target, source.rows, source.keys, update, source.null_safe)
     values = [name for name in source.rows.columns if name not in source.keys]
     incoming = replace(source, rows=_packed(source.rows, source.keys, values))
     updated = _updated(lookup(_widened(target, source.rows), incoming), values, update)
@@ -94,11 +99,7 @@ def merge_into(
         return table.publish(source.rows, None, **notes)
 
     touched = base.folders_near(source.rows)
-    stored = base.read(touched)
-    if is_unique and not source.fits_broadcast:
-        merged = merge_unique(stored, source.rows, source.keys, update, null_safe=True)
-    else:
-        merged = merge(stored, source, update)
+    merged = merge(base.read(touched), source, update, unique_target=is_unique)
     return table.publish(merged, base, replacing=touched, **(base.notes | notes))
 
 

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from starlift.functions.conditions import any_null
 from starlift.model import DATE, FACT_KEYS, MEASURES, SALE_DIMENSIONS, SALE_IDS, Dimension
 from starlift.operators.dimension import keys_by_id, load_dimension, members_by_key
-from starlift.operators.lookup import keyed, lookup
+from starlift.operators.lookup import Keyed, keyed, lookup, narrowed
 from starlift.operators.merge import merge_into, take_greatest, unambiguous
 from starlift.operators.repeats import greatest_per_key
 from starlift.session import map_together
 from starlift.sources.snapshots import Snapshot, SnapshotTable
 
 FACT_TABLE = "factsales"
+FACT_COLUMNS = (*MEASURES, *FACT_KEYS)
 
 # Of several sales with the same four ids, the greatest by these columns is the newest correction.
 CORRECTION_ORDER = ("load_no", *MEASURES)
@@ -25,9 +26,9 @@ CORRECTION_ORDER = ("load_no", *MEASURES)
 Members = Mapping[Dimension, Snapshot]
 
 
-def with_keys(rows: DataFrame, members: Members, costly: bool = False) -> DataFrame:
+def with_keys(rows: DataFrame, members: Members) -> DataFrame:
     """Add each dimension's surrogate key; it is null where the id is null or unknown."""
-    return lookup(rows, *(keys_by_id(stored, d) for d, stored in members.items()), costly=costly)
+    return lookup(rows, *(keys_by_id(stored, d) for d, stored in members.items()))
 
 
 def with_members(facts: DataFrame, members: Members) -> DataFrame:
@@ -83,13 +84,13 @@ class Star:
 
     def rebuild_fact(self, silver: DataFrame, members: Members, **notes: Any) -> StarVersion:
         """Replace the fact by one row for each row of ``silver``."""
-        fact = self.fact.overwrite(_facts(silver, members), **_versions(members), **notes)
-        return StarVersion(fact, members)
+        facts = with_keys(silver, members).select(*FACT_COLUMNS)
+        return StarVersion(self.fact.overwrite(facts, **_versions(members), **notes), members)
 
     def append_fact(self, silver: DataFrame, members: Members, **notes: Any) -> StarVersion:
         """Add one fact row for each row of ``silver``, without touching the stored ones."""
-        fact = self.fact.append(_facts(silver, members), **_versions(members), **notes)
-        return StarVersion(fact, members)
+        facts = lookup(silver, *_keys_for(silver, members)).select(*FACT_COLUMNS)
+        return StarVersion(self.fact.append(facts, **_versions(members), **notes), members)
 
     def merge_fact(
         self, silver: DataFrame, members: Members, newest_wins: bool = False
@@ -99,13 +100,14 @@ class Star:
         Sales that share their four ids raise ``AmbiguousMergeError``, unless ``newest_wins``:
         then the one from the latest delivery, by ``load_no``, stands for them.
         """
+        keys = _keys_for(silver, members)
         if newest_wins:
             sales, incomplete = silver.select(*SALE_IDS, *CORRECTION_ORDER), any_null(SALE_IDS)
             newest = greatest_per_key(sales.where(~incomplete), SALE_IDS, CORRECTION_ORDER)
-            facts = _facts(newest.unionByName(sales.where(incomplete)), members, costly=True)
-            source = keyed(facts, *FACT_KEYS)
+            facts = lookup(newest.unionByName(sales.where(incomplete)), *keys, costly=True)
+            source = keyed(facts.select(*FACT_COLUMNS), *FACT_KEYS)
         else:
-            source = unambiguous(_facts(silver, members), *FACT_KEYS)
+            source = unambiguous(lookup(silver, *keys).select(*FACT_COLUMNS), *FACT_KEYS)
         return StarVersion(merge_into(self.fact, source, **_versions(members)), members)
 
     def keep_newest(self, silver: DataFrame, members: Members) -> StarVersion:
@@ -115,8 +117,8 @@ class Star:
         come out of order or a second time can neither undo a correction nor be added twice.
         """
         newest = greatest_per_key(silver, SALE_IDS, CORRECTION_ORDER)
-        facts = with_keys(newest, members, costly=True).select(*CORRECTION_ORDER, *FACT_KEYS)
-        source = keyed(facts, *FACT_KEYS, null_safe=True)
+        facts = lookup(newest, *_keys_for(silver, members), costly=True)
+        source = keyed(facts.select(*CORRECTION_ORDER, *FACT_KEYS), *FACT_KEYS, null_safe=True)
         merged = merge_into(self.fact, source, take_greatest, **_versions(members))
         return StarVersion(merged, members)
 
@@ -143,8 +145,9 @@ class Star:
         return SnapshotTable(self.spark, f"{self.folder}/{name}", qualified, section_by)
 
 
-def _facts(silver: DataFrame, members: Members, costly: bool = False) -> DataFrame:
-    return with_keys(silver, members, costly).select(*MEASURES, *FACT_KEYS)
+def _keys_for(increment: DataFrame, members: Members) -> list[Keyed]:
+    """The lookups of the surrogate keys, cut down to the members that an increment mentions."""
+    return [narrowed(keys_by_id(stored, d), increment) for d, stored in members.items()]
 
 
 def _versions(members: Members) -> dict[str, int]:

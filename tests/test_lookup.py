@@ -4,7 +4,14 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from starlift.operators.lookup import BROADCAST_SETTING, keyed, lookup, matching, unmatched
+from starlift.operators.lookup import (
+    BROADCAST_SETTING,
+    keyed,
+    lookup,
+    matching,
+    narrowed,
+    unmatched,
+)
 from starlift.operators.skew import hot_key_tests
 from starlift.session import local_frame
 from tests.support import UNMERGED_PARTITIONS, final_plan, largest_partition, rows_of, settings
@@ -46,6 +53,15 @@ def test_the_measured_size_decides_on_a_broadcast(spark):
             assert ("Broadcast" in final_plan(lookup(spark.range(5), wide))) == is_broadcast
 
 
+def test_a_large_table_is_narrowed_to_few_keys_only(spark):
+    table = keyed(spark.range(1000).withColumn("twice", F.col("id") * 2), "id")
+    with settings(spark, {BROADCAST_SETTING: table.size // 10}):
+        part = narrowed(table, spark.range(998, 1005))
+        assert part.fits_broadcast
+        assert rows_of(part.rows) == Counter([(998, 1996), (999, 1998)])
+        assert narrowed(table, spark.range(500)) is table
+
+
 def test_a_hot_key_is_spread_over_the_tasks(spark, without_broadcasts):
     table = keyed(spark.range(30_000).withColumn("twice", F.col("id") * 2), "id")
     with settings(spark, UNMERGED_PARTITIONS):

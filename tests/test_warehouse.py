@@ -5,13 +5,14 @@ from collections import Counter
 import pytest
 
 from starlift.model import BRANCH, FACT_KEYS, MEASURES, SALE_COLUMNS
+from starlift.operators.lookup import BROADCAST_SETTING
 from starlift.operators.merge import AmbiguousMergeError
 from starlift.plans.silver import Silver, to_silver
 from starlift.plans.star import Star
 from starlift.plans.warehouse import Step, Warehouse
 from starlift.reports.layers import changed_keys, star_consistency
 from starlift.session import map_together
-from tests.support import final_plan, rows_of, sale, sales
+from tests.support import final_plan, rows_of, sale, sales, settings
 
 FIRST = [sale(date_id="DT00002", revenue=1), sale(date_id="DT00002", revenue=1)]
 SECOND = [
@@ -96,6 +97,32 @@ def test_incremental_loads_go_on_after_a_correction_was_merged(spark, tmp_path):
     assert revenues(warehouse.star.read().sales()) == [5, 6, 7, 7]
 
 
+@pytest.mark.parametrize("write", [Star.append_fact, Star.merge_fact, Star.keep_newest])
+def test_a_small_increment_needs_no_shuffle_of_a_large_dimension(
+    spark, tmp_path, monkeypatch, write
+):
+    star = Star(spark, str(tmp_path))
+    history = (sale(branch_id=f"B{n:03}", date_id="DT00002") for n in range(500))
+    star.load_dimensions(to_silver(sales(spark, *history)))
+    increment = sales(
+        spark,
+        sale(branch_id="B000", branch_name="Renamed", date_id="DT00003"),
+        sale(branch_id="B001", branch_name="Outdated", date_id="DT00001"),
+        sale(branch_id="A", branch_name="Opened"),
+        sale(branch_id=None),
+    )
+    # Without these two, a lookup or merge that falls back to a shuffle fails.
+    monkeypatch.delattr("starlift.operators.lookup._salted_join")
+    monkeypatch.delattr("starlift.operators.merge.merge_unique")
+    with settings(spark, {BROADCAST_SETTING: 2000}):
+        silver = to_silver(increment)
+        loaded = write(star, silver, star.load_dimensions(silver, whole_history=False))
+    assert rows_of(loaded.sales(BRANCH), BRANCH.key, "branch_name") == Counter(
+        [(1, "Renamed"), (2, "North"), (501, "Opened"), (None, None)]
+    )
+    assert loaded.members[BRANCH].read().count() == 501
+
+
 def test_silver_is_replaced_and_its_sql_takes_parameters_as_values(spark, tmp_path):
     silver = Silver(spark, str(tmp_path))
     for _ in range(2):
