@@ -30,7 +30,7 @@ from starlift.session import local_frame, map_together
 from starlift.sources import filesystem
 from starlift.sources.catalog import Catalog
 from starlift.sources.lines import TextFile, in_file_order, list_files, scan_lines
-from starlift.sources.outputs import ACCEPTED, write_json_outputs
+from starlift.sources.outputs import ACCEPTED, REJECTED, write_json_outputs
 from starlift.sources.partitions import partition_folder, partition_value
 
 log = logging.getLogger(__name__)
@@ -115,7 +115,7 @@ def _with_declared_types(
 ) -> DatasetReport:
     conversion = TypedConversion(spark, dataset, catalog.schema(dataset), target)
     conversion.resume(files)
-    converted, rejected = conversion.read_output().count(), conversion.read_quarantine().count()
+    converted, rejected = map(conversion.count_records, (ACCEPTED, REJECTED))
     detail = f"{rejected} records are in the quarantine" if rejected else None
     return DatasetReport(dataset, "converted", len(files), converted + rejected, detail)
 

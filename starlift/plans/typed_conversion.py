@@ -75,7 +75,13 @@ class TypedConversion:
             finished.add(chosen)
         return pending
 
+    def count_records(self, outcome: str) -> int:
+        """How many records are stored as accepted or as rejected. None has to be parsed."""
+        lines = StructType.fromDDL("value string")
+        return read_outputs(self.spark, self.folder, outcome, "text", lines).count()
+
     def read_output(self) -> DataFrame:
+        """The converted records with their ``file_name``, so the schema must not use that name."""
         written = StructType([*self._origin, *self.schema])
         return read_outputs(self.spark, self.folder, ACCEPTED, "json", written)
 

@@ -145,7 +145,7 @@ def test_a_record_may_have_many_columns(spark, tmp_path):
     assert list(map(json.loads, output_lines(tmp_path / "out", "goods", "part-0"))) == [record]
 
 
-def test_a_fixed_schema_may_use_any_column_names(spark, tmp_path):
+def test_column_names_do_not_clash_with_those_used_while_parsing(spark, tmp_path):
     schema = StructType.fromDDL("`refund.id` bigint, reason string, fields double")
     conversion = TypedConversion(spark, "refunds", schema, str(tmp_path / "out"))
     conversion.convert_files(list_files(spark, write_tree(tmp_path / "in", {"a": "1,Too big,2"})))
