@@ -9,6 +9,9 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 # A generous allowance per row and per value for offsets, null flags, padding and hash-table slots.
 _SLOT_BYTES = 16
 
+# What Spark takes for each field of a struct, and at most for each element of an array.
+_WORD_BYTES = 8
+
 
 def total_bytes(schema: StructType) -> Column:
     """An aggregate: the uncompressed size of all rows. File sizes can understate it by far."""
@@ -17,10 +20,31 @@ def total_bytes(schema: StructType) -> Column:
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column | int:
+    content = _content_bytes(value, data_type)
+    return _SLOT_BYTES if content is None else content + _SLOT_BYTES
+
+
+def _content_bytes(value: Column, data_type: DataType) -> Column | None:
+    """The bytes that a value takes beyond its slot; none if its type has a fixed width."""
+
+    def nested(part: Column, part_type: DataType) -> Column:
+        content = _content_bytes(part, part_type)
+        return F.lit(_WORD_BYTES) if content is None else content + _WORD_BYTES
+
+    def elements(array: Column, element_type: DataType) -> Column:
+        header = F.lit(_SLOT_BYTES).cast("bigint")
+        return F.aggregate(array, header, lambda total, part: total + nested(part, element_type))
+
     if isinstance(data_type, (StringType, BinaryType)):
         content = F.octet_length(value)
-    elif isinstance(data_type, (ArrayType, MapType, StructType)):
-        content = F.octet_length(value.cast("string")) * _SLOT_BYTES
+    elif isinstance(data_type, ArrayType):
+        content = elements(value, data_type.elementType)
+    elif isinstance(data_type, MapType):
+        keys = elements(F.map_keys(value), data_type.keyType)
+        content = keys + elements(F.map_values(value), data_type.valueType)
+    elif isinstance(data_type, StructType):
+        fields = (nested(value[field.name], field.dataType) for field in data_type)
+        content = sum(fields, F.lit(_WORD_BYTES))
     else:
-        return _SLOT_BYTES
-    return F.coalesce(content, F.lit(0)) + _SLOT_BYTES
+        return None
+    return F.coalesce(content, F.lit(0))

@@ -109,6 +109,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """``create_bytes`` for text in UTF-8."""
+    create_bytes(spark, path, text.encode("utf-8"))
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a file appear whole, or raise ``FileExistsError`` if another writer came first.
 
     Between applications this relies on a rename that refuses to replace a file, as on HDFS.
@@ -117,7 +122,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     _, draft = _locate(spark, f"{location.getParent().toString()}/.draft-{uuid.uuid4().hex}")
     stream = fs.create(draft, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     with _exclusive_rename:
