@@ -19,7 +19,7 @@ from starlift.session import stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the co-trained classifier rejects, and null or blank texts. Equal rows fare alike."""
+    """Drop what the classifier rejects, and null or blank texts. Equal rows fare alike."""
     labels = read_table(spark, sf_dir, "labels")
     return drop_low_quality(docs, labels, queries.document_pages(spark, sf_dir))
 

@@ -57,10 +57,13 @@ class Overlap:
         return F.greatest(length - self.shingle_words + 1, F.lit(1))
 
     def needed(self, length: Column) -> Column:
-        return F.greatest(F.ceil(self.shingle_count(length) * self.min_containment - 1e-9), F.lit(1))
+        share = self.shingle_count(length) * self.min_containment
+        return F.greatest(F.ceil(share - 1e-9), F.lit(1))
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+def benchmark_hits(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
+) -> DataFrame:
     """Each document's ``doc_id``, ``n_words``, ``hit_spans`` and ``item_ids``.
 
     ``benchmark`` has an ``item_id`` and a ``text``. Words are runs of ASCII letters, digits and

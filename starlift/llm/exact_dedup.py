@@ -72,7 +72,7 @@ def drop_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFr
 
 
 def repeated_fingerprints(rows: DataFrame, bits: int) -> Keyed:
-    """The values of the stored column ``fingerprint`` that occur more than once, with a ``count``."""
+    """Each ``fingerprint`` that the stored rows hold more than once, with its ``count``."""
     ship_library(rows.sparkSession)
     slice_bits = min(bits - 1, max(MIN_SLICE_BITS, (rows.count() // FILTER_ENTRIES).bit_length()))
     build = partial(_build_filters, bits=bits - slice_bits)

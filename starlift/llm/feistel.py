@@ -3,7 +3,7 @@
 This is an alternating Feistel network with digit-wise addition; see Bellare, Rogaway and Spies,
 "The FFX Mode of Operation for Format-Preserving Encryption" (2010). Each pass adds a keyed hash of
 one half of the digits to the other half, and can be undone whatever that hash is. It makes
-pseudonyms; it is not a certified cipher, and very small formats can be guessed by trying all values.
+pseudonyms; it is not a certified cipher, and it hides little in a format with very few values.
 """
 
 from __future__ import annotations

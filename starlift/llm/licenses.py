@@ -22,7 +22,7 @@ from starlift.llm.patience import align
 # Inserted words may push a template's ends out by this share of its length, or by two words.
 SLACK_SHARE = 0.25
 
-_MATCHES = "array<struct<license: string, category: string, coverage: double, start: int, end: int>>"
+_MATCHES = "array<struct<license string, category string, coverage double, start int, end int>>"
 _MATCH = pa.struct(
     {"license": "string", "category": "string", "coverage": "f8", "start": "i4", "end": "i4"}
 )
@@ -87,7 +87,7 @@ class LicenseScanner:
         for template in templates:
             words, required = _words_of(template.text), set(_words_of(template.required))
             if not words or not required <= set(words) or template.category not in CATEGORIES:
-                raise ValueError(f"a template of {template.license} lacks words or a known category")
+                raise ValueError(f"{template.license}: a template lacks words or a known category")
             needed = max(1, math.ceil(len(words) * min_coverage - 1e-9))
             # Long words that few templates use are taken to be rare in texts as well.
             by_rarity = sorted(enumerate(words), key=lambda pair: uses[pair[1]] / 4 ** len(pair[1]))
@@ -140,8 +140,8 @@ class LicenseScanner:
         places = [place for place, _ in align(window, pattern.words)]
         if len(places) < pattern.needed or pattern.required - {window[place] for place in places}:
             return None
-        size, aligned = len(pattern.words), len(places)
-        return _Match(size - 2 * aligned, index, first + places[0], first + places[-1], aligned / size)
+        penalty, coverage = len(pattern.words) - 2 * len(places), len(places) / len(pattern.words)
+        return _Match(penalty, index, first + places[0], first + places[-1], coverage)
 
 
 def _words_of(text: str) -> list[bytes]:

@@ -87,7 +87,8 @@ def optimal_configurations(demand: Mapping[int, int], capacity: int) -> list[tup
             direction = inverse @ pool[entering]
             falling = np.flatnonzero(direction > _TOLERANCE)
             leaving = falling[(copies[falling] / direction[falling]).argmin()]
-            amount, row = copies[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
+            amount = copies[leaving] / direction[leaving]
+            row = inverse[leaving] / direction[leaving]
             copies -= amount * direction
             inverse -= np.outer(direction, row)
             gains -= gains[entering] * (pool @ row)

@@ -37,7 +37,7 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit(examples: Examples, penalty: float) -> Linear:
-    """Minimise the weighted log loss plus ``penalty`` on the squared weights, by Newton's method."""
+    """Newton's method on the weighted log loss, with ``penalty`` on the squared weights."""
     features, labels, weights = examples
     design = np.column_stack([features, np.ones(len(labels), features.dtype)])
     penalties = np.append(np.full(features.shape[1], penalty), 1e-3)
@@ -45,7 +45,8 @@ def fit(examples: Examples, penalty: float) -> Linear:
     for _ in range(_MAX_STEPS):
         predicted = probability(design @ solution)
         gradient = design.T @ (weights * (predicted - labels)).astype(design.dtype)
-        scaled = design * np.sqrt(weights * predicted * (1 - predicted), dtype=design.dtype)[:, None]
+        deviations = np.sqrt(weights * predicted * (1 - predicted), dtype=design.dtype)
+        scaled = design * deviations[:, None]
         curvature = scaled.T @ scaled + np.diag(penalties)
         step = np.linalg.solve(curvature, gradient + penalties * solution)
         solution -= step

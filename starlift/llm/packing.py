@@ -55,7 +55,8 @@ def _cut(encoded: Texts, capacity: int, end_id: int) -> pa.Array:
     ends = totals[document] - (counts[document] - 1 - piece) * capacity
     lengths = np.minimum(ends, capacity)
     content = Texts(ids.data, running_total(lengths) * ID_BYTES).to_arrow().cast(pa.binary())
-    pieces = pa.StructArray.from_arrays([ends - lengths, lengths, content], ["start", "length", "ids"])
+    fields = {"start": ends - lengths, "length": lengths, "ids": content}
+    pieces = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     return pa.ListArray.from_arrays(running_total(counts), pieces)
 
 
@@ -71,7 +72,7 @@ def pack_pieces(
 
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to the capacity. Other columns
     are carried along, except that the two new ones replace their namesakes. Pieces of equal length
-    are dealt by a hash of their id and number; null ids and repeated rows get places like any other.
+    are dealt by a hash of id and number; null ids and repeated rows get places like any other.
     """
     carried = pieces.drop("sequence_id", "offset")
     rows = stage(carried.select(ID, "piece", "length", F.struct("*").alias("row")))

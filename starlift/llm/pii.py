@@ -14,7 +14,10 @@ from starlift.llm.pii_formats import STANDARD_FORMATS, Format, interleave
 
 
 def pseudonymize(
-    docs: DataFrame, secret: str, formats: Sequence[Format] = STANDARD_FORMATS, restore: bool = False
+    docs: DataFrame,
+    secret: str,
+    formats: Sequence[Format] = STANDARD_FORMATS,
+    restore: bool = False,
 ) -> DataFrame:
     """Each document's ``doc_id``, its ``text`` with pseudonyms, ``n_pii`` and those ``pseudonyms``.
 

@@ -116,7 +116,8 @@ def _phone() -> Format:
         national = _with_decimals(F.regexp_replace(value, prefix, ""), digits)
         return F.concat(F.regexp_extract(value, prefix, 0), national)
 
-    north_american = r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}-\d{3}-|\d{3}\.\d{3}\.)\d{4}"
+    exchange = r"\(\d{3}\) ?\d{3}[ .-]|\d{3}-\d{3}-|\d{3}\.\d{3}\."
+    north_american = rf"(?:\+1[ .-]?|1[.-])?(?:{exchange})\d{{4}}"
     international = r"\+1(?:[ .-]?\d){10}|\+[2-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){7,12}"
     return _decimal_format("phone", f"{north_american}|{international}", digits, write)
 

@@ -1,9 +1,9 @@
 """A document quality classifier, co-trained on text content and page metadata.
 
 See Blum and Mitchell, "Combining Labeled and Unlabeled Data with Co-Training" (1998). Each view has
-its own classifier. In each exchange, both score all unlabelled documents, and those that one is most
-confident about become training examples for the other. The calibrated views are then combined as
-independent evidence.
+its own classifier. In each exchange, both score all unlabelled documents, and those that one is
+most confident about become training examples for the other. The calibrated views are then combined
+as independent evidence.
 """
 
 from __future__ import annotations
@@ -37,9 +37,9 @@ _RELAYS = 256
 class CoTraining:
     """Settings of the training. They bound what the application holds in memory.
 
-    The classifiers are fitted on at most ``max_labelled`` labelled documents, chosen by a hash. With
-    each of the ``exchanges``, a view passes on ``growth`` more documents of each class, if it gives
-    that class a probability of ``confidence``. In each class, these together weigh at most
+    The classifiers are fitted on at most ``max_labelled`` labelled documents, chosen by a hash.
+    With each of the ``exchanges``, a view passes on ``growth`` more documents of each class, if it
+    gives that class a probability of ``confidence``. In each class, these together weigh at most
     ``guess_share`` of the true labels.
     """
 
@@ -83,7 +83,7 @@ def score_quality(
 ) -> DataFrame:
     """Each document's ``doc_id``, ``content_score``, ``metadata_score``, ``score`` and ``keep``.
 
-    ``labels`` has a ``doc_id`` and a ``quality`` of 0 or 1; ``pages`` has a ``doc_id`` and a ``url``.
+    ``labels`` gives a ``doc_id`` a ``quality`` of 0 or 1, and ``pages`` gives it a ``url``.
     Both may cover few documents. The metadata view sees the URL and the ``metadata`` columns that
     ``docs`` has. A document is kept if its combined score reaches ``threshold``.
 

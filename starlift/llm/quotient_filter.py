@@ -38,7 +38,7 @@ class CountingQuotientFilter:
 
     @classmethod
     def merged(cls, filters: Sequence[CountingQuotientFilter]) -> CountingQuotientFilter:
-        """The sum of filters. Their entries are in order already, so the stable sort only merges."""
+        """The sum of filters. Their entries are in order, so the stable sort only merges."""
         values, counts = map(np.concatenate, zip(*(one.entries() for one in filters), strict=True))
         order = np.argsort(values, kind="stable")
         values = values[order]
@@ -47,7 +47,9 @@ class CountingQuotientFilter:
         return cls._of_sorted(values[firsts], np.add.reduceat(counts[order], firsts), bits)
 
     @classmethod
-    def _of_sorted(cls, values: np.ndarray, counts: np.ndarray, bits: int) -> CountingQuotientFilter:
+    def _of_sorted(
+        cls, values: np.ndarray, counts: np.ndarray, bits: int
+    ) -> CountingQuotientFilter:
         counted = counts > 1
         widths = 1 + counted
         quotient_bits = min(bits, max(1, int(widths.sum() / _MAX_LOAD).bit_length()))

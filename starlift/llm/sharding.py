@@ -55,7 +55,8 @@ def assign_shards(
     A null text is empty, and null groups are one group. Null and repeated ids get slots like any
     other; ties in size are settled by a hash of the group. Other columns are ignored.
     """
-    if (capacity is None) == (shard_count is None) or min(capacity or shard_count or 0, overhead) < 1:
+    limits = [limit for limit in (capacity, shard_count) if limit is not None]
+    if len(limits) != 1 or min(*limits, overhead) < 1:
         raise ValueError("give a positive overhead, and either a positive capacity or shard count")
     grouping = text_bytes() if group is None else F.to_json(F.struct(group.alias("group")))
     rows = stage(

@@ -1,10 +1,11 @@
 """Near-duplicates by SimHash fingerprints and pigeonhole blocks.
 
 See Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002), and Manku, Jain
-and Das Sarma, "Detecting Near-Duplicates for Web Crawling" (2007). If fingerprints differ in at most
-d bits and are cut into d + k blocks, they agree in k whole blocks. So they meet in a bucket of one of
-the choices of k blocks, where their Hamming distance is verified. A bucket that is too full is cut
-again in the same way on the bits that are still free, so no link is lost and no bucket is unbounded.
+and Das Sarma, "Detecting Near-Duplicates for Web Crawling" (2007). If fingerprints differ in at
+most d bits and are cut into d + k blocks, they agree in k whole blocks. So a join on each choice of
+k blocks brings them together in some bucket, where their Hamming distance is verified. A bucket
+that is too full is cut again in the same way on the bits that are still free, so no link is lost
+and no bucket is unbounded.
 """
 
 from __future__ import annotations
@@ -44,8 +45,8 @@ def near_duplicates(
     Words lie between ASCII white space, with A to Z in lower case. A fingerprint bit is set if it
     is set in the XXH64 of more than half of the whole text's shingles. Too few words are one
     shingle; a null or blank text has the fingerprint 0, which links like any other. Documents link
-    at ``max_distance`` differing bits or fewer, and a component is named by its least id that is not
-    null. Every row gives one row, also a repeated one, and other columns are ignored.
+    at ``max_distance`` differing bits or fewer, and a component is named by its least id that is
+    not null. Every row gives one row, also a repeated one, and other columns are ignored.
     """
     rows = _fingerprinted(docs, shingle_words)
     members, components = _components(rows, max_distance, bucket_limit)
@@ -71,7 +72,8 @@ def drop_near_duplicates(
     judged = attach(docs.select(whole_row(), row_key()), verdicts.distinct())
     one_row = F.max_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
     keepers = judged.where("stays").groupBy(KEY).agg(one_row)
-    return judged.where(F.isnull("stays")).select("row").union(keepers.select("row")).select("row.*")
+    single = judged.where(F.isnull("stays"))
+    return single.select("row").union(keepers.select("row")).select("row.*")
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:

@@ -110,6 +110,7 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int):
             data = texts.data.tobytes()
             parts = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
             digests = [hashlib.sha256(part).digest()[:_DIGEST_BYTES] for part in parts]
+            may_overlap = [_may_overlap(part, window) for part in parts]
             yield pa.record_batch(
                 {
                     KEY: batch[KEY].take(first + text),
@@ -118,7 +119,7 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int):
                     "weight": batch["weight"].take(first + text),
                     "anchor": anchors,
                     "digest": pa.array(digests, pa.binary()),
-                    "may_overlap": pa.array([_may_overlap(part, window) for part in parts], pa.bool_()),
+                    "may_overlap": pa.array(may_overlap, pa.bool_()),
                 }
             )
             first += len(texts.bounds) - 1
@@ -138,7 +139,7 @@ def _fetch(texts: DataFrame, variants: DataFrame) -> DataFrame:
     def cut_out(content: Column) -> Column:
         return F.transform(
             "wanted",
-            lambda part: part.withField("content", content.substr(part["start"] + 1, part["length"])),
+            lambda one: one.withField("content", content.substr(one["start"] + 1, one["length"])),
         )
 
     return sources.select(F.inline_outer(let(F.col("content"), cut_out))).drop("start", "length")

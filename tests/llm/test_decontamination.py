@@ -60,7 +60,8 @@ def test_random_texts_over_few_words_equal_brute_force(spark, either_join, shing
 
 def test_words_that_share_their_hash_are_told_apart(spark):
     one, other = ("beginning" + middle + "endending" for middle in "xy")
-    found = hits_of(corpus(spark, [(1, one), (2, other)]), benchmark_of(spark, [(9, one)]), Overlap())
+    docs = corpus(spark, [(1, one), (2, other)])
+    found = hits_of(docs, benchmark_of(spark, [(9, one)]), Overlap())
     assert found == Counter([(1, 1, (0,), (9,)), (2, 1, (), ())])
 
 

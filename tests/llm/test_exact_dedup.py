@@ -31,7 +31,9 @@ def assert_like_brute_force(spark, rows, bits=64):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(0, 9) | st.integers(0, 2**60)), min_size=1), st.integers(1, 60))
+@given(
+    st.lists(st.lists(st.integers(0, 9) | st.integers(0, 2**60)), min_size=1), st.integers(1, 60)
+)
 def test_filters_of_any_sizes_merge_without_loss(partitions, bits):
     partitions = [[value % 2**bits for value in values] for values in partitions]
     built = [CountingQuotientFilter.of(np.array(values, np.uint64), bits) for values in partitions]

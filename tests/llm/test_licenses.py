@@ -49,7 +49,8 @@ def test_an_alignment_pairs_equal_words_in_order(text, template):
 
 
 def test_gaps_are_aligned_on_words_that_are_unique_only_there():
-    assert align("x the A y the B".split(), "the A the B".split()) == [(1, 0), (2, 1), (4, 2), (5, 3)]
+    pairs = align("x the A y the B".split(), "the A the B".split())
+    assert pairs == [(1, 0), (2, 1), (4, 2), (5, 3)]
 
 
 def test_every_template_is_found_as_itself_with_its_span():

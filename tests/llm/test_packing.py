@@ -39,7 +39,8 @@ def sequence_count(packed, capacity):
 
 
 def test_groups_have_equal_cardinality_and_round_up():
-    assert equal_groups({9: 1, 8: 3, 5: 1, 4: 4}, 3) == {9: {9: 1, 8: 2}, 8: {8: 1, 5: 1, 4: 1}, 4: {4: 3}}
+    groups = equal_groups({9: 1, 8: 3, 5: 1, 4: 4}, 3)
+    assert groups == {9: {9: 1, 8: 2}, 8: {8: 1, 5: 1, 4: 1}, 4: {4: 3}}
 
 
 @settings(max_examples=200, deadline=None, database=None)

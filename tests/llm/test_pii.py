@@ -98,12 +98,12 @@ def test_odd_rows_without_personal_data_stay_as_they_are(spark, rows):
 
 
 def test_the_query_changes_the_personal_data_and_nothing_else(spark, larger_tables):
-    personal = re.compile(r"[\w.]+@[\w.]+\.com|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|(?:\d+\.){3}\d+")
+    personal = re.compile(r"[\w.]+@[\w.]+\.com|\+1 \(\d+\) \d+-\d+|\b\d{16}\b|(?:\d+\.){3}\d+")
     result = queries.pseudonymized_texts(spark, larger_tables)
     new = {row.doc_id: row.text for row in result.collect()}
     for doc_id, text in stored_texts(larger_tables):
         assert personal.split(text) == personal.split(new[doc_id])
-        for old, pseudonym in zip(personal.findall(text), personal.findall(new[doc_id]), strict=True):
+        for old, pseudonym in zip(*map(personal.findall, (text, new[doc_id])), strict=True):
             assert (old == pseudonym) == (old.isdigit() and not passes_luhn(old))
     assert not re.search("Python|Arrow|Exchange", final_plan(result))
     restored = pseudonymize(result, queries.TRIAL_SECRET, restore=True)

@@ -47,5 +47,6 @@ def test_a_run_applies_all_stages_to_the_documents(spark, sample_tables):
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_odd_rows_pass_through_all_stages(spark, sample_tables, rows):
     (*_, clean), packed = run_stages(spark, cluttered(corpus(spark, rows)), sample_tables)
-    assert Counter(doc_id for doc_id, _ in clean) == Counter([4, 5, 6, None, -7, 2**62] * bool(rows))
+    expected_ids = [4, 5, 6, None, -7, 2**62] if rows else []
+    assert Counter(doc_id for doc_id, _ in clean) == Counter(expected_ids)
     assert Counter(row[:5] for row in packed) == Counter(expected_pieces(clean, 1024))

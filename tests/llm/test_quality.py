@@ -30,7 +30,8 @@ def shouting(seed):
 
 def test_held_out_labels_are_predicted_with_calibrated_scores(spark, larger_tables):
     labels, held_out = read_table(spark, larger_tables, "labels"), F.col("doc_id") % 3 == 0
-    docs, pages = queries.documents(spark, larger_tables), queries.document_pages(spark, larger_tables)
+    docs = queries.documents(spark, larger_tables)
+    pages = queries.document_pages(spark, larger_tables)
     scored = score_quality(docs, labels.where(~held_out), pages)
     rows = scored.join(labels.where(held_out), "doc_id").collect()
     assert np.mean([row.keep == row.quality for row in rows]) >= 0.97
@@ -71,7 +72,7 @@ def test_a_view_without_signal_gives_the_share_of_the_class():
 
 
 def test_a_bounded_sample_gives_the_same_model_for_any_partitioning(spark, larger_tables):
-    labels, docs = read_table(spark, larger_tables, "labels"), queries.documents(spark, larger_tables)
+    labels, docs = (read_table(spark, larger_tables, name) for name in ("labels", "documents"))
     training = CoTraining(max_labelled=100, exchanges=1)
     one, other = (score_quality(d, labels, training=training) for d in (docs, docs.repartition(5)))
     assert rows_of(one) == rows_of(other)
@@ -81,7 +82,8 @@ def test_odd_rows_and_labels(spark):
     taught = [(i, shouting(i) if i % 2 else prose(i, 20 * i - 1900)) for i in range(100, 160)]
     known = [(i, 1 - i % 2) for i in range(100, 160)]
     labels = labels_of(spark, [*known, *known[:5], (None, 0), (6, None), (4, 0), (4, 1), (1, 1)])
-    pages = local_frame(spark, [(4, None), (5, "a"), (5, "b"), (None, "c")], "doc_id long, url string")
+    urls = [(4, None), (5, "a"), (5, "b"), (None, "c")]
+    pages = local_frame(spark, urls, "doc_id long, url string")
     rows = [row for row in ODD_ROWS if row[0] != -7] + [(5, shouting(5)), (None, shouting(6))]
     docs = cluttered(corpus(spark, rows + taught))
     kept = drop_low_quality(docs, labels, pages, training=CoTraining(exchanges=1))
@@ -95,5 +97,6 @@ def test_odd_rows_and_labels(spark):
 def test_without_both_classes_only_blank_texts_go(spark, rows):
     scored = score_quality(cluttered(corpus(spark, rows)), labels_of(spark, [(4, 0)]))
     assert rows_of(scored, "doc_id", "score", "keep") == Counter(
-        (doc_id, None, True) if (text or "").strip() else (doc_id, 0, False) for doc_id, text in rows
+        (doc_id, None, True) if (text or "").strip() else (doc_id, 0, False)
+        for doc_id, text in rows
     )

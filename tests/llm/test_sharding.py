@@ -60,7 +60,8 @@ def test_the_tree_stays_balanced_under_sorted_input():
 
 def test_one_large_group_is_ranked_by_many_tasks(spark):
     with support.settings(spark, UNMERGED_PARTITIONS):
-        ranked = rank_within(spark.range(20_000).withColumn("group", F.lit(1)), "group", ["id"], "n")
+        rows = spark.range(20_000).withColumn("group", F.lit(1))
+        ranked = rank_within(rows, "group", ["id"], "n")
         assert sorted(row.n for row in ranked.collect()) == list(range(20_000))
         assert largest_partition(ranked) < 4000
 

@@ -37,7 +37,8 @@ def components(nodes, links):
 
 def close_components(values, distance):
     pairs = combinations(set(values), 2)
-    return components(values, [(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= distance])
+    close = [(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= distance]
+    return components(values, close)
 
 
 def brute_force(rows):
@@ -69,7 +70,8 @@ def test_links_connect_what_all_pairs_connect_however_full_a_bucket_is(spark, di
 
 
 def test_the_query_equals_brute_force(spark, larger_tables):
-    expected = [(i, f"{value:016x}", c) for i, value, c, _ in brute_force(stored_texts(larger_tables))]
+    by_hand = brute_force(stored_texts(larger_tables))
+    expected = [(doc_id, f"{value:016x}", least) for doc_id, value, least, _ in by_hand]
     assert rows_of(queries.simhash_components(spark, larger_tables)) == Counter(expected)
 
 

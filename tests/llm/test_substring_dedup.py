@@ -68,7 +68,8 @@ def test_the_threshold_overlaps_and_document_borders(spark, either_join):
     ascii_text = prose(1, 900).encode("ascii", "ignore").decode()
     just, short, split = ascii_text[:400], ascii_text[500:899], ascii_text[1000:1600]
     texts = [f"<{just}>", f"[{just}]", f"<{short}>", f"[{short}]", split[:300], split[300:], split]
-    texts += ["x" * 400, "y" * 401, "ab" * 201, "qrs" * 5000, prose(2, 99) * 2, "é" * 150 + "è" * 300]
+    texts += ["x" * 400, "y" * 401, "ab" * 201, "qrs" * 5000]
+    texts += [prose(2, 99) * 2, "é" * 150 + "è" * 300]
     assert_like_brute_force(spark, list(enumerate(texts)), 400)
 
 
@@ -82,7 +83,8 @@ def test_short_thresholds_on_a_small_alphabet(spark, length):
 def test_a_passage_that_overflows_a_block_is_split_without_loss(spark, either_join):
     passage = prose(0, 12)
     rows = [(i, prose(i % 150 + 1, 9) + passage[i % 7 :] + prose(i + 500, 9)) for i in range(200)]
-    assert_like_brute_force(spark, rows + [(i, rows[0][1]) for i in range(200, 300)], 50, block_bytes=400)
+    rows += [(i, rows[0][1]) for i in range(200, 300)]
+    assert_like_brute_force(spark, rows, 50, block_bytes=400)
 
 
 @pytest.mark.parametrize("rows", [[*ODD_ROWS, (8, LONG_TEXT[-700:])], []], ids=["odd", "empty"])
