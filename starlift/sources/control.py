@@ -10,12 +10,14 @@ from starlift.sources.snapshots import Snapshot, SnapshotTable
 
 
 class MarkStore(Protocol):
-    """Somewhere to keep the mark. It can only rise."""
+    """Somewhere to keep the mark. Loads only advance it; taking a delivery back resets it."""
 
     def read(self) -> str | None: ...
 
     def advance(self, mark: str | None) -> None: ...
 
+    def reset(self, mark: str | None) -> None: ...
+
 
 def raises_mark(mark: str | None, stored: str | None) -> bool:
     """Whether ``mark`` should replace ``stored``. Python orders text as Spark does, by bytes."""
@@ -42,6 +44,9 @@ class ControlTable:
         if raises_mark(mark, _mark_of(base)):
             self._store(mark, base)
 
+    def reset(self, mark: str | None) -> None:
+        self._store(mark, self.table.current())
+
     def _store(self, mark: str | None, base: Snapshot | None) -> None:
         row = local_frame(self.table.spark, [(mark,)], "last_load string")
         self.table.publish(row, base, last_load=mark)
