@@ -7,6 +7,7 @@ every line, so they read lines as text and split them with these expressions.
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -18,24 +19,28 @@ EXPORT_NULL_MARKERS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# Stands in for the commas between fields while a quoted line is split. Lines from files hold none.
+# Stands in for the delimiters between fields while a quoted line that holds none is split.
 _SEPARATOR = "\n"
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a source writes text inside quotes, and which whole fields mean null.
+    """How a source separates and quotes its fields, and which whole fields mean null.
 
-    ``quoted_text`` matches what stands between a field's quotes. ``escape`` matches one escape
-    sequence in it, and captures the character that it stands for. ``escape_start`` is the plain
-    text with which every such sequence begins. Null markers hold no commas.
+    Inside quotes, ``escape`` stands before a quote or before itself. If it is the quote, quotes are
+    doubled and nothing else is special. Null markers hold no commas.
     """
 
-    quoted_text: str
-    escape: str
-    escape_start: str
+    delimiter: str = ","
+    quote: str = '"'
+    escape: str = '"'
     null_markers: tuple[str, ...] = ("",)
 
+    def __post_init__(self) -> None:
+        signs = (self.delimiter, self.quote, self.escape)
+        if any(len(sign) != 1 or sign in "\r\n" for sign in signs) or self.delimiter in signs[1:]:
+            raise ValueError("quote and escape must be single signs, and the delimiter another")
+
     def split(self, line: Column) -> Column:
         """The fields of a line, unquoted and untrimmed. An unclosed quote runs to its end.
 
@@ -43,40 +48,60 @@ class Dialect:
         for the lines with an escape sequence.
         """
         body = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-        after_commas = F.concat(F.lit(","), body)
-        has_escape = line.contains(self.escape_start) | line.contains(_SEPARATOR)
+        led = F.concat(F.lit(self.delimiter), body)
+        escape_start = self.escape * 2 if self.escape == self.quote else self.escape
+        has_escape = line.contains(escape_start) | line.contains(_SEPARATOR)
         return (
-            F.when(~line.contains('"'), F.split(body, ","))
-            .when(~has_escape, _split_and_unquote(after_commas))
-            .otherwise(self._split_and_unescape(after_commas))
+            F.when(~line.contains(self.quote), F.split(body, _pattern(self.delimiter)))
+            .when(~has_escape, self._split_and_unquote(led))
+            .otherwise(self._split_and_unescape(led))
         )
 
     def has_value(self, field: Column) -> Column:
         """Whether a field is no null marker; null if the field is missing."""
         return F.find_in_set(field, F.lit(",".join(self.null_markers))) == 0
 
-    def _split_and_unescape(self, after_commas: Column) -> Column:
+    def ends_in_quotes(self, line: Column) -> Column:
+        """Whether a line that starts a record ends inside a quoted field."""
+        delimiter, quote, inside = self._patterns()
+        field = f"(?:{quote}{inside}{quote}|(?!{quote}))[^{delimiter}]*+"
+        return line.rlike(rf"(?s)\A(?:{field}{delimiter})*+{quote}{inside}\z")
+
+    def _patterns(self) -> tuple[str, str, str]:
+        """For the delimiter, the quote, and what stands between a field's quotes.
+
+        The quantifiers are possessive so that a field of any length is matched without recursion.
+        """
+        delimiter, quote, escape = map(_pattern, (self.delimiter, self.quote, self.escape))
+        escaped = quote * 2 if escape == quote else f"{escape}.?"
+        return delimiter, quote, f"(?:[^{quote}{escape}]++|{escaped})*+"
+
+    def _split_and_unquote(self, led: Column) -> Column:
+        """One pass drops the quotes, and turns the delimiters outside them into separators."""
+        delimiter, quote, _ = self._patterns()
+        opening = f"{delimiter}(?:{quote}([^{quote}]*+){quote}?)?+"
+        separated = F.regexp_replace(led, opening, _SEPARATOR + "$1")
+        return F.split(F.substr(separated, F.lit(2)), _SEPARATOR)
+
+    def _split_and_unescape(self, led: Column) -> Column:
+        (delimiter, quote, inside), escape = self._patterns(), _pattern(self.escape)
+
         def unescape(raw: Column) -> Column:
-            inner = F.regexp_replace(raw, f'(?s)\\A"({self.quoted_text})"?', "$1")
-            unescaped = F.regexp_replace(inner, self.escape, "$1")
-            return F.when(raw.startswith('"'), unescaped).otherwise(raw)
+            inner = F.regexp_replace(raw, rf"(?s)\A{quote}({inside}){quote}?", "$1")
+            unescaped = F.regexp_replace(inner, f"{escape}([{quote}{escape}])", "$1")
+            return F.when(raw.startswith(self.quote), unescaped).otherwise(raw)
 
-        field = F.lit(f'(?s),("{self.quoted_text}[^,]*+|[^,]*+)')
-        return F.transform(F.regexp_extract_all(after_commas, field, 1), unescape)
+        field = f"(?s){delimiter}({quote}{inside}[^{delimiter}]*+|[^{delimiter}]*+)"
+        return F.transform(F.regexp_extract_all(led, F.lit(field), 1), unescape)
 
 
-def _split_and_unquote(after_commas: Column) -> Column:
-    """One pass drops the quotes, and turns the commas outside them into separators."""
-    separated = F.regexp_replace(after_commas, ',(?:"([^"]*+)"?)?+', _SEPARATOR + "$1")
-    return F.split(F.substr(separated, F.lit(2)), _SEPARATOR)
+def _pattern(sign: str) -> str:
+    return f"\\{sign}" if sign in string.punctuation else sign
 
 
-# The sales feed escapes with a backslash; the exports double their quotes. The quantifiers are
-# possessive so that a field of any length is matched without recursion.
-FEED = Dialect(r'(?:[^"\\]++|\\.?)*+', escape=r'\\(["\\])', escape_start="\\")
-EXPORT = Dialect(
-    r'(?:[^"]++|"")*+', escape=r'"(")', escape_start='""', null_markers=EXPORT_NULL_MARKERS
-)
+# The sales feed escapes with a backslash; the exports double their quotes.
+FEED = Dialect(escape="\\")
+EXPORT = Dialect(null_markers=EXPORT_NULL_MARKERS)
 
 
 def is_empty_line(line: Column) -> Column:

@@ -2,35 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from starlift.functions.delimited import FEED, Dialect, is_empty_line
-from starlift.model import FEED_HEADERS, SALE_SCHEMA
+from starlift.functions.delimited import Dialect, is_empty_line
 from starlift.operators.fields import with_fields, with_typed_columns
 from starlift.operators.lookup import keyed, lookup
+from starlift.sources.feeds import SALES_FEED, Feed
 
 
-def map_columns(
-    lines: DataFrame,
-    schema: StructType = SALE_SCHEMA,
-    headers: Mapping[str, str] = FEED_HEADERS,
-    dialect: Dialect = FEED,
-) -> DataFrame:
-    """Add the columns of ``schema`` to numbered lines, and say what is wrong with each record.
+def map_columns(lines: DataFrame, feed: Feed = SALES_FEED) -> DataFrame:
+    """Add the feed's mapped columns to numbered lines, and say what is wrong with each record.
 
-    A file's first non-empty line is its header. ``headers`` gives the header name of each column;
-    it is found in any place and case, and unmapped fields are dropped. Every line comes back with:
+    A file's first non-empty line is its header. The mapped names are found there in any place and
+    case, and other fields are dropped. Every line comes back with:
 
     * ``is_record``: false for the header and for empty lines;
     * ``header_ok``: whether the file's header holds each mapped name exactly once;
     * ``reason``: 'header', 'field_count' or 'number' for a bad record, else null;
     * ``bad_column``: for 'number', the first column whose value doesn't fit its type.
     """
-    layouts = _file_layouts(lines, [headers[name] for name in schema.names], dialect)
+    schema, dialect = feed.schema, feed.dialect
+    layouts = _file_layouts(lines, [column.source for column in feed.mapping], dialect)
     split = with_fields(lookup(lines, keyed(layouts, "file_name")), dialect)
     places = [F.get("places", index) for index in range(len(schema))]
 
@@ -49,13 +42,17 @@ def map_columns(
     )
 
 
-def file_ledger(mapped: DataFrame) -> DataFrame:
-    """For each file of the mapped lines, whether it can load whole and where it first fails."""
+def file_ledger(mapped: DataFrame, **more: Column) -> DataFrame:
+    """For each file of the mapped lines, whether it can load whole and where it first fails.
+
+    ``more`` are further aggregates over a file's lines.
+    """
     is_bad = F.isnotnull("reason")
     files = mapped.groupBy("file_name", "header_ok").agg(
         F.count_if("is_record").alias("record_count"),
         F.count_if(is_bad).alias("bad_records"),
         F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
+        *(aggregate.alias(name) for name, aggregate in more.items()),
     )
     header_ok = F.col("header_ok")
     status = F.when(~header_ok, "bad_header").when(F.col("bad_records") > 0, "bad_records")
@@ -65,6 +62,7 @@ def file_ledger(mapped: DataFrame) -> DataFrame:
         "record_count",
         F.when(header_ok, F.col("bad_records")).alias("bad_records"),
         F.when(header_ok, F.col("first_bad_line")).alias("first_bad_line"),
+        *more,
     )
 
 

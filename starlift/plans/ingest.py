@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starlift.model import SALE_COLUMNS, SALE_SCHEMA
-from starlift.operators.lookup import keyed, lookup
+from starlift.operators.lookup import keyed, matching
 from starlift.operators.mapping import file_ledger, map_columns
-from starlift.session import checkpoint
+from starlift.session import checkpoint_with, local_frame, staged
 from starlift.sources import filesystem
+from starlift.sources.feeds import SALES_FEED, Feed
 from starlift.sources.lines import FinishedFiles, TextFile, list_files, numbered_lines
 from starlift.sources.outputs import ACCEPTED, REJECTED, read_outputs, write_outputs
+from starlift.sources.sales import SalesSource
 
 log = logging.getLogger(__name__)
 
@@ -28,48 +32,114 @@ def ingest_files(
     folder: str,
     append: Callable[[DataFrame], object],
     file_names: Sequence[str] | None = None,
-    finished: FinishedFiles | None = None,
+    feed: Feed = SALES_FEED,
 ) -> DataFrame:
-    """Append the sales of the named files in ``folder`` (by default all), each whole or not at all.
+    """Append the named files in ``folder`` (by default all), each whole or not at all.
 
     All files are validated before any row goes to ``append``, and a failed file doesn't hold back
-    the others. The rows have ``file_name`` and the sale columns. Returns the ledger of the files.
+    the others. The rows have ``file_name`` and the feed's columns. Every call appends again.
+    Returns the ledger of the files.
+    """
+    with _validated(spark, _choose_files(spark, folder, file_names), feed) as (records, ledger):
+        append(_records_of(records, ledger.where("status = 'ok'")))
+    return ledger.drop("receipt")
+
+
+def ingest_feeds(
+    spark: SparkSession, feeds: Mapping[str, Feed], append: Callable[[DataFrame], object]
+) -> DataFrame:
+    """``ingest_files`` for the feed in each folder, in one append.
+
+    Rows and ledger name their ``feed``. A column that a feed doesn't map is null in its rows.
+    """
+    with ExitStack() as stack:
+        parts = []
+        for folder, feed in feeds.items():
+            files = _choose_files(spark, folder, None)
+            records, ledger = stack.enter_context(_validated(spark, files, feed))
+            loaded = _records_of(records, ledger.where("status = 'ok'"))
+            name = F.lit(feed.name).alias("feed")
+            parts.append((loaded.select(name, "*"), ledger.select(name, "*")))
+        union = partial(DataFrame.unionByName, allowMissingColumns=True)
+        records, ledger = (reduce(union, frames) for frames in zip(*parts, strict=True))
+        append(records)
+    return ledger.drop("receipt")
+
+
+def ingest_once(
+    source: SalesSource,
+    folder: str,
+    finished: FinishedFiles,
+    file_names: Sequence[str] | None = None,
+    feed: Feed = SALES_FEED,
+) -> DataFrame:
+    """``ingest_files`` that can be repeated: a file's name and content are appended only once.
 
-    With ``finished``, files that an earlier call has appended are skipped, and failed ones are
-    tried again. Without it, every call appends again.
+    The source stores a receipt for both together with the rows, so neither a stop at any point nor
+    a touched file can double a sale. The same content under another name is a new file, and failed
+    files are tried again. ``finished`` only spares unchanged files from being read.
     """
-    files = _choose_files(spark, folder, file_names)
-    if finished:
-        files = finished.pending(files)
-    with numbered_lines(spark, files) as lines:
-        mapped = map_columns(lines)
-        ledger = keyed(file_ledger(mapped), "file_name")
-        failed = _report_failures(ledger.rows)
-        loadable = lookup(mapped, ledger).where("is_record AND status = 'ok'")
-        append(loadable.select("file_name", *SALE_COLUMNS))
-    if finished:
-        finished.add([file for file in files if file.name not in failed])
-    return ledger.rows
+    files = finished.pending(_choose_files(finished.journal.spark, folder, file_names))
+    with _validated(finished.journal.spark, files, feed) as (records, ledger):
+        # There is one receipt for each file, so they are no more than the folder's listing.
+        receipts = dict(ledger.where("status = 'ok'").select("file_name", "receipt").collect())
+        held = source.receipts()
+        new = [(name, receipt) for name, receipt in receipts.items() if receipt not in held]
+        if new or not held:
+            chosen = local_frame(records.sparkSession, new, "file_name string, receipt string")
+            source.append(_records_of(records, chosen), [receipt for _, receipt in new])
+    finished.add([file for file in files if file.name in receipts])
+    return ledger.drop("receipt")
 
 
 def validate_files(
-    spark: SparkSession, folder: str, file_names: Sequence[str] | None = None
+    spark: SparkSession,
+    folder: str,
+    file_names: Sequence[str] | None = None,
+    feed: Feed = SALES_FEED,
 ) -> DataFrame:
     """The ledger that ``ingest_files`` would return, without loading anything."""
-    with numbered_lines(spark, _choose_files(spark, folder, file_names)) as lines:
-        return checkpoint(file_ledger(map_columns(lines)))
+    with _validated(spark, _choose_files(spark, folder, file_names), feed) as (_, ledger):
+        return ledger.drop("receipt")
 
 
-def _report_failures(ledger: DataFrame) -> set[str]:
-    """Log the failed files and return their names. They are no more than the folder's listing."""
-    names = set()
-    for failed in ledger.where("status <> 'ok'").toLocalIterator():
-        where = f" from line {failed.first_bad_line}" if failed.first_bad_line else ""
-        log.warning("%s was not loaded: %s%s", failed.file_name, failed.status, where)
-        names.add(failed.file_name)
+def report_hidden_files(files: Sequence[TextFile]) -> list[str]:
+    """Warn of the files that Spark won't read because of their names, and return those."""
+    names = [file.name for file in files if file.is_hidden]
+    for name in names:
+        log.warning("%s was not loaded: hidden_name; rename it without the leading sign", name)
     return names
 
 
+@contextmanager
+def _validated(
+    spark: SparkSession, files: Sequence[TextFile], feed: Feed
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For the length of a block, the files' typed records and their ledger, from one parse."""
+    hashes = {f"_hash_{seed}": F.xxhash64(F.lit(seed), "line_no", "line_text") for seed in (1, 2)}
+    receipt = F.concat_ws(":", *map(F.bit_xor, hashes), "file_name")
+    with (
+        numbered_lines(spark, [file for file in files if not file.is_hidden]) as lines,
+        staged(map_columns(lines, feed).withColumns(hashes).drop("line_text")) as mapped,
+    ):
+        ledger = file_ledger(mapped, receipt=receipt)
+        failure = F.struct("file_name", "status", "first_bad_line")
+        failures = F.collect_list(F.when(F.col("status") != "ok", failure))
+        ledger, found = checkpoint_with(ledger, failures=F.to_json(failures))
+        for failed in json.loads(found["failures"]):
+            line = f" from line {failed['first_bad_line']}" if "first_bad_line" in failed else ""
+            reason = failed["status"] + line
+            log.warning("feed %s: %s was not loaded: %s", feed.name, failed["file_name"], reason)
+        if hidden := [(name, "hidden_name") for name in report_hidden_files(files)]:
+            skipped = local_frame(spark, hidden, "file_name string, status string")
+            ledger = ledger.unionByName(skipped, allowMissingColumns=True)
+        yield mapped.where("is_record").select("file_name", *feed.schema.names), ledger
+
+
+def _records_of(records: DataFrame, files: DataFrame) -> DataFrame:
+    return matching(records, keyed(files.select("file_name"), "file_name"))
+
+
 def _choose_files(spark: SparkSession, folder: str, names: Sequence[str] | None) -> list[TextFile]:
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"there is no landing folder {folder}")
@@ -89,6 +159,7 @@ class SalesIntake:
 
     spark: SparkSession
     folder: str
+    feed: Feed = SALES_FEED
 
     def take_files(self, files: Sequence[TextFile]) -> None:
         with numbered_lines(self.spark, files) as lines:
@@ -97,11 +168,11 @@ class SalesIntake:
     def take_lines(self, lines: DataFrame) -> None:
         """Add the numbered lines of whole files. Only bad records keep their raw line."""
         raw = [F.when(F.isnotnull("reason"), F.col(c)).alias(c) for c in ("line_no", "line_text")]
-        columns = [*SALE_COLUMNS, "reason", "bad_column", *raw]
-        write_outputs(map_columns(lines), self.folder, "parquet", columns)
+        columns = [*self.feed.schema.names, "reason", "bad_column", *raw]
+        write_outputs(map_columns(lines, self.feed), self.folder, "parquet", columns)
 
     def read_sales(self) -> DataFrame:
-        return read_outputs(self.spark, self.folder, ACCEPTED, "parquet", SALE_SCHEMA)
+        return read_outputs(self.spark, self.folder, ACCEPTED, "parquet", self.feed.schema)
 
     def read_quarantine(self) -> DataFrame:
         schema = StructType.fromDDL(_QUARANTINE)

@@ -11,6 +11,11 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
+# Spark's readers refuse files whose names start like this.
+HIDDEN_PREFIXES = ("_", ".")
+
+_WRITER_MARKER = re.compile(r"_SUCCESS|_temporary|\..*\.crc")
+
 _exclusive_rename = threading.Lock()
 
 
@@ -71,12 +76,32 @@ def describe(spark: SparkSession, path: str) -> Entry:
 
 
 def list_folder(spark: SparkSession, path: str) -> list[Entry]:
-    """The visible entries of a folder, by name; none if there is no such folder."""
+    """The entries of a folder that Spark's readers see, by name; none if there is no folder."""
+    entries = list_input(spark, path)
+    return [entry for entry in entries if not entry.name.startswith(HIDDEN_PREFIXES)]
+
+
+def list_input(spark: SparkSession, path: str) -> list[Entry]:
+    """Like ``list_folder``, but only the markers that writers leave behind are passed over."""
     fs, location = _locate(spark, path)
     if not fs.isDirectory(location):
         return []
     entries = map(_entry, fs.listStatus(location))
-    return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
+    return sorted(entry for entry in entries if not _WRITER_MARKER.fullmatch(entry.name))
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match ``pattern``, relative to it."""
+    fs, location = _locate(spark, f"{exact_pattern(folder)}/{pattern}")
+    paths = (status.getPath().toString() for status in fs.globStatus(location) or ())
+    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file its final name. It is no error if another run has just done so."""
+    (fs, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if not fs.rename(location, target) and not fs.exists(target):
+        raise OSError(f"could not move {path} to {new_path}")
 
 
 def last_entry(spark: SparkSession, folder: str, pattern: str) -> Entry | None:

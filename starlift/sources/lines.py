@@ -1,7 +1,8 @@
 """Text files as rows.
 
-A *file* is a plain file, or a folder ``file_name=<name>`` of pieces in name order. The second form
-is how many tasks write one large file at once.
+A *file* is a plain file, or a folder ``file_name=<name>`` of pieces. The second form is how many
+tasks write one large file at once. Pieces are in the order of their names, shorter names first, so
+that ``part-100000`` follows ``part-99999``.
 
 *Lines* are rows with ``file_name``, ``line_text`` and one column that orders them within the file:
 ``line_no``, or ``position`` where counting the lines isn't worth a pass.
@@ -40,44 +41,60 @@ class TextFile(NamedTuple):
     modified: int
     pieces: int | None
 
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark would refuse to read the file because of its name."""
+        return self.pieces is None and self.name.startswith(filesystem.HIDDEN_PREFIXES)
+
 
 @dataclass(frozen=True)
 class FinishedFiles:
-    """The files that a job is done with. One that has changed since counts as new."""
+    """The files that a job is done with.
+
+    A file counts as new if it has changed since, or was finished under other ``settings``.
+    """
 
     journal: Journal
+    settings: tuple[str, ...] = ()
 
     def pending(self, files: Sequence[TextFile]) -> list[TextFile]:
         finished = {}
         for entry in self.journal.entries():
             finished.update(entry)
-        return [file for file in files if finished.get(file.name) != [file.size, file.modified]]
+        return [file for file in files if finished.get(file.name) != self._note(file)]
 
     def add(self, files: Sequence[TextFile]) -> None:
         if files:
-            self.journal.append({file.name: [file.size, file.modified] for file in files})
+            self.journal.append({file.name: self._note(file) for file in files})
 
+    def _note(self, file: TextFile) -> list:
+        return [file.size, file.modified, *self.settings]
 
-def list_files(spark: SparkSession, folder: str, prefix: str = "") -> list[TextFile]:
+
+def list_files(
+    spark: SparkSession, folder: str, prefix: str | tuple[str, ...] = ""
+) -> list[TextFile]:
     """The files directly in ``folder`` whose name starts with ``prefix``, by name."""
-    return files_among(spark, filesystem.list_folder(spark, folder), prefix)
+    return files_among(spark, filesystem.list_input(spark, folder), prefix)
 
 
 def files_among(
-    spark: SparkSession, entries: Iterable[filesystem.Entry], prefix: str = ""
+    spark: SparkSession, entries: Iterable[filesystem.Entry], prefix: str | tuple[str, ...] = ""
 ) -> list[TextFile]:
     """Those of a folder's entries that are files and whose name starts with ``prefix``, by name."""
     files = []
     for entry in entries:
+        name = partition_value(entry.name, "file_name") if entry.is_folder else entry.name
+        if not name.startswith(prefix):
+            continue
         if not entry.is_folder:
-            files.append(TextFile(entry.name, entry.path, entry.size, entry.modified, None))
+            files.append(TextFile(name, entry.path, entry.size, entry.modified, None))
         elif entry.name.startswith(PIECES_PREFIX):
             pieces = filesystem.list_folder(spark, entry.path)
             size = sum(piece.size for piece in pieces)
             modified = max((piece.modified for piece in pieces), default=0)
-            name = partition_value(entry.name, "file_name")
             files.append(TextFile(name, entry.path, size, modified, len(pieces)))
-    return sorted(file for file in files if file.name.startswith(prefix))
+    return sorted(files)
 
 
 def scan_lines(spark: SparkSession, files: Sequence[TextFile], in_order: bool = False) -> DataFrame:
@@ -87,6 +104,8 @@ def scan_lines(spark: SparkSession, files: Sequence[TextFile], in_order: bool =
     ``in_order`` the lines are laid out as by ``in_file_order``. Spark reads the splits of one
     physical file in that order anyway, so only files in several pieces need the shuffle.
     """
+    if hidden := [file.name for file in files if file.is_hidden]:
+        raise ValueError(f"Spark can't read {', '.join(hidden)}: rename without the leading sign")
     plain = [file for file in files if file.size and file.pieces is None]
     pieced = [file for file in files if file.size and file.pieces]
     hollow = [(file.name, ("", 0, 0), "") for file in files if not file.size]

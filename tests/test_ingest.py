@@ -1,17 +1,43 @@
 """Reading plain sales files. The damaged ones are made up for the tests."""
 
+import os
 from collections import Counter
 
 import pytest
 
-from starlift.plans.ingest import SalesIntake, ingest_files, validate_files
+from starlift.model import SALE_COLUMNS
+from starlift.plans.ingest import (
+    SalesIntake,
+    ingest_feeds,
+    ingest_files,
+    ingest_once,
+    validate_files,
+)
 from starlift.session import local_frame
+from starlift.sources import filesystem
+from starlift.sources.feeds import Feed
 from starlift.sources.journal import Journal
 from starlift.sources.lines import FinishedFiles, list_files, numbered_lines, write_files
+from starlift.sources.sales import ParquetSource
+from starlift.sources.snapshots import SnapshotTable
 from tests.odd_tables import HEADER, RECORD
 from tests.support import TINY_SPLITS, rows_of, settings, write_tree
 
 SALE = ("B1", "D1", "Orb-M1", 100, 2, "DT00900", 1, 2, 2025, "North", "Motors")
+GOOD_FILE = f"{HEADER}\n{RECORD}\n"
+
+
+@pytest.fixture
+def scheduled(spark, tmp_path):
+    """A source, and a repeatable ingest into it from a landing folder with one file."""
+    source = ParquetSource(spark, str(tmp_path / "source"))
+    finished = FinishedFiles(Journal(spark, str(tmp_path / "finished")))
+    landing = write_tree(tmp_path / "landing", {"a.csv": GOOD_FILE})
+
+    def take():
+        return dict(ingest_once(source, landing, finished).select("file_name", "status").collect())
+
+    return source, take
 
 
 def ingest(spark, folder, *options):
@@ -79,14 +105,64 @@ def test_files_can_be_chosen_by_name(spark, tmp_path):
         ingest(spark, f"{folder}/elsewhere")
 
 
-def test_loaded_files_are_skipped_and_failed_ones_tried_again(spark, tmp_path):
-    finished = FinishedFiles(Journal(spark, str(tmp_path / "finished")))
-    good, landing = f"{HEADER}\n{RECORD}\n", tmp_path / "landing"
-    folder = write_tree(landing, {"a.csv": good, "b.csv": good.replace(",100,", ",1oo,")})
-    assert ingest(spark, folder, None, finished)[0] == Counter([("a.csv", *SALE)])
-    write_tree(landing, {"b.csv": good})
-    assert ingest(spark, folder, None, finished)[0] == Counter([("b.csv", *SALE)])
-    assert ingest(spark, folder, None, finished) == (Counter(), {})
+def test_a_file_that_spark_would_pass_over_is_reported(spark, tmp_path, caplog):
+    names = ["a.csv", "_b.csv", ".c.csv", ".other.csv.crc"]
+    appended, statuses = ingest(spark, write_tree(tmp_path, dict.fromkeys(names, GOOD_FILE)))
+    assert statuses == {"a.csv": "ok", "_b.csv": "hidden_name", ".c.csv": "hidden_name"}
+    assert len(appended) == 1 and "_b.csv was not loaded" in caplog.text
+
+
+def test_loaded_files_are_skipped_and_failed_ones_tried_again(spark, tmp_path, scheduled):
+    source, take = scheduled
+    write_tree(tmp_path / "landing", {"b.csv": GOOD_FILE.replace(",100,", ",1oo,")})
+    assert take() == {"a.csv": "ok", "b.csv": "bad_records"} and source.read().count() == 1
+    write_tree(tmp_path / "landing", {"b.csv": GOOD_FILE})
+    assert take() == {"b.csv": "ok"} and take() == {}
+    assert rows_of(spark.read.parquet(source.folder)) == Counter({SALE: 2})
+
+
+def test_a_touched_file_is_not_new_but_a_changed_one_is(spark, tmp_path, scheduled):
+    source, take = scheduled
+    take()
+    os.utime(tmp_path / "landing" / "a.csv", (1, 1))
+    assert take() == {"a.csv": "ok"} and source.read().count() == 1
+    write_tree(tmp_path / "landing", {"a.csv": GOOD_FILE.replace(",100,", ",200,")})
+    take()
+    assert rows_of(source.read(), "revenue") == Counter([(100,), (200,)])
+
+
+@pytest.mark.parametrize(
+    ("owner", "step"), [(Journal, "write"), (filesystem, "move"), (FinishedFiles, "add")]
+)
+def test_a_stop_around_the_append_leaves_one_copy(spark, monkeypatch, scheduled, owner, step):
+    def stop(*arguments):
+        raise RuntimeError("stopped")
+
+    source, take = scheduled
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(owner, step, stop)
+        take()
+    take()
+    assert rows_of(source.read(), *SALE_COLUMNS) == Counter([SALE])
+
+
+def test_feeds_with_their_own_dialects_and_mappings_share_a_table(spark, tmp_path):
+    columns = [{"source": "Amount", "target": "revenue", "type": "bigint"}]
+    columns += [{"source": "Remark", "target": "note", "type": "string"}]
+    signs = {"delimiter": "|", "quote": "'", "escape": "'"}
+    piped = Feed.from_document({"name": "piped", **signs, "mapping": columns})
+    files = {"x.csv": "REMARK|Amount\n'it''s a|b \\'|7\n'plain'|8\n", "y.csv": "Amount\n1\n"}
+    feeds = {
+        write_tree(tmp_path / "usual", {"a.csv": GOOD_FILE}): Feed(),
+        write_tree(tmp_path / "piped", files): piped,
+    }
+    table = SnapshotTable(spark, str(tmp_path / "table"))
+    ledger = ingest_feeds(spark, feeds, table.append)
+    assert rows_of(table.read(), "feed", "revenue", "note") == Counter(
+        [("sales", 100, None), ("piped", 7, "it's a|b \\"), ("piped", 8, "plain")]
+    )
+    failed = rows_of(ledger.where("status <> 'ok'"), "feed", "file_name", "status")
+    assert failed == Counter([("piped", "y.csv", "bad_header")])
 
 
 def test_a_corrected_file_replaces_its_rows_and_its_quarantine(spark, tmp_path):
