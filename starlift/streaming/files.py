@@ -14,17 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starlift.model import DATA_FILE_PREFIX
-from starlift.plans.ingest import SalesIntake
+from starlift.plans.ingest import SalesIntake, report_hidden_files
 from starlift.plans.typed_conversion import TypedConversion
 from starlift.sources import filesystem
-from starlift.sources.lines import PIECES_PREFIX, TextFile, files_among
-from starlift.streaming.runner import FILES_PER_BATCH, for_each_batch
+from starlift.sources.lines import PIECES_PREFIX, TextFile, files_among, list_files
+from starlift.streaming.runner import ANY_FILE_AGE, FILES_PER_BATCH, for_each_batch
 
 _ARRIVAL = "path string, modificationTime timestamp, length bigint, content binary"
 
-# Spark skips files that are a week older than the newest it has seen. A moved file keeps its time.
-_ANY_AGE = "36500d"
-
 
 def ingest_as_landed(
     intake: SalesIntake,
@@ -32,7 +29,8 @@ def ingest_as_landed(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Take the sales files that land in a folder."""
+    """Take the sales files that land in a folder. Each start reports those with hidden names."""
+    report_hidden_files(list_files(intake.spark, landing, filesystem.HIDDEN_PREFIXES))
     arrivals = _arrivals(intake.spark, landing, files_per_batch)
     return for_each_batch(arrivals, _on_files(intake.take_files, landing), intake.folder, interval)
 
@@ -57,7 +55,7 @@ def _arrivals(spark: SparkSession, landing: str, files_per_batch: int) -> DataFr
         schema=_ARRIVAL,
         recursiveFileLookup=True,
         maxFilesPerTrigger=files_per_batch,
-        maxFileAge=_ANY_AGE,
+        maxFileAge=ANY_FILE_AGE,
     )
     return files.select("_metadata.file_path")
 

@@ -11,13 +11,17 @@ from starlift.model import DELIVERED_SALE_SCHEMA
 
 FILES_PER_BATCH = 10_000
 
+# Spark skips files that are a week older than the newest it has seen. A moved file keeps its time.
+ANY_FILE_AGE = "36500d"
+
 
 def sales_stream(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The sales in the Parquet files that land in ``folder``."""
     reader = spark.readStream.schema(DELIVERED_SALE_SCHEMA)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.parquet(folder)
 
 
 def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:

@@ -1,5 +1,7 @@
 """Streams give the same result for any order of arrival, and when a batch is replayed."""
 
+import os
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -37,14 +39,20 @@ def forget_last_commit(folder):
 
 @pytest.fixture
 def in_both_orders(spark, tmp_path):
-    """Run a job over both orders of two deliveries, each time replaying the last batch."""
+    """Run a job over both orders of two deliveries, each time replaying the last batch.
+
+    The second delivery is moved in with a file time that lies 30 days back.
+    """
 
     def run(follow, read):
         def outcome(order):
             landing, folder = str(tmp_path / f"landing{order}"), str(tmp_path / f"target{order}")
-            for delivery in (EARLY, LATE)[::order]:
+            for days_old, delivery in zip((0, 30), (EARLY, LATE)[::order], strict=True):
+                earlier = set(Path(landing).glob("part-*"))
                 sales(spark, *delivery).coalesce(1).write.parquet(landing, mode="append")
-            follow(sales_stream(spark, landing, files_per_batch=1), folder).awaitTermination()
+                (landed,) = set(Path(landing).glob("part-*")) - earlier
+                os.utime(landed, (time.time() - days_old * 86_400,) * 2)
+                follow(sales_stream(spark, landing, files_per_batch=1), folder).awaitTermination()
             before_replay = rows_of(read(folder))
             forget_last_commit(folder)
             follow(sales_stream(spark, landing), folder).awaitTermination()
