@@ -8,7 +8,8 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlift.operators.lookup import Keyed, join_on, keyed, lookup, unmatched
+from starlift.functions.conditions import any_null
+from starlift.operators.lookup import Keyed, join_on, keyed, lookup, matching, unmatched
 from starlift.session import checkpoint_with
 from starlift.sources.snapshots import Snapshot, SnapshotTable
 
@@ -59,9 +60,7 @@ def merge(
     """
     if unique_target and not source.fits_broadcast:
         return merge_unique(target, source.rows, source.keys, update, source.null_safe)
-    values = [name for name in source.rows.columns if name not in source.keys]
-    incoming = replace(source, rows=_packed(source.rows, source.keys, values))
-    updated = _updated(lookup(_widened(target, source.rows), incoming), values, update)
+    updated = _update_matches(target, source, update)
     return updated.unionByName(unmatched(source, target), allowMissingColumns=True)
 
 
@@ -84,25 +83,83 @@ def merge_unique(
 
 
 def merge_into(
-    table: SnapshotTable, source: Keyed, update: Update = take_incoming, **notes: object
+    table: SnapshotTable,
+    source: Keyed,
+    update: Update = take_incoming,
+    aliases: Sequence[Keyed] = (),
+    **notes: object,
 ) -> Snapshot:
     """Merge ``source`` into a stored table, which is created if missing.
 
-    If the table has sections, they must follow from the keys; only those that the source falls
-    into are rewritten. A table that has only ever taken null-safe merges can't repeat a key.
-    The table keeps its earlier notes, except where ``notes`` replace them.
+    One pass over the stored keys finds the matches. Only the folders that hold one are rewritten;
+    the other source rows are appended. If the table has sections, they must follow from the keys,
+    and that pass reads only those that the source falls into.
+
+    Each of the ``aliases`` maps values of one key column to the value that each is an ``alias_of``.
+    A stored row matches through its aliases and keeps them. A table that has only ever taken
+    null-safe merges can't repeat a key. Earlier notes stay, except where ``notes`` replace them.
     """
     base = table.current()
-    is_unique = source.null_safe and (base is None or base.is_unique_by(source.keys))
+    is_unique = source.null_safe and not aliases and (not base or base.is_unique_by(source.keys))
     notes["unique_by"] = source.keys if is_unique else None
     if base is None:
         return table.publish(source.rows, None, **notes)
-
-    touched = base.folders_near(source.rows)
-    merged = merge(base.read(touched), source, update, unique_target=is_unique)
+    if base.section_by != table.section_by:
+        base = table.publish(base.read(), base, **base.notes)
+
+    strays = any(alias.keys[0] in (base.section_by or "") for alias in aliases)
+    near = base.folders if strays else base.folders_near(source.rows)
+    changed, touched = _located(source, base, near, aliases)
+    merged = base.read([])
+    if touched:
+        matched = changed.where(F.isnotnull("_folders")).drop("_folders")
+        updates = replace(source, rows=matched)
+        if not updates.fits_broadcast:
+            updates = keyed(matched, *source.keys, null_safe=source.null_safe)
+        merged = _update_matches(_unaliased(base.read(touched), aliases), updates, update)
+        own_keys = {key: f"_stored_{key}" for alias in aliases for key in alias.keys}
+        merged = merged.withColumns({key: F.col(own) for key, own in own_keys.items()})
+        merged = merged.drop(*own_keys.values())
+    inserted = changed.where(F.isnull("_folders")).drop("_folders")
+    merged = merged.unionByName(inserted, allowMissingColumns=True)
     return table.publish(merged, base, replacing=touched, **(base.notes | notes))
 
 
+def _located(
+    source: Keyed, base: Snapshot, near: Sequence[str], aliases: Sequence[Keyed]
+) -> tuple[DataFrame, list[str]]:
+    """The source rows with the ``_folders`` that hold their key, and all those folders."""
+    unheld = F.lit(None).cast("array<string>")
+    if not near:
+        return source.rows.withColumn("_folders", unheld), []
+    stored = base.read(near).select(*source.keys, base.folder_of_row().alias("_folder"))
+    stored = _unaliased(stored, aliases)
+    if source.fits_broadcast:
+        stored = matching(stored, source)
+    places = stored.groupBy(*source.keys).agg(F.collect_set("_folder").alias("_folders"))
+    # Rows that can't match may share one key, so they are kept out of the join.
+    is_apart = F.lit(False) if source.null_safe else any_null(source.keys)
+    joined = join_on(source.rows.where(~is_apart), places, source.keys, "left", source.null_safe)
+    located, found = checkpoint_with(joined, folders=F.collect_set(F.array_join("_folders", ",")))
+    folders = sorted({folder for listed in found["folders"] for folder in listed.split(",")})
+    return located.unionByName(source.rows.where(is_apart).withColumn("_folders", unheld)), folders
+
+
+def _unaliased(stored: DataFrame, aliases: Sequence[Keyed]) -> DataFrame:
+    """The rows with the keys that the source uses. Their own are kept as ``_stored_<key>``."""
+    for alias in aliases:
+        (key,) = alias.keys
+        both = {f"_stored_{key}": F.col(key), key: F.coalesce("alias_of", key)}
+        stored = lookup(stored, alias).withColumns(both).drop("alias_of")
+    return stored
+
+
+def _update_matches(target: DataFrame, source: Keyed, update: Update) -> DataFrame:
+    values = [name for name in source.rows.columns if name not in source.keys]
+    incoming = replace(source, rows=_packed(source.rows, source.keys, values))
+    return _updated(lookup(_widened(target, source.rows), incoming), values, update)
+
+
 def _widened(target: DataFrame, source: DataFrame) -> DataFrame:
     """``target`` with a null column for each that only ``source`` has."""
     lacking = [column for column in source.schema if column.name not in target.columns]

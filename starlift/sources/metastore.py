@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starlift.sources import filesystem
@@ -14,30 +14,52 @@ def create_schema(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name)} LOCATION {place}")
 
 
+def kind_of(spark: SparkSession, name: str) -> str | None:
+    """'EXTERNAL', 'MANAGED' or 'VIEW'; None if the catalog lacks the name."""
+    target = _identifier(name)
+    return spark.catalog.getTable(target).tableType if spark.catalog.tableExists(target) else None
+
+
+def read(spark: SparkSession, name: str) -> DataFrame:
+    return spark.table(_identifier(name))
+
+
 def register(
-    spark: SparkSession, name: str, parent: str, folders: list[str], schema: StructType
+    spark: SparkSession,
+    name: str,
+    parent: str,
+    folders: list[str],
+    schema: StructType,
+    as_view: bool = False,
 ) -> None:
-    """Make ``name`` read Parquet folders below ``parent``.
+    """Make ``name`` read Parquet folders below ``parent``. One statement switches it to them.
 
-    One folder becomes an external table. A table has one location, so any other number is a view.
+    A new name becomes an external table or, ``as_view``, a view. Choose that for a growing list of
+    folders: a table holds it as a pattern in its location, whose length some catalogs limit. An
+    existing name keeps its kind and is never dropped; a table gains the columns that it lacks.
     """
     target, parent = _identifier(name), filesystem.qualified(spark, parent)
-    kind = spark.catalog.getTable(target).tableType if spark.catalog.tableExists(target) else None
-    if kind not in (None, "EXTERNAL", "VIEW"):
-        raise ValueError(f"{name} is already a {kind.lower()} table, which owns its own data")
-
-    location = f"{parent}/{folders[0]}" if len(folders) == 1 else None
-    if location and kind == "EXTERNAL" and spark.table(target).schema == schema:
+    kind, location = kind_of(spark, name), _any_folder(parent, folders)
+    if kind == "VIEW" or (kind is None and as_view):
+        rows = f"SELECT {', '.join(map(_quoted, schema.names))} FROM {parquet_relation(location)}"
+        spark.sql(f"{'ALTER' if kind else 'CREATE'} VIEW {target} AS {rows}")
+    elif kind is None:
+        spark.catalog.createTable(target, path=location, source="parquet", schema=schema)
+    elif kind == "EXTERNAL":
+        _add_columns(spark, name, schema)
         spark.sql(f"ALTER TABLE {target} SET LOCATION {_text_literal(location)}")
         spark.catalog.refreshTable(target)
-        return
-    if kind == "EXTERNAL":
-        spark.sql(f"DROP TABLE {target}")
-    if location:
-        spark.sql(f"DROP VIEW IF EXISTS {target}")
-        spark.catalog.createTable(target, path=location, source="parquet", schema=schema)
     else:
-        spark.sql(f"CREATE OR REPLACE VIEW {target} AS {_select_all(parent, folders, schema)}")
+        raise ValueError(f"{name} is already a {kind.lower()} table, which owns its own data")
+
+
+def _add_columns(spark: SparkSession, name: str, schema: StructType) -> None:
+    held = {column.name.lower(): column.dataType for column in read(spark, name).schema}
+    if changed := [c.name for c in schema if held.get(c.name.lower(), c.dataType) != c.dataType]:
+        raise ValueError(f"{name} holds {', '.join(changed)} with another type")
+    lacking = [column for column in schema if column.name.lower() not in held]
+    if columns := ", ".join(f"{_quoted(c.name)} {c.dataType.simpleString()}" for c in lacking):
+        spark.sql(f"ALTER TABLE {_identifier(name)} ADD COLUMNS ({columns})")
 
 
 def parquet_relation(path: str) -> str:
@@ -45,12 +67,8 @@ def parquet_relation(path: str) -> str:
     return f"parquet.{_quoted(path)}"
 
 
-def _select_all(parent: str, folders: list[str], schema: StructType) -> str:
-    if folders:
-        any_folder = parent + "/{" + ",".join(folders) + "}"
-        return f"SELECT {', '.join(map(_quoted, schema.names))} FROM {parquet_relation(any_folder)}"
-    nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {_quoted(f.name)}" for f in schema)
-    return f"SELECT {', '.join(nulls)} WHERE false"
+def _any_folder(parent: str, folders: list[str]) -> str:
+    return f"{parent}/{folders[0]}" if len(folders) == 1 else f"{parent}/{{{','.join(folders)}}}"
 
 
 def _quoted(part: str) -> str:

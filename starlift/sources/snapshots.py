@@ -22,6 +22,7 @@ from starlift.sources import filesystem, metastore
 from starlift.sources.journal import Journal
 
 MAX_SECTIONS = 1024
+NULL_SECTION = -1
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,10 @@ class Snapshot:
     size: int
     notes: dict[str, Any]
 
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromJson(self.schema).names
+
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given folders, by default of all."""
         spark, schema = self.table.spark, StructType.fromJson(self.schema)
@@ -48,6 +53,11 @@ class Snapshot:
             return local_frame(spark, [], schema)
         return spark.read.schema(schema).parquet(*paths)
 
+    def folder_of_row(self) -> Column:
+        """For the rows that ``read`` gives, the folder in which each is stored."""
+        folder = "[^/]+" if self.section_by is None else "[^/]+/section=[^/]+"
+        return F.regexp_extract("_metadata.file_path", f"/({folder})/[^/]+$", 1)
+
     def new_folders(self) -> list[str]:
         """The folders that were written for this version."""
         return [folder for folder in self.folders if _version_of(folder) == self.version]
@@ -70,13 +80,15 @@ class SnapshotTable:
     """A versioned table at ``path``, kept registered in the Spark catalog if it has a ``name``.
 
     ``section_by`` is an integer SQL expression that stores related rows together, so that a change
-    which concerns a few sections neither reads nor rewrites the others.
+    which concerns a few sections neither reads nor rewrites the others. ``grows`` says that the
+    table will be appended to. A new name for such a table, or for one with sections, is a view.
     """
 
     spark: SparkSession
     path: str
     name: str | None = None
     section_by: str | None = None
+    grows: bool = False
 
     @property
     def _journal(self) -> Journal:
@@ -100,6 +112,17 @@ class SnapshotTable:
     def read(self) -> DataFrame:
         return self.existing().read()
 
+    def inherited(self) -> DataFrame | None:
+        """What someone else has registered under the table's name, if it has no version yet."""
+        is_taken = self.name and not self.current() and metastore.kind_of(self.spark, self.name)
+        if is_taken == "MANAGED":
+            raise ValueError(f"{self.name} is already a managed table, which owns its own data")
+        return metastore.read(self.spark, self.name) if is_taken else None
+
+    def adopt(self, rows: DataFrame, **notes: Any) -> Snapshot:
+        """Take over the name, with ``rows`` as the first version. The old files stay untouched."""
+        return self._commit(rows, None, [], notes)
+
     def overwrite(self, rows: DataFrame, **notes: Any) -> Snapshot:
         """Create the table or replace all its rows."""
         return self.publish(rows, self.current(), **notes)
@@ -108,7 +131,9 @@ class SnapshotTable:
         """Add rows. The stored ones are rewritten only if the table's sections have changed."""
         base = self.current()
         if base and base.section_by != self.section_by:
-            return self.publish(base.read().unionByName(rows), base, **notes)
+            return self.publish(base.read().unionByName(rows, True), base, **notes)
+        if base and base.columns != rows.columns:
+            rows = base.read([]).unionByName(rows, allowMissingColumns=True)
         return self.publish(rows, base, replacing=(), **notes)
 
     def publish(
@@ -122,15 +147,21 @@ class SnapshotTable:
 
         Raises ``ConcurrentUpdateError`` if another run has made that version meanwhile.
         """
-        version = base.version + 1 if base else 1
+        if base is None and self.inherited() is not None:
+            raise ValueError(f"{self.name} belongs to another loader; adopt it or use another name")
         kept = [] if not base or replacing is None else sorted(set(base.folders) - set(replacing))
-        watched, written = observe(rows, size=total_bytes(rows.schema))
-        added = self._write(watched, f"v{version:08d}-{uuid.uuid4().hex}")
+        return self._commit(rows, base, kept, notes)
+
+    def _commit(
+        self, rows: DataFrame, base: Snapshot | None, kept: list[str], notes: dict[str, Any]
+    ) -> Snapshot:
+        version = base.version + 1 if base else 1
+        added, size = self._write(rows, f"v{version:08d}-{uuid.uuid4().hex}", needs_file=not kept)
         entry = {
             "schema": rows.schema.toNullable().jsonValue(),
             "folders": kept + added,
             "section_by": self.section_by,
-            "size": written.get["size"] + (base.size if kept else 0),
+            "size": size + (base.size if kept else 0),
             "notes": notes,
         }
         self._journal.write(version, entry)
@@ -142,7 +173,8 @@ class SnapshotTable:
         """Point the table's catalog name, if it has one, at ``snapshot``."""
         if self.name:
             schema = StructType.fromJson(snapshot.schema)
-            metastore.register(self.spark, self.name, self.path, snapshot.folders, schema)
+            as_view = self.grows or self.section_by is not None
+            metastore.register(self.spark, self.name, self.path, snapshot.folders, schema, as_view)
 
     def superseded_folders(self, oldest_version: int) -> list[str]:
         """The folders that no version from ``oldest_version`` on uses, for a retention job."""
@@ -153,14 +185,25 @@ class SnapshotTable:
             if entry.name not in used and _version_of(entry.name) <= oldest_version
         ]
 
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
-        path = f"{self.path}/{folder}"
+    def _write(self, rows: DataFrame, folder: str, needs_file: bool) -> tuple[list[str], int]:
+        """The written folders, and the size of the rows.
+
+        Rebalancing gathers a small section in one file, and splits a large one over many tasks.
+        """
+        path, size = f"{self.path}/{folder}", total_bytes(rows.schema)
         if self.section_by is None:
-            rows.write.parquet(path)
-            return [folder]
+            watched, written = observe(rows, size=size)
+            watched.write.parquet(path)
+            return [folder], written.get["size"]
         sectioned = rows.withColumn("section", _section(self.section_by))
-        sectioned.write.parquet(path, partitionBy="section")
-        return [f"{folder}/{entry.name}" for entry in filesystem.list_folder(self.spark, path)]
+        sectioned = sectioned.hint("rebalance", "section")
+        watched, written = observe(sectioned, size=size, sections=F.collect_set("section"))
+        watched.write.parquet(path, partitionBy="section")
+        sections = sorted(written.get["sections"])
+        if needs_file and not sections:
+            sections = [NULL_SECTION]
+            local_frame(self.spark, [], rows.schema).write.parquet(f"{path}/section={NULL_SECTION}")
+        return [f"{folder}/section={section}" for section in sections], written.get["size"]
 
 
 def _version_of(folder: str) -> int:
@@ -168,5 +211,5 @@ def _version_of(folder: str) -> int:
 
 
 def _section(expression: str) -> Column:
-    """Sections wrap around, which bounds their number whatever the data holds."""
-    return F.pmod(F.coalesce(F.expr(expression), F.lit(0)), F.lit(MAX_SECTIONS))
+    """Sections wrap around, which bounds their number whatever the data holds. Null has its own."""
+    return F.coalesce(F.pmod(F.expr(expression), F.lit(MAX_SECTIONS)), F.lit(NULL_SECTION))

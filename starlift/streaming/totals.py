@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starlift.functions.sales import model_category
 from starlift.model import SALE_COLUMNS
-from starlift.operators.lookup import keyed, unmatched
+from starlift.operators.lookup import keyed, matching, unmatched
 from starlift.sources.snapshots import Snapshot, SnapshotTable
 from starlift.streaming.runner import for_each_batch
 
@@ -25,12 +25,12 @@ class DailyTotals:
 
     A copy may follow its original after any time, so no watermark could bound the stream's state.
     The sales seen so far are therefore kept in a table instead. It has sections of consecutive
-    days, and a batch is compared only with the sections of its own dates.
+    days, and a batch is compared only with the sales of its own dates.
     """
 
     spark: SparkSession
     folder: str
-    days_per_section: int = 128
+    days_per_section: int = 16
 
     @property
     def totals(self) -> SnapshotTable:
@@ -65,7 +65,8 @@ def _unseen(sales: DataFrame, seen: Snapshot | None) -> DataFrame:
     if seen is None:
         return distinct
     batch = keyed(distinct, *SALE_COLUMNS, null_safe=True)
-    earlier = seen.read(seen.folders_near(batch.rows))
+    dates = keyed(batch.rows.select("date_id").distinct(), "date_id", null_safe=True)
+    earlier = matching(seen.read(seen.folders_near(dates.rows)), dates)
     return unmatched(batch, earlier) if batch.fits_broadcast else batch.rows.exceptAll(earlier)
 
 

@@ -97,3 +97,19 @@ def test_a_merge_rewrites_only_the_sections_that_it_touches(spark, tmp_path, eit
     assert [f.split("/")[1] for f in set(before.folders) & set(after.folders)] == ["section=0"]
     expected = [(1, "a", 1), (11, "a", 5), (12, None, 2), (21, "a", 2)]
     assert rows_of(after.read()) == Counter(expected)
+
+
+def test_inserts_rewrite_nothing_and_a_correction_one_section(spark, tmp_path, either_join):
+    table = SnapshotTable(spark, str(tmp_path), section_by="day div 10")
+    stored = [(day, shop, 1) for day in (None, 1, 11, 21) for shop in (None, "a")]
+    first = table.overwrite(frame(spark, *stored))
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(first.folders) == 4
+
+    added = [(None, "a", 2), (1, None, 2), (11, "b", 2), (31, "a", 2)]
+    second = merge_into(table, keyed(frame(spark, *added), *KEYS))
+    assert set(first.folders) < set(second.folders)
+    assert rows_of(second.read(second.new_folders())) == Counter(added)
+
+    third = merge_into(table, keyed(frame(spark, (21, "a", 3)), *KEYS))
+    assert rows_of(third.read(third.new_folders())) == Counter([(21, None, 1), (21, "a", 3)])
+    assert rows_of(third.read()) == merged_by_hand(stored + added, [(21, "a", 3)], False)

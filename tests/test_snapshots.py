@@ -74,6 +74,33 @@ def test_the_catalog_name_follows_every_version(spark, tmp_path):
     assert spark.catalog.getTable("default.numbers").tableType == "EXTERNAL"
 
 
+@pytest.mark.parametrize("grows", [False, True], ids=["table", "view"])
+def test_the_catalog_name_is_readable_after_every_statement(spark, tmp_path, monkeypatch, grows):
+    table = SnapshotTable(spark, str(tmp_path), f"default.watched_{grows}", grows=grows)
+    table.overwrite(spark.range(1))
+    run, statements, seen = spark.sql, [], []
+
+    def run_and_read(statement):
+        result = run(statement)
+        statements.append(statement.split()[0])
+        seen.append(spark.table(table.name).count())
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_read)
+    table.append(spark.range(2))
+    table.append(spark.range(3))
+    table.overwrite(spark.range(4).selectExpr("id", "'new' AS note"))
+    assert set(statements) == {"ALTER"} and set(seen) == {3, 6, 4}
+    assert spark.table(table.name).columns == ["id", "note"]
+
+
+def test_the_name_of_another_loader_is_not_taken_without_adoption(spark, tmp_path):
+    spark.range(2).write.saveAsTable("default.theirs", path=str(tmp_path / "theirs"))
+    with pytest.raises(ValueError, match="another loader"):
+        SnapshotTable(spark, str(tmp_path / "ours"), "default.theirs").overwrite(spark.range(1))
+    assert ids(spark.table("default.theirs")) == [0, 1]
+
+
 def test_a_managed_table_is_not_taken_over(spark, tmp_path):
     spark.range(2).write.saveAsTable("default.owned")
     with pytest.raises(ValueError, match="managed"):
