@@ -72,11 +72,10 @@ class CategorySummary:
     table: SnapshotTable
 
     def fold_in(self, silver: DataFrame) -> None:
-        """Add the deliveries of ``silver`` that come after the last one folded in."""
+        """Add the deliveries of ``silver`` that aren't folded in yet. Any order will do."""
         base = self.table.current()
-        last_load = base.notes["last_load_no"] if base else None
-        if last_load is not None:
-            silver = silver.where(F.col("load_no") > last_load)
+        folded = base.notes["deliveries"] if base else []
+        silver = silver.where(~F.col("load_no").isin(folded))
 
         group = [*MONTH, "model_category"]
         is_priced = F.isnotnull("revenue") & F.isnotnull("units_sold")
@@ -87,18 +86,15 @@ class CategorySummary:
             "priced_revenue": F.when(is_priced, F.col("revenue")),
             "priced_units": F.when(is_priced, F.col("units_sold")),
         }
-        added = silver.groupBy(*group).agg(
-            *(F.sum(amount).alias(name) for name, amount in amounts.items()),
-            F.max("load_no").alias("load_no"),
+        added = silver.groupBy(*group, "load_no").agg(
+            *(F.sum(amount).alias(name) for name, amount in amounts.items())
         )
-        added, found = checkpoint_with(added, load_no=F.max("load_no"))
-        totals = added.drop("load_no")
-        if base:
-            if found["load_no"] is None:
-                return
-            both = base.read().unionByName(totals)
-            totals = both.groupBy(*group).agg(*(F.sum(name).alias(name) for name in amounts))
-        self.table.publish(totals, base, last_load_no=found["load_no"])
+        added, found = checkpoint_with(added, deliveries=F.collect_set("load_no"))
+        if base and not found["deliveries"]:
+            return
+        parts = base.read().unionByName(added.drop("load_no")) if base else added
+        totals = parts.groupBy(*group).agg(*(F.sum(name).alias(name) for name in amounts))
+        self.table.publish(totals, base, deliveries=sorted([*folded, *found["deliveries"]]))
 
     def read(self) -> DataFrame:
         price = F.try_divide("priced_revenue", "priced_units")

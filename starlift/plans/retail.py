@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from starlift.model import Dimension
 from starlift.operators.dimension import keys_by_id, load_dimension
-from starlift.operators.lookup import keyed, lookup
+from starlift.operators.lookup import keyed, lookup, matching
 from starlift.operators.merge import merge_into
 from starlift.operators.records import RECORD_ORDER, data_lines, newest_records, retail_records
-from starlift.operators.watermark import greatest_value
 from starlift.plans.star import StarVersion
 from starlift.session import run_together
 from starlift.sources.outputs import read_json_rejects, write_json_outputs
@@ -38,17 +37,24 @@ class CurrentOrders:
         by_id = f"order_id div {self.orders_per_section}"
         return SnapshotTable(self.spark, f"{self.folder}/orders", section_by=by_id)
 
+    @property
+    def _merged_files(self) -> SnapshotTable:
+        """The names of the merged files. The orders note which version of this list is theirs."""
+        return SnapshotTable(self.spark, f"{self.folder}/merged_files")
+
     def upsert(self, export_lines: DataFrame) -> None:
-        """Merge the order files that are newer than the last one merged, so a repeat does nothing.
+        """Merge the order files that aren't merged yet. Their order of arrival doesn't matter.
 
         Records that don't fit the schema or have no id go to the quarantine.
         """
         lines, stored = data_lines(export_lines, "orders"), self.table.current()
+        names = lines.select("file_name").distinct()
         if stored:
-            lines = lines.where(F.col("file_name") > stored.notes["last_file"])
-        last_file = greatest_value(lines, "file_name")
-        if last_file is None and stored:
-            return
+            merged = self._merged_files.at(stored.notes["merged_files"]).read()
+            new = keyed(names.subtract(merged), "file_name")
+            if not new.size:
+                return
+            lines, names = matching(lines, new), merged.union(new.rows)
 
         reason = F.coalesce("reason", F.when(F.isnull("order_id"), "missing_id"))
         records = retail_records(lines, "orders").withColumn("reason", reason)
@@ -60,19 +66,22 @@ class CurrentOrders:
             .agg(F.max(state).alias("state"), F.count("*").alias("record_count"))
             .select("order_id", "state.*", "record_count")
         )
-        source, _ = run_together(
+        source, files, _ = run_together(
             self.spark,
             lambda: keyed(newest, "order_id", null_safe=True),
+            lambda: self._merged_files.overwrite(names),
             lambda: write_json_outputs(rejected, F.lit(None), f"{self.folder}/quarantine"),
         )
-        merge_into(self.table, source, _replace_and_count, last_file=last_file or "")
+        merge_into(self.table, source, _newer_with_count, merged_files=files.version)
 
     def read_quarantine(self) -> DataFrame:
         return read_json_rejects(self.spark, f"{self.folder}/quarantine")
 
 
-def _replace_and_count(stored: Column, incoming: Column) -> Column:
-    return incoming.withField("record_count", stored["record_count"] + incoming["record_count"])
+def _newer_with_count(stored: Column, incoming: Column) -> Column:
+    """Both begin with their file name and line number, so the greater one is the newer."""
+    count = stored["record_count"] + incoming["record_count"]
+    return F.greatest(stored, incoming).withField("record_count", count)
 
 
 def load_order_item_star(export_lines: DataFrame, folder: str) -> StarVersion:

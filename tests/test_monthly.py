@@ -36,3 +36,10 @@ def test_a_delivery_is_folded_into_the_summary_once(spark, tmp_path):
     for rows in (first, first + second, second):
         summary.fold_in(to_silver(sales(spark, *rows)))
     assert rows_of(summary.read()) == Counter([(2024, 1, "Orb", 3, 700, 4, 150.0)])
+
+
+def test_a_delivery_that_comes_out_of_order_is_folded_in_too(spark, tmp_path):
+    summary = CategorySummary(SnapshotTable(spark, str(tmp_path)))
+    for load_no in (3, 1, 2, 1):
+        summary.fold_in(to_silver(sales(spark, sale(revenue=10**load_no, load_no=load_no))))
+    assert rows_of(summary.read(), "row_count", "revenue") == Counter([(3, 1110)])
