@@ -8,7 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType, LongType, StringType
+from pyspark.sql.types import (
+    DataType,
+    FractionalType,
+    IntegralType,
+    LongType,
+    StringType,
+    TimestampNTZType,
+)
 
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -25,6 +32,8 @@ def parse_as(text: Column, data_type: DataType) -> Column:
         return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
     if isinstance(data_type, FractionalType):
         return F.when(is_number(text), text.try_cast(data_type))
+    if isinstance(data_type, TimestampNTZType):
+        return F.when(text.rlike(_TIMESTAMP), text.try_cast(data_type))
     return text.try_cast(data_type)
 
 

@@ -52,13 +52,13 @@ def typed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     split = split_records(lines, len(schema))
     reason = F.coalesce("reason", F.when(F.isnotnull("misfit"), "bad_type"))
     typed = with_typed_columns(split, schema, range(len(schema)), EXPORT)
-    return typed.withColumn("reason", reason).drop("fields", "misfit")
+    return typed.withColumn("reason", reason).drop("misfit")
 
 
 def retail_records(export_lines: DataFrame, dataset: str) -> DataFrame:
     """The typed records of one retail dataset."""
     lines = data_lines(export_lines, dataset)
-    return typed_lines(lines, RETAIL_SCHEMAS[dataset]).where("is_record")
+    return typed_lines(lines, RETAIL_SCHEMAS[dataset]).where("is_record").drop("fields")
 
 
 def newest_records(export_lines: DataFrame, dataset: str, *columns: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 An export folder holds the catalog and one folder of ``part-*`` files for each dataset. The output
 of a file is ``<target>/dataset=<dataset>/outcome=accepted/file_name=<file>/``, so a large file is
-written by many tasks; its pieces, in name order, hold the records in the order of the input. Null
+written by many tasks. Its pieces hold the records in the order of the input when they are sorted by
+the length of their names and then by name, so that ``part-100000`` follows ``part-99999``. Null
 fields are written out.
 """
 
@@ -10,14 +11,17 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlift.functions.delimited import EXPORT
 from starlift.model import DATA_FILE_PREFIX
 from starlift.operators.lookup import keyed, lookup
+from starlift.operators.multiline import whole_records
 from starlift.operators.records import (
     FILE,
     data_lines,
@@ -26,11 +30,11 @@ from starlift.operators.records import (
     with_value_counts,
 )
 from starlift.plans.typed_conversion import TypedConversion
-from starlift.session import local_frame, map_together
+from starlift.session import local_frame, map_together, stage, staged
 from starlift.sources import filesystem
 from starlift.sources.catalog import Catalog
-from starlift.sources.lines import TextFile, in_file_order, list_files, scan_lines
-from starlift.sources.outputs import ACCEPTED, REJECTED, write_json_outputs
+from starlift.sources.lines import TextFile, in_file_order, list_files, numbered_lines, scan_lines
+from starlift.sources.outputs import ACCEPTED, REJECTED, output_names, write_json_outputs
 from starlift.sources.partitions import partition_folder, partition_value
 
 log = logging.getLogger(__name__)
@@ -57,7 +61,7 @@ def report_frame(spark: SparkSession, reports: Sequence[DatasetReport]) -> DataF
 
 def data_files(spark: SparkSession, source: str, dataset: str) -> list[TextFile]:
     """The data files of a dataset in an export folder; none if it has no folder."""
-    for entry in filesystem.list_folder(spark, source):
+    for entry in filesystem.list_input(spark, source):
         if entry.is_folder and partition_value(entry.name, "dataset") == dataset:
             return list_files(spark, entry.path, DATA_FILE_PREFIX)
     return []
@@ -69,6 +73,8 @@ def convert_datasets(
     target: str,
     datasets: Sequence[str] | str | None = None,
     declared_types: bool = False,
+    type_corrections: Mapping[str, Mapping[str, str]] | None = None,
+    multiline: bool = False,
 ) -> list[DatasetReport]:
     """Convert datasets side by side. One that fails is reported and doesn't affect the others.
 
@@ -76,14 +82,17 @@ def convert_datasets(
 
     Types are inferred for each file, and a dataset is checked before anything of it is written.
     With ``declared_types`` they come from the catalog instead: records that don't fit go to a
-    quarantine, and files that an earlier such run has finished are skipped.
+    quarantine, and files that an earlier such run has finished are skipped. ``type_corrections``
+    replace wrong declarations, as ``{dataset: {column: type}}``.
+
+    With ``multiline``, a quoted field may hold line ends. That costs two more shuffles.
     """
     if not source or not target:
         raise ValueError("both a source and a target folder are required")
     if filesystem.qualified(spark, source) == filesystem.qualified(spark, target):
         raise ValueError("the target folder must differ from the source folder")
     names = _dataset_names(datasets)
-    catalog = Catalog.read(spark, source)
+    catalog = Catalog.read(spark, source).with_types(type_corrections or {})
     convert_files = _with_declared_types if declared_types else _with_inferred_types
 
     def convert(dataset: str) -> DatasetReport:
@@ -91,7 +100,7 @@ def convert_datasets(
             if dataset not in catalog.datasets:
                 report = DatasetReport(dataset, "unknown_dataset")
             elif files := data_files(spark, source, dataset):
-                report = convert_files(spark, catalog, dataset, files, target)
+                report = convert_files(spark, catalog.only(dataset), files, target, multiline)
             else:
                 report = DatasetReport(dataset, "no_files")
         except Exception as error:
@@ -111,9 +120,11 @@ def _dataset_names(datasets: Sequence[str] | str | None) -> list[str]:
 
 
 def _with_declared_types(
-    spark: SparkSession, catalog: Catalog, dataset: str, files: list[TextFile], target: str
+    spark: SparkSession, columns: Catalog, files: list[TextFile], target: str, multiline: bool
 ) -> DatasetReport:
-    conversion = TypedConversion(spark, dataset, catalog.schema(dataset), target)
+    (dataset,) = columns.datasets
+    schema = columns.schema(dataset)
+    conversion = TypedConversion(spark, dataset, schema, target, multiline=multiline)
     conversion.resume(files)
     converted, rejected = map(conversion.count_records, (ACCEPTED, REJECTED))
     detail = f"{rejected} records are in the quarantine" if rejected else None
@@ -121,12 +132,24 @@ def _with_declared_types(
 
 
 def _with_inferred_types(
-    spark: SparkSession, catalog: Catalog, dataset: str, files: list[TextFile], target: str
+    spark: SparkSession, columns: Catalog, files: list[TextFile], target: str, multiline: bool
 ) -> DatasetReport:
+    if not multiline:
+        return _infer_and_write(partial(scan_lines, spark, files), columns, files, target)
+    with numbered_lines(spark, files) as lines, staged(whole_records(lines, EXPORT)) as records:
+        return _infer_and_write(
+            lambda in_order: in_file_order(records) if in_order else records, columns, files, target
+        )
+
+
+def _infer_and_write(
+    read: Callable[[bool], DataFrame], columns: Catalog, files: list[TextFile], target: str
+) -> DatasetReport:
+    (dataset,) = columns.datasets
+
     def lines(in_order: bool) -> DataFrame:
-        return scan_lines(spark, files, in_order).withColumn("dataset", F.lit(dataset))
+        return read(in_order).withColumn("dataset", F.lit(dataset))
 
-    columns = catalog.only(dataset)
     profile = keyed(profile_files(lines(in_order=False), columns), *FILE)
     damaged = F.when(F.col("too_wide") > 0, F.col("file_name"))
     records, too_wide, example = profile.rows.agg(
@@ -156,19 +179,20 @@ def convert_lines(export_lines: DataFrame, catalog: Catalog, target: str) -> Dat
     if too_wide := profile.rows.agg(F.sum("too_wide")).first()[0]:
         log.warning("setting aside %d records with too many fields below %s", too_wide, target)
     typed = lookup(lines, profile).select(*lines.columns, "numeric")
-    in_order = json_lines(in_file_order(typed, FILE), catalog)
-    write_json_outputs(in_order, F.col("json_text"), target, by=["dataset"])
-    converted = json_lines(typed, catalog).where("is_record AND reason IS NULL")
-    return with_value_counts(converted, catalog)
+    converted = with_value_counts(json_lines(typed, catalog), catalog).drop("fields", "numeric")
+    raw = F.when(F.isnotnull("reason"), F.col("line_text"))
+    converted = stage(converted.withColumn("line_text", raw))
+    write_json_outputs(in_file_order(converted, FILE), F.col("json_text"), target, by=["dataset"])
+    return converted.where("is_record AND reason IS NULL").drop("line_text", "is_record", "reason")
 
 
 def count_output(spark: SparkSession, target: str) -> DataFrame:
     """Read a conversion's output back: ``records_out`` and ``null_values`` of each file."""
     schema = "dataset string, outcome string, file_name string, value string"
     outputs = [
-        (partition_value(entry.name, "dataset"), ACCEPTED, file.name, None)
+        (partition_value(entry.name, "dataset"), ACCEPTED, name, None)
         for entry in filesystem.list_folder(spark, target)
-        for file in list_files(spark, partition_folder(entry.path, outcome=ACCEPTED))
+        for name in output_names(spark, partition_folder(entry.path, outcome=ACCEPTED))
     ]
     lines = local_frame(spark, outputs, schema)
     if outputs:

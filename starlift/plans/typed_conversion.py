@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, FloatType, LongType, StructField, StructType
 
+from starlift.functions.conditions import any_of
+from starlift.functions.delimited import EXPORT
+from starlift.functions.values import json_number
+from starlift.operators.multiline import whole_records
 from starlift.operators.records import typed_lines
 from starlift.sources.journal import Journal
 from starlift.sources.lines import (
@@ -21,13 +27,16 @@ from starlift.sources.lines import (
 from starlift.sources.outputs import ACCEPTED, read_json_rejects, read_outputs, write_json_outputs
 from starlift.sources.partitions import partition_folder
 
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+
 
 @dataclass(frozen=True)
 class TypedConversion:
     """Gives all files of a dataset the types of ``schema``, in the layout of ``plans.convert``.
 
     Each record goes either to the output or, with its raw line and the reason, to the quarantine.
-    With ``numbered``, the records in both also say from which ``line_no`` they came.
+    With ``numbered``, the records in both also say from which ``line_no`` they came. With
+    ``multiline``, a quoted field may hold line ends.
     """
 
     spark: SparkSession
@@ -35,6 +44,7 @@ class TypedConversion:
     schema: StructType
     target: str
     numbered: bool = False
+    multiline: bool = False
 
     @property
     def folder(self) -> str:
@@ -49,15 +59,30 @@ class TypedConversion:
         # Fields get their names last, so that one called "reason" can't be taken for a rejection.
         by_place = {f"field_{place}": column for place, column in enumerate(self.schema)}
         unnamed = StructType([StructField(place, c.dataType) for place, c in by_place.items()])
-        values = [F.col(place).alias(column.name) for place, column in by_place.items()]
-        json_text = F.to_json(F.struct(*self._origin.names, *values), {"ignoreNullFields": "false"})
-        write_json_outputs(typed_lines(lines, unnamed), json_text, self.folder)
+        write_json_outputs(typed_lines(lines, unnamed), self._json_text(by_place), self.folder)
+
+    def _json_text(self, by_place: dict[str, StructField]) -> Column:
+        """Spark writes a number beyond its type as "Infinity", so such a record is spelt out."""
+        values = [F.col(name) for name in self._origin.names]
+        members, overflows = list(map(_json_member, values)), []
+        for index, (place, column) in enumerate(by_place.items()):
+            values.append(F.col(place).alias(column.name))
+            members.append(_json_member(values[-1]))
+            if isinstance(column.dataType, (DoubleType, FloatType)):
+                overflows.append(F.abs(place) == float("inf"))
+                key = F.lit(f"{json.dumps(column.name, ensure_ascii=False)}:")
+                spelt = F.concat(key, json_number(F.get("fields", index)))
+                members[-1] = F.when(overflows[-1], spelt).otherwise(members[-1])
+        by_hand = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+        usual = F.to_json(F.struct(*values), _JSON_OPTIONS)
+        return F.when(any_of(overflows), by_hand).otherwise(usual) if overflows else usual
 
     def convert_files(self, files: Sequence[TextFile]) -> None:
         """Convert files from one folder, keeping the order of their records."""
-        if self.numbered:
+        if self.numbered or self.multiline:
             with numbered_lines(self.spark, files) as lines:
-                self.convert_lines(in_file_order(lines))
+                records = whole_records(lines, EXPORT) if self.multiline else lines
+                self.convert_lines(in_file_order(records))
         else:
             self.convert_lines(scan_lines(self.spark, files, in_order=True))
 
@@ -65,9 +90,12 @@ class TypedConversion:
         """Convert those of ``files`` that no earlier call has finished, and return them.
 
         Files count as finished only after their step is fully written, so whatever a stopped run
-        left half done is converted again and replaced. So is a file that has changed.
+        left half done is converted again and replaced. So is a file that has changed, and so are
+        all files if the schema has.
         """
-        finished = FinishedFiles(Journal(self.spark, f"{self.folder}/_finished"))
+        layout = json.dumps([self.schema.jsonValue(), self.numbered, self.multiline])
+        settings = (hashlib.sha256(layout.encode()).hexdigest()[:16],)
+        finished = FinishedFiles(Journal(self.spark, f"{self.folder}/_finished"), settings)
         pending = finished.pending(files)
         for start in range(0, len(pending), files_per_step):
             chosen = pending[start : start + files_per_step]
@@ -87,3 +115,8 @@ class TypedConversion:
 
     def read_quarantine(self) -> DataFrame:
         return read_json_rejects(self.spark, self.folder)
+
+
+def _json_member(value: Column) -> Column:
+    """``"name":value``, cut out of an object that holds nothing else."""
+    return F.regexp_extract(F.to_json(F.struct(value), _JSON_OPTIONS), r"(?s)\{(.*)\}", 1)

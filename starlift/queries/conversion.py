@@ -20,6 +20,9 @@ from starlift.session import scratch_folder
 
 SELECTED_DATASETS = '["orders", "refunds", "products", "shipments"]'
 
+# The retail catalog declares this column of customer ids a timestamp.
+TYPE_CORRECTIONS = {"orders": {"order_customer_id": "integer"}}
+
 
 def retail_conversion(spark: SparkSession, dataset: str, numbered: bool = False) -> TypedConversion:
     """A conversion of one retail dataset, with its fixed schema, into a new folder."""
@@ -29,7 +32,7 @@ def retail_conversion(spark: SparkSession, dataset: str, numbered: bool = False)
 
 def _convert_and_count(spark: SparkSession, data_dir: str, declared_types: bool) -> DataFrame:
     source, target = restore_exports(spark, data_dir), scratch_folder(spark, "json")
-    reports = convert_datasets(spark, source, target, declared_types=declared_types)
+    reports = convert_datasets(spark, source, target, None, declared_types, TYPE_CORRECTIONS)
     counts = ["records_out", "null_values"]
     totals = [F.sum(name).alias(name) for name in counts]
     output = count_output(spark, target).groupBy("dataset").agg(*totals)

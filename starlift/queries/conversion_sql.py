@@ -4,9 +4,8 @@ from starlift.model import RETAIL_SCHEMAS
 from starlift.queries.fragments_sql import (
     CATALOG_VALUES,
     EXPORT_RECORDS,
-    as_integer,
+    IS_MISFIT,
     converted_records,
-    is_number,
     typed_records,
 )
 
@@ -31,11 +30,16 @@ FROM datasets d
 
 DATASET_STATUS_WITH_DECLARED_TYPES = f"""
 WITH {_DATASETS},
+corrected AS (
+    SELECT * REPLACE (
+        if((dataset, column_name) = ('orders', 'order_customer_id'), 'integer', data_type)
+        AS data_type)
+    FROM cells JOIN (SELECT dataset, column_position, column_name FROM catalog)
+        USING (dataset, column_position)
+),
 fitting AS (
-    SELECT dataset, count(*) - count(value) AS nulls FROM cells
-    GROUP BY dataset, file_name, line_no
-    HAVING count(value) FILTER (data_type = 'integer' AND {as_integer("value")} IS NULL
-                                OR data_type = 'float' AND NOT {is_number("value")}) = 0
+    SELECT dataset, count(*) - count(value) AS nulls FROM corrected
+    GROUP BY dataset, file_name, line_no HAVING count(value) FILTER ({IS_MISFIT}) = 0
 )
 SELECT dataset, if(status = 'malformed', 'converted', status) AS status, files_in, records_in,
        count(nulls) AS records_out, coalesce(sum(nulls), 0)::BIGINT AS null_values

@@ -4,6 +4,7 @@ from starlift.model import RETAIL_SCHEMAS
 from starlift.queries.fragments_sql import (
     CATALOG_VALUES,
     EXPORT_RECORDS,
+    IS_MISFIT,
     as_integer,
     is_number,
     typed_records,
@@ -54,12 +55,7 @@ GROUP BY ALL
 TYPE_MISFITS = f"""
 WITH {CATALOG_VALUES},
 judged AS (
-    SELECT dataset, column_position, file_name, value, CASE data_type
-        WHEN 'integer' THEN {as_integer("value")} IS NULL
-        WHEN 'float' THEN NOT {is_number("value")}
-        WHEN 'timestamp' THEN value < '0001' OR length(value) <> 19
-            OR try_strptime(value, '%Y-%m-%d %H:%M:%S')::VARCHAR IS DISTINCT FROM value
-        ELSE false END AS misfit
+    SELECT dataset, column_position, file_name, value, {IS_MISFIT} AS misfit
     FROM cells WHERE value IS NOT NULL
 )
 SELECT dataset, column_position, column_name, data_type, count(value) AS value_count,

@@ -54,6 +54,13 @@ def is_number(text: str) -> str:
     return rf"regexp_full_match({text}, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')"
 
 
+IS_MISFIT = f"""CASE data_type
+    WHEN 'integer' THEN {as_integer("value")} IS NULL
+    WHEN 'float' THEN NOT {is_number("value")}
+    WHEN 'timestamp' THEN value < '0001' OR length(value) <> 19
+        OR try_strptime(value, '%Y-%m-%d %H:%M:%S')::VARCHAR IS DISTINCT FROM value
+    ELSE false END"""
+
 _BODY = r"regexp_replace(line_text, '\r$', '')"
 
 EXPORT_RECORDS = rf"""

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from starlift.model import DOUBLE, LONG, TEXT
 from starlift.session import local_frame
@@ -16,11 +17,11 @@ from starlift.sources import filesystem
 
 CATALOG_FILE = "schemas.json"
 
-# The catalog is configuration and is built into query plans, so its size has to be bounded.
-MAX_CATALOG_COLUMNS = 100_000
+# A dataset's columns are built into one query plan. The number of datasets has no limit.
+MAX_DATASET_COLUMNS = 10_000
 
-# The declared types that JSON tells from text. All others, 'timestamp' too, are read as text.
-_NUMERIC_TYPES = {"integer": LONG, "float": DOUBLE}
+# The declared types that values are checked against. All others are read as text.
+_CHECKED_TYPES = {"integer": LONG, "float": DOUBLE, "timestamp": TimestampNTZType()}
 
 
 class CatalogColumn(NamedTuple):
@@ -35,10 +36,6 @@ class Catalog:
 
     datasets: dict[str, list[CatalogColumn]]
 
-    def __post_init__(self) -> None:
-        if sum(map(len, self.datasets.values())) > MAX_CATALOG_COLUMNS:
-            raise ValueError(f"a catalog may have at most {MAX_CATALOG_COLUMNS} columns")
-
     @classmethod
     def from_document(
         cls, document: dict[str, list[dict]], order_by: str = "column_position"
@@ -58,7 +55,7 @@ class Catalog:
     def from_table(cls, table: DataFrame) -> Catalog:
         """From a table with ``dataset`` and one row for each column."""
         document: dict[str, list[dict]] = {}
-        for row in table.take(MAX_CATALOG_COLUMNS + 1):
+        for row in table.collect():
             document.setdefault(row.dataset, []).append(row.asDict())
         return cls.from_document(dict(sorted(document.items())))
 
@@ -76,13 +73,25 @@ class Catalog:
         filesystem.create_text(spark, f"{folder}/{CATALOG_FILE}", json.dumps(document, indent=2))
 
     def only(self, dataset: str) -> Catalog:
+        """One dataset's part of the catalog. A dataset that is too wide to convert is refused."""
+        if len(self.datasets[dataset]) > MAX_DATASET_COLUMNS:
+            raise ValueError(f"{dataset} has more than {MAX_DATASET_COLUMNS} columns")
         return Catalog({dataset: self.datasets[dataset]})
 
+    def with_types(self, corrections: Mapping[str, Mapping[str, str]]) -> Catalog:
+        """The catalog with wrong declarations replaced, given as ``{dataset: {column: type}}``."""
+
+        def corrected(dataset: str) -> list[CatalogColumn]:
+            types, columns = corrections.get(dataset, {}), self.datasets[dataset]
+            return [c._replace(data_type=types.get(c.column_name, c.data_type)) for c in columns]
+
+        return Catalog({dataset: corrected(dataset) for dataset in self.datasets})
+
     def schema(self, dataset: str) -> StructType:
         """A dataset's columns with their declared types."""
         columns = self.datasets[dataset]
         return StructType(
-            [StructField(c.column_name, _NUMERIC_TYPES.get(c.data_type, TEXT)) for c in columns]
+            [StructField(c.column_name, _CHECKED_TYPES.get(c.data_type, TEXT)) for c in columns]
         )
 
     @property

@@ -7,6 +7,7 @@ outputs, which is what makes the jobs that write them safe to repeat.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from starlift.session import local_frame, observe
 from starlift.sources import filesystem
 from starlift.sources.lines import order_column
-from starlift.sources.partitions import partition_folder
+from starlift.sources.partitions import partition_folder, partition_value
 
 ACCEPTED, REJECTED = "accepted", "rejected"
 
@@ -44,19 +45,37 @@ def write_outputs(
     writer.save(folder, format=file_format, mode="overwrite", partitionBy=layout)
 
     nothing = local_frame(lines.sparkSession, [], rows.drop(*layout, "_order").schema)
-    written = set(map(tuple, seen.get["folders"]))
-    possible = {(*top, kind, file) for *top, _, file in written for kind in (ACCEPTED, REJECTED)}
-    for names in possible - written:
-        place = dict(zip(layout, names, strict=True))
-        _leave_empty(nothing, partition_folder(folder, **place), file_format, place["outcome"])
-
-
-def _leave_empty(nothing: DataFrame, output: str, file_format: str, outcome: str) -> None:
-    """A file had no such records: it keeps none from an earlier run, but still gets its output."""
-    if filesystem.list_folder(nothing.sparkSession, output):
-        nothing.write.save(output, format=file_format, mode="overwrite")
-    elif outcome == ACCEPTED:
-        filesystem.make_folder(nothing.sparkSession, output)
+    written, unused = set(map(tuple, seen.get["folders"])), defaultdict(set)
+    for *top, _, file in written:
+        for kind in (ACCEPTED, REJECTED):
+            if (*top, kind, file) not in written:
+                unused[(*top, kind)].add(file)
+    for names, files in unused.items():
+        parent = partition_folder(folder, **dict(zip(layout, names, strict=False)))
+        _leave_empty(nothing, parent, files, file_format, make_missing=names[-1] == ACCEPTED)
+
+
+def _leave_empty(
+    nothing: DataFrame, parent: str, files: set[str], file_format: str, make_missing: bool
+) -> None:
+    """These files had no records of an outcome, so they keep none from an earlier run.
+
+    One listing finds the few that have such an output. A clean file costs no call of its own.
+    """
+    spark = nothing.sparkSession
+    present = set(output_names(spark, parent))
+    for output in (partition_folder(parent, file_name=name) for name in files & present):
+        if any(piece.size for piece in filesystem.list_folder(spark, output)):
+            nothing.write.save(output, format=file_format, mode="overwrite")
+    if make_missing:
+        for name in files - present:
+            filesystem.make_folder(spark, partition_folder(parent, file_name=name))
+
+
+def output_names(spark: SparkSession, outcome_folder: str) -> list[str]:
+    """The names of the files that have an output in the folder of one outcome."""
+    entries = filesystem.list_folder(spark, outcome_folder)
+    return [partition_value(entry.name, "file_name") for entry in entries]
 
 
 def read_outputs(

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import random
 import re
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -10,12 +11,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
-from starlift.functions.delimited import EXPORT_NULL_MARKERS
+from starlift.functions.delimited import EXPORT, EXPORT_NULL_MARKERS
 from starlift.model import RETAIL_SCHEMAS
-from starlift.plans.convert import convert_datasets, convert_lines
+from starlift.operators.multiline import whole_records
+from starlift.plans.convert import convert_datasets, convert_lines, count_output
 from starlift.plans.typed_conversion import TypedConversion
 from starlift.queries.conversion import convert_files_to_json
 from starlift.queries.inputs import export_catalog, export_lines
+from starlift.session import local_frame
+from starlift.sources import filesystem
 from starlift.sources.catalog import Catalog
 from starlift.sources.lines import list_files
 from starlift.sources.partitions import partition_folder
@@ -186,3 +190,74 @@ def test_a_resumed_conversion_skips_finished_files_and_replaces_the_rest(spark,
     )
     assert rows_of(conversion.read_quarantine()) == Counter([("part-1", 2, "bad_type", "x,Lost")])
     assert output_lines(tmp_path / "out", "departments", "part-1")[1].endswith('_name":null}')
+
+
+def test_declared_types_are_checked_and_a_changed_catalog_converts_again(spark, tmp_path):
+    kinds = {"at": "timestamp", "size": "float", "code": "string"}
+    columns = [
+        {"column_name": name, "data_type": kind, "column_position": place}
+        for place, (name, kind) in enumerate(kinds.items())
+    ]
+    lines = "2024-02-29 23:59:59,-1e999,007\ngarbage,1,1\n2023-02-29 00:00:00,1,1\n,2.5,8\n"
+    source, target = exports(tmp_path / "in", {"goods/part-0": lines}, columns), tmp_path / "out"
+
+    def converted(corrections):
+        (report,) = convert_datasets(spark, source, str(target), ["goods"], True, corrections)
+        assert report.detail == "2 records are in the quarantine"
+        return output_lines(target, "goods", "part-0")
+
+    assert converted(None) == [
+        '{"at":"2024-02-29 23:59:59","size":-1e999,"code":"007"}',
+        '{"at":null,"size":2.5,"code":"8"}',
+    ]
+    corrected = converted({"goods": {"code": "integer"}})
+    assert [json.loads(line)["code"] for line in corrected] == [7, 8]
+
+
+def test_listings_do_not_grow_with_the_number_of_clean_files(spark, tmp_path, monkeypatch):
+    listed, list_input = [], filesystem.list_input
+    monkeypatch.setattr(filesystem, "list_input", lambda *at: listed.append(at) or list_input(*at))
+
+    def listings(count):
+        listed.clear()
+        files = {f"goods/part-{n}": "1,a,1\n" for n in range(count)}
+        target = str(tmp_path / f"out{count}")
+        convert_datasets(spark, exports(tmp_path / f"in{count}", files), target, ["goods"])
+        assert count_output(spark, target).count() == count
+        return len(listed)
+
+    assert listings(2) == listings(30)
+
+
+def test_a_dataset_that_is_too_wide_fails_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starlift.sources.catalog.MAX_DATASET_COLUMNS", 2)
+    catalog = json.dumps({"wide": COLUMNS, "_narrow": COLUMNS[:2]})
+    files = {"schemas.json": catalog, "wide/part-0": "1\n", "_narrow/part-0": "1\n"}
+    reports = convert_datasets(spark, write_tree(tmp_path / "in", files), str(tmp_path / "out"))
+    assert [report[1:4] for report in reports] == [("failed", 0, 0), ("converted", 1, 1)]
+
+
+@pytest.mark.parametrize("lines_per_block", [1, 7, 10_000])
+def test_records_that_span_lines_are_joined_as_a_csv_reader_does(spark, lines_per_block):
+    chance = random.Random(3)
+    fields = ["", "plain", '3" pot', '"a,b"', '"x\n\n,y"', '"""\r\n"""', '"\n"', '"\n,""\n1,2\n"']
+    files = {
+        name: [",".join(chance.choices(fields, k=3)) for _ in range(60)] for name in ("one", "two")
+    }
+    rows = [
+        (name, n, line)
+        for name, records in files.items()
+        for n, line in enumerate("\n".join(records).split("\n"), 1)
+    ]
+    lines = local_frame(spark, rows, "file_name string, line_no bigint, line_text string")
+    joined = sorted(whole_records(lines, EXPORT, lines_per_block).collect())
+    assert [row.line_text for row in joined] == [*files["one"], *files["two"]]
+
+
+def test_a_multiline_export_keeps_its_line_ends_and_its_order(spark, tmp_path):
+    source = exports(tmp_path / "in", {"goods/part-0": '2,"a\r\n\r\nb",7\r\n\r\n1,"""\n",8\r\n'})
+    convert_datasets(spark, source, str(tmp_path / "out"), ["goods"], multiline=True)
+    assert list(map(json.loads, output_lines(tmp_path / "out", "goods", "part-0"))) == [
+        {"id": 2, "name": "a\r\n\r\nb", "code": 7},
+        {"id": 1, "name": '"\n', "code": 8},
+    ]
