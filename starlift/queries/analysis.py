@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starlift.model import DEALER, SALE_COLUMNS, SALE_IDS
@@ -25,7 +23,7 @@ from starlift.reports.demand import forecast_demand
 from starlift.reports.pricing import PriceModel, estimate_errors
 from starlift.session import run_together
 
-log = logging.getLogger(__name__)
+ERROR_VIEW = "revenue_estimate_errors"
 
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +46,11 @@ def source_drop_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the fact as loads after every delivery leave it, and reconcile it with the source."""
+    """Store the fact as loads after every delivery leave it, and reconcile it with the source."""
     source = source_sales(spark, data_dir)
     loaded = on_time_rows(source)
     dealers = load_dimension(scratch_table(spark, DEALER.table), loaded, DEALER)
-    fact = with_keys(loaded, {DEALER: dealers}).select("revenue", DEALER.key)
+    fact = written(with_keys(loaded, {DEALER: dealers}).select("revenue", DEALER.key), "fact")
     return quality.reconcile_by_dealer(source, fact, dealers.read())
 
 
@@ -106,11 +104,14 @@ def approx_extract_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn prices from the early deliveries, estimate the later sales, and log the errors."""
+    """Learn prices from the early deliveries, and estimate the revenue of the later sales.
+
+    The errors of the model and of its baseline are stored as the view ``revenue_estimate_errors``.
+    """
     silver = silver_sales(spark, data_dir)
     model = PriceModel.fit(delivered_by(silver))
     estimated = model.estimate(delivered_after(silver).where("units_sold > 0"))
-    log.info("median relative error: model %s, baseline %s", *estimate_errors(estimated).first())
+    written(estimate_errors(estimated), ERROR_VIEW).createOrReplaceTempView(ERROR_VIEW)
     return estimated.select(*SALE_IDS, "units_sold", "revenue", "estimated_revenue")
 
 

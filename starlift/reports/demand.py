@@ -18,6 +18,9 @@ _SHARE_DECAY = 0.97
 # Pulls the effect of a calendar month towards zero, as it is seen only two or three times.
 _SEASON_PENALTY = 0.25
 
+# Keeps a few months from setting the yearly growth. Against two years, it hardly counts.
+_TREND_PENALTY = 0.1
+
 
 def forecast_demand(
     silver: DataFrame, first_year: int, training_months: int, horizon: int = 6
@@ -70,11 +73,9 @@ def _extrapolate(history: np.ndarray, horizon: int) -> np.ndarray:
     Months without any demand are gaps in the data rather than a collapse, and are not fitted.
     """
     seen = np.flatnonzero(history)
-    if len(seen) <= 12:
-        return np.full(horizon, history[-12:].mean())
     index = np.arange(len(history) + horizon)
     design = np.column_stack([np.ones(len(index)), index / 12, np.eye(12)[index % 12]])
     known = design[seen]
-    penalty = np.diag([0.0, 0.0] + [_SEASON_PENALTY] * 12)
-    effects = np.linalg.solve(known.T @ known + penalty, known.T @ np.log(history[seen]))
+    penalty = np.diag([0.0, _TREND_PENALTY] + [_SEASON_PENALTY] * 12)
+    effects = np.linalg.pinv(known.T @ known + penalty) @ known.T @ np.log(history[seen])
     return np.exp(design[len(history) :] @ effects)

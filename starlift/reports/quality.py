@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starlift.functions.conditions import any_null, any_of, sum_if
 from starlift.functions.sales import calendar_date, has_proper_date_id
 from starlift.model import DEALER, SALE_IDS
+from starlift.operators.lookup import join_on
 from starlift.operators.watermark import is_late, is_on_time, with_delivery_marks
 
 
@@ -85,6 +86,7 @@ def merge_conflicts(source: DataFrame) -> DataFrame:
 def reconcile_by_dealer(source: DataFrame, fact: DataFrame, dealers: DataFrame) -> DataFrame:
     """Each dealer's rows and revenue in the source and in the fact, and what explains the gap.
 
+    A dealer that only the fact has is listed too. Facts whose key leads nowhere count as null.
     The fact is summed by key before it meets the dimension, so no join sees a hot dealer's rows.
     """
     revenue = F.coalesce("revenue", F.lit(0))
@@ -97,12 +99,14 @@ def reconcile_by_dealer(source: DataFrame, fact: DataFrame, dealers: DataFrame)
     )
     in_fact = (
         fact.groupBy(DEALER.key)
-        .agg(F.count("*").alias("fact_rows"), F.sum(revenue).alias("fact_revenue"))
-        .join(dealers.select(DEALER.key, F.col(DEALER.id).alias("member")), DEALER.key, "left")
+        .agg(F.count("*").alias("rows"), F.sum(revenue).alias("revenue"))
+        .join(dealers.select(DEALER.key, DEALER.id), DEALER.key, "left")
+        .groupBy(DEALER.id)
+        .agg(F.sum("rows").alias("fact_rows"), F.sum("revenue").alias("fact_revenue"))
     )
     return (
-        in_source.join(in_fact, F.col(DEALER.id).eqNullSafe(F.col("member")), "left")
-        .fillna(0, ["fact_rows", "fact_revenue"])
+        join_on(in_source, in_fact, [DEALER.id], "full", null_safe=True)
+        .fillna(0)
         .select(
             DEALER.id,
             "source_rows",

@@ -16,15 +16,15 @@ def drill_down(silver: DataFrame) -> DataFrame:
     """Subtotals at ``depth`` 0 (everything), 1 (dealer), 2 (and branch) and 3 (and model category).
 
     Rows are summed by model first, which turns the count of distinct models into a plain count.
-    A model has one category, so the two deepest levels can share those sums.
+    A model has one category, so the two deepest levels can share those sums. The other levels are
+    summed from them, and Spark reuses their shuffle, so the sales are read once.
     """
+    levels = ["dealer_id", "branch_id", "model_category"]
+    sums = [F.sum(name).alias(name) for name in ("row_count", "revenue", "units_sold")]
+    finest = silver.withColumn("row_count", F.lit(1)).groupBy(*levels, "model_id").agg(*sums)
 
     def by_model(*columns: str) -> DataFrame:
-        return silver.groupBy(*columns, "model_id").agg(
-            F.count("*").alias("row_count"),
-            F.sum("revenue").alias("revenue"),
-            F.sum("units_sold").alias("units_sold"),
-        )
+        return finest.groupBy(*columns, "model_id").agg(*sums)
 
     totals = [
         F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
@@ -32,9 +32,8 @@ def drill_down(silver: DataFrame) -> DataFrame:
         F.sum("units_sold").alias("units_sold"),
         F.count("model_id").alias("model_count"),
     ]
-    levels = ["dealer_id", "branch_id", "model_category"]
     depth = (len(levels) - F.grouping("model_category")).alias("depth")
-    deepest = by_model(*levels).groupingSets([levels[:2], levels], *levels).agg(depth, *totals)
+    deepest = finest.groupingSets([levels[:2], levels], *levels).agg(depth, *totals)
     dealers = by_model("dealer_id").groupBy("dealer_id").agg(F.lit(1).alias("depth"), *totals)
     everything = by_model().agg(F.lit(0).alias("depth"), *totals)
     return (

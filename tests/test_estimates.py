@@ -135,3 +135,22 @@ def test_the_forecast_follows_growth_and_ignores_the_held_out_months(spark):
     )
     assert with_them == pytest.approx(without_them)
     assert with_them == pytest.approx({n - 23: 10_000 * 1.02**n for n in range(30, 36)}, rel=0.01)
+
+
+@pytest.mark.parametrize("months", [1, 6, 12, 13])
+def test_a_short_history_is_fitted_like_a_long_one(spark, months):
+    history = [round(1000 * 1.03**n) for n in range(months)]
+    rows = (
+        sale(sale_year=2022 + n // 12, sale_month=n % 12 + 1, units_sold=units)
+        for n, units in enumerate(history)
+    )
+    (row,) = forecast_demand(to_silver(sales(spark, *rows)), 2022, months, horizon=1).collect()
+    assert 0.999 * sum(history) / months < row.forecast_units < 1000 * 1.03**months
+
+
+def test_the_errors_of_model_and_baseline_are_reported(spark, sample_tables):
+    rows = analysis.revenue_estimate_model(spark, sample_tables).where("revenue > 0").collect()
+    errors = sorted(abs(row.estimated_revenue - row.revenue) / row.revenue for row in rows)
+    (reported,) = spark.table(analysis.ERROR_VIEW).collect()
+    assert reported.model_error == pytest.approx(errors[len(errors) // 2], rel=0.03)
+    assert reported.model_error < reported.baseline_error < 1

@@ -10,7 +10,7 @@ from starlift.operators.dimension import current_members
 from starlift.operators.mapping import file_ledger, map_columns
 from starlift.operators.records import retail_records
 from starlift.operators.watermark import slice_between
-from starlift.queries import facts
+from starlift.queries import analysis, facts
 from starlift.queries.inputs import export_lines, feed_lines, silver_sales, source_sales
 from tests.support import final_plan, settings
 
@@ -56,3 +56,7 @@ def test_generated_parsers_are_short_enough_to_be_compiled(spark, sample_tables,
         parsed.explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
+def test_the_drill_down_reads_the_sales_once(spark, sample_tables):
+    assert final_plan(analysis.sales_rollup(spark, sample_tables)).count("FileScan") == 1
