@@ -11,12 +11,15 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from starlift.plans.compaction import TARGET_FILE_BYTES, retired_folders
 from starlift.plans.convert import convert_datasets
 from starlift.plans.ingest import SalesIntake, validate_files
-from starlift.plans.warehouse import Warehouse, run_scheduled_load
+from starlift.plans.warehouse import LAYERS, Warehouse, run_scheduled_load
 from starlift.reports.quality import mark_status
 from starlift.session import build_session
+from starlift.sources import filesystem
 from starlift.sources.database import ROW_ID, Database, DatabaseControlTable
+from starlift.sources.feeds import SALES_FEED, Feed
 from starlift.sources.sales import DatabaseSource, ParquetSource, SalesSource
 from starlift.streaming.files import ingest_as_landed
 
@@ -40,7 +43,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Ingest landed sales files, and load what is new in the source into the star."""
-    batch = run_scheduled_load(*_connect(spark, options), options.landing, options.files)
+    feed = _feed(spark, options)
+    batch = run_scheduled_load(*_connect(spark, options), options.landing, options.files, feed)
     _print([batch._asdict()])
     return 0
 
@@ -53,6 +57,21 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Take a wrong delivery back out of all layers. The source must have the column load_no."""
+    warehouse, source = _connect(spark, options)
+    changed = warehouse.withdraw(options.delivery, source.read())
+    _print([{"withdrawn": changed, "mark": warehouse.control.read()}])
+    return 0
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Rewrite all bronze batches but the newest into few files, arranged by date id."""
+    warehouse, _ = _connect(spark, options)
+    _print([warehouse.compact(options.file_bytes)._asdict()])
+    return 0
+
+
 def _status(spark: SparkSession, options: argparse.Namespace) -> int:
     """Report the mark and the backlog, without changing anything."""
     warehouse, source = _connect(spark, options)
@@ -62,21 +81,22 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check landed sales files without loading them, and exit with 1 if any would fail."""
-    ledger = validate_files(spark, options.landing, options.files)
+    ledger = validate_files(spark, options.landing, options.files, _feed(spark, options))
     _print(file.asDict() for file in ledger.orderBy("file_name").toLocalIterator())
     return int(not ledger.where("status <> 'ok'").isEmpty())
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
     """Take sales files as they land, each once: good records to a table, bad ones to quarantine."""
-    intake = SalesIntake(spark, options.target)
+    intake = SalesIntake(spark, options.target, _feed(spark, options))
     ingest_as_landed(intake, options.landing, interval=options.interval).awaitTermination()
     return 0
 
 
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> int:
-    """List the gold folders that recent versions don't use, for a retention job to remove."""
-    folders = Warehouse(spark, options.warehouse).star.superseded_folders(options.keep)
+    """List compacted bronze batches and old versions of gold, for a retention job to remove."""
+    warehouse = Warehouse(spark, options.warehouse, locations=_locations(options))
+    folders = retired_folders(warehouse.bronze) + warehouse.star.superseded_folders(options.keep)
     _print({"folder": folder} for folder in folders)
     return 0
 
@@ -84,17 +104,33 @@ def _superseded(spark: SparkSession, options: argparse.Namespace) -> int:
 def _convert(spark: SparkSession, options: argparse.Namespace) -> int:
     """Convert header-less CSV exports to JSON Lines."""
     reports = convert_datasets(
-        spark, options.source, options.target, options.datasets, options.declared_types
+        spark,
+        options.source,
+        options.target,
+        options.datasets,
+        options.declared_types,
+        options.type_corrections,
+        options.multiline,
     )
     _print(report._asdict() for report in reports)
     return int(options.strict and any(report.status != "converted" for report in reports))
 
 
+def _feed(spark: SparkSession, options: argparse.Namespace) -> Feed:
+    if options.feed is None:
+        return SALES_FEED
+    return Feed.from_document(json.loads(filesystem.read_text(spark, options.feed)))
+
+
+def _locations(options: argparse.Namespace) -> dict[str, str]:
+    return {layer: folder for layer in LAYERS if (folder := getattr(options, layer))}
+
+
 def _connect(spark: SparkSession, options: argparse.Namespace) -> tuple[Warehouse, SalesSource]:
     source, mark_store = ParquetSource(spark, options.source), None
     if options.jdbc_url:
         login = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
-        database = Database(spark, options.jdbc_url, login, options.connections)
+        database = Database(spark, options.jdbc_url, login, options.connections, options.collation)
         source = DatabaseSource(database, options.source, options.split_by)
         if options.control_table:
             mark_store = DatabaseControlTable(database, options.control_table)
@@ -107,6 +143,8 @@ def _connect(spark: SparkSession, options: argparse.Namespace) -> tuple[Warehous
         mark_store=mark_store,
         incremental=not options.rebuild,
         proper_dates_only=options.proper_dates_only,
+        merging=options.merge,
+        locations=_locations(options),
     )
     return warehouse, source
 
@@ -120,13 +158,23 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starlift")
     commands = parser.add_subparsers(required=True, metavar="command")
     parsers = {}
-    for run in (_load, _backfill, _status, _validate, _follow, _superseded, _convert):
+    warehouse_commands = (_load, _backfill, _withdraw, _compact, _status)
+    for run in (*warehouse_commands, _validate, _follow, _superseded, _convert):
         name = run.__name__.removeprefix("_")
         parsers[name] = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         parsers[name].set_defaults(run=run)
+        if run in warehouse_commands:
+            _add_warehouse_options(parsers[name])
+
+    for name in ("load", "validate", "follow"):
+        settings = "JSON file with the files' delimiter, quote, escape and column mapping"
+        parsers[name].add_argument("--feed", help=settings)
 
-    for name in ("load", "backfill", "status"):
-        _add_warehouse_options(parsers[name])
+    add = parsers["withdraw"].add_argument
+    add("--delivery", type=int, required=True, help="the load_no of the delivery")
+
+    add = parsers["compact"].add_argument
+    add("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="size to aim at for each file")
 
     add = parsers["load"].add_argument
     add("--landing", help="folder whose new sales CSV files are appended to the source first")
@@ -141,29 +189,41 @@ def _parser() -> argparse.ArgumentParser:
     add("--target", required=True, help="folder for the sales, the quarantine and the progress")
     add("--interval", help="keep running and look this often, such as '1 minute' (default: once)")
 
+    _add_location_options(parsers["superseded"])
     add = parsers["superseded"].add_argument
-    add("--warehouse", required=True, help="root folder of the warehouse")
     add("--keep", type=int, default=3, help="versions of the star that must stay readable")
 
     add = parsers["convert"].add_argument
     add("--source", required=True, help="folder with schemas.json and one folder for each dataset")
     add("--target", required=True, help="folder for the JSON Lines")
     add("--declared-types", action="store_true", help="use the catalog's types; quarantine misfits")
+    add("--type-corrections", type=json.loads, help="JSON: {dataset: {column: type}}")
+    add("--multiline", action="store_true", help="quoted fields may hold line ends")
     add("--strict", action="store_true", help="exit with 1 if any dataset was not converted")
     add("datasets", nargs="?", help="JSON list of dataset names (default: all in the catalog)")
     return parser
 
 
+def _add_location_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--warehouse", required=True, help="root folder of the warehouse")
+    for layer in LAYERS:
+        parser.add_argument(f"--{layer}", help=f"folder of {layer} (default: below the root)")
+
+
 def _add_warehouse_options(parser: argparse.ArgumentParser) -> None:
+    _add_location_options(parser)
     add = parser.add_argument
-    add("--warehouse", required=True, help="root folder of the warehouse")
     add("--source", required=True, help="the sales: a Parquet folder, or a table with --jdbc-url")
     add("--schema-prefix", help="register the tables in <prefix>silver and <prefix>gold")
-    add("--rebuild", action="store_true", help="rebuild silver and the fact from all of bronze")
     add("--proper-dates-only", action="store_true", help="keep misspelt date ids out of the mark")
 
+    add = parser.add_mutually_exclusive_group().add_argument
+    add("--rebuild", action="store_true", help="rebuild silver and the fact from all of bronze")
+    add("--merge", action="store_true", help="merge new sales into the fact on their four ids")
+
     add = parser.add_argument_group("a source in a database").add_argument
     add("--jdbc-url", help=f"the login is read from {' and '.join(_CREDENTIALS.values())}")
     add("--control-table", help="keep the mark in this table of the database")
     add("--split-by", default=ROW_ID, help="integer column by which readers share the source")
+    add("--collation", help="the database's binary collation, if its usual one ignores case")
     add("--connections", type=int, default=8, help="most tasks that use the database at a time")

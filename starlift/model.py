@@ -39,6 +39,9 @@ SALE_COLUMNS = tuple(SALE_SCHEMA.names)
 # A sale with the number of the delivery that appended it to the source.
 DELIVERED_SALE_SCHEMA = StructType([*SALE_SCHEMA, *_schema(load_no=INT)])
 
+# A delivered sale with the batch and the file in which bronze holds it.
+BRONZE_SCHEMA = StructType([*DELIVERED_SALE_SCHEMA, *_schema(batch=TEXT, file=TEXT)])
+
 SILVER_SCHEMA = StructType([*SALE_SCHEMA, *_schema(model_category=TEXT, rev_per_unit=DOUBLE)])
 
 # The header name under which a sales file holds each sale column.

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlift.model import Dimension
 from starlift.operators.keys import assign_keys, number_after
-from starlift.operators.lookup import Keyed, broadcast_limit, keyed
+from starlift.operators.lookup import Keyed, broadcast_limit, keyed, lookup
 from starlift.operators.merge import merge, merge_unique, take_greatest, take_incoming
 from starlift.operators.repeats import greatest_per_key
 from starlift.session import checkpoint_with
@@ -36,21 +38,46 @@ def load_dimension(
     ``rows`` are the whole history, their attributes always win. If they are only an increment, they
     win where they are newer, so that a late row never brings back an old name.
 
-    A table that was not created here may hold an id under several keys. All of them are updated.
+    A table that another loader has registered under the same name is adopted first. It may hold an
+    id under several keys; all of them are updated.
     """
     members, ids = current_members(rows, dimension), [dimension.id]
     update = take_greatest if dimension.recency and not whole_history else take_incoming
-    base = table.current()
+    base = table.current() or adopt_dimension(table, dimension)
     is_unique = base is None or base.is_unique_by(ids)
+    reserved = base.notes.get("reserved", 0) if base else 0
     if base is None:
         merged = members.withColumn(dimension.key, F.lit(None).cast("bigint"))
-    elif is_unique and (whole_history or base.size <= broadcast_limit(table.spark)):
-        merged = merge_unique(base.read(), members, ids, update)
     else:
-        # Measuring the members pays off here: if they are few, the stored table isn't shuffled.
-        merged = merge(base.read(), keyed(members, *ids), update, unique_target=is_unique)
-    numbered = assign_keys(merged, dimension.key, dimension.id)
-    return table.publish(numbered, base, unique_by=ids if is_unique else None)
+        stored = base.read()
+        if whole_history:
+            # A member that the history no longer mentions takes the next name that comes.
+            stored = stored.drop(*(f"last_{column}" for column in dimension.recency))
+        if is_unique and (whole_history or base.size <= broadcast_limit(table.spark)):
+            merged = merge_unique(stored, members, ids, update)
+        else:
+            # Measuring the members pays off here: if they are few, the stored table isn't shuffled.
+            merged = merge(stored, keyed(members, *ids), update, unique_target=is_unique)
+        merged = merged.select(*dict.fromkeys([*base.columns, *merged.columns]))
+    numbered = assign_keys(merged, dimension.key, dimension.id, reserved)
+    return table.publish(numbered, base, unique_by=ids if is_unique else None, reserved=reserved)
+
+
+def adopt_dimension(
+    table: SnapshotTable, dimension: Dimension, reserved: int = 0
+) -> Snapshot | None:
+    """Take over the members and keys that are registered under the table's name, if there are any.
+
+    Later members get keys above ``reserved``, up to which facts may hold keys that lead nowhere.
+    """
+    inherited = table.inherited()
+    if inherited is None:
+        return None
+    spelling = {name: name for name in (dimension.key, dimension.id, *dimension.attributes)}
+    members = inherited.withColumnsRenamed(spelling)
+    repeated = members.dropna(subset=dimension.id).groupBy(dimension.id).count().where("count > 1")
+    unique_by = [dimension.id] if repeated.isEmpty() else None
+    return table.adopt(members, unique_by=unique_by, reserved=reserved)
 
 
 def new_member_keys(stored: DataFrame, rows: DataFrame, dimension: Dimension) -> DataFrame:
@@ -86,3 +113,11 @@ def least_keys(stored: DataFrame, dimension: Dimension) -> Keyed:
     held = stored.where(F.isnotnull(dimension.id))
     least = held.groupBy(dimension.id).agg(F.min(dimension.key).alias(dimension.key))
     return keyed(least, dimension.id)
+
+
+def key_aliases(stored: DataFrame, dimension: Dimension) -> Keyed:
+    """Each key that isn't the least of its id, with that least key as ``alias_of``."""
+    least = least_keys(stored, dimension)
+    least = replace(least, rows=least.rows.withColumnRenamed(dimension.key, "alias_of"))
+    keys = lookup(stored.select(dimension.id, dimension.key), least).drop(dimension.id)
+    return keyed(keys.where(F.col(dimension.key) != F.col("alias_of")), dimension.key)

@@ -36,17 +36,18 @@ def running_total(
     return ranged.withColumn(name, before + F.sum(amount).over(within)).drop("_range")
 
 
-def assign_keys(members: DataFrame, key: str, order: str) -> DataFrame:
+def assign_keys(members: DataFrame, key: str, order: str, reserved: int = 0) -> DataFrame:
     """Fill the null values of ``key`` with the numbers that follow its greatest value.
 
-    New keys start at 1 or above and follow the unique column ``order``, so they are the same in
+    New keys exceed ``reserved`` and follow the unique column ``order``, so they are the same in
     every run over the same members, however those are partitioned.
     """
     is_new = F.isnull(key)
     members, found = checkpoint_with(members, new=F.count_if(is_new), top=F.max(key))
     if not found["new"]:
         return members
-    new = number_after(members.where(is_new), found["new"], order, key, max(found["top"] or 0, 0))
+    last = max(found["top"] or 0, reserved, 0)
+    new = number_after(members.where(is_new), found["new"], order, key, last)
     return members.where(~is_new).unionByName(new) if found["top"] is not None else new
 
 

@@ -5,25 +5,28 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlift.functions.sales import has_proper_date_id
-from starlift.model import SALE_COLUMNS, SALE_SCHEMA
+from starlift.model import BRONZE_SCHEMA, SALE_COLUMNS
 from starlift.operators.repeats import surplus_rows
 from starlift.operators.watermark import (
     greatest_value,
     is_late,
     is_on_time,
+    on_time_rows,
     slice_between,
     with_delivery_marks,
 )
 from starlift.session import checkpoint_with, local_frame, observe
 from starlift.sources import filesystem
 from starlift.sources.control import MarkStore
+from starlift.sources.journal import Journal
 
 # The source table, or a function that fetches its rows above a mark (for a database).
 Source = DataFrame | Callable[[str | None], DataFrame]
@@ -38,6 +41,31 @@ class Batch(NamedTuple):
     rows: int
 
 
+@dataclass(frozen=True)
+class Amendments:
+    """What has been done to bronze besides adding batches.
+
+    * ``withdrawn`` lists the deliveries that were taken back. Each withdrawal starts a new series
+      of batch names, as the mark may fall to an earlier value. ``carried`` are the older batches.
+    * ``due_mark`` holds the mark after a withdrawal, until the control table has it.
+    * ``compacted`` gives each compacted folder's ``batches``, and its ``first`` and ``last`` date.
+    """
+
+    withdrawn: list[int] = field(default_factory=list)
+    carried: list[str] = field(default_factory=list)
+    due_mark: list[str | None] = field(default_factory=list)
+    compacted: dict[str, dict] = field(default_factory=dict)
+    number: int = 0
+
+    @property
+    def compacted_batches(self) -> list[str]:
+        return [name for part in self.compacted.values() for name in part["batches"]]
+
+    @property
+    def series(self) -> str:
+        return f"series{len(self.withdrawn)}-" if self.withdrawn else ""
+
+
 @dataclass(frozen=True)
 class Bronze:
     """The bronze folder, together with the mark that says how far it reaches.
@@ -64,28 +92,25 @@ class Bronze:
     def write_increment(self, source: Source) -> Batch:
         """The first half of ``copy_increment``: write the batch, but leave the mark.
 
-        The upper bound is fixed first, so rows of later dates that arrive meanwhile wait for the
-        next load.
+        The source is read once, and the upper bound is the greatest date id that was copied.
         """
-        lower = self.control.read()
-        rows = source(lower) if callable(source) else source
+        amended, lower = self._settled(), self.control.read()
+        rows = _without(source(lower) if callable(source) else source, amended.withdrawn)
+        name = amended.series + _batch_after(lower)
         pending = slice_between(rows.where(~self._is_held_back()), lower, None)
-        upper = greatest_value(pending, "date_id")
-        name = _batch_after(lower)
-        if upper is None:
-            return Batch(name, lower, lower, 0)
-        return Batch(name, lower, upper, self._write(name, slice_between(pending, lower, upper)))
+        count, upper = self._write(name, pending)
+        return Batch(name, lower, upper if count else lower, count)
 
     def replay(self, source: DataFrame) -> DataFrame:
         """Load ``source`` as if a copy had run after each of its deliveries; return the run log.
 
         Each run's mark follows from the deliveries before it, so one pass writes the batches of
-        all runs. They lie in one folder, by ``load_no``, and count together once the final mark
-        is stored.
+        all runs that copy anything. They all count from the moment the final mark is stored.
         """
-        lower = self.control.read()
-        marked = with_delivery_marks(source.where(~self._is_held_back()), lower)
-        self._write(_batch_after(lower), marked.where(is_on_time()), by=["load_no"])
+        amended, lower = self._settled(), self.control.read()
+        rows = _without(source, amended.withdrawn).where(~self._is_held_back())
+        marked = with_delivery_marks(rows, lower)
+        self._write(amended.series + _batch_after(lower), marked.where(is_on_time()), by_run=True)
         run_log = marked.groupBy("load_no", "mark_before", "mark_after").agg(
             F.count_if(is_on_time()).alias("rows_copied"),
             F.count_if(is_late()).alias("late_rows"),
@@ -100,36 +125,138 @@ class Bronze:
 
         Rows that the next increment will take are left to it, as it would copy them again.
         """
-        mark = self.control.read()
+        amended, mark = self._settled(), self.control.read()
         is_passed = F.isnull("date_id") | (F.col("date_id") <= F.lit(mark)) | self._is_held_back()
-        missing = surplus_rows(source.where(is_passed).select(*SALE_COLUMNS), self.read())
-        name = f"backfill-{uuid.uuid4().hex}"
-        return Batch(name, None, mark, self._write(name, missing))
+        passed = _without(source, amended.withdrawn).where(is_passed)
+        name = f"{amended.series}backfill-{uuid.uuid4().hex}"
+        return Batch(name, None, mark, self._write(name, _missing(passed, self.stored()))[0])
+
+    def copy_history(self, source: DataFrame) -> None:
+        """Fill an empty bronze with every row, late or undated, as one batch for each delivery."""
+        if self.batches():
+            raise ValueError(f"{self.folder} already holds batches")
+        name = f"{self._settled().series}backfill-history"
+        self.control.advance(self._write(name, source, by_run=True)[1])
+
+    def withdraw(self, load_no: int, source: DataFrame) -> bool:
+        """Take a delivery back out, and let in the rows that only it made late.
+
+        Only the batches that hold its rows are replaced, and ``withdrawn_rows`` keeps those. The
+        mark falls if it came from this delivery, and later copies leave the delivery out. Returns
+        false, and changes nothing, if it was withdrawn before or never came.
+        """
+        amended, mark, batches = self._settled(), self.control.read(), self.batches()
+        is_wrong = F.col("load_no").eqNullSafe(load_no)
+        if load_no in amended.withdrawn or source.where(is_wrong).isEmpty():
+            return False
+        withdrawn, stored = [*amended.withdrawn, load_no], self.stored(batches)
+        wrong, found = observe(
+            stored.where(is_wrong), batches=F.collect_set("batch"), top=F.max("date_id")
+        )
+        wrong.write.parquet(f"{self.folder}/_withdrawn/{load_no}", mode="overwrite")
+        replaced, date_id = list(found.get["batches"]), F.col("date_id")
+
+        remaining = _without(source, withdrawn).where(~self._is_held_back())
+        was_hidden = (F.col("load_no") > load_no) & (date_id <= F.lit(found.get["top"]))
+        freed = _missing(on_time_rows(remaining).where(was_hidden), stored.where(was_hidden))
+        others = self.stored(replaced).where(~is_wrong).select(*freed.columns)
+        name = f"amended-{uuid.uuid4().hex}"
+        self._write(name, others.union(freed))
+        self.amend(
+            amended,
+            withdrawn=withdrawn,
+            carried=[*(batch for batch in batches if batch not in replaced), name],
+            due_mark=[greatest_value(remaining.where(date_id <= F.lit(mark)), "date_id")],
+        )
+        self._settled()
+        return True
+
+    def withdrawn_rows(self, load_no: int) -> DataFrame:
+        return self.spark.read.schema(BRONZE_SCHEMA).parquet(f"{self.folder}/_withdrawn/{load_no}")
 
     def batches(self) -> list[str]:
-        """The names of the batches that count."""
-        entries = filesystem.list_folder(self.spark, self.folder)
-        unfinished = _batch_after(self.control.read())
-        return [entry.name for entry in entries if entry.name != unfinished]
+        """The names of the batches that count. Compaction doesn't change them."""
+        amended = self.amendments()
+        unfinished = amended.series + _batch_after(self.control.read())
+        kinds = tuple(amended.series + kind for kind in ("first", "after-", "backfill-"))
+        runs = filesystem.find(self.spark, self.folder, "*/run=*") + amended.compacted_batches
+        parents = {name.split("/")[0] for name in runs if "/" in name}
+        listed = {entry.name for entry in filesystem.list_folder(self.spark, self.folder)}
+        current = {name for name in {*listed, *runs} - parents if name.startswith(kinds)}
+        return sorted({*amended.carried, *(n for n in current if n.split("/")[0] != unfinished)})
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The sales of the given batches, by default of all that count."""
-        names = self.batches() if batches is None else batches
-        if not names:
-            return local_frame(self.spark, [], SALE_SCHEMA)
-        reader = self.spark.read.schema(SALE_SCHEMA).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.folder}/{name}" for name in names))
+        return self.stored(batches).select(*SALE_COLUMNS)
+
+    def stored(self, batches: Sequence[str] | None = None) -> DataFrame:
+        """Like ``read``, with each row's ``batch``, ``file`` and, if known, ``load_no``."""
+        loose = set(self.batches() if batches is None else batches)
+        file, parts = F.col("_metadata.file_path"), []
+        for folder, part in self.amendments().compacted.items():
+            if wanted := sorted(loose.intersection(part["batches"])):
+                rows = self._scan([folder]).where(F.col("batch").isin(wanted))
+                parts.append(rows.withColumn("file", file))
+                loose -= set(wanted)
+        if loose:
+            batch = F.regexp_extract(file, r"/((?!run=)[^/]+(?:/run=[^/]+)?)/[^/]+$", 1)
+            parts.append(self._scan(sorted(loose)).withColumns({"batch": batch, "file": file}))
+        return reduce(DataFrame.union, parts or [local_frame(self.spark, [], BRONZE_SCHEMA)])
+
+    def amendments(self) -> Amendments:
+        return Amendments(**(self._journal.last() or {}))
+
+    def amend(self, base: Amendments, **changes: object) -> Amendments:
+        """Store changes, or raise ``ConcurrentUpdateError`` if ``base`` is no longer current."""
+        amended = replace(base, number=base.number + 1, **changes)
+        self._journal.write(amended.number, asdict(amended))
+        return amended
+
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self.folder}/_amendments")
+
+    def _settled(self) -> Amendments:
+        """The amendments, after storing the mark that a withdrawal still owes."""
+        amended = self.amendments()
+        if not amended.due_mark:
+            return amended
+        self.control.reset(*amended.due_mark)
+        return self.amend(amended, due_mark=[])
 
     def _is_held_back(self) -> Column:
         if not self.proper_dates_only:
             return F.lit(False)
         return F.isnotnull("date_id") & ~has_proper_date_id()
 
-    def _write(self, name: str, rows: DataFrame, by: Sequence[str] = ()) -> int:
-        watched, written = observe(rows.select(*SALE_COLUMNS, *by), count=F.count("*"))
-        writer = watched.write.partitionBy(list(by))
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(BRONZE_SCHEMA).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.folder}/{name}" for name in folders))
+
+    def _write(self, name: str, rows: DataFrame, by_run: bool = False) -> tuple[int, str | None]:
+        """Returns the number of rows, and the greatest date id that may become the mark."""
+        rows = rows.select(*_sale_columns(rows), *[F.col("load_no").alias("run")] * by_run)
+        top = F.max(F.when(~self._is_held_back(), F.col("date_id")))
+        watched, written = observe(rows, count=F.count("*"), top=top)
+        writer = watched.write.partitionBy(["run"] * by_run)
         writer.parquet(f"{self.folder}/{name}", mode="overwrite", compression="snappy")
-        return written.get["count"]
+        return written.get["count"], written.get["top"]
+
+
+def _sale_columns(rows: DataFrame) -> list[str]:
+    return [*SALE_COLUMNS, *({"load_no"} & set(rows.columns))]
+
+
+def _missing(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that ``stored`` lacks. Deliveries are told apart if all stored rows name one."""
+    columns = _sale_columns(rows) if stored.where("load_no IS NULL").isEmpty() else SALE_COLUMNS
+    return surplus_rows(rows.select(*columns), stored.select(*columns))
+
+
+def _without(source: DataFrame, withdrawn: Sequence[int]) -> DataFrame:
+    if not withdrawn:
+        return source
+    return source.where(F.isnull("load_no") | ~F.col("load_no").isin(withdrawn))
 
 
 def _batch_after(mark: str | None) -> str:

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlift.model import Dimension
 from starlift.operators.dimension import current_members
 from starlift.operators.lookup import keyed, lookup
-from starlift.sources.snapshots import SnapshotTable
+from starlift.sources.snapshots import Snapshot, SnapshotTable
 
 
 def repair_keys(
     stored: DataFrame,
-    sales: DataFrame,
+    sales: DataFrame | None,
     dimension: Dimension,
     repaired: SnapshotTable,
     key_map: SnapshotTable,
@@ -26,9 +28,8 @@ def repair_keys(
     translated.
     """
     key, member, attributes = dimension.key, dimension.id, dimension.attributes
-    current = current_members(sales, dimension).select(
-        member, F.struct(member, *attributes).alias("current")
-    )
+    current = stored.where(F.lit(False)) if sales is None else current_members(sales, dimension)
+    current = current.select(member, F.struct(member, *attributes).alias("current"))
     survivors = (
         stored.where(F.isnotnull(member))
         .groupBy(member)
@@ -51,8 +52,27 @@ def repair_keys(
 
 
 def rekey_facts(facts: DataFrame, key_map: DataFrame, dimension: Dimension) -> DataFrame:
-    """Point facts at the surviving keys. Only the keys that changed are looked up."""
-    changed = key_map.where("outcome <> 'kept'").select(dimension.key, "outcome", "surviving_key")
-    new_key = F.when(F.isnull("outcome"), F.col(dimension.key)).otherwise(F.col("surviving_key"))
-    rekeyed = lookup(facts, keyed(changed, dimension.key)).withColumn(dimension.key, new_key)
-    return rekeyed.select(*facts.columns)
+    """Point facts at the surviving keys. A key that leads to no survivor becomes null."""
+    return with_surviving_key(facts, key_map, dimension).select(*facts.columns)
+
+
+def with_surviving_key(facts: DataFrame, key_map: DataFrame, dimension: Dimension) -> DataFrame:
+    """``rekey_facts`` with a trail: ``old_<name>_key``, and its fate as ``<name>_outcome``.
+
+    Besides the outcomes of the key map, these are 'no_key' and, for a key that it lacks, 'orphan'.
+    """
+    key = dimension.key
+    outcome = F.when(F.isnull(key), "no_key").otherwise(F.coalesce("outcome", F.lit("orphan")))
+    trail = {f"old_{dimension.name}_key": F.col(key), f"{dimension.name}_outcome": outcome}
+    mapped = lookup(facts, keyed(key_map.select(key, "outcome", "surviving_key"), key))
+    rekeyed = mapped.withColumns(trail | {key: F.col("surviving_key")})
+    return rekeyed.drop("outcome", "surviving_key")
+
+
+def rekey_fact_table(fact: SnapshotTable, key_maps: Mapping[Dimension, DataFrame]) -> Snapshot:
+    """Rekey a stored fact for several dimensions, all at once or not at all, with the trail."""
+    base = fact.existing()
+    rows = base.read()
+    for dimension, key_map in key_maps.items():
+        rows = with_surviving_key(rows, key_map, dimension)
+    return fact.publish(rows, base, **(base.notes | {"unique_by": None}))

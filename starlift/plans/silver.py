@@ -43,13 +43,14 @@ class Silver:
         """Append only the bronze batches that silver lacks.
 
         A journal in the folder lists the batches that it holds, and says null while they change.
-        If it has no list to go by, as after a write that broke off, silver is rebuilt.
+        If it has no list to go by, as after a write that broke off, silver is rebuilt. So it is if
+        bronze no longer has one of them.
         """
         journal = Journal(self.spark, f"{self.folder}/_batches")
         held, batches = journal.last(), bronze.batches()
         if held == batches:
             return
-        if held is None:
+        if held is None or not set(held) <= set(batches):
             self._write(bronze.read(batches), "overwrite")
         else:
             journal.append(None)

@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starlift.functions.conditions import any_null
+from starlift.functions.sales import revenue_per_unit
 from starlift.model import DATE, FACT_KEYS, MEASURES, SALE_DIMENSIONS, SALE_IDS, Dimension
-from starlift.operators.dimension import keys_by_id, load_dimension, members_by_key
+from starlift.operators.dimension import (
+    adopt_dimension,
+    key_aliases,
+    keys_by_id,
+    load_dimension,
+    members_by_key,
+)
 from starlift.operators.lookup import Keyed, keyed, lookup, narrowed
 from starlift.operators.merge import merge_into, take_greatest, unambiguous
 from starlift.operators.repeats import greatest_per_key
@@ -20,6 +28,9 @@ from starlift.sources.snapshots import Snapshot, SnapshotTable
 FACT_TABLE = "factsales"
 FACT_COLUMNS = (*MEASURES, *FACT_KEYS)
 
+# About two weeks: corrections then rewrite little more than the days that they concern.
+DATES_PER_SECTION = 16
+
 # Of several sales with the same four ids, the greatest by these columns is the newest correction.
 CORRECTION_ORDER = ("load_no", *MEASURES)
 
@@ -57,22 +68,53 @@ class Star:
     """The five gold tables below ``folder``, registered in the catalog ``schema`` if one is given.
 
     For a fact that is merged into, set ``dates_per_section``. Date keys rise with time, so an
-    increment then rewrites the sections of a few recent dates rather than all history.
+    increment then rewrites the sections of a few recent dates rather than all history. For one that
+    is appended to, set ``fact_grows``.
     """
 
     spark: SparkSession
     folder: str
     schema: str | None = None
     dates_per_section: int | None = None
+    fact_grows: bool = False
 
     @property
     def fact(self) -> SnapshotTable:
         by_date = f"{DATE.key} div {self.dates_per_section}" if self.dates_per_section else None
-        return self._table(FACT_TABLE, by_date)
+        return replace(self._table(FACT_TABLE), section_by=by_date, grows=self.fact_grows)
 
     def dimension(self, dimension: Dimension) -> SnapshotTable:
         return self._table(dimension.table)
 
+    def adopt(self, **notes: Any) -> None:
+        """Take over a star that another loader has registered under these names, if there is one.
+
+        Its rows are copied here once, with all members and keys, and each name is then switched.
+        New members get keys above all that the fact holds, so that no stray key gains a meaning.
+        """
+        facts = self.fact.inherited()
+        if facts is None:
+            return
+        tops = dict(zip(SALE_DIMENSIONS, facts.agg(*map(F.max, FACT_KEYS)).first(), strict=True))
+        tables = {dimension: self.dimension(dimension) for dimension in SALE_DIMENSIONS}
+        if absent := [t.name for t in tables.values() if not t.current() and t.inherited() is None]:
+            raise ValueError(f"{self.fact.name} can't be continued without {', '.join(absent)}")
+        adopted = map_together(
+            self.spark,
+            lambda d: tables[d].current() or adopt_dimension(tables[d], d, tops[d] or 0),
+            SALE_DIMENSIONS,
+        )
+        versions = _versions(dict(zip(SALE_DIMENSIONS, adopted, strict=True)))
+        facts = facts.withColumnsRenamed({name: name for name in FACT_COLUMNS})
+        if "rev_per_unit" not in facts.columns:
+            facts = facts.withColumn("rev_per_unit", revenue_per_unit())
+        self.fact.adopt(facts, adopted=True, **versions, **notes)
+
+    def adopted_facts(self) -> DataFrame | None:
+        """The facts as they were taken over from another loader, if any were."""
+        first = self.fact.at(1) if self.fact.current() else None
+        return first.read() if first and first.notes.get("adopted") else None
+
     def load_dimensions(self, silver: DataFrame, whole_history: bool = True) -> Members:
         """Create or upsert the four dimensions side by side. Each reads only its own columns."""
         loaded = map_together(
@@ -83,8 +125,10 @@ class Star:
         return dict(zip(SALE_DIMENSIONS, loaded, strict=True))
 
     def rebuild_fact(self, silver: DataFrame, members: Members, **notes: Any) -> StarVersion:
-        """Replace the fact by one row for each row of ``silver``."""
+        """Replace the fact by one row for each row of ``silver``, beside any adopted facts."""
         facts = with_keys(silver, members).select(*FACT_COLUMNS)
+        if (adopted := self.adopted_facts()) is not None:
+            facts = adopted.unionByName(facts, allowMissingColumns=True)
         return StarVersion(self.fact.overwrite(facts, **_versions(members), **notes), members)
 
     def append_fact(self, silver: DataFrame, members: Members, **notes: Any) -> StarVersion:
@@ -93,12 +137,13 @@ class Star:
         return StarVersion(self.fact.append(facts, **_versions(members), **notes), members)
 
     def merge_fact(
-        self, silver: DataFrame, members: Members, newest_wins: bool = False
+        self, silver: DataFrame, members: Members, newest_wins: bool = False, **notes: Any
     ) -> StarVersion:
         """Merge sales into the fact on its four keys. One with a null id is always inserted.
 
         Sales that share their four ids raise ``AmbiguousMergeError``, unless ``newest_wins``:
-        then the one from the latest delivery, by ``load_no``, stands for them.
+        then the one from the latest delivery, by ``load_no``, stands for them. If a dimension holds
+        an id under several keys, stored facts match through any of them; new ones take the least.
         """
         keys = _keys_for(silver, members)
         if newest_wins:
@@ -108,7 +153,10 @@ class Star:
             source = keyed(facts.select(*FACT_COLUMNS), *FACT_KEYS)
         else:
             source = unambiguous(lookup(silver, *keys).select(*FACT_COLUMNS), *FACT_KEYS)
-        return StarVersion(merge_into(self.fact, source, **_versions(members)), members)
+        repeating = [d for d, stored in members.items() if not stored.is_unique_by([d.id])]
+        aliases = [key_aliases(members[dimension].read(), dimension) for dimension in repeating]
+        merged = merge_into(self.fact, source, aliases=aliases, **_versions(members), **notes)
+        return StarVersion(merged, members)
 
     def keep_newest(self, silver: DataFrame, members: Members) -> StarVersion:
         """Merge sales into a fact that holds only the newest of each combination of the four ids.
@@ -140,9 +188,9 @@ class Star:
         snapshots = (*oldest.members.values(), oldest.fact)
         return [folder for s in snapshots for folder in s.table.superseded_folders(s.version)]
 
-    def _table(self, name: str, section_by: str | None = None) -> SnapshotTable:
+    def _table(self, name: str) -> SnapshotTable:
         qualified = f"{self.schema}.{name}" if self.schema else None
-        return SnapshotTable(self.spark, f"{self.folder}/{name}", qualified, section_by)
+        return SnapshotTable(self.spark, f"{self.folder}/{name}", qualified)
 
 
 def _keys_for(increment: DataFrame, members: Members) -> list[Keyed]:

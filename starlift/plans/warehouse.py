@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starlift.plans.bronze import Batch, Bronze, Source
-from starlift.plans.ingest import ingest_files
+from starlift.plans.compaction import TARGET_FILE_BYTES, CompactionReport, compact
+from starlift.plans.ingest import ingest_once
 from starlift.plans.lease import Lease
 from starlift.plans.silver import Silver, to_silver
-from starlift.plans.star import Star
+from starlift.plans.star import DATES_PER_SECTION, Star
 from starlift.sources import metastore
 from starlift.sources.control import ControlTable, MarkStore
+from starlift.sources.feeds import SALES_FEED, Feed
 from starlift.sources.journal import Journal
 from starlift.sources.lines import FinishedFiles
 from starlift.sources.sales import SalesSource
@@ -23,6 +26,8 @@ from starlift.sources.snapshots import SnapshotTable
 
 log = logging.getLogger(__name__)
 
+LAYERS = ("bronze", "silver", "gold")
+
 
 class Step(Enum):
     """The steps of a load, in order."""
@@ -36,14 +41,19 @@ class Step(Enum):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """All layers below one ``root`` folder. It keeps no state of its own between calls.
+    """The layers of a warehouse. It keeps no state of its own between calls.
 
+    * ``root`` holds the control data, and each of the layers 'bronze', 'silver' and 'gold' for
+      which ``locations`` names no folder of its own.
     * ``schema_prefix`` (which may be empty) registers the tables in the catalog schemas
-      ``<prefix>silver`` and ``<prefix>gold``.
+      ``<prefix>silver`` and ``<prefix>gold``. Gold tables that another loader has registered there
+      are adopted and continued.
     * ``mark_store`` keeps the mark elsewhere than in the warehouse's own control table, for example
       next to the source in its database.
     * ``incremental`` extends silver and the fact by the new bronze batches instead of rebuilding
       them. The outcome is the same, but the cost follows the increment rather than the history.
+    * ``merging`` is like ``incremental``, but merges new sales into the fact on their four ids, so
+      that the newest correction replaces the stored measures.
     * ``proper_dates_only`` keeps misspelt date ids from moving the mark; see ``Bronze``.
     """
 
@@ -53,6 +63,15 @@ class Warehouse:
     mark_store: MarkStore | None = None
     incremental: bool = False
     proper_dates_only: bool = False
+    merging: bool = False
+    locations: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := sorted(self.locations.keys() - set(LAYERS)):
+            raise ValueError(f"there is no layer called {', '.join(unknown)}")
+
+    def location(self, layer: str) -> str:
+        return self.locations.get(layer) or f"{self.root}/{layer}"
 
     @property
     def control(self) -> MarkStore:
@@ -60,15 +79,16 @@ class Warehouse:
 
     @property
     def bronze(self) -> Bronze:
-        return Bronze(self.spark, f"{self.root}/bronze", self.control, self.proper_dates_only)
+        return Bronze(self.spark, self.location("bronze"), self.control, self.proper_dates_only)
 
     @property
     def silver(self) -> Silver:
-        return Silver(self.spark, f"{self.root}/silver")
+        return Silver(self.spark, self.location("silver"))
 
     @property
     def star(self) -> Star:
-        return Star(self.spark, f"{self.root}/gold", self.catalog_name("gold"))
+        sections, schema = DATES_PER_SECTION if self.merging else None, self.catalog_name("gold")
+        return Star(self.spark, self.location("gold"), schema, sections, self.incremental)
 
     @property
     def ingested_files(self) -> FinishedFiles:
@@ -86,6 +106,11 @@ class Warehouse:
         """Hold this while changing the warehouse other than through its own methods."""
         return Lease(Journal(self.spark, f"{self.root}/control/lease"))
 
+    def start_from(self, mark: str | None) -> None:
+        """Set up a warehouse that continues where another loader has stopped."""
+        with self.lease():
+            self._set_up(mark)
+
     def load(self, source: Source, stop_after: Step = Step.FACT) -> Batch:
         """Copy the source's new rows to bronze, and bring silver and gold up to date with bronze.
 
@@ -108,42 +133,90 @@ class Warehouse:
         with self.lease():
             return self.bronze.backfill(source)
 
-    def _set_up(self) -> None:
+    def replay(self, source: DataFrame) -> DataFrame:
+        """Load as if a run had followed each delivery of ``source``, and return the run log."""
+        with self.lease() as lease:
+            self._set_up()
+            run_log = self.bronze.replay(source)
+            self._follow_bronze(lease)
+        return run_log
+
+    def withdraw(self, load_no: int, source: DataFrame) -> bool:
+        """Make all layers and the mark as if a delivery had never come; see ``Bronze.withdraw``.
+
+        Members stay, with their keys. After a stop, repeat this or run a load.
+        """
+        with self.lease() as lease:
+            changed = self.bronze.withdraw(load_no, source)
+            fact = self.star.fact.current()
+            if changed or (fact and not set(fact.notes["batches"]) <= set(self.bronze.batches())):
+                self._set_up()
+                self._follow_bronze(lease)
+        return changed
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> CompactionReport:
+        """Compact all bronze batches but the newest. Silver and gold are not affected."""
+        with self.lease():
+            return compact(self.bronze, target_bytes)
+
+    def _follow_bronze(self, lease: Lease) -> None:
+        for _ in self._steps_after_mark(self.control.read()):
+            lease.confirm()
+
+    def _set_up(self, mark: str | None = None) -> None:
         for layer in ("silver", "gold"):
             if schema := self.catalog_name(layer):
-                metastore.create_schema(self.spark, schema, f"{self.root}/{layer}")
+                metastore.create_schema(self.spark, schema, self.location(layer))
         if self.mark_store is None:
             self._control_table.create()
+        if mark is not None:
+            self.control.advance(mark)
+        self.star.adopt(batches=[], mark=mark)
 
     def _steps_from(self, batch: Batch) -> Iterator[Step]:
         """Take the steps from the write of ``batch`` on, naming each once it is done."""
         yield Step.BRONZE
         self.control.advance(batch.upper)
         yield Step.MARK
+        yield from self._steps_after_mark(batch.upper)
+
+    def _steps_after_mark(self, mark: str | None) -> Iterator[Step]:
         batches = self.bronze.batches()
-        if self.incremental:
+        if self.incremental or self.merging:
             self.silver.catch_up(self.bronze)
         else:
             self.silver.refresh(self.bronze.read(batches))
         if schema := self.catalog_name("silver"):
             self.silver.register(schema)
         yield Step.SILVER
-        yield from self._gold_steps(batches, batch.upper)
+        yield from self._gold_steps(batches, mark)
 
     def _gold_steps(self, batches: list[str], mark: str | None) -> Iterator[Step]:
         """The fact notes the batches that it holds, in the same write that adds their rows."""
         star = self.star
-        extended = star.fact.current() if self.incremental else None
-        if extended is None:
-            sales, write_fact = self.silver.read(), star.rebuild_fact
-        elif pending := sorted(set(batches) - set(extended.notes["batches"])):
-            sales, write_fact = to_silver(self.bronze.read(pending)), star.append_fact
-        else:
+        stored = star.fact.current() if self.incremental or self.merging else None
+        held = set(stored.notes["batches"]) if stored else set()
+        afresh = stored is None or not held <= set(batches)
+        pending = batches if afresh else sorted(set(batches) - held)
+        if not afresh and not pending:
             star.register()
             return
-        members = star.load_dimensions(sales, whole_history=extended is None)
+        if afresh and not self.merging:
+            sales = self.silver.read()
+        else:
+            sales = to_silver(self.bronze.stored(pending))
+        members = star.load_dimensions(sales, whole_history=afresh)
         yield Step.DIMENSIONS
-        write_fact(sales, members, batches=batches, mark=mark)
+        if self.merging:
+            if afresh and stored:
+                # Merged measures can't be taken back, so all sales are merged anew. The catalog
+                # name stays with the old facts until that is done.
+                unnamed = replace(star, schema=None)
+                unnamed.rebuild_fact(sales.where(F.lit(False)), members, batches=[], mark=None)
+            star.merge_fact(sales, members, newest_wins=True, batches=batches, mark=mark)
+        else:
+            write_fact = star.rebuild_fact if afresh else star.append_fact
+            write_fact(sales, members, batches=batches, mark=mark)
         yield Step.FACT
 
 
@@ -152,14 +225,14 @@ def run_scheduled_load(
     source: SalesSource,
     landing_folder: str | None = None,
     file_names: Sequence[str] | None = None,
+    feed: Feed = SALES_FEED,
 ) -> Batch:
     """The whole run: append the newly landed files to the source table, then load the warehouse.
 
-    A file that fails validation is logged and left out; it doesn't stop the run. The warehouse
-    notes each file right after it was appended, so files may stay in the landing folder.
+    A file that fails validation is logged and left out; it doesn't stop the run. Each file is
+    appended once, wherever a run stops, so files may stay in the landing folder.
     """
     if landing_folder is not None:
-        finished = warehouse.ingested_files
         with warehouse.lease():
-            ingest_files(warehouse.spark, landing_folder, source.append, file_names, finished)
+            ingest_once(source, landing_folder, warehouse.ingested_files, file_names, feed)
     return warehouse.load(source.read_after)

@@ -7,27 +7,27 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlift.model import BRANCH, DEALER, FACT_KEYS, MEASURES, SALE_IDS
+from starlift.model import BRANCH, DEALER, FACT_KEYS, MEASURES, SALE_IDS, Dimension
 from starlift.operators.dimension import least_keys
 from starlift.operators.lookup import keyed, lookup, matching
 from starlift.operators.merge import AmbiguousMergeError, merge_into, unambiguous
 from starlift.plans.monthly import MONTH, MonthlyFact
-from starlift.plans.star import Star
+from starlift.plans.repair import rekey_fact_table, repair_keys
+from starlift.plans.star import DATES_PER_SECTION, FACT_TABLE, Star
 from starlift.queries.dimensions import inherited_dimension
 from starlift.queries.inputs import (
     delivered_after,
     delivered_by,
+    read_table,
     scratch_table,
     silver_sales,
     source_sales,
 )
 from starlift.reports.quality import merge_conflicts
-from starlift.session import local_frame, map_together, scratch_folder
+from starlift.session import local_frame, map_together, run_together, scratch_folder
 
 log = logging.getLogger(__name__)
 
-DATES_PER_SECTION = 128
-
 # The monthly fact is built from the deliveries up to this one, and refreshed with the rest.
 MONTHLY_FACT_DELIVERIES = 11
 
@@ -83,6 +83,28 @@ def fact_lookup_prior_dims(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fact_rekey_after_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair both inherited dimensions, and point the inherited fact at the surviving keys."""
+
+    def repaired(dimension: Dimension) -> DataFrame:
+        stored = inherited_dimension(spark, data_dir, dimension)
+        key_map = scratch_table(spark, "key_map")
+        repair_keys(stored, None, dimension, scratch_table(spark, dimension.table), key_map)
+        return key_map.read()
+
+    fact = scratch_table(spark, FACT_TABLE)
+    branches, dealers, _ = run_together(
+        spark,
+        lambda: repaired(BRANCH),
+        lambda: repaired(DEALER),
+        lambda: fact.overwrite(read_table(spark, data_dir, "prior_fact_sales")),
+    )
+    rekeyed = rekey_fact_table(fact, {BRANCH: branches, DEALER: dealers}).read()
+    trail = ["old_branch_key", "old_dealer_key", "branch_outcome", "dealer_outcome"]
+    sale = ["model_id", "date_id", "revenue", "units_sold"]
+    return rekeyed.select(BRANCH.key, DEALER.key, *sale, *trail)
+
+
 def fact_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the newest deliveries to a fact stored by month; report which months were rewritten."""
     facts = silver_sales(spark, data_dir).select(*SALE_IDS, *MEASURES, "load_no", *MONTH)

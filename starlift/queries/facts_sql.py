@@ -59,3 +59,25 @@ SELECT sale_year, sale_month, count(*) AS fact_rows, sum(revenue)::BIGINT AS rev
        count(*) FILTER (load_no > 11) AS added_rows, max(load_no) > 11 AS refreshed
 FROM source_cars_data GROUP BY sale_year, sale_month
 """
+
+
+def _survivors(member: str) -> str:
+    return f"""(
+    SELECT dim_{member}_key,
+           CASE WHEN {member}_id IS NOT NULL
+                THEN min(dim_{member}_key) OVER (PARTITION BY {member}_id) END AS survivor,
+           CASE WHEN {member}_id IS NULL THEN 'dropped'
+                WHEN survivor = dim_{member}_key THEN 'kept' ELSE 'merged' END AS outcome
+    FROM prior_dim_{member}
+)"""
+
+
+REKEYED_FACTS = f"""
+SELECT b.survivor AS dim_branch_key, d.survivor AS dim_dealer_key, model_id, date_id, revenue,
+       units_sold, f.dim_branch_key AS old_branch_key, f.dim_dealer_key AS old_dealer_key,
+       if(f.dim_branch_key IS NULL, 'no_key', coalesce(b.outcome, 'orphan')) AS branch_outcome,
+       if(f.dim_dealer_key IS NULL, 'no_key', coalesce(d.outcome, 'orphan')) AS dealer_outcome
+FROM prior_fact_sales f
+LEFT JOIN {_survivors("branch")} b USING (dim_branch_key)
+LEFT JOIN {_survivors("dealer")} d USING (dim_dealer_key)
+"""

@@ -17,9 +17,8 @@ from starlift.model import DEALER, MEASURES, SALE_IDS
 from starlift.operators.watermark import slice_between
 from starlift.plans.ingest import SalesIntake
 from starlift.plans.silver import Silver
-from starlift.plans.star import Star
+from starlift.plans.star import DATES_PER_SECTION, Star
 from starlift.queries.conversion import retail_conversion
-from starlift.queries.facts import DATES_PER_SECTION
 from starlift.queries.inputs import (
     FIRST_RUN_DELIVERIES,
     export_lines,

@@ -16,7 +16,7 @@ from starlift.queries.inputs import (
     source_sales,
     stored_mark,
 )
-from starlift.reports.layers import layer_summary, star_consistency
+from starlift.reports.layers import layer_summary, star_consistency, watch_by_name
 from starlift.session import map_together, run_together, scratch_folder
 from starlift.sources.sales import ParquetSource
 
@@ -31,6 +31,8 @@ SALE_DETAILS = (
     *MEASURES,
 )
 
+WRONG_DELIVERY = 11
+
 # As an analyst might write it. The fact is summed first, so no join sees a hot dealer's rows.
 REVENUE_BY_DEALER_AND_CATEGORY = """
 SELECT dealer_id, dealer_name, model_category, sum(sales) AS sales, sum(revenue) AS revenue
@@ -133,20 +135,35 @@ def star_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def star_withdraw_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all deliveries, take a wrong one back out, and return the sales that remain."""
+    source = source_sales(spark, data_dir)
+    warehouse = empty_warehouse(spark, incremental=True)
+    warehouse.replay(source)
+    warehouse.withdraw(WRONG_DELIVERY, source)
+    sales = warehouse.star.read().sales()
+    mark = F.lit(warehouse.control.read()).cast("string").alias("stored_mark")
+    return sales.select(*SALE_DETAILS, mark).drop("model_category", "rev_per_unit")
+
+
 def star_load_overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trigger two loads at once after a first one, and check every version of the star.
 
     The lease lets one copy the new rows; the other waits and finds nothing left to do. The first
-    version is opened before both and read after both, as by a long report. Each row says whether
-    a version's fact equals its part of bronze, and whether all its keys lead to members.
+    version is opened before both and read after both, as by a long report. Meanwhile another report
+    keeps reading gold by its catalog names, and fails the query if it meets anything but a whole
+    version. Each row says whether a version's fact equals its part of bronze, and whether all its
+    keys lead to members.
     """
     source = source_sales(spark, data_dir)
-    warehouse = empty_warehouse(spark, incremental=True)
+    warehouse = empty_warehouse(spark, registered=True, incremental=True)
     warehouse.load(delivered_by(source))
     opened_before = warehouse.star.read()
-    map_together(spark, warehouse.load, [source, source])
+    seen = watch_by_name(warehouse.star, lambda: map_together(spark, warehouse.load, [source] * 2))
 
     newer = range(opened_before.fact.version + 1, warehouse.star.fact.existing().version + 1)
     versions = [opened_before, *map(warehouse.star.read, newer)]
+    if broken := seen - {(star.fact.read().count(), 0) for star in versions}:
+        raise RuntimeError(f"a report by name saw these numbers of facts and stray keys: {broken}")
     checks = (star_consistency(star, warehouse.bronze) for star in versions)
     return reduce(DataFrame.unionByName, checks)

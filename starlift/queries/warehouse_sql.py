@@ -76,3 +76,14 @@ versions AS (
 )
 SELECT *, fact_rows AS bronze_rows, 0::BIGINT AS dangling_rows FROM versions
 """
+
+SALES_AFTER_WITHDRAWAL = f"""
+WITH remaining AS (SELECT * FROM source_cars_data WHERE load_no <> 11),
+bronze AS (
+    SELECT * FROM remaining r
+    WHERE coalesce(date_id > (SELECT max(date_id) FROM remaining e WHERE e.load_no < r.load_no),
+                   date_id IS NOT NULL)
+)
+SELECT * EXCLUDE (model_category, rev_per_unit), (SELECT max(date_id) FROM bronze) AS stored_mark
+FROM ({_SALES_IN_STAR})
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,11 +11,15 @@ from pyspark.sql import functions as F
 
 from starlift.functions.conditions import any_null, any_of
 from starlift.model import FACT_KEYS, SALE_DIMENSIONS, SALE_IDS
+from starlift.operators.lookup import keyed, lookup
 from starlift.plans.bronze import Bronze
-from starlift.plans.star import FACT_TABLE, StarVersion
+from starlift.plans.star import FACT_TABLE, Star, StarVersion
 from starlift.plans.warehouse import Warehouse
+from starlift.session import run_together
 from starlift.sources.snapshots import SnapshotTable
 
+_REPORT_PAUSE_SECONDS = 0.5
+
 
 def layer_summary(warehouse: Warehouse) -> DataFrame:
     """Rows, revenue and rows with a null id or key in bronze, silver and each gold table."""
@@ -60,6 +66,36 @@ def star_consistency(star: StarVersion, bronze: Bronze) -> DataFrame:
     )
 
 
+def watch_by_name(star: Star, change: Callable[[], object]) -> set[tuple[int, int]]:
+    """Run ``change``, and read gold by its catalog names again and again until it has ended.
+
+    Returns what was seen: pairs of the number of facts and of those with a key that led nowhere.
+    The fact is opened first. Dimensions are switched before it and lose no key, so that is safe.
+    """
+    ended, seen = threading.Event(), set()
+
+    def report() -> None:
+        facts = star.spark.table(star.fact.name)
+        known = {d: star.spark.table(star.dimension(d).name) for d in SALE_DIMENSIONS}
+        sales = lookup(facts, *(keyed(known[d].select(d.key, d.id), d.key) for d in known))
+        dangling = any_of(F.isnotnull(d.key) & F.isnull(d.id) for d in SALE_DIMENSIONS)
+        seen.add(tuple(sales.agg(F.count("*"), F.count_if(dangling)).first()))
+
+    def keep_reporting() -> None:
+        while not ended.wait(_REPORT_PAUSE_SECONDS):
+            report()
+        report()
+
+    def change_and_end() -> None:
+        try:
+            change()
+        finally:
+            ended.set()
+
+    run_together(star.spark, change_and_end, keep_reporting)
+    return seen
+
+
 def member_keys(star: StarVersion) -> DataFrame:
     """Every member of every dimension: ``dimension``, ``member_id`` and ``member_key``."""
     members = [

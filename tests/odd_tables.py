@@ -18,6 +18,11 @@ SCHEMAS = {
     "water_table": pa.schema({"last_load": TEXT}),
     "prior_dim_branch": pa.schema({"dim_branch_key": LONG, "branch_id": TEXT, "branch_name": TEXT}),
     "prior_dim_dealer": pa.schema({"dim_dealer_key": LONG, "dealer_id": TEXT, "dealer_name": TEXT}),
+    "prior_fact_sales": pa.schema(
+        {"dim_branch_key": LONG, "dim_dealer_key": LONG, "model_id": TEXT, "date_id": TEXT}
+        | {"revenue": LONG, "units_sold": LONG}
+    ),
+    "documents": pa.schema({"doc_id": LONG, "text": TEXT, "lang": TEXT, "source": TEXT}),
     "car_feed_lines": pa.schema({"file_name": TEXT, "line_no": LONG, "line_text": TEXT}),
     "export_lines": pa.schema(
         {"dataset": TEXT, "file_name": TEXT, "line_no": LONG, "line_text": TEXT}
@@ -107,6 +112,9 @@ EXPORT_FILES = {
     ("a/b é", "part-0"): ["1,x", "2"],
 }
 
+TEXTS = [None, "", "NA", "\n", "\r", '"', '""\n"', ' a,"b"\r\n\r\n\\"é😀 \r', "1,x\n2,y\n"]
+TEXTS += ["-\n" * 30_000]
+
 
 def _source(rng: random.Random) -> list[tuple]:
     """Few values in each column, so that ids, names and whole rows collide often."""
@@ -143,6 +151,17 @@ def _source(rng: random.Random) -> list[tuple]:
     return rows
 
 
+def _inherited_facts(rng: random.Random, source: list[tuple], members: list[tuple]) -> list[tuple]:
+    """Sales on both sides of the mark, under any key of their ids, or under keys that stray."""
+
+    def key_of(wanted: str | None) -> int | None:
+        keys = [key for key, member in members if member == wanted]
+        return rng.choice(keys or [None, 99, 2**40 + 1, 2**40 + 3])
+
+    chosen = source[::2] + source[::3]
+    return [(key_of(row[0]), key_of(row[1]), row[2], row[5], 1, 1) for row in chosen]
+
+
 def _catalog() -> list[tuple]:
     declared = {"bigint": "integer", "double": "float", "string": "string"}
     special = {"order_date": "timestamp", "product_name": "", "product_image": None}
@@ -160,8 +179,11 @@ def odd_rows() -> dict[str, list[tuple]]:
     inherited = [(7, "1"), (3, "1"), (2**40, None), (5, None), (9, "gone"), (8, "gone"), (4, "")]
     inherited += [(11, "hot"), (12, "hot"), (13, "D1"), (14, "a")]
     members = [(key, member, [None, "North", "Name 1"][key % 3]) for key, member in inherited]
+    source = _source(random.Random(7))
     return {
-        "source_cars_data": _source(random.Random(7)),
+        "source_cars_data": source,
+        "prior_fact_sales": _inherited_facts(random.Random(8), source, inherited),
+        "documents": [(n - 3, text, TEXTS[n - 2], TEXTS[n - 5]) for n, text in enumerate(TEXTS)],
         "water_table": [("DT00100",), (None,), ("DT00540",)],
         "prior_dim_branch": members,
         "prior_dim_dealer": members,

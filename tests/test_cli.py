@@ -6,8 +6,9 @@ import pytest
 
 from starlift.cli import main
 from starlift.plans.ingest import SalesIntake
+from starlift.sources.sales import ParquetSource
 from tests.odd_tables import HEADER, RECORD
-from tests.support import write_tree
+from tests.support import sale, sales, write_tree
 
 
 @pytest.fixture
@@ -46,6 +47,21 @@ def test_loads_take_new_files_and_a_backfill_takes_late_rows(spark, run, tmp_pat
     assert all("/v00000001-" in entry["folder"] for entry in superseded)
 
 
+def test_a_feed_is_merged_compacted_and_a_delivery_withdrawn(spark, run, tmp_path):
+    places = ["--warehouse", tmp_path / "root", "--gold", tmp_path / "gold"]
+    places += ["--source", tmp_path / "source", "--merge", "--schema-prefix", "merged_"]
+    files = {"feed.json": '{"delimiter": ";"}', "in/1.csv": sales_file("DT00001").replace(",", ";")}
+    write_tree(tmp_path, files)
+    run("load", *places, "--landing", tmp_path / "in", "--feed", tmp_path / "feed.json")
+    wrong = sales(spark, sale(date_id="DT9", load_no=2))
+    ParquetSource(spark, str(tmp_path / "source")).append(wrong)
+    assert run("load", *places)[1][0]["rows"] == 1
+
+    assert run("compact", *places)[1][0]["files_after"] == 1
+    assert run("withdraw", *places, "--delivery", 2)[1] == [{"withdrawn": True, "mark": "DT00001"}]
+    assert spark.table("merged_gold.factsales").count() == 1
+
+
 def test_a_damaged_file_fails_validation_but_can_be_followed(spark, run, tmp_path):
     files = {"good.csv": sales_file("DT00001"), "cut.csv": sales_file("DT00002") + "\nB1"}
     landing = write_tree(tmp_path / "landing", files)

@@ -62,6 +62,14 @@ def test_overlapping_loads_copy_each_row_once(spark, tmp_path):
     assert rows_of(spark.table("overlap_silver.water_table")) == Counter([("DT00004",)])
 
 
+def test_a_resent_delivery_changes_nothing(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.load(sales(spark, *FIRST, *THIRD))
+    before = warehouse.star.read()
+    assert warehouse.load(sales(spark, *FIRST, *THIRD, *THIRD)).rows == 0
+    assert rows_of(warehouse.star.read().sales()) == rows_of(before.sales())
+
+
 def test_a_backfill_leaves_new_rows_to_the_next_copy(spark, tmp_path):
     bronze, source = Warehouse(spark, str(tmp_path)).bronze, sales(spark, *FIRST, *SECOND)
     bronze.copy_increment(sales(spark, *FIRST))
