@@ -122,7 +122,8 @@ def join_on(
 def _salted_join(rows: DataFrame, table: Keyed, is_hot: Column) -> DataFrame:
     """A hot row's salt is its input partition: it parts equal rows, and a retry repeats it."""
     salts = shuffle_partitions(rows.sparkSession)
-    spread = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    salt = F.coalesce(F.when(is_hot, F.spark_partition_id() % salts), F.lit(0))
+    spread = rows.withColumn(_SALT, salt)
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copied = table.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     keys = [*table.keys, _SALT]

@@ -123,12 +123,16 @@ def _entry(status: Any) -> Entry:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path).decode("utf-8-sig")
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     fs, location = _locate(spark, path)
     if not fs.exists(location):
         raise FileNotFoundError(f"there is no file {path}")
     stream = fs.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode("utf-8-sig")
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
