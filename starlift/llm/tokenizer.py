@@ -1,4 +1,4 @@
-"""Byte-level BPE with a shortcut for pre-tokens that are whole tokens.
+"""BPE with a shortcut for pre-tokens that are whole tokens.
 
 BPE never merges across pre-tokens, and most pre-tokens are vocabulary entries. Being an entry is
 not enough, though: the merge order may split a string although a token spells it. So each entry is
@@ -10,12 +10,16 @@ from __future__ import annotations
 import json
 import os
 import re
+from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from starlift.llm.batches import Texts, running_total
@@ -23,6 +27,7 @@ from starlift.sources import filesystem
 
 ID_BYTES = 4
 CACHE_BYTES = 48 * 1024 * 1024
+_CACHE_ENTRY_BYTES = 128
 
 # The character classes of the byte-level split pattern, and the endings that stay with a quote.
 _LETTER, _DIGIT, _SIGN, _SPACE, _UNKNOWN = range(5)
@@ -39,24 +44,22 @@ def id_bytes(ids: list[int]) -> bytes:
     return b"".join([token.to_bytes(ID_BYTES, "little") for token in ids])
 
 
-class WholeTokenEncoder:
-    """Gives the same ids as ``tokenizers`` does without special tokens added, but in bulk.
+class WholeTokenEncoder(ABC):
+    """Gives the same ids as a tokenizer's own library does without added tokens, but in bulk."""
 
-    Special strings inside a text are single tokens, which is that library's default.
-    """
-
-    def __init__(self, definition: str):
-        settings = json.loads(definition)
-        _require_plain_byte_level(settings)
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._classes = np.full(0x110000, _UNKNOWN, np.uint8)
+    def __init__(self, vocabulary: Iterable[bytes]):
+        encoded = ((entry, self._library_ids(entry)) for entry in vocabulary)
+        self.whole_tokens = {entry: id_bytes(ids) for entry, ids in encoded if len(ids) == 1}
         self._merged: dict[bytes, bytes] = {}
         self._merged_bytes = 0
-        added = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
-        longest_first = sorted(added, key=len, reverse=True)
-        self._added = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
-        self.whole_tokens = self._prove_whole_tokens(settings["model"]["vocab"])
-        self.whole_tokens |= {content: id_bytes([token]) for content, token in added.items()}
+
+    @abstractmethod
+    def _library_ids(self, pre_token: bytes) -> list[int]:
+        """Run the merges on one pre-token."""
+
+    @abstractmethod
+    def _split(self, texts: Texts) -> tuple[Texts, np.ndarray]:
+        """The texts as the tokenizer sees them, and where pre-tokens start or the last one ends."""
 
     def count(self, texts: Texts) -> np.ndarray:
         """The number of tokens in each text."""
@@ -74,33 +77,42 @@ class WholeTokenEncoder:
         encoded = Texts.of(pa.array(ids, pa.large_binary()).take(occurrences))
         return Texts(encoded.data, encoded.bounds[firsts])
 
-    def _prove_whole_tokens(self, vocabulary: dict[str, int]) -> dict[bytes, bytes]:
-        model, proven = self._tokenizer.model, {}
-        for entry, token in vocabulary.items():
-            if [piece.id for piece in model.tokenize(entry)] == [token]:
-                proven[entry.translate(_READING).encode("latin-1")] = id_bytes([token])
-        return proven
-
     def _merge(self, word: bytes) -> bytes:
-        """Run the BPE merges on one pre-token, remembering the outcome while there is room."""
+        """The ids of a pre-token that is no whole token, remembered while there is room."""
         ids = self._merged.get(word)
         if ids is None:
-            pieces = self._tokenizer.model.tokenize(word.decode("latin-1").translate(_SPELLING))
             if self._merged_bytes > CACHE_BYTES:
                 self._merged, self._merged_bytes = {}, 0
-            ids = self._merged[word] = id_bytes([piece.id for piece in pieces])
-            self._merged_bytes += len(word) + len(ids) + 128
+            ids = self._merged[word] = id_bytes(self._library_ids(word))
+            self._merged_bytes += len(word) + len(ids) + _CACHE_ENTRY_BYTES
         return ids
 
     def _pre_tokens(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct pre-tokens, which of them stands at each place, and each text's first."""
-        starts = np.flatnonzero(self._pre_token_starts(texts))
+        texts, starts = self._split(texts)
         coded = Texts(texts.data, starts).to_arrow().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         return distinct, coded.indices.to_numpy(), np.searchsorted(starts, texts.bounds)
 
-    def _pre_token_starts(self, texts: Texts) -> np.ndarray:
-        """Whether a pre-token starts at each byte. One more entry closes the last."""
+
+class ByteLevelEncoder(WholeTokenEncoder):
+    """Byte-level BPE with the usual split. Special strings in a text are single tokens."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._classes = np.full(0x110000, _UNKNOWN, np.uint8)
+        entries = tokenizer.get_vocab(with_added_tokens=False)
+        super().__init__(entry.translate(_READING).encode("latin-1", "ignore") for entry in entries)
+        added = {t.content.encode(): i for i, t in tokenizer.get_added_tokens_decoder().items()}
+        longest_first = sorted(added, key=len, reverse=True)
+        self._added = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
+        self.whole_tokens |= {content: id_bytes([token]) for content, token in added.items()}
+
+    def _library_ids(self, pre_token: bytes) -> list[int]:
+        spelt = pre_token.decode("latin-1").translate(_SPELLING)
+        return [token.id for token in self._tokenizer.model.tokenize(spelt)]
+
+    def _split(self, texts: Texts) -> tuple[Texts, np.ndarray]:
         data, classes = texts.data, self._byte_classes(texts.data)
         added = self._added_spans(texts)
         border = np.zeros(len(data) + 1, bool)
@@ -127,7 +139,7 @@ class WholeTokenEncoder:
 
         for start, end in added:
             starts[start + 1 : end] = False
-        return starts
+        return texts, np.flatnonzero(starts)
 
     def _added_spans(self, texts: Texts) -> np.ndarray:
         data, bounds = texts.data.tobytes(), texts.bounds.tolist()
@@ -154,30 +166,82 @@ class WholeTokenEncoder:
         return self._classes[points]
 
 
-def _require_plain_byte_level(settings: dict) -> None:
-    split, model = settings["pre_tokenizer"] or {}, settings["model"]
-    options = [settings["normalizer"], split.get("add_prefix_space"), model.get("dropout")]
-    options += [model.get("continuing_subword_prefix"), model.get("end_of_word_suffix")]
-    for token in settings["added_tokens"]:
-        options += [token["single_word"], token["lstrip"], token["rstrip"]]
-    kind = (model.get("type"), split.get("type"), split.get("use_regex", True))
-    if kind != ("BPE", "ByteLevel", True) or any(options):
-        raise ValueError("only byte-level BPE with the usual split and no normalizer is supported")
+class WordEndEncoder(WholeTokenEncoder):
+    """BPE that drops white space and marks the ends of words. Pre-tokens lie between blanks."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        ending = tokenizer.model.end_of_word_suffix
+        super().__init__(f" {e.removesuffix(ending)}".encode() for e in tokenizer.get_vocab())
+
+    def _library_ids(self, pre_token: bytes) -> list[int]:
+        return self._tokenizer.encode(pre_token.decode(), add_special_tokens=False).ids
+
+    def _split(self, texts: Texts) -> tuple[Texts, np.ndarray]:
+        return _split_before_blanks(texts)
+
+
+class PieceEncoder(WholeTokenEncoder):
+    """SentencePiece that keeps all blanks, adds one in front, and has none inside a piece."""
+
+    def __init__(self, model: bytes):
+        self._processor = SentencePieceProcessor(model_proto=model)
+        pieces = [self._processor.id_to_piece(i) for i in range(len(self._processor))]
+        keeps_blanks = self._processor.normalize(" a\n  b ") == "▁▁a\n▁▁b▁"
+        if not keeps_blanks or any("▁" in piece.lstrip("▁") for piece in pieces):
+            raise ValueError("this model changes white space or has pieces that span words")
+        super().__init__(piece.replace("▁", " ").encode() for piece in pieces if "▁" in piece)
 
+    def _library_ids(self, pre_token: bytes) -> list[int]:
+        """The library puts the first blank back, except before an empty text."""
+        return self._processor.encode(pre_token[1:].decode()) or [self._processor.piece_to_id("▁")]
 
-@lru_cache(maxsize=2)
-def _proven_encoder(definition: str) -> WholeTokenEncoder:
-    return WholeTokenEncoder(definition)
+    def _split(self, texts: Texts) -> tuple[Texts, np.ndarray]:
+        return _split_before_blanks(texts)
+
+
+def _split_before_blanks(texts: Texts) -> tuple[Texts, np.ndarray]:
+    """Put a blank before each text that isn't empty, and cut before each run of blanks."""
+    strings = texts.to_arrow()
+    led = pc.binary_replace_slice(strings, 0, 0, b" ")
+    led = Texts.of(pc.if_else(np.diff(texts.bounds) > 0, led, strings))
+    blank = led.data == ord(" ")
+    return led, np.union1d(np.flatnonzero(blank[1:] & ~blank[:-1]) + 1, led.bounds)
+
+
+@lru_cache(maxsize=3)
+def prove_encoder(definition: bytes) -> WholeTokenEncoder:
+    """The encoder for a ``tokenizers`` JSON file or a SentencePiece model, given as its content.
+
+    Kinds of tokenizer for which the split into pre-tokens isn't known to be exact are refused.
+    """
+    if not definition.startswith(b"{"):
+        return PieceEncoder(definition)
+    settings, tokenizer = json.loads(definition), Tokenizer.from_buffer(definition)
+    split, model = settings["pre_tokenizer"] or {}, settings["model"]
+    quirks = [model.get("dropout"), model.get("type") != "BPE"]
+    for token in settings["added_tokens"]:
+        quirks += [token["single_word"], token["lstrip"], token["rstrip"]]
+    if model.get("end_of_word_suffix"):
+        keeps_blanks = any(tokenizer.encode("  ", add_special_tokens=False).attention_mask)
+        if not any(quirks) and not keeps_blanks:
+            return WordEndEncoder(tokenizer)
+    elif split.get("type") == "ByteLevel" and split.get("use_regex", True):
+        quirks += [settings["normalizer"], split["add_prefix_space"]]
+        if not any(quirks) and not model.get("continuing_subword_prefix"):
+            return ByteLevelEncoder(tokenizer)
+    raise ValueError("only plain byte-level BPE and BPE with word ends are supported")
 
 
 def share_encoder(spark: SparkSession, tokenizer_file: str) -> Broadcast[WholeTokenEncoder]:
     """Prove a vocabulary's whole tokens once, and hand them to all executors.
 
-    ``tokenizer_file`` is a ``tokenizers`` JSON file: a URL that Spark can read, or a path on this
-    machine, where a relative one starts at ``$TOKENIZER_DIR``. Only the vocabulary is broadcast.
+    ``tokenizer_file`` is a URL that Spark can read, or a path on this machine, where a relative one
+    starts at ``$TOKENIZER_DIR``. Only the vocabulary is broadcast.
     """
     if ":/" not in tokenizer_file:
         path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer_file)
         tokenizer_file = f"file:{os.path.abspath(path)}"
-    encoder = _proven_encoder(filesystem.read_text(spark, tokenizer_file))
-    return spark.sparkContext.broadcast(encoder)
+    return spark.sparkContext.broadcast(prove_encoder(filesystem.read_bytes(spark, tokenizer_file)))

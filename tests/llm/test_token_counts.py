@@ -1,55 +1,65 @@
-import json
 import os
 from collections import Counter
+from functools import cache
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from starlift.llm import queries
 from starlift.llm.batches import Texts
 from starlift.llm.token_counts import count_tokens
-from starlift.llm.tokenizer import WholeTokenEncoder, id_bytes
+from starlift.llm.tokenizer import id_bytes, prove_encoder
 from tests.llm.corpus import ODD_ROWS, cluttered, corpus, library_ids, stored_texts
 from tests.support import final_plan, rows_of
 
 AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0　'sStrevmld1²!é字😀́", "  ", "'ll", "<|endoftext|>", "<|"]
+TEXTS = st.lists(st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join), min_size=1)
 
 
-@pytest.fixture(scope="module")
-def encoder():
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)) as file:
-        return WholeTokenEncoder(file.read())
+@cache
+def encoder_and_library(name):
+    definition = Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
+    if name.endswith(".model"):
+        return prove_encoder(definition), SentencePieceProcessor(model_proto=definition).encode
+    encode = Tokenizer.from_buffer(definition).encode
+    return prove_encoder(definition), lambda text: encode(text, add_special_tokens=False).ids
 
 
-@settings(max_examples=600, deadline=None, database=None)
-@given(st.lists(st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join), min_size=1))
-def test_ids_and_counts_equal_the_librarys(encoder, texts):
-    joined = Texts.of(pa.array(texts))
-    expected = [library_ids(text) for text in texts]
-    assert list(encoder.encode(joined).strings()) == [id_bytes(ids) for ids in expected]
-    assert encoder.count(joined).tolist() == [len(ids) for ids in expected]
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
+@settings(max_examples=400, deadline=None, database=None)
+@given(TEXTS)
+@example(["a<|endof", "text|>b", "it'", "s ", "so", "", " ", "<s> The  end</s>  "])
+def test_ids_and_counts_equal_the_librarys(name, texts):
+    (encoder, encode), joined = encoder_and_library(name), Texts.of(pa.array(texts))
+    assert list(encoder.encode(joined).strings()) == [id_bytes(encode(text)) for text in texts]
+    assert encoder.count(joined).tolist() == [len(encode(text)) for text in texts]
+    assert b" the" in encoder.whole_tokens
 
 
-def test_a_special_string_does_not_span_texts(encoder):
-    texts = ["a<|endof", "text|>b", "it'", "s ", "so"]
-    assert encoder.count(Texts.of(pa.array(texts))).tolist() == [len(library_ids(t)) for t in texts]
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
+def test_other_tokenizers_reach_the_executors(spark, sample_tables, name):
+    (_, encode), rows = encoder_and_library(name), stored_texts(sample_tables)
+    counts = count_tokens(queries.documents(spark, sample_tables), name)
+    assert rows_of(counts, "doc_id", "n_tokens") == Counter((i, len(encode(t))) for i, t in rows)
 
 
 def test_an_entry_that_the_merges_split_is_no_whole_token():
     vocabulary = {entry: i for i, entry in enumerate(["a", "b", "c", "bc", "ab", "abc"])}
     tokenizer = Tokenizer(models.BPE(vocabulary, [("b", "c"), ("a", "b"), ("ab", "c")]))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
-    small = WholeTokenEncoder(tokenizer.to_str())
+    small = prove_encoder(tokenizer.to_str().encode())
     assert small.whole_tokens.keys() == {b"a", b"b", b"c", b"bc", b"ab"}
     assert small.count(Texts.of(pa.array(["abc", "ab"]))).tolist() == [2, 1]
 
 
 def test_a_tokenizer_that_would_be_miscounted_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
-        WholeTokenEncoder(json.dumps(json.loads(Tokenizer(models.BPE()).to_str())))
+        prove_encoder(Tokenizer(models.BPE()).to_str().encode())
 
 
 def test_the_query_equals_the_library_without_a_shuffle(spark, larger_tables):
