@@ -28,8 +28,13 @@ def text_bytes() -> Column:
 
 
 def row_key() -> Column:
-    """Sixteen bytes that find a document again, even if its id is null or used twice."""
-    return F.unhex(F.md5(F.concat_ws(":", ID, F.xxhash64(whole_text())))).alias(KEY)
+    """Sixteen bytes that find a document again, even if its id is null or used twice.
+
+    Spark is told that the key can't be null. Otherwise it adds a test for that to inner joins, and
+    those no longer share a shuffle with other joins.
+    """
+    digest = F.unhex(F.md5(F.concat_ws(":", ID, F.xxhash64(whole_text()))))
+    return F.coalesce(digest, F.lit(b"")).alias(KEY)
 
 
 def whole_row() -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlift.llm.batches import ship_library
-from starlift.llm.documents import ID, text_bytes, whole_row
+from starlift.llm.documents import ID, TEXT, text_bytes, whole_row
 from starlift.llm.quotient_filter import CountingQuotientFilter
 from starlift.operators.lookup import Keyed, keyed, lookup, matching
 from starlift.session import stage
@@ -65,9 +65,9 @@ def drop_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFr
     suspects = repeated_fingerprints(stage(docs.select(fingerprint)), fingerprint_bits)
     rows = lookup(docs.select(whole_row(), fingerprint), suspects)
     single = rows.where(F.isnull("count")).select("row")
-    suspected = rows.where(F.isnotnull("count")).select("row.*")
-    precedence = F.struct(ID, F.xxhash64(whole_row().cast("string")))
-    kept = suspected.groupBy(text_bytes()).agg(F.max_by(whole_row(), precedence).alias("row"))
+    suspected = rows.where(F.isnotnull("count")).select("row", f"row.{ID}", f"row.{TEXT}")
+    precedence = F.struct(ID, F.xxhash64(F.col("row").cast("string")))
+    kept = suspected.groupBy(text_bytes()).agg(F.max_by("row", precedence).alias("row"))
     return single.union(kept.select("row")).select("row.*")
 
 
