@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 import threading
 import zipfile
 from collections.abc import Callable, Iterator
@@ -21,6 +22,9 @@ from starlift.sources import filesystem
 
 CHUNK_BYTES = 2 * 1024 * 1024
 
+_RUN_BYTES = 64 * 1024
+_WHITE_SPACE = re.compile(rb"\s")
+
 # Words are runs of ASCII letters, digits and non-ASCII characters. This maps all else to zero.
 _WORD_BYTES = bytes(
     byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)
@@ -82,6 +86,16 @@ class Words(NamedTuple):
         return cls(Texts(letters, bounds), places, np.searchsorted(places, texts.bounds))
 
 
+def word_runs(text: bytes) -> Iterator[list[bytes]]:
+    """What lies between ASCII white space, with A to Z in lower case, in lists of bounded size."""
+    start = 0
+    while start < len(text):
+        space = _WHITE_SPACE.search(text, start + _RUN_BYTES)
+        end = space.start() if space else len(text)
+        yield text[start:end].lower().split()
+        start = end
+
+
 def slices(bounds: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut items, given by the running total of their sizes, into ranges of at most ``limit``."""
     first = 0

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starlift.llm.batches import Texts
+from starlift.llm.batches import CHUNK_BYTES, Texts, word_runs
 
 # Kinds of bytes. The first, for all that are not listed, holds lower-case and non-ASCII letters.
 _BYTE_KINDS = (
@@ -34,9 +34,10 @@ _KIND_OF_BYTE = bytes(
 _KIND_PAIRS = len(_BYTE_KINDS) ** 2
 _WORD_LENGTHS = 16
 _WORD_BUCKETS = 64
-_MEASURES = 6
+_WORD_COUNTS = _WORD_LENGTHS + _WORD_BUCKETS + 3
+_LAYOUT_MEASURES = 3
 
-CONTENT_FEATURES = _KIND_PAIRS + _WORD_LENGTHS + _WORD_BUCKETS + _MEASURES
+CONTENT_FEATURES = _KIND_PAIRS + _WORD_COUNTS + _LAYOUT_MEASURES
 METADATA_FEATURES = 256
 
 
@@ -51,24 +52,33 @@ def content_view(texts: Texts) -> pa.Array:
 
 
 def _shares(text: bytes) -> np.ndarray:
-    kinds = np.frombuffer(text.translate(_KIND_OF_BYTE), np.uint8)
-    pairs = np.bincount(kinds[:-1] * len(_BYTE_KINDS) + kinds[1:], minlength=_KIND_PAIRS)
-    words, lines = text.lower().split(), text.splitlines()
+    """A very long text is counted part by part, and words then repeat only within a part."""
+    pairs = np.zeros(_KIND_PAIRS)
+    for start in range(0, len(text), CHUNK_BYTES):
+        part = text[start : start + CHUNK_BYTES + 1]
+        kinds = np.frombuffer(part.translate(_KIND_OF_BYTE), np.uint8)
+        pairs += np.bincount(kinds[:-1] * len(_BYTE_KINDS) + kinds[1:], minlength=_KIND_PAIRS)
+    by_word = sum(map(_word_counts, word_runs(text)), np.zeros(_WORD_COUNTS))
+    word_count, lines = by_word[:_WORD_LENGTHS].sum(), text.splitlines()
+    by_word = np.append(by_word, [1, min(len(lines), word_count)])
+    repeated_lines = (len(lines) - len(set(lines))) / (len(lines) + 1)
+    return np.concatenate([pairs / (len(text) + 1), by_word / (word_count + 1), [repeated_lines]])
+
+
+def _word_counts(words: list[bytes]) -> np.ndarray:
+    """By length and by hash, and then the repeats: all, of the commonest word, and immediate."""
     counted = Counter(words)
     counts = np.fromiter(counted.values(), np.int64, len(counted))
     lengths = np.fromiter(map(len, counted), np.int64, len(counted)).clip(max=_WORD_LENGTHS) - 1
     buckets = np.fromiter(map(zlib.crc32, counted), np.int64, len(counted)) % _WORD_BUCKETS
     echoes = sum(map(operator.eq, words, words[1:]))
-    by_word = np.concatenate(
+    return np.concatenate(
         [
             np.bincount(lengths, counts, _WORD_LENGTHS),
             np.bincount(buckets, counts, _WORD_BUCKETS),
-            [len(words) - len(counted), counts.max(initial=1) - 1, echoes, 1],
-            [min(len(lines), len(words))],
+            [len(words) - len(counted), counts.max(initial=1) - 1, echoes],
         ]
     )
-    repeated_lines = (len(lines) - len(set(lines))) / (len(lines) + 1)
-    return np.concatenate([pairs / (len(text) + 1), by_word / (len(words) + 1), [repeated_lines]])
 
 
 def metadata_view(fields: Sequence[Column], url: Column) -> Column:

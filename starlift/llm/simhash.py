@@ -10,9 +10,9 @@ and no bucket is unbounded.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import combinations, islice, repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from starlift.llm.batches import Texts, map_texts, slices
+from starlift.llm.batches import Texts, map_texts, slices, word_runs
 from starlift.llm.documents import ID, KEY, attach, row_key, whole_row, whole_text
 from starlift.operators.components import connected_components
 from starlift.operators.lookup import keyed, lookup
@@ -33,7 +33,6 @@ HASH_SEED = 42
 KEY_BLOCKS = 3
 BUCKET_LIMIT = 2048
 
-_VOTES_AT_ONCE = 1 << 15
 _MEMBERS_AT_ONCE = 1 << 15
 
 
@@ -89,15 +88,21 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def simhash(text: bytes, shingle_words: int) -> int:
     """The fingerprint of one text, as a signed number."""
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, i, None) for i in range(width)), strict=False))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), ">u8")
-    votes = np.zeros(64, np.int64)
-    for first in range(0, len(hashes), _VOTES_AT_ONCE):
-        bits = np.unpackbits(hashes[first : first + _VOTES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "big", signed=True)
+    votes, count = np.zeros(64, np.int64), 0
+    for shingles in _shingle_runs(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), ">u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
+        count += len(hashes)
+    return int.from_bytes(np.packbits(2 * votes > count).tobytes(), "big", signed=True)
+
+
+def _shingle_runs(text: bytes, width: int) -> Iterator[Iterable[bytes]]:
+    words, count = [], 0
+    for run in word_runs(text):
+        words, count = words[max(len(words) - width + 1, 0) :] + run, count + len(run)
+        yield map(b" ".join, zip(*(words[i:] for i in range(width)), strict=False))
+    if 0 < count < width:
+        yield [b" ".join(words)]
 
 
 def _components(
