@@ -12,6 +12,25 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The countries whose account numbers (IBAN) have each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE RS",
+    23: "AE IL",
+    24: "CZ ES PK RO SA SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC",
+    28: "CY HU PL",
+    29: "BR EG UA",
+    31: "MT",
+}
+
 
 class Format(NamedTuple):
     """``pattern`` finds values, and ``is_valid`` makes the checks that a pattern can't.
@@ -96,7 +115,11 @@ def _iban() -> Format:
         )
         return F.concat(country, F.format_string("%02d", 98 - rest), number)
 
-    pattern = r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: [A-Z\d]{1,3})?)"
+    by_length = "|".join(
+        rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    )
+    pattern = rf"(?=[A-Z]{{2}}\d)(?:{by_length})"
     return _decimal_format("iban", pattern, digits, write, lambda v: write(v, digits(v)) == v)
 
 

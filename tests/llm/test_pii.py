@@ -19,7 +19,7 @@ from tests.support import final_plan, rows_of
 VALID = {
     "email": ["Jo.Doe+42@mail.example.com", "a_b7@example.org"],
     "card": ["4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005"],
-    "iban": ["GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00"],
+    "iban": ["GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00", "BE68 5390 0754 7034"],
     "ssn": ["078-05-1120", "899-99-9999", "667-01-0001"],
     "phone": ["+1 (013) 555-0142", "013-555-0142", "1-800-555-0199", "+44 20 7946 0958"],
     "ip": ["192.0.2.17", "255.255.100.99"],
