@@ -7,15 +7,19 @@ unchanged, whatever they are called. No documents give no rows; texts are always
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starlift.llm import queries
 from starlift.llm.decontamination import drop_contaminated
 from starlift.llm.exact_dedup import drop_exact_duplicates
+from starlift.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from starlift.llm.quality import drop_low_quality
 from starlift.llm.simhash import drop_near_duplicates
 from starlift.queries.inputs import read_table
-from starlift.session import stage
+from starlift.session import build_session, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +59,27 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, storing each result as Parquet in the shared folder."""
+    return _apply(spark, STAGES, sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, target: str) -> None:
+    """Like ``run``, but write the padded token ids of every sequence to a new folder."""
+    capacity, end_id = queries.SEQUENCE_TOKENS, queries.END_ID
+    docs = _apply(spark, STAGES[:-1], sf_dir)
+    packed = pack_pieces(cut_pieces(docs, queries.TOKENIZER_FILE, capacity, end_id), capacity)
+    assemble_sequences(packed, capacity, pad_id=end_id).write.parquet(target)
+
+
+def _apply(spark: SparkSession, stages: Sequence[tuple[str, Callable]], sf_dir: str) -> DataFrame:
     docs = queries.documents(spark, sf_dir)
-    for _, apply_stage in STAGES:
+    for _, apply_stage in stages:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter a corpus and pack it into sequences.")
+    parser.add_argument("tables", help="folder with documents, labels, pages and benchmark")
+    parser.add_argument("target", help="new folder for the sequences")
+    options = parser.parse_args()
+    write_sequences(build_session(), options.tables, options.target)

@@ -1,3 +1,4 @@
+import zlib
 from collections import Counter
 
 import pytest
@@ -39,10 +40,16 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, larger_tables):
     assert sequence_count(packed, 1024) > 0
 
 
-def test_a_run_applies_all_stages_to_the_documents(spark, sample_tables):
+def test_a_run_applies_all_stages_and_describes_the_written_ids(spark, sample_tables, tmp_path):
     _, packed = run_stages(spark, queries.documents(spark, sample_tables), sample_tables)
     assert rows_of(corpus_pipeline.run(spark, sample_tables)) == Counter(map(tuple, packed))
 
+    corpus_pipeline.write_sequences(spark, sample_tables, target := str(tmp_path / "sequences"))
+    ids = dict(spark.read.parquet(target).select("sequence_id", "ids").collect())
+    for piece in packed:
+        written = ids[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(written) == piece.ids_crc32
+
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_odd_rows_pass_through_all_stages(spark, sample_tables, rows):
