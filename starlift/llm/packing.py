@@ -61,7 +61,7 @@ def _cut(encoded: Texts, capacity: int, end_id: int) -> pa.Array:
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int, small_share: float = 0.125, group_count: int = 256
+    pieces: DataFrame, capacity: int, small_share: float = 0.25, group_count: int = 256
 ) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
