@@ -23,11 +23,10 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from starlift.llm.batches import Texts, running_total
+from starlift.llm.merges import MAX_BYTES, Merges
 from starlift.sources import filesystem
 
 ID_BYTES = 4
-CACHE_BYTES = 48 * 1024 * 1024
-_CACHE_ENTRY_BYTES = 128
 
 # The character classes of the byte-level split pattern, and the endings that stay with a quote.
 _LETTER, _DIGIT, _SIGN, _SPACE, _UNKNOWN = range(5)
@@ -47,11 +46,11 @@ def id_bytes(ids: list[int]) -> bytes:
 class WholeTokenEncoder(ABC):
     """Gives the same ids as a tokenizer's own library does without added tokens, but in bulk."""
 
-    def __init__(self, vocabulary: Iterable[bytes]):
+    def __init__(self, vocabulary: Iterable[bytes], special: dict[bytes, int] | None = None):
         encoded = ((entry, self._library_ids(entry)) for entry in vocabulary)
-        self.whole_tokens = {entry: id_bytes(ids) for entry, ids in encoded if len(ids) == 1}
-        self._merged: dict[bytes, bytes] = {}
-        self._merged_bytes = 0
+        proven = {entry: ids[0] for entry, ids in encoded if len(ids) == 1} | (special or {})
+        self.whole_tokens = pa.array(list(proven), pa.large_binary())
+        self._whole_ids = pa.array([id_bytes([i]) for i in proven.values()], pa.large_binary())
 
     @abstractmethod
     def _library_ids(self, pre_token: bytes) -> list[int]:
@@ -64,49 +63,55 @@ class WholeTokenEncoder(ABC):
     def count(self, texts: Texts) -> np.ndarray:
         """The number of tokens in each text."""
         distinct, occurrences, firsts = self._pre_tokens(texts)
-        counts = [
-            1 if word in self.whole_tokens else len(self._merge(word)) // ID_BYTES
-            for word in distinct
-        ]
-        return np.diff(running_total(np.array(counts, np.int64)[occurrences])[firsts])
+        is_whole = pc.is_in(distinct, self.whole_tokens).to_numpy(zero_copy_only=False)
+        counts = np.ones(len(distinct), np.int64)
+        counts[~is_whole] = np.diff(self._merge(distinct.filter(~is_whole)).bounds) // ID_BYTES
+        return np.diff(running_total(counts[occurrences])[firsts])
 
     def encode(self, texts: Texts) -> Texts:
         """The ids of each text, as ``id_bytes`` gives them."""
         distinct, occurrences, firsts = self._pre_tokens(texts)
-        ids = [self.whole_tokens.get(word) or self._merge(word) for word in distinct]
-        encoded = Texts.of(pa.array(ids, pa.large_binary()).take(occurrences))
+        ids = self._whole_ids.take(pc.index_in(distinct, self.whole_tokens))
+        merged = self._merge(distinct.filter(ids.is_null())).to_arrow()
+        encoded = Texts.of(pc.replace_with_mask(ids, ids.is_null(), merged).take(occurrences))
         return Texts(encoded.data, encoded.bounds[firsts])
 
-    def _merge(self, word: bytes) -> bytes:
-        """The ids of a pre-token that is no whole token, remembered while there is room."""
-        ids = self._merged.get(word)
-        if ids is None:
-            if self._merged_bytes > CACHE_BYTES:
-                self._merged, self._merged_bytes = {}, 0
-            ids = self._merged[word] = id_bytes(self._library_ids(word))
-            self._merged_bytes += len(word) + len(ids) + _CACHE_ENTRY_BYTES
-        return ids
-
-    def _pre_tokens(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _merge(self, words: pa.Array) -> Texts:
+        """The ids of pre-tokens that are no whole tokens."""
+        ids = [id_bytes(self._library_ids(word)) for word in Texts.of(words).strings()]
+        return Texts.of(pa.array(ids, pa.large_binary()))
+
+    def _pre_tokens(self, texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The distinct pre-tokens, which of them stands at each place, and each text's first."""
         texts, starts = self._split(texts)
         coded = Texts(texts.data, starts).to_arrow().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        return distinct, coded.indices.to_numpy(), np.searchsorted(starts, texts.bounds)
+        return coded.dictionary, coded.indices.to_numpy(), np.searchsorted(starts, texts.bounds)
 
 
 class ByteLevelEncoder(WholeTokenEncoder):
     """Byte-level BPE with the usual split. Special strings in a text are single tokens."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, merges: Iterable[str | list[str]]):
         self._tokenizer = tokenizer
         self._classes = np.full(0x110000, _UNKNOWN, np.uint8)
-        entries = tokenizer.get_vocab(with_added_tokens=False)
-        super().__init__(entry.translate(_READING).encode("latin-1", "ignore") for entry in entries)
+        ids = tokenizer.get_vocab(with_added_tokens=False)
+        byte_ids = [ids.get(chr(byte).translate(_SPELLING)) for byte in range(256)]
+        if None in byte_ids:
+            raise ValueError("a byte-level vocabulary must hold all 256 bytes")
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in merges)
+        self._merges = Merges(byte_ids, {(ids[a], ids[b]): ids[a + b] for a, b in pairs})
         added = {t.content.encode(): i for i, t in tokenizer.get_added_tokens_decoder().items()}
         longest_first = sorted(added, key=len, reverse=True)
         self._added = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
-        self.whole_tokens |= {content: id_bytes([token]) for content, token in added.items()}
+        super().__init__((e.translate(_READING).encode("latin-1", "ignore") for e in ids), added)
+
+    def _merge(self, words: pa.Array) -> Texts:
+        """All at once, except for the few long pre-tokens, which the library takes one by one."""
+        is_long = pc.binary_length(words).to_numpy() > MAX_BYTES
+        short = self._merges.apply(Texts.of(words.filter(~is_long))).to_arrow()
+        long = super()._merge(words.filter(is_long)).to_arrow()
+        merged = pc.replace_with_mask(words, ~is_long, short)
+        return Texts.of(pc.replace_with_mask(merged, is_long, long))
 
     def _library_ids(self, pre_token: bytes) -> list[int]:
         spelt = pre_token.decode("latin-1").translate(_SPELLING)
@@ -231,7 +236,7 @@ def prove_encoder(definition: bytes) -> WholeTokenEncoder:
     elif split.get("type") == "ByteLevel" and split.get("use_regex", True):
         quirks += [settings["normalizer"], split["add_prefix_space"]]
         if not any(quirks) and not model.get("continuing_subword_prefix"):
-            return ByteLevelEncoder(tokenizer)
+            return ByteLevelEncoder(tokenizer, model["merges"])
     raise ValueError("only plain byte-level BPE and BPE with word ends are supported")
 
 

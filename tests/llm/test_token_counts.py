@@ -33,12 +33,13 @@ def encoder_and_library(name):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 @settings(max_examples=400, deadline=None, database=None)
 @given(TEXTS)
+@example([word * count for word in ("a", "ab", "=", "0") for count in (7, 31, 32, 63, 64, 65)])
 @example(["a<|endof", "text|>b", "it'", "s ", "so", "", " ", "<s> The  end</s>  "])
 def test_ids_and_counts_equal_the_librarys(name, texts):
     (encoder, encode), joined = encoder_and_library(name), Texts.of(pa.array(texts))
     assert list(encoder.encode(joined).strings()) == [id_bytes(encode(text)) for text in texts]
     assert encoder.count(joined).tolist() == [len(encode(text)) for text in texts]
-    assert b" the" in encoder.whole_tokens
+    assert encoder.whole_tokens.index(b" the").as_py() >= 0
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
@@ -49,11 +50,12 @@ def test_other_tokenizers_reach_the_executors(spark, sample_tables, name):
 
 
 def test_an_entry_that_the_merges_split_is_no_whole_token():
-    vocabulary = {entry: i for i, entry in enumerate(["a", "b", "c", "bc", "ab", "abc"])}
+    entries = [*pre_tokenizers.ByteLevel.alphabet(), "bc", "ab", "abc"]
+    vocabulary = {entry: i for i, entry in enumerate(entries)}
     tokenizer = Tokenizer(models.BPE(vocabulary, [("b", "c"), ("a", "b"), ("ab", "c")]))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     small = prove_encoder(tokenizer.to_str().encode())
-    assert small.whole_tokens.keys() == {b"a", b"b", b"c", b"bc", b"ab"}
+    assert {entry for entry in small.whole_tokens.to_pylist() if len(entry) > 1} == {b"bc", b"ab"}
     assert small.count(Texts.of(pa.array(["abc", "ab"]))).tolist() == [2, 1]
 
 
