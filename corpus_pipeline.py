@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
 works on all that the stage before it kept. All but the last return the columns of ``docs``
-unchanged, whatever they are called. No documents give no rows; texts are always read whole.
+unchanged, whatever they are called and whichever are null. In every stage, texts are read whole
+however long they are, a null text is an empty one, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -23,28 +24,43 @@ from starlift.session import build_session, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects, and null or blank texts. Equal rows fare alike."""
+    """Drop what the classifier rejects, and null or blank texts.
+
+    Repeated rows fare alike. A row with a null id or null metadata is judged on what it has.
+    """
     labels = read_table(spark, sf_dir, "labels")
     return drop_low_quality(docs, labels, queries.document_pages(spark, sf_dir))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep one row with the largest id. Null is the empty text."""
+    """Of identical texts, keep one row with the largest id. Null is the empty text.
+
+    Of repeated rows one stays, and a null id stays only if its text has no other.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each SimHash group, keep one row with the least id. Texts without words are one group."""
+    """Of each SimHash group, keep one row with the least id. Texts without words are one group.
+
+    A hash settles a tie between equal ids, and a null id stays only if its group has no other.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds ten consecutive words of a benchmark item. Null texts stay."""
+    """Drop every row that holds ten consecutive words of a benchmark item. Null texts stay.
+
+    Only the text decides, so repeated rows fare alike and ids may be null or used twice.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), queries.LEAK)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's pieces in sequences of 1,024 tokens. A null text is its end token."""
+    """Place every row's pieces in sequences of 1,024 tokens. A null text is its end token.
+
+    Repeated rows and null ids are packed like any other. Only ``doc_id`` is carried on.
+    """
     return queries.packing_manifest(docs)
 
 

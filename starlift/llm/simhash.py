@@ -67,8 +67,8 @@ def drop_near_duplicates(
     rows = _fingerprinted(docs, shingle_words)
     members, components = _components(rows, max_distance, bucket_limit)
     contested = lookup(members, keyed(components.select("root", "keeper"), "root"))
-    verdicts = contested.where(F.isnotnull("keeper")).selectExpr(KEY, f"keeper = {KEY} AS stays")
-    judged = attach(docs.select(whole_row(), row_key()), verdicts.distinct())
+    findings = contested.where(F.isnotnull("keeper")).selectExpr(KEY, f"keeper = {KEY} AS stays")
+    judged = attach(docs.select(whole_row(), row_key()), findings.distinct())
     one_row = F.max_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
     keepers = judged.where("stays").groupBy(KEY).agg(one_row)
     single = judged.where(F.isnull("stays"))

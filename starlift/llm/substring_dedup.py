@@ -35,7 +35,7 @@ BLOCK_BYTES = 256 * 1024
 _DIGEST_BYTES = 16
 
 _SEGMENTS = f"{KEY} binary, start int, length int, weight int, anchor bigint, digest binary"
-_VERDICTS = "digest binary, first int, last int"
+_FINDINGS = "digest binary, first int, last int"
 
 
 def remove_repeats(
@@ -90,15 +90,15 @@ def _covered_spans(
     sizes = variants.groupBy("anchor").agg(F.sum("length").alias("excess"))
     crowded = keyed(sizes.where(F.col("excess") > block_bytes), "anchor")
     if len(anchor_lengths) == 1 or not crowded.size:
-        verdicts = _index(fetched, window, block_bytes)
+        findings = _index(fetched, window, block_bytes)
     else:
         fetched = lookup(stage(fetched), crowded)
         finer = fetched.where("excess > 0").selectExpr(f"digest AS {KEY}", "content", "weight")
         spans = _covered_spans(stage(finer.distinct()), window, anchor_lengths[1:], block_bytes)
-        verdicts = _index(fetched.where(F.isnull("excess")), window, block_bytes).union(
+        findings = _index(fetched.where(F.isnull("excess")), window, block_bytes).union(
             spans.groupBy(KEY).agg(F.min("start"), F.max("end") - window)
         )
-    repeated = lookup(segments, keyed(verdicts, "digest")).where(F.isnotnull("first"))
+    repeated = lookup(segments, keyed(findings, "digest")).where(F.isnotnull("first"))
     return repeated.selectExpr(KEY, "start + first AS start", f"start + last + {window} AS end")
 
 
@@ -152,7 +152,7 @@ def _index(fetched: DataFrame, window: int, block_bytes: int) -> DataFrame:
     """
     members = F.collect_set(F.struct("digest", "weight", "content")).alias("segments")
     groups = fetched.groupBy("anchor").agg(members).select("segments")
-    return groups.mapInArrow(partial(_search, window=window, block_bytes=block_bytes), _VERDICTS)
+    return groups.mapInArrow(partial(_search, window=window, block_bytes=block_bytes), _FINDINGS)
 
 
 def _search(batches: Iterator[pa.RecordBatch], window: int, block_bytes: int):
