@@ -45,13 +45,15 @@ class Batch(NamedTuple):
 class Amendments:
     """What has been done to bronze besides adding batches.
 
-    * ``withdrawn`` lists the deliveries that were taken back. Each withdrawal starts a new series
-      of batch names, as the mark may fall to an earlier value. ``carried`` are the older batches.
+    * ``withdrawn`` lists the deliveries that were taken back, and ``set_aside`` their folders.
+    * Each withdrawal starts a new series of batch names, as the mark may fall to an earlier value.
+      ``carried`` are the batches of the earlier series that still count.
     * ``due_mark`` holds the mark after a withdrawal, until the control table has it.
     * ``compacted`` gives each compacted folder's ``batches``, and its ``first`` and ``last`` date.
     """
 
     withdrawn: list[int] = field(default_factory=list)
+    set_aside: list[str] = field(default_factory=list)
     carried: list[str] = field(default_factory=list)
     due_mark: list[str | None] = field(default_factory=list)
     compacted: dict[str, dict] = field(default_factory=dict)
@@ -153,7 +155,8 @@ class Bronze:
         wrong, found = observe(
             stored.where(is_wrong), batches=F.collect_set("batch"), top=F.max("date_id")
         )
-        wrong.write.parquet(f"{self.folder}/_withdrawn/{load_no}", mode="overwrite")
+        aside = f"_withdrawn/delivery{load_no}-{uuid.uuid4().hex}"
+        wrong.write.parquet(f"{self.folder}/{aside}")
         replaced, date_id = list(found.get["batches"]), F.col("date_id")
 
         remaining = _without(source, withdrawn).where(~self._is_held_back())
@@ -165,6 +168,7 @@ class Bronze:
         self.amend(
             amended,
             withdrawn=withdrawn,
+            set_aside=[*amended.set_aside, aside],
             carried=[*(batch for batch in batches if batch not in replaced), name],
             due_mark=[greatest_value(remaining.where(date_id <= F.lit(mark)), "date_id")],
         )
@@ -172,7 +176,8 @@ class Bronze:
         return True
 
     def withdrawn_rows(self, load_no: int) -> DataFrame:
-        return self.spark.read.schema(BRONZE_SCHEMA).parquet(f"{self.folder}/_withdrawn/{load_no}")
+        amended = self.amendments()
+        return self._scan([amended.set_aside[amended.withdrawn.index(load_no)]])
 
     def batches(self) -> list[str]:
         """The names of the batches that count. Compaction doesn't change them."""

@@ -149,7 +149,7 @@ class Warehouse:
         with self.lease() as lease:
             changed = self.bronze.withdraw(load_no, source)
             fact = self.star.fact.current()
-            if changed or (fact and not set(fact.notes["batches"]) <= set(self.bronze.batches())):
+            if changed or (fact and set(fact.notes["batches"]) != set(self.bronze.batches())):
                 self._set_up()
                 self._follow_bronze(lease)
         return changed
