@@ -9,18 +9,17 @@ as independent evidence.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlift.llm.batches import map_texts
 from starlift.llm.documents import ID, KEY, row_key, whole_text, without
-from starlift.llm.logistic import FOLDS, Examples, Linear, fit_calibrated, probability
+from starlift.llm.logistic import FOLDS, Examples, Linear, fit_calibrated
 from starlift.llm.quality_views import content_view, metadata_view, view_matrices
 from starlift.session import stage
 
@@ -29,9 +28,6 @@ VIEWS = ("content", "metadata")
 # The dense content view needs little restraint; single hosts and sources need more.
 _PENALTIES = (0.03, 3.0)
 
-# Nominations pass through this many tasks, so that none hears from every partition.
-_RELAYS = 256
-
 
 @dataclass(frozen=True)
 class CoTraining:
@@ -58,19 +54,15 @@ class QualityModel:
     prior_log_odds: float
     pseudo_labels: tuple[int, int] = (0, 0)
 
-    def view_log_odds(self, content: pa.Array, metadata: pa.Array) -> list[np.ndarray]:
-        matrices = view_matrices(content, metadata)
-        return [view.log_odds(matrix) for view, matrix in zip(self.views, matrices, strict=True)]
-
-    def scores(self) -> Column:
-        """For the result of ``document_views``: the probabilities that a document is good."""
+    def log_odds(self) -> Column:
+        """For the result of ``document_views``: each view's log odds that a document is good."""
 
-        def score(content: pa.Array, metadata: pa.Array) -> pa.Array:
-            by_view = self.view_log_odds(content, metadata)
-            values = map(probability, [*by_view, sum(by_view) - self.prior_log_odds])
-            return pa.StructArray.from_arrays(list(values), [*VIEWS, "combined"])
+        def by_view(content: pa.Array, metadata: pa.Array) -> pa.Array:
+            matrices = view_matrices(content, metadata)
+            odds = np.column_stack(list(map(Linear.log_odds, self.views, matrices)))
+            return pa.ListArray.from_arrays(np.arange(0, odds.size + 1, len(VIEWS)), odds.ravel())
 
-        return F.arrow_udf(score, "content double, metadata double, combined double")(*VIEWS)
+        return F.arrow_udf(by_view, "array<double>")(*VIEWS)
 
 
 def score_quality(
@@ -161,18 +153,24 @@ def co_train(views: DataFrame, training: CoTraining = CoTraining()) -> QualityMo
 
 def _judge(views: DataFrame, training: CoTraining, threshold: float) -> DataFrame:
     model = co_train(views, training)
-    unknown = F.lit(None).cast("struct<content: double, metadata: double, combined: double>")
-    score = F.when(F.col("has_words"), F.col("scores.combined")).otherwise(0.0)
-    return views.withColumn("scores", model.scores() if model else unknown).select(
+    odds = model.log_odds() if model else F.lit(None).cast("array<double>")
+    content, metadata = F.col("log_odds")[0], F.col("log_odds")[1]
+    combined = content + metadata - (model.prior_log_odds if model else 0)
+    score = F.when(F.col("has_words"), _probability(combined)).otherwise(0.0)
+    return views.withColumn("log_odds", odds).select(
         ID,
         KEY,
-        F.col("scores.content").alias("content_score"),
-        F.col("scores.metadata").alias("metadata_score"),
+        _probability(content).alias("content_score"),
+        _probability(metadata).alias("metadata_score"),
         score.alias("score"),
         F.coalesce(score >= threshold, F.lit(True)).alias("keep"),
     )
 
 
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def _sample(labelled: DataFrame, size: int) -> pa.Table:
     """The rows with the least keys. Keys are hashes, so a filter rules most others out early."""
     share = (2 * size + 100) / max(labelled.count(), 1)
@@ -189,31 +187,17 @@ def _examples(rows: pa.Table, weights: np.ndarray) -> list[Examples]:
 def _most_confident(
     unlabelled: DataFrame, model: QualityModel, training: CoTraining, count: int
 ) -> pa.Table:
-    """For each view as ``teacher`` and each ``label``, its ``count`` surest documents of all."""
-    margin = math.log(training.confidence / (1 - training.confidence))
-    schema = f"{KEY} binary, content binary, metadata array<int>, margin double"
-    nominate = partial(_nominate, model=model, margin=margin, count=count)
-    rows = unlabelled.mapInArrow(nominate, f"{schema}, teacher int, label int")
-    for relay in (F.pmod(F.hash(KEY), _RELAYS), F.lit(0)):
-        best = Window.partitionBy("teacher", "label", relay).orderBy(F.desc("margin"), KEY)
-        rows = rows.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
-    return rows.toArrow().sort_by([(name, "ascending") for name in ("teacher", "label", "rank")])
-
-
-def _nominate(
-    batches: Iterator[pa.RecordBatch], model: QualityModel, margin: float, count: int
-) -> Iterator[pa.RecordBatch]:
-    """One partition's ``count`` surest documents for each view and class."""
-    best: dict[tuple[int, int], pa.Table] = {}
-    for batch in batches:
-        for teacher, log_odds in enumerate(model.view_log_odds(*(batch[view] for view in VIEWS))):
-            for label, margins in enumerate((-log_odds, log_odds)):
-                sure = pa.table(batch.append_column("margin", pa.array(margins)))
-                sure = sure.filter(margins >= margin)
-                sure = pa.concat_tables([best.get((teacher, label), sure.slice(0, 0)), sure])
-                order = [("margin", "descending"), (KEY, "ascending")]
-                best[teacher, label] = sure.sort_by(order).slice(0, count)
-    for (teacher, label), sure in best.items():
-        for name, value in (("teacher", teacher), ("label", label)):
-            sure = sure.append_column(name, pa.array(np.full(len(sure), value, np.int32)))
-        yield from sure.to_batches()
+    """For each view as ``teacher`` and each ``label``, up to ``count`` of its surest documents.
+
+    A hash divides all documents into ``count`` parts, and each part gives its surest one. Every
+    task reduces its rows to those before the shuffle.
+    """
+    opinions = F.posexplode_outer(model.log_odds()).alias("teacher", "log_odds")
+    margin = F.abs("log_odds")
+    sure = unlabelled.select("*", opinions)
+    sure = sure.where(margin >= math.log(training.confidence / (1 - training.confidence)))
+    label, part = (F.col("log_odds") > 0).cast("int"), F.pmod(F.hash(KEY), count)
+    parts = sure.groupBy("teacher", label.alias("label"), part.alias("part"))
+    surest = parts.agg(F.max_by(F.struct(*VIEWS), F.struct(margin, KEY)).alias("views"))
+    chosen = surest.select("teacher", "label", "part", "views.*").toArrow()
+    return chosen.sort_by([(name, "ascending") for name in ("teacher", "label", "part")])

@@ -40,7 +40,7 @@ def test_held_out_labels_are_predicted_with_calibrated_scores(spark, larger_tabl
 
 
 def test_only_a_confident_view_passes_labels_on(spark):
-    docs = corpus(spark, [(i, shouting(i) if i % 2 else prose(i, 80)) for i in range(200)])
+    docs = corpus(spark, [(i, shouting(i) if i % 2 else prose(i, 80)) for i in range(600)])
     labels = labels_of(spark, [(i, 1 - i % 2) for i in range(60)])
     model = co_train(document_views(docs, labels, None, []), CoTraining(exchanges=2, growth=10))
     assert model.pseudo_labels == (0, 40)
