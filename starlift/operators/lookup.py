@@ -7,6 +7,7 @@ rows that they need are copied to meet them.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -54,6 +55,11 @@ def keyed(table: DataFrame, *keys: str, null_safe: bool = False) -> Keyed:
     return Keyed(stored, keys, measured["size"], null_safe)
 
 
+def unmeasured(table: DataFrame, *keys: str) -> Keyed:
+    """A table that is known to grow with the rows. It is neither stored nor ever broadcast."""
+    return Keyed(table, keys, sys.maxsize)
+
+
 def lookup(rows: DataFrame, *tables: Keyed, costly: bool = False) -> DataFrame:
     """Add the other columns of each table to ``rows``: a left join that keeps every row once.
 
