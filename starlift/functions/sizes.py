@@ -6,7 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-# A generous allowance per row and per value for offsets, null flags, padding and hash-table slots.
+# What a hash table takes for a row beside its values: slots, headers and a copy of the key.
+_ROW_BYTES = 96
+
+# A generous allowance per value for offsets, null flags and padding.
 _SLOT_BYTES = 16
 
 # What Spark takes for each field of a struct, and at most for each element of an array.
@@ -16,7 +19,7 @@ _WORD_BYTES = 8
 def total_bytes(schema: StructType) -> Column:
     """An aggregate: the uncompressed size of all rows. File sizes can understate it by far."""
     sizes = (_value_bytes(F.col(field.name), field.dataType) for field in schema)
-    return F.coalesce(F.sum(sum(sizes, F.lit(_SLOT_BYTES))), F.lit(0))
+    return F.coalesce(F.sum(sum(sizes, F.lit(_ROW_BYTES))), F.lit(0))
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column | int:
