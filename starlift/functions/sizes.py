@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
@@ -22,6 +24,11 @@ def total_bytes(schema: StructType) -> Column:
     return F.coalesce(F.sum(sum(sizes, F.lit(_ROW_BYTES))), F.lit(0))
 
 
+def text_rows_bytes(texts: Iterable[str]) -> int:
+    """What ``total_bytes`` gives for a table with one of the texts in each row."""
+    return sum(_ROW_BYTES + _SLOT_BYTES + len(text.encode()) for text in texts)
+
+
 def _value_bytes(value: Column, data_type: DataType) -> Column | int:
     content = _content_bytes(value, data_type)
     return _SLOT_BYTES if content is None else content + _SLOT_BYTES

@@ -10,13 +10,14 @@ from __future__ import annotations
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlift.functions.sizes import total_bytes
+from starlift.functions.sizes import text_rows_bytes, total_bytes
 from starlift.operators.skew import hot_key_tests
-from starlift.session import checkpoint_with, shuffle_partitions, stage
+from starlift.session import checkpoint_with, local_frame, shuffle_partitions, stage
 
 BROADCAST_SETTING = "spark.starlift.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -51,8 +52,21 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def keyed(table: DataFrame, *keys: str, null_safe: bool = False) -> Keyed:
     """Evaluate ``table`` once, measuring it on the way."""
-    stored, measured = checkpoint_with(table, size=total_bytes(table.schema))
-    return Keyed(stored, keys, measured["size"], null_safe)
+    return keyed_with(table, *keys, null_safe=null_safe)[0]
+
+
+def keyed_with(
+    table: DataFrame, *keys: str, null_safe: bool = False, **metrics: Column
+) -> tuple[Keyed, dict[str, Any]]:
+    """``keyed``, taking the given aggregates in the same pass."""
+    stored, found = checkpoint_with(table, size=total_bytes(table.schema), **metrics)
+    return Keyed(stored, keys, found["size"], null_safe), found
+
+
+def keyed_names(spark: SparkSession, names: Sequence[str], key: str) -> Keyed:
+    """A table of distinct texts that the application holds, measured without a Spark job."""
+    rows = local_frame(spark, [(name,) for name in names], f"{key} string")
+    return Keyed(rows, (key,), text_rows_bytes(names))
 
 
 def unmeasured(table: DataFrame, *keys: str) -> Keyed:

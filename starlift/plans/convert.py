@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starlift.functions.delimited import EXPORT
 from starlift.model import DATA_FILE_PREFIX
-from starlift.operators.lookup import keyed, lookup
+from starlift.operators.lookup import Keyed, keyed_with, lookup
 from starlift.operators.multiline import whole_records
 from starlift.operators.records import (
     FILE,
@@ -150,11 +150,7 @@ def _infer_and_write(
     def lines(in_order: bool) -> DataFrame:
         return read(in_order).withColumn("dataset", F.lit(dataset))
 
-    profile = keyed(profile_files(lines(in_order=False), columns), *FILE)
-    damaged = F.when(F.col("too_wide") > 0, F.col("file_name"))
-    records, too_wide, example = profile.rows.agg(
-        F.sum("records"), F.sum("too_wide"), F.min(damaged)
-    ).first()
+    profile, records, too_wide, example = _profile(lines(in_order=False), columns)
     if too_wide:
         detail = f"{too_wide} records have too many fields, the first of them in {example}"
         return DatasetReport(dataset, "malformed", len(files), records, detail)
@@ -168,6 +164,18 @@ def _infer_and_write(
     return DatasetReport(dataset, "converted", len(files), records)
 
 
+def _profile(lines: DataFrame, catalog: Catalog) -> tuple[Keyed, int, int, str | None]:
+    """Each file's profile, the number of records, of those too wide, and their first file."""
+    profile, found = keyed_with(
+        profile_files(lines, catalog),
+        *FILE,
+        records=F.sum("records"),
+        too_wide=F.sum("too_wide"),
+        example=F.min(F.when(F.col("too_wide") > 0, F.col("file_name"))),
+    )
+    return profile, found["records"], found["too_wide"], found["example"]
+
+
 def convert_lines(export_lines: DataFrame, catalog: Catalog, target: str) -> DataFrame:
     """Convert a table of numbered export lines, setting records aside instead of failing datasets.
 
@@ -175,8 +183,8 @@ def convert_lines(export_lines: DataFrame, catalog: Catalog, target: str) -> Dat
     Returns the converted lines with ``json_text``, ``null_fields`` and ``number_fields``.
     """
     lines = data_lines(export_lines, *catalog.datasets)
-    profile = keyed(profile_files(lines, catalog), *FILE)
-    if too_wide := profile.rows.agg(F.sum("too_wide")).first()[0]:
+    profile, _, too_wide, _ = _profile(lines, catalog)
+    if too_wide:
         log.warning("setting aside %d records with too many fields below %s", too_wide, target)
     typed = lookup(lines, profile).select(*lines.columns, "numeric")
     converted = with_value_counts(json_lines(typed, catalog), catalog).drop("fields", "numeric")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starlift.operators.lookup import keyed, matching
+from starlift.operators.lookup import keyed_names, matching
 from starlift.operators.mapping import file_ledger, map_columns
 from starlift.session import checkpoint_with, local_frame, staged
 from starlift.sources import filesystem
@@ -27,6 +27,19 @@ log = logging.getLogger(__name__)
 _QUARANTINE = "line_no bigint, reason string, bad_column string, line_text string"
 
 
+@dataclass(frozen=True)
+class _Validated:
+    """The typed records of files, their ledger, and a receipt for each file that can load whole."""
+
+    records: DataFrame
+    ledger: DataFrame
+    receipts: dict[str, str]
+
+    def records_of(self, names: Iterable[str]) -> DataFrame:
+        spark = self.records.sparkSession
+        return matching(self.records, keyed_names(spark, list(names), "file_name"))
+
+
 def ingest_files(
     spark: SparkSession,
     folder: str,
@@ -40,9 +53,9 @@ def ingest_files(
     the others. The rows have ``file_name`` and the feed's columns. Every call appends again.
     Returns the ledger of the files.
     """
-    with _validated(spark, _choose_files(spark, folder, file_names), feed) as (records, ledger):
-        append(_records_of(records, ledger.where("status = 'ok'")))
-    return ledger.drop("receipt")
+    with _validated(spark, _choose_files(spark, folder, file_names), feed) as checked:
+        append(checked.records_of(checked.receipts))
+    return checked.ledger
 
 
 def ingest_feeds(
@@ -56,14 +69,13 @@ def ingest_feeds(
         parts = []
         for folder, feed in feeds.items():
             files = _choose_files(spark, folder, None)
-            records, ledger = stack.enter_context(_validated(spark, files, feed))
-            loaded = _records_of(records, ledger.where("status = 'ok'"))
-            name = F.lit(feed.name).alias("feed")
-            parts.append((loaded.select(name, "*"), ledger.select(name, "*")))
+            checked = stack.enter_context(_validated(spark, files, feed))
+            loaded, name = checked.records_of(checked.receipts), F.lit(feed.name).alias("feed")
+            parts.append((loaded.select(name, "*"), checked.ledger.select(name, "*")))
         union = partial(DataFrame.unionByName, allowMissingColumns=True)
         records, ledger = (reduce(union, frames) for frames in zip(*parts, strict=True))
         append(records)
-    return ledger.drop("receipt")
+    return ledger
 
 
 def ingest_once(
@@ -80,16 +92,13 @@ def ingest_once(
     files are tried again. ``finished`` only spares unchanged files from being read.
     """
     files = finished.pending(_choose_files(finished.journal.spark, folder, file_names))
-    with _validated(finished.journal.spark, files, feed) as (records, ledger):
-        # There is one receipt for each file, so they are no more than the folder's listing.
-        receipts = dict(ledger.where("status = 'ok'").select("file_name", "receipt").collect())
+    with _validated(finished.journal.spark, files, feed) as checked:
         held = source.receipts()
-        new = [(name, receipt) for name, receipt in receipts.items() if receipt not in held]
+        new = {name: receipt for name, receipt in checked.receipts.items() if receipt not in held}
         if new or not held:
-            chosen = local_frame(records.sparkSession, new, "file_name string, receipt string")
-            source.append(_records_of(records, chosen), [receipt for _, receipt in new])
-    finished.add([file for file in files if file.name in receipts])
-    return ledger.drop("receipt")
+            source.append(checked.records_of(new), list(new.values()))
+    finished.add([file for file in files if file.name in checked.receipts])
+    return checked.ledger
 
 
 def validate_files(
@@ -99,8 +108,8 @@ def validate_files(
     feed: Feed = SALES_FEED,
 ) -> DataFrame:
     """The ledger that ``ingest_files`` would return, without loading anything."""
-    with _validated(spark, _choose_files(spark, folder, file_names), feed) as (_, ledger):
-        return ledger.drop("receipt")
+    with _validated(spark, _choose_files(spark, folder, file_names), feed) as checked:
+        return checked.ledger
 
 
 def report_hidden_files(files: Sequence[TextFile]) -> list[str]:
@@ -112,32 +121,36 @@ def report_hidden_files(files: Sequence[TextFile]) -> list[str]:
 
 
 @contextmanager
-def _validated(
-    spark: SparkSession, files: Sequence[TextFile], feed: Feed
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """For the length of a block, the files' typed records and their ledger, from one parse."""
+def _validated(spark: SparkSession, files: Sequence[TextFile], feed: Feed) -> Iterator[_Validated]:
+    """Parse files once, and log those that fail. Their records last for the length of a block."""
     hashes = {f"_hash_{seed}": F.xxhash64(F.lit(seed), "line_no", "line_text") for seed in (1, 2)}
     receipt = F.concat_ws(":", *map(F.bit_xor, hashes), "file_name")
+    # There is one outcome for each file, so they are no more than the folder's listing.
+    outcomes = F.collect_list(F.struct("file_name", "status", "first_bad_line", "receipt"))
     with (
         numbered_lines(spark, [file for file in files if not file.is_hidden]) as lines,
         staged(map_columns(lines, feed).withColumns(hashes).drop("line_text")) as mapped,
     ):
         ledger = file_ledger(mapped, receipt=receipt)
-        failure = F.struct("file_name", "status", "first_bad_line")
-        failures = F.collect_list(F.when(F.col("status") != "ok", failure))
-        ledger, found = checkpoint_with(ledger, failures=F.to_json(failures))
-        for failed in json.loads(found["failures"]):
-            line = f" from line {failed['first_bad_line']}" if "first_bad_line" in failed else ""
-            reason = failed["status"] + line
-            log.warning("feed %s: %s was not loaded: %s", feed.name, failed["file_name"], reason)
+        ledger, found = checkpoint_with(ledger, outcomes=F.to_json(outcomes))
         if hidden := [(name, "hidden_name") for name in report_hidden_files(files)]:
             skipped = local_frame(spark, hidden, "file_name string, status string")
             ledger = ledger.unionByName(skipped, allowMissingColumns=True)
-        yield mapped.where("is_record").select("file_name", *feed.schema.names), ledger
-
-
-def _records_of(records: DataFrame, files: DataFrame) -> DataFrame:
-    return matching(records, keyed(files.select("file_name"), "file_name"))
+        records = mapped.where("is_record").select("file_name", *feed.schema.names)
+        receipts = _receipts_of_whole_files(json.loads(found["outcomes"]), feed)
+        yield _Validated(records, ledger.drop("receipt"), receipts)
+
+
+def _receipts_of_whole_files(outcomes: Iterable[dict], feed: Feed) -> dict[str, str]:
+    receipts = {}
+    for outcome in outcomes:
+        name, status, line = outcome["file_name"], outcome["status"], outcome.get("first_bad_line")
+        if status == "ok":
+            receipts[name] = outcome["receipt"]
+        else:
+            where = f" from line {line}" if line else ""
+            log.warning("feed %s: %s was not loaded: %s%s", feed.name, name, status, where)
+    return receipts
 
 
 def _choose_files(spark: SparkSession, folder: str, names: Sequence[str] | None) -> list[TextFile]:

@@ -45,8 +45,12 @@ def fact_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = silver_sales(spark, data_dir)
     earlier, later = delivered_by(silver), delivered_after(silver)
     star = Star(spark, scratch_folder(spark, "gold"), dates_per_section=DATES_PER_SECTION)
-    star.rebuild_fact(earlier, star.load_dimensions(earlier))
-    members = star.load_dimensions(later, whole_history=False)
+    first_members = star.load_dimensions(earlier)
+    _, members = run_together(
+        spark,
+        lambda: star.rebuild_fact(earlier, first_members),
+        lambda: star.load_dimensions(later, whole_history=False),
+    )
     return star.merge_fact(later, members, newest_wins=True).sales().select(*SALE_IDS, *MEASURES)
 
 
