@@ -13,7 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlift.llm.batches import ship_library
@@ -42,17 +42,15 @@ def exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     single = lookup(rows, suspects).where(F.isnull("count"))
     single = single.selectExpr(ID, f"{ID} AS keep_id", "1L AS group_size", "true AS kept", "sha256")
 
-    texts = docs.select(ID, fingerprint, text_bytes().alias("content"))
-    texts = stage(matching(texts, suspects))
-    groups = texts.groupBy("fingerprint", "content").agg(
-        F.max(ID).alias("keep_id"), F.count("*").alias("group_size")
+    texts = matching(docs.select(ID, fingerprint, TEXT), suspects)
+    precedence = F.struct(ID, F.monotonically_increasing_id().alias("row")).alias("precedence")
+    texts = stage(texts.select(ID, "fingerprint", TEXT, digest, precedence))
+    groups = texts.groupBy("fingerprint", "sha256", text_bytes().alias("content")).agg(
+        F.max("precedence").alias("keeper"), F.count("*").alias("group_size")
     )
-    verified = groups.select(
-        "fingerprint", F.unhex(F.sha2("content", 256)).alias("sha256"), "keep_id", "group_size"
-    )
-    members = lookup(rows, keyed(verified, "fingerprint", "sha256")).where("group_size > 0")
-    is_first = F.row_number().over(Window.partitionBy("sha256", ID).orderBy(ID)) == 1
-    members = members.withColumn("kept", F.equal_null(ID, "keep_id") & is_first)
+    members = lookup(texts.drop(TEXT), keyed(groups.drop("content"), "fingerprint", "sha256"))
+    keeper = F.col("keeper")
+    members = members.withColumns({"keep_id": keeper[ID], "kept": keeper == F.col("precedence")})
     return single.unionByName(members.select(single.columns))
 
 
