@@ -71,11 +71,12 @@ def optimal_configurations(demand: Mapping[int, int], capacity: int) -> list[tup
         return []
     sizes = np.array(list(demand))
     basis = np.diag(capacity // sizes)
-    inverse = np.diag(1 / basis.diagonal())
     # Equal demands tie in the ratio test. Small unequal additions keep the method from cycling.
     wanted = np.array(list(demand.values()), float)
-    copies = inverse @ (wanted * (1 + 1e-7 * np.random.default_rng(0).random(len(sizes))))
+    wanted *= 1 + 1e-7 * np.random.default_rng(0).random(len(sizes))
     for _ in range(MAX_PRICINGS):
+        inverse = np.linalg.inv(basis.T)
+        copies = inverse @ wanted
         pool = _valuable_configurations(sizes, inverse.sum(axis=0), capacity)
         gains = pool @ inverse.sum(axis=0) - 1
         if gains.max() < _TOLERANCE:

@@ -9,6 +9,7 @@ import numpy as np
 FOLDS = 4
 _CALIBRATION_PENALTY = 1e-3
 _MAX_STEPS = 30
+_LEAST_STEP = 0.01
 
 
 class Examples(NamedTuple):
@@ -42,6 +43,11 @@ def fit(examples: Examples, penalty: float) -> Linear:
     design = np.column_stack([features, np.ones(len(labels), features.dtype)])
     penalties = np.append(np.full(features.shape[1], penalty), 1e-3)
     solution = np.zeros(design.shape[1], design.dtype)
+
+    def loss(candidate: np.ndarray) -> float:
+        odds = design @ candidate.astype(design.dtype)
+        return weights @ (np.logaddexp(0, odds) - labels * odds) + penalties @ candidate**2 / 2
+
     for _ in range(_MAX_STEPS):
         predicted = probability(design @ solution)
         gradient = design.T @ (weights * (predicted - labels)).astype(design.dtype)
@@ -49,8 +55,10 @@ def fit(examples: Examples, penalty: float) -> Linear:
         scaled = design * deviations[:, None]
         curvature = scaled.T @ scaled + np.diag(penalties)
         step = np.linalg.solve(curvature, gradient + penalties * solution)
+        while np.abs(step).max() >= _LEAST_STEP and loss(solution - step) > loss(solution):
+            step /= 2
         solution -= step
-        if np.abs(step).max() < 1e-2:
+        if np.abs(step).max() < _LEAST_STEP:
             break
     return Linear(solution[:-1], float(solution[-1]))
 
