@@ -115,4 +115,8 @@ STANDARD_TEMPLATES = (
         for license_id, category, name, required in _NAMES
         for verb in ("Licensed", "Released")
     ),
+    *(
+        Template(license_id, category, f"SPDX-License-Identifier: {license_id}", license_id)
+        for license_id, category in dict.fromkeys(entry[:2] for entry in _NAMES)
+    ),
 )
