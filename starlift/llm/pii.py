@@ -24,19 +24,27 @@ def pseudonymize(
     E-mail addresses, card, account, phone and social security numbers, IP addresses and dates are
     validated, and then permuted among the valid values of their format under ``secret``. So equal
     values get equal pseudonyms in all documents and runs, and different values different ones.
-    Separators and lengths stay; so does anything that fails its check, such as 30 February. With
-    ``restore``, the same secret maps pseudonyms back. There is no shuffle and no table of values.
+    Separators and lengths stay; so does anything that fails its check, such as 30 February. Dates
+    are read as 2024-12-31, 12/31/2024 or 31.12.2024. With ``restore``, the same secret maps
+    pseudonyms back. There is no shuffle and no table of values.
 
     A null text stays null, an empty one empty, and a long one is searched whole. Every row gives
     one row, whatever its id, and other columns are ignored. Query plans hold a key that is derived
     from the secret, so guard event logs as you guard the secret.
     """
+    result = pseudonymized(F.col(TEXT).cast("string"), secret, formats, restore)
+    return docs.select(ID, F.inline_outer(F.array(result)))
+
+
+def pseudonymized(
+    text: Column, secret: str, formats: Sequence[Format] = STANDARD_FORMATS, restore: bool = False
+) -> Column:
+    """``pseudonymize`` for any text column, also of a stream: a struct of its three results."""
     if not secret or not formats:
         raise ValueError("a secret and at least one format are needed")
     key = hashlib.sha256(secret.encode()).hexdigest()
     # A value stands apart from other letters and digits, except for the T before a time of day.
     pattern = rf"(?<!\w)(?:{'|'.join(one.pattern for one in formats)})(?:(?!\w)|(?=T\d\d:))"
-    text = F.col(TEXT).cast("string")
 
     def rewritten(found: Column) -> Column:
         changed = F.filter(found, lambda one: F.isnotnull(one["kind"]))
@@ -49,7 +57,7 @@ def pseudonymize(
 
     values = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
     found = F.transform(values, lambda value: _pseudonym(value, formats, key, restore))
-    return docs.select(ID, F.inline_outer(F.transform(F.array(found), rewritten)))
+    return let(found, rewritten)
 
 
 def _pseudonym(value: Column, formats: Sequence[Format], key: str, inverse: bool) -> Column:
