@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starlift.llm.documents import ID, text_bytes
 from starlift.llm.ranking import deal, plan_table, rank_within
 from starlift.llm.room_tree import RoomTree
-from starlift.operators.lookup import keyed, lookup
+from starlift.operators.lookup import lookup, unmeasured
 from starlift.session import stage
 
 # Sizes are rounded up to this many leading bits, which adds less than 0.013%. The histogram then
@@ -75,7 +75,7 @@ def assign_shards(
     shards = deal(groups, "weight", ["group"], plan).select(
         "group", F.col("run.shard").cast("int").alias("shard")
     )
-    placed = lookup(rows, keyed(shards, "group"))
+    placed = lookup(rows, unmeasured(shards, "group"))
     slotted = rank_within(placed, "shard", [ID, "group"], "slot")
     return slotted.select(ID, "size", "shard", "slot", *([] if payload is None else ["payload"]))
 
