@@ -37,6 +37,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A fact of a few years has about this many sections. Listing them isn't worth a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 _checkpoint_setup = threading.Lock()
