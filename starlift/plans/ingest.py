@@ -18,7 +18,13 @@ from starlift.operators.mapping import file_ledger, map_columns
 from starlift.session import checkpoint_with, local_frame, staged
 from starlift.sources import filesystem
 from starlift.sources.feeds import SALES_FEED, Feed
-from starlift.sources.lines import FinishedFiles, TextFile, list_files, numbered_lines
+from starlift.sources.lines import (
+    FinishedFiles,
+    TextFile,
+    list_files,
+    numbered_lines,
+    report_hidden_files,
+)
 from starlift.sources.outputs import ACCEPTED, REJECTED, read_outputs, write_outputs
 from starlift.sources.sales import SalesSource
 
@@ -112,14 +118,6 @@ def validate_files(
         return checked.ledger
 
 
-def report_hidden_files(files: Sequence[TextFile]) -> list[str]:
-    """Warn of the files that Spark won't read because of their names, and return those."""
-    names = [file.name for file in files if file.is_hidden]
-    for name in names:
-        log.warning("%s was not loaded: hidden_name; rename it without the leading sign", name)
-    return names
-
-
 @contextmanager
 def _validated(spark: SparkSession, files: Sequence[TextFile], feed: Feed) -> Iterator[_Validated]:
     """Parse files once, and log those that fail. Their records last for the length of a block."""

@@ -10,6 +10,7 @@ that ``part-100000`` follows ``part-99999``.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from starlift.sources import filesystem
 from starlift.sources.journal import Journal
 from starlift.sources.partitions import partition_value
 
+log = logging.getLogger(__name__)
+
 PIECES_PREFIX = "file_name="
 
 _SCANNED = (
@@ -97,6 +100,14 @@ def files_among(
     return sorted(files)
 
 
+def report_hidden_files(files: Sequence[TextFile]) -> list[str]:
+    """Warn of the files that Spark won't read because of their names, and return those."""
+    names = [file.name for file in files if file.is_hidden]
+    for name in names:
+        log.warning("%s was not loaded: hidden_name; rename it without the leading sign", name)
+    return names
+
+
 def scan_lines(spark: SparkSession, files: Sequence[TextFile], in_order: bool = False) -> DataFrame:
     """The lines of files from one folder, with ``position``. Large files are read by many tasks.
 

@@ -14,10 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starlift.model import DATA_FILE_PREFIX
-from starlift.plans.ingest import SalesIntake, report_hidden_files
+from starlift.plans.ingest import SalesIntake
 from starlift.plans.typed_conversion import TypedConversion
 from starlift.sources import filesystem
-from starlift.sources.lines import PIECES_PREFIX, TextFile, files_among, list_files
+from starlift.sources.lines import (
+    PIECES_PREFIX,
+    TextFile,
+    files_among,
+    list_files,
+    report_hidden_files,
+)
 from starlift.streaming.runner import ANY_FILE_AGE, FILES_PER_BATCH, for_each_batch
 
 _ARRIVAL = "path string, modificationTime timestamp, length bigint, content binary"

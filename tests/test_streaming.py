@@ -140,3 +140,8 @@ def test_a_running_conversion_takes_new_data_files_only(spark, tmp_path):
         stream.stop()
     converted = [("part-0", 1, "Yard"), ("part-1", 3, "Tools")]
     assert rows_of(conversion.read_output()) == Counter(converted)
+
+
+def test_a_stream_reports_the_files_that_it_will_pass_over(spark, tmp_path, caplog):
+    sales_stream(spark, write_tree(tmp_path, {"_late.parquet": "", "_SUCCESS": ""}))
+    assert "_late.parquet was not loaded" in caplog.text and "_SUCCESS" not in caplog.text
