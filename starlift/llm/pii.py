@@ -21,12 +21,16 @@ def pseudonymize(
 ) -> DataFrame:
     """Each document's ``doc_id``, its ``text`` with pseudonyms, ``n_pii`` and those ``pseudonyms``.
 
-    E-mail addresses, card, account, phone and social security numbers, IP addresses and dates are
+    Card, account, phone and social security numbers, e-mail, IP and MAC addresses and dates are
     validated, and then permuted among the valid values of their format under ``secret``. So equal
     values get equal pseudonyms in all documents and runs, and different values different ones.
-    Separators and lengths stay; so does anything that fails its check, such as 30 February. Dates
-    are read as 2024-12-31, 12/31/2024 or 31.12.2024. With ``restore``, the same secret maps
-    pseudonyms back. There is no shuffle and no table of values.
+    Anything that fails its check, such as 30 February, stays. With ``restore``, the same secret
+    maps pseudonyms back. There is no shuffle and no table of values.
+
+    Dates are read as 2024-12-31, 2024/12/31, 31.12.2024, 31 December 2024, Dec 31, 2024 and
+    12/31/2024; ``DAY_FIRST_FORMATS`` has 31/12/2024 for the last. Separators and lengths stay,
+    except in dates with a month's name: those are restored to the same day, but may lose a leading
+    zero or have the name written out.
 
     A null text stays null, an empty one empty, and a long one is searched whole. Every row gives
     one row, whatever its id, and other columns are ignored. Query plans hold a key that is derived

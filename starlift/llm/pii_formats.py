@@ -6,7 +6,8 @@ gives a valid value again, which can be found and mapped back in the same way.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -31,6 +32,14 @@ _IBAN_COUNTRIES = {
     31: "MT",
 }
 
+# The English names of the months. Their first three letters are their short forms.
+_MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
+
+_YEAR = r"(?:19|20)\d\d"
+_HEX = r"[\dA-Fa-f]"
+
 
 class Format(NamedTuple):
     """``pattern`` finds values, and ``is_valid`` makes the checks that a pattern can't.
@@ -78,13 +87,13 @@ def _decimal_format(
 
 
 def _card() -> Format:
-    """Payment cards that pass the Luhn check. The first digit stays; the last is worked out."""
+    """Payment cards that pass the Luhn check. The first two digits, for the network, stay."""
 
     def digits(value: Column) -> Column:
-        return F.slice(_decimals(value), 2, F.size(_decimals(value)) - 2)
+        return F.slice(_decimals(value), 3, F.size(_decimals(value)) - 3)
 
     def write(value: Column, digits: Column) -> Column:
-        body = F.concat(F.slice(_decimals(value), 1, 1), digits)
+        body = F.concat(F.slice(_decimals(value), 1, 2), digits)
         terms = F.transform(
             F.reverse(body),
             lambda d, i: F.when(i % 2 == 1, d).when(d > 4, 2 * d - 9).otherwise(2 * d),
@@ -92,8 +101,10 @@ def _card() -> Format:
         check = F.pmod(-F.aggregate(terms, F.lit(0), lambda total, term: total + term), 10)
         return _with_decimals(value, F.array_append(body, check))
 
-    layouts = r"\d{12,18}|\d{3}(?: \d{4}){3}|\d{3}(?:-\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{5}"
-    pattern = rf"(?<!\d\.)[2-6](?:{layouts})(?!\.\d)"
+    # Unix times of 13 or 19 digits start with a 1, and a year before a card is no group of it.
+    groups = r"(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5}"
+    layouts = rf"[2-9]\d{{12,18}}|\d{{16}}|(?!20)[2-9]\d{{3}}(?:{groups})"
+    pattern = rf"(?<!\d\.)(?:{layouts})(?!\.\d)"
     return _decimal_format("card", pattern, digits, write, lambda v: write(v, digits(v)) == v)
 
 
@@ -180,21 +191,25 @@ def _ip_address() -> Format:
     return Format("ip", rf"(?<!\d\.){octet}(?:\.{octet}){{3}}(?!\.\d)", digits, radices, write)
 
 
-def _date(pattern: str, layout: str) -> Format:
-    """Calendar days from 1900 to 2099. There are 17 times 4,297 of them."""
+def _date(
+    pattern: str,
+    parts: Callable[[Column], Iterable[Column]],
+    spell: Callable[[Column, Column], Column],
+) -> Format:
+    """Calendar days from 1900 to 2099. There are 17 times 4,297 of them.
+
+    ``parts`` reads a value's year, month and day, and ``spell`` writes a day like that value.
+    """
     first_day = "1900-01-01"
 
     def day_number(value: Column) -> Column:
-        parts = (F.substring(value, layout.index(p) + 1, len(p)) for p in ("yyyy", "MM", "dd"))
-        return F.datediff(F.concat_ws("-", *parts).try_cast("date"), F.lit(first_day))
+        return F.datediff(F.concat_ws("-", *parts(value)).try_cast("date"), F.lit(first_day))
 
     def digits(value: Column) -> Column:
         return F.array(day_number(value) % 17, F.floor(day_number(value) / 17).cast("int"))
 
-    def write(_: Column, digits: Column) -> Column:
-        day = F.date_add(F.lit(first_day), digits[0] + 17 * digits[1]).cast("string")
-        order = layout.replace("yyyy", "$1").replace("MM", "$2").replace("dd", "$3")
-        return F.regexp_replace(day, r"(\d+)-(\d+)-(\d+)", order)
+    def write(value: Column, digits: Column) -> Column:
+        return spell(value, F.date_add(F.lit(first_day), digits[0] + 17 * digits[1]))
 
     def is_valid(value: Column) -> Column:
         return F.isnotnull(day_number(value))
@@ -202,45 +217,111 @@ def _date(pattern: str, layout: str) -> Format:
     return Format("date", pattern, digits, lambda _: F.lit([17, 4297]), write, is_valid)
 
 
-def _email() -> Format:
-    """Addresses. In the part before the @, letters stay letters and digits stay digits."""
+def _numeric_date(layout: str) -> Format:
+    """Dates in a layout of ``yyyy``, ``MM``, ``dd`` and separators."""
+
+    def parts(value: Column) -> Iterable[Column]:
+        return (F.substring(value, layout.index(p) + 1, len(p)) for p in ("yyyy", "MM", "dd"))
+
+    def spell(_: Column, day: Column) -> Column:
+        order = layout.replace("yyyy", "$1").replace("MM", "$2").replace("dd", "$3")
+        return F.regexp_replace(day.cast("string"), r"(\d+)-(\d+)-(\d+)", order)
+
+    pattern = re.sub("MM|dd", "[0-9]{2}", re.escape(layout)).replace("yyyy", _YEAR)
+    return _date(pattern, parts, spell)
+
+
+def _written_date() -> Format:
+    """Dates like 9 March 2024 or Mar 9, 2024. Days lose a leading zero, and May is a full name."""
+    short_names = [month[:3] for month in _MONTHS]
+
+    def name_in(value: Column) -> Column:
+        return F.regexp_extract(value, "[A-Za-z]+", 0)
+
+    def parts(value: Column) -> Iterable[Column]:
+        month = F.array_position(F.lit(short_names), F.substring(name_in(value), 1, 3))
+        return _numbers(value)[1], month, _numbers(value)[0]
+
+    def spell(value: Column, day: Column) -> Column:
+        full = F.element_at(F.lit(_MONTHS), F.month(day))
+        name = F.when(name_in(value).isin(_MONTHS), full).otherwise(F.substring(full, 1, 3))
+        gaps = F.split(F.regexp_replace(value, F.lit("[A-Za-z]+"), name), "[0-9]+")
+        return interleave(gaps, F.array(F.day(day), F.year(day)))
+
+    month = f"(?=[A-S])(?:{'|'.join(_MONTHS + short_names)})"
+    return _date(rf"(?:\d\d? {month}|{month} \d\d?,) {_YEAR}", parts, spell)
+
+
+def _character_format(kind: str, pattern: str, parts: str, ranges: Sequence[str]) -> Format:
+    """Values whose characters each stay in their range, such as 'az'; others stay as they are.
+
+    ``parts`` cuts a value into three groups, of which only the second changes.
+    """
 
     def codes(value: Column) -> Column:
-        mailbox = F.regexp_extract_all(F.substring_index(value, "@", 1), F.lit("."), 0)
-        return F.transform(mailbox, lambda character: F.ascii(character))
+        characters = F.regexp_extract_all(F.regexp_extract(value, parts, 2), F.lit("."), 0)
+        return F.transform(characters, lambda character: F.ascii(character))
+
+    def by_range(code: Column, result: Callable[[int, int], int], outside: Column) -> Column:
+        bounds = [(ord(low), ord(high)) for low, high in ranges]
+        return F.coalesce(*(F.when(code.between(*b), result(*b)) for b in bounds), outside)
 
     def first_alike(code: Column) -> Column:
-        first = code
-        for low, high in ("09", "AZ", "az"):
-            first = F.when(code.between(ord(low), ord(high)), ord(low)).otherwise(first)
-        return first
+        return by_range(code, lambda low, _: low, code)
 
     def radix(code: Column) -> Column:
-        first = first_alike(code)
-        return F.when(first == ord("0"), 10).when(first.isin(ord("A"), ord("a")), 26).otherwise(1)
+        return by_range(code, lambda low, high: high - low + 1, F.lit(1))
 
     def write(value: Column, digits: Column) -> Column:
-        mailbox = F.zip_with(codes(value), digits, lambda code, d: F.char(first_alike(code) + d))
-        return F.concat_ws("@", F.array_join(mailbox, ""), F.substring_index(value, "@", -1))
+        changed = F.zip_with(codes(value), digits, lambda code, d: F.char(first_alike(code) + d))
+        before, after = (F.regexp_extract(value, parts, group) for group in (1, 3))
+        return F.concat(before, F.array_join(changed, ""), after)
 
     return Format(
-        "email",
-        r"\w[\w.%+-]{0,63}+@(?:[A-Za-z\d-]{1,63}+\.){1,8}[A-Za-z]{2,24}",
+        kind,
+        pattern,
         lambda value: F.transform(codes(value), lambda code: code - first_alike(code)),
         lambda value: F.transform(codes(value), lambda code: radix(code)),
         write,
     )
 
 
-# Where several formats fit at one place, the first counts.
-STANDARD_FORMATS = (
-    _email(),
-    _iban(),
-    _card(),
-    _social_security_number(),
-    _phone(),
-    _ip_address(),
-    _date(r"(?:19|20)\d\d-\d\d-\d\d", "yyyy-MM-dd"),
-    _date(r"\d\d/\d\d/(?:19|20)\d\d", "MM/dd/yyyy"),
-    _date(r"\d\d\.\d\d\.(?:19|20)\d\d", "dd.MM.yyyy"),
-)
+def _email() -> Format:
+    """Addresses. In the part before the @, letters stay letters and digits stay digits."""
+    pattern = r"\w[\w.%+-]{0,63}+@(?:[A-Za-z\d-]{1,63}+\.){1,8}[A-Za-z]{2,24}"
+    return _character_format("email", pattern, "()([^@]+)(.+)", ("09", "AZ", "az"))
+
+
+def _ipv6_address() -> Format:
+    """Global and local unicast addresses. The first group, which says which it is, stays."""
+    first, group = f"(?:[23]{_HEX}|[Ff][C-Ec-e]){_HEX}{{2}}", f"(?::{_HEX}{{1,4}})"
+    pattern = rf"{first}(?:{group}{{7}}|{group}{{0,5}}:{group}{{1,6}})(?!:[\w:]|\.\d)"
+    address = _character_format("ipv6", pattern, "(.{4})(.+)()", ("09", "AF", "af"))
+    return address._replace(is_valid=lambda value: F.size(F.split(value, ":")) <= 8)
+
+
+def _mac_address() -> Format:
+    """Hardware addresses. With dashes, they need a letter to differ from a list of numbers."""
+    pair = f"{_HEX}{{2}}"
+    pattern = rf"{pair}(?::{pair}){{5}}|(?![\d-]{{17}}){pair}(?:-{pair}){{5}}"
+    return _character_format("mac", pattern, "()(.+)()", ("09", "AF", "af"))
+
+
+def _formats(slashed_date: str) -> tuple[Format, ...]:
+    """Where several formats fit at one place, the first counts."""
+    return (
+        _email(),
+        _iban(),
+        _card(),
+        _social_security_number(),
+        _phone(),
+        _ip_address(),
+        _ipv6_address(),
+        _mac_address(),
+        *map(_numeric_date, ("yyyy-MM-dd", "yyyy/MM/dd", slashed_date, "dd.MM.yyyy")),
+        _written_date(),
+    )
+
+
+STANDARD_FORMATS = _formats("MM/dd/yyyy")
+DAY_FIRST_FORMATS = _formats("dd/MM/yyyy")

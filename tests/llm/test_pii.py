@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from datetime import date, datetime
 from ipaddress import IPv4Address
-from itertools import product
+from itertools import cycle, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starlift.llm import queries
 from starlift.llm.feistel import permute
 from starlift.llm.pii import pseudonymize
+from starlift.llm.pii_formats import DAY_FIRST_FORMATS
 from starlift.session import checkpoint, local_frame
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, cluttered, corpus, stored_texts
 from tests.support import final_plan, rows_of
@@ -23,6 +24,8 @@ VALID = {
     "ssn": ["078-05-1120", "899-99-9999", "667-01-0001"],
     "phone": ["+1 (013) 555-0142", "013-555-0142", "1-800-555-0199", "+44 20 7946 0958"],
     "ip": ["192.0.2.17", "255.255.100.99"],
+    "ipv6": ["2001:db8::8a2e:370:7334", "2001:0DB8:0:0:0:FF00:42:8329", "fe80::1ff:fe23:4567"],
+    "mac": ["00:00:5e:00:53:af", "00-00-5E-00-53-AF"],
     "date": ["2024-02-29", "02/29/2024", "29.02.2024", "1900-01-01", "2099-12-31"],
 }
 INVALID = [
@@ -37,6 +40,12 @@ INVALID = [
     "0.4111111111111111",
     "version 2.0 of 1234567",
     "nobody@localhost",
+    "1700000000004",
+    "2001:1:2:3:4::5:6:7",
+    "face::add",
+    "03-11-19-27-35-43",
+    "30 February 2024",
+    "May 2024",
 ]
 
 
@@ -91,6 +100,32 @@ def test_pseudonyms_are_valid_linked_and_reversible(spark):
     assert row.text == sentence(list(new.values())) and row.n_pii == len(values) + 1
 
 
+def test_cards_of_any_network_are_found_also_after_a_year(spark):
+    bodies = [f"{first}79200000000123" for first in range(10)]
+    cards = [body + last for body in bodies for last in "0123456789" if passes_luhn(body + last)]
+    texts = [*cards, "3056 930902 5904", "4111 1111 1111 1111", "in 2024 4111 1111 1111 1111"]
+    *new, dated = pseudonyms(spark, texts)
+    for card, pseudonym in zip(texts, new, strict=False):
+        assert pseudonym != card and pseudonym[:2] == card[:2] and passes_luhn(pseudonym)
+    assert dated == f"in 2024 {new[-1]}"
+
+
+def test_a_day_is_linked_across_all_its_spellings(spark):
+    layouts = ["%Y-%m-%d", "%Y/%m/%d", "%d/%m/%Y", "%d %B %Y", "%B %d, %Y", "%d %b %Y", "%b %d, %Y"]
+
+    def read(texts):
+        shortened = (re.sub("(?<=[A-Za-z]{3})[a-z]+", "", text) for text in texts)
+        patterns = cycle(layout.replace("%B", "%b") for layout in layouts)
+        return [moment.date() for moment in map(datetime.strptime, shortened, patterns)]
+
+    days = [date(1990 + month, month, day) for month in range(1, 13) for day in (5, 28)]
+    texts = [day.strftime(layout) for day in days for layout in layouts]
+    new = pseudonyms(spark, texts, formats=DAY_FIRST_FORMATS)
+    pairs = set(zip(read(texts), read(new), strict=True))
+    assert len(pairs) == len(set(read(new))) == len(days) and all(a != b for a, b in pairs)
+    assert read(pseudonyms(spark, new, formats=DAY_FIRST_FORMATS, restore=True)) == read(texts)
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_odd_rows_without_personal_data_stay_as_they_are(spark, rows):
     found = pseudonymize(cluttered(checkpoint(corpus(spark, rows))), "secret")
