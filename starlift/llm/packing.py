@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from starlift.llm.batches import Texts, map_texts, running_total, spread
 from starlift.llm.documents import ID, valid_text
 from starlift.llm.linear_grouping import Layout, plan_layouts
-from starlift.llm.ranking import deal, plan_table
+from starlift.llm.ranking import deal, plan_table, stage_in_parts
 from starlift.llm.tokenizer import ID_BYTES, id_bytes, share_encoder
-from starlift.session import stage
 
 _RUN_COLUMNS = ("size", "count", "first_sequence", "per_sequence", "first_offset")
 
@@ -72,10 +71,12 @@ def pack_pieces(
 
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to the capacity. Other columns
     are carried along, except that the two new ones replace their namesakes. Pieces of equal length
-    are dealt by a hash of id and number; null ids and repeated rows get places like any other.
+    are dealt by a hash of id and number; null ids and repeated rows get places like any other, and
+    stay spread over the tasks however many they are.
     """
     carried = pieces.drop("sequence_id", "offset")
-    rows = stage(carried.select(ID, "piece", "length", F.struct("*").alias("row")))
+    rows = carried.select(ID, "piece", "length", F.struct("*").alias("row"))
+    rows = stage_in_parts(rows, [ID, "piece"])
     within = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(within).count().collect())
     if None in histogram:

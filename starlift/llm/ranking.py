@@ -6,22 +6,48 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlift.llm.batches import running_total, ship_library
+from starlift.session import stage
 
 # A group is split into this many cells. The number is fixed, so ranks don't depend on the cluster.
 CELLS = 4096
 
+# A cell is crowded if it holds more than both this number and this share of all rows.
+CROWDED_ROWS = 100_000
+CROWDED_SHARE = 0.002
+
+PART = "_part"
+
+
+def stage_in_parts(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Store rows that may share their ``identity``, as under a null id, for ``rank_within``.
+
+    Such rows would all fall into one cell. The new column ``PART`` divides a crowded cell by the
+    tasks that stored its rows, so only the order within such a cell depends on the partitioning.
+    """
+    stored = stage(rows.withColumn(PART, F.spark_partition_id() % CELLS))
+    sizes = dict(stored.groupBy(_cell(identity)).count().collect())
+    limit = max(CROWDED_ROWS, CROWDED_SHARE * sum(sizes.values()))
+    is_crowded = _cell(identity).isin([cell for cell, size in sizes.items() if size > limit])
+    return stored.withColumn(PART, F.when(is_crowded, F.col(PART)).otherwise(0))
+
+
+def _cell(identity: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*identity), F.lit(CELLS))
+
 
 def rank_within(rows: DataFrame, group: str, identity: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 0 without gaps, in a repeatable pseudo-random order.
 
-    A hash of the ``identity`` columns picks a row's cell. Each cell numbers its own rows and adds
-    the sizes of the cells before it. ``rows`` is read twice, so it should be stored.
+    A hash of the ``identity`` columns picks a row's cell, which ``PART`` divides further if the
+    rows have it. Each cell numbers its own rows and adds the sizes of the cells before it. ``rows``
+    is read twice, so it should be stored.
     """
-    rows = rows.withColumn("_cell", F.pmod(F.xxhash64(*identity), F.lit(CELLS)))
+    part = F.col(PART) if PART in rows.columns else 0
+    rows = rows.withColumn("_cell", _cell(identity) * CELLS + part).drop(PART)
     earlier = Window.partitionBy(group).orderBy("_cell")
     before = (F.sum("count").over(earlier) - F.col("count")).alias("_before")
     cells = rows.groupBy(group, "_cell").count().select(group, "_cell", before)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlift.llm.documents import ID, text_bytes
-from starlift.llm.ranking import deal, plan_table, rank_within
+from starlift.llm.ranking import deal, plan_table, rank_within, stage_in_parts
 from starlift.llm.room_tree import RoomTree
 from starlift.operators.lookup import lookup, unmeasured
 from starlift.session import stage
@@ -59,13 +59,14 @@ def assign_shards(
     if len(limits) != 1 or min(*limits, overhead) < 1:
         raise ValueError("give a positive overhead, and either a positive capacity or shard count")
     grouping = text_bytes() if group is None else F.to_json(F.struct(group.alias("group")))
-    rows = stage(
+    rows = stage_in_parts(
         docs.select(
             ID,
             (F.length(text_bytes()).cast("bigint") + overhead).alias("size"),
             F.unhex(F.sha2(grouping, 256)).alias("group"),
             (F.lit(True) if payload is None else payload).alias("payload"),
-        )
+        ),
+        [ID, "group"],
     )
     groups = stage(rows.groupBy("group").agg(_rounded_up(F.sum("size")).alias("weight")))
     histogram = dict(groups.groupBy("weight").count().collect())

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from starlift.llm import queries
+from starlift.llm import queries, ranking
 from starlift.llm.exact_dedup import exact_duplicates
+from starlift.llm.packing import pack_pieces
 from starlift.llm.sharding import assign_shards
 from starlift.llm.simhash import near_duplicates
 from starlift.llm.substring_dedup import remove_repeats
@@ -34,3 +35,26 @@ def test_copies_that_are_half_of_all_rows_stay_spread(spark, without_broadcasts,
     docs = stage(spark.range(0, 4000, 1, 32).select("id", text).toDF("doc_id", "text"))
     with settings(spark, TINY_SPLITS | {"spark.sql.shuffle.partitions": 64}):
         assert largest_partition(operator(docs)) < 1000
+
+
+@pytest.fixture
+def half_without_ids(spark, monkeypatch):
+    """Rows of which every second is the same, with a null id."""
+    monkeypatch.setattr(ranking, "CROWDED_ROWS", 100)
+    ids = spark.range(0, 4000, 1, 32).selectExpr("if(id % 2 = 0, id, NULL) AS doc_id")
+    rows = stage(ids.selectExpr("*", "string(doc_id) AS text", "0 AS piece", "4L AS length"))
+    with settings(spark, TINY_SPLITS | {"spark.sql.shuffle.partitions": 64}):
+        yield rows
+
+
+def test_a_much_repeated_row_gets_its_slots_in_many_tasks(half_without_ids):
+    placed = assign_shards(half_without_ids, shard_count=1)
+    assert largest_partition(placed) < 1000
+    assert sorted(row.slot for row in placed.collect()) == list(range(4000))
+
+
+def test_pieces_without_ids_are_packed_in_many_tasks(half_without_ids):
+    packed = pack_pieces(half_without_ids, 8)
+    assert largest_partition(packed) < 1000
+    places = sorted(8 * row.sequence_id + row.offset for row in packed.collect())
+    assert places == list(range(0, 16_000, 4))
