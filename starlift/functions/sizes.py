@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from starlift.functions.reuse import built_once
+
 # What a hash table takes for a row beside its values: slots, headers and a copy of the key.
 _ROW_BYTES = 96
 
@@ -20,7 +22,7 @@ _WORD_BYTES = 8
 
 def total_bytes(schema: StructType) -> Column:
     """An aggregate: the uncompressed size of all rows. File sizes can understate it by far."""
-    sizes = (_value_bytes(F.col(field.name), field.dataType) for field in schema)
+    sizes = (_column_bytes(field.name, field.dataType) for field in schema)
     return F.coalesce(F.sum(sum(sizes, F.lit(_ROW_BYTES))), F.lit(0))
 
 
@@ -29,9 +31,10 @@ def text_rows_bytes(texts: Iterable[str]) -> int:
     return sum(_ROW_BYTES + _SLOT_BYTES + len(text.encode()) for text in texts)
 
 
-def _value_bytes(value: Column, data_type: DataType) -> Column | int:
-    content = _content_bytes(value, data_type)
-    return _SLOT_BYTES if content is None else content + _SLOT_BYTES
+@built_once
+def _column_bytes(name: str, data_type: DataType) -> Column:
+    content = _content_bytes(F.col(name), data_type)
+    return F.lit(_SLOT_BYTES) if content is None else content + _SLOT_BYTES
 
 
 def _content_bytes(value: Column, data_type: DataType) -> Column | None:

@@ -9,16 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from starlift.functions.delimited import Dialect, is_empty_line
+from starlift.functions.reuse import built_once
 from starlift.functions.values import parse_as
 
 
 def with_fields(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """Add ``fields``, the split ``line_text``; it is null for an empty line."""
-    line = F.col("line_text")
-    split = lines.withColumn("_split", F.when(~is_empty_line(line), dialect.split(line)))
+    split = lines.withColumn("_split", _split_line(dialect))
     return _with_columns_once(split, {"fields": F.col("_split")}).drop("_split")
 
 
+@built_once
+def _split_line(dialect: Dialect) -> Column:
+    line = F.col("line_text")
+    return F.when(~is_empty_line(line), dialect.split(line))
+
+
 def with_typed_columns(
     split: DataFrame, schema: StructType, places: Sequence[Column | int], dialect: Dialect
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlift.functions.reuse import built_once
 from starlift.functions.sizes import text_rows_bytes, total_bytes
 from starlift.operators.skew import hot_key_tests
 from starlift.session import checkpoint_with, local_frame, shuffle_partitions, stage
@@ -129,16 +130,18 @@ def join_on(
 ) -> DataFrame:
     """Join on columns of the same name, which the result holds once."""
     other = {key: f"_other_{key}" for key in keys}
-    equal = [
-        F.equal_null(key, name) if null_safe else F.col(key) == F.col(name)
-        for key, name in other.items()
-    ]
+    equal = [_equal(key, name, null_safe) for key, name in other.items()]
     joined = left.join(right.withColumnsRenamed(other), equal, how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, name) for key, name in other.items()})
     return joined.drop(*other.values())
 
 
+@built_once
+def _equal(left: str, right: str, null_safe: bool) -> Column:
+    return F.equal_null(left, right) if null_safe else F.col(left) == F.col(right)
+
+
 def _salted_join(rows: DataFrame, table: Keyed, is_hot: Column) -> DataFrame:
     """A hot row's salt is its input partition: it parts equal rows, and a retry repeats it."""
     salts = shuffle_partitions(rows.sparkSession)

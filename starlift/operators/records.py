@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from starlift.functions.conditions import how_many
 from starlift.functions.delimited import EXPORT
+from starlift.functions.reuse import built_once
 from starlift.functions.values import (
     is_number,
     json_number,
@@ -74,11 +75,7 @@ def profile_files(lines: DataFrame, catalog: Catalog) -> DataFrame:
 
     A field is numeric if all its values are numbers, not counting the records that are too wide.
     """
-
-    def is_numeric(field: Column) -> Column:
-        return F.bool_and(F.when(F.isnull("reason"), is_number(field) | ~EXPORT.has_value(field)))
-
-    numeric = [is_numeric(F.get("fields", index)) for index in range(catalog.max_width)]
+    numeric = map(_is_numeric, range(catalog.max_width))
     split = split_records(lines.select(*FILE, "line_text"), catalog.width())
     return split.groupBy(*FILE).agg(
         F.count_if("is_record").alias("records"),
@@ -87,6 +84,17 @@ def profile_files(lines: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+@built_once
+def _has_value(index: int) -> Column:
+    return EXPORT.has_value(F.get("fields", index))
+
+
+@built_once
+def _is_numeric(index: int) -> Column:
+    fits = is_number(F.get("fields", index)) | ~_has_value(index)
+    return F.bool_and(F.when(F.isnull("reason"), fits))
+
+
 def json_lines(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """Like ``split_records``, with ``json_text``, for lines that carry their file's profile.
 
@@ -97,20 +105,8 @@ def json_lines(lines: DataFrame, catalog: Catalog) -> DataFrame:
     Most records hold only values that JSON spells as the file does, and are joined in generated
     code. For the others that gives null, and they take the slower way that respells and escapes.
     """
-
-    def member(key: Column, index: Column | int, number: _Spelling, string: _Spelling) -> Column:
-        field = F.get("fields", index)
-        value = F.when(F.get("numeric", index), number(field)).otherwise(string(field))
-        return F.concat(key, F.when(EXPORT.has_value(field), value).otherwise("null"))
-
-    def plain_member(index: int) -> Column:
-        key = F.get("keys", index)
-        spelt = member(key, index, plain_json_number, plain_json_string)
-        return F.when(key.isNull(), "").otherwise(spelt)
-
-    plain = F.concat(*map(plain_member, range(catalog.max_width)))
-    respelt = F.transform("keys", lambda key, index: member(key, index, json_number, json_string))
-    members = F.coalesce(plain, F.array_join(respelt, ""))
+    plain = F.concat(*map(_plain_member, range(catalog.max_width)))
+    members = F.coalesce(plain, _respelt_members())
     return (
         split_records(lines.withColumn("keys", catalog.json_keys()), F.size("keys"))
         .withColumn("json_text", F.concat(F.lit("{"), members, F.lit("}")))
@@ -118,9 +114,28 @@ def json_lines(lines: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+def _member(key: Column, index: Column | int, number: _Spelling, string: _Spelling) -> Column:
+    field = F.get("fields", index)
+    value = F.when(F.get("numeric", index), number(field)).otherwise(string(field))
+    return F.concat(key, F.when(EXPORT.has_value(field), value).otherwise("null"))
+
+
+@built_once
+def _plain_member(index: int) -> Column:
+    key = F.get("keys", index)
+    spelt = _member(key, index, plain_json_number, plain_json_string)
+    return F.when(key.isNull(), "").otherwise(spelt)
+
+
+@built_once
+def _respelt_members() -> Column:
+    members = F.transform("keys", lambda key, index: _member(key, index, json_number, json_string))
+    return F.array_join(members, "")
+
+
 def with_value_counts(converted: DataFrame, catalog: Catalog) -> DataFrame:
     """Add to ``json_lines`` how many of an object's values are nulls and how many are numbers."""
-    present = [EXPORT.has_value(F.get("fields", index)) for index in range(catalog.max_width)]
+    present = [_has_value(index) for index in range(catalog.max_width)]
     numbers = [has_value & F.get("numeric", index) for index, has_value in enumerate(present)]
     return converted.withColumns(
         {"null_fields": catalog.width() - how_many(present), "number_fields": how_many(numbers)}
