@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from starlift.model import Dimension
 from starlift.operators.keys import assign_keys, number_after
 from starlift.operators.lookup import Keyed, broadcast_limit, keyed, lookup
-from starlift.operators.merge import merge, merge_unique, take_greatest, take_incoming
+from starlift.operators.merge import Update, merge, merge_unique, take_greatest, take_incoming
 from starlift.operators.repeats import greatest_per_key
-from starlift.session import checkpoint_with
+from starlift.session import checkpoint_with, observe
 from starlift.sources.snapshots import Snapshot, SnapshotTable
 
+_CHANGED = "_changed"
+
 
 def current_members(rows: DataFrame, dimension: Dimension) -> DataFrame:
     """One row for each non-null id, with the attributes of its newest row.
@@ -36,7 +38,8 @@ def load_dimension(
 
     Known members are updated, new ones are keyed above the stored keys, and none is deleted. If
     ``rows`` are the whole history, their attributes always win. If they are only an increment, they
-    win where they are newer, so that a late row never brings back an old name.
+    win where they are newer, so that a late row never brings back an old name; an increment that
+    changes no member makes no new version.
 
     A table that another loader has registered under the same name is adopted first. It may hold an
     id under several keys; all of them are updated.
@@ -46,6 +49,9 @@ def load_dimension(
     base = table.current() or adopt_dimension(table, dimension)
     is_unique = base is None or base.is_unique_by(ids)
     reserved = base.notes.get("reserved", 0) if base else 0
+    may_stay = base is not None and not whole_history and set(members.columns) <= set(base.columns)
+    if may_stay:
+        members, update = members.withColumn(_CHANGED, F.lit(True)), _noting_changes(update)
     if base is None:
         merged = members.withColumn(dimension.key, F.lit(None).cast("bigint"))
     else:
@@ -59,10 +65,26 @@ def load_dimension(
             # Measuring the members pays off here: if they are few, the stored table isn't shuffled.
             merged = merge(stored, keyed(members, *ids), update, unique_target=is_unique)
         merged = merged.select(*dict.fromkeys([*base.columns, *merged.columns]))
-    numbered = assign_keys(merged, dimension.key, dimension.id, reserved)
+    is_changed = F.col(_CHANGED) | F.isnull(dimension.key)
+    merged, seen = observe(merged, changes=F.count_if(is_changed)) if may_stay else (merged, None)
+    numbered = assign_keys(merged.drop(_CHANGED), dimension.key, dimension.id, reserved)
+    if seen and not seen.get["changes"]:
+        table.register(base)
+        return base
     return table.publish(numbered, base, unique_by=ids if is_unique else None, reserved=reserved)
 
 
+def _noting_changes(update: Update) -> Update:
+    """``update`` that clears the incoming flag where the stored values stay as they are."""
+
+    def noting(stored: Column, incoming: Column) -> Column:
+        flagged = stored.withField(_CHANGED, F.lit(True))
+        updated = update(flagged, incoming)
+        return updated.withField(_CHANGED, ~F.equal_null(updated, flagged))
+
+    return noting
+
+
 def adopt_dimension(
     table: SnapshotTable, dimension: Dimension, reserved: int = 0
 ) -> Snapshot | None:

@@ -61,6 +61,18 @@ def test_a_late_increment_does_not_bring_back_an_old_name(spark, table):
     assert members(loaded) == [(1, "B1", "New")]
 
 
+def test_only_an_increment_that_changes_a_member_makes_a_version(spark, table, either_join):
+    def version_after(*rows):
+        return load_dimension(table, sales(spark, *rows), BRANCH, whole_history=False).version
+
+    first = sale(date_id="DT00005", branch_name=None)
+    assert version_after(first) == version_after(first) == version_after(sale()) == 1
+    assert version_after() == 1
+    assert version_after(sale(date_id="DT00006")) == 2
+    assert version_after(first, sale(branch_id="B2")) == 3
+    assert members(table.existing()) == [(1, "B1", "North"), (2, "B2", "North")]
+
+
 def test_an_inherited_dimension_keeps_its_repeated_ids(spark, table, either_join):
     table.overwrite(stored(spark, (9, "B1", "Stale"), (4, "B1", None), (20, None, "Lost")))
     loaded = load_dimension(table, sales(spark, sale(), sale(branch_id="B2")), BRANCH)
