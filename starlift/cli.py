@@ -66,9 +66,10 @@ def _withdraw(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Rewrite all bronze batches but the newest into few files, arranged by date id."""
+    """Gather the small files of bronze, but for its newest batch, and with --merge of the fact."""
     warehouse, _ = _connect(spark, options)
-    _print([warehouse.compact(options.file_bytes)._asdict()])
+    jobs = {"bronze": warehouse.compact, "fact": warehouse.compact_fact}
+    _print({"table": name, **job(options.file_bytes)._asdict()} for name, job in jobs.items())
     return 0
 
 

@@ -1,22 +1,25 @@
-"""Compacting the small files that loads leave in bronze into few files arranged by date id.
+"""Compacting the small files that loads leave in bronze, and merges in the sections of a table.
 
-Compacted rows remember their batch, so silver and gold, which note the batches that they hold, see
-no change. The new files count from the moment one journal entry names them; until then, and for
-readers that started before, the old ones stay as they are.
+Bronze is arranged by date id. Its rows remember their batch, so silver and gold, which note the
+batches that they hold, see no change. The new files count from the moment one journal entry names
+them; until then, and for readers that started before, the old ones stay as they are.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from starlift.plans.bronze import Bronze
 from starlift.session import observe
 from starlift.sources import filesystem
+from starlift.sources.snapshots import SnapshotTable
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -59,7 +62,7 @@ def compact(
         if dates and part["last"] and part["first"] < max(dates) and min(dates) < part["last"]
     }
     names = [batch.batch for batch in loose]
-    before = _measure(bronze, [*names, *overlapped])
+    before = _measure(bronze.spark, bronze.folder, [*names, *overlapped])
     names += [name for part in overlapped.values() for name in part["batches"] if name in batches]
 
     # The second sort key lets a date with very many rows, even equal ones, fill several files.
@@ -71,7 +74,7 @@ def compact(
 
     kept = {name: part for name, part in amended.compacted.items() if name not in overlapped}
     bronze.amend(amended, compacted=kept | {folder: {"batches": names, **found.get}})
-    return CompactionReport(*before, *_measure(bronze, [folder]))
+    return CompactionReport(*before, *_measure(bronze.spark, bronze.folder, [folder]))
 
 
 def retired_folders(bronze: Bronze) -> list[str]:
@@ -80,7 +83,35 @@ def retired_folders(bronze: Bronze) -> list[str]:
     return [folder for folder in folders if filesystem.exists(bronze.spark, folder)]
 
 
-def _measure(bronze: Bronze, folders: Iterable[str]) -> tuple[int, int]:
-    listings = (filesystem.list_folder(bronze.spark, f"{bronze.folder}/{f}") for f in folders)
+def compact_sections(
+    table: SnapshotTable, target_bytes: int = TARGET_FILE_BYTES
+) -> CompactionReport:
+    """In each section, gather the folders below ``target_bytes`` into one, as a new version.
+
+    Larger folders are not read, so the cost follows what merges have appended and not the history.
+    Rows and notes stay as they are. A repeat, or a table without sections, makes no version.
+    """
+    base = table.current()
+    if base is None or base.section_by is None or base.section_by != table.section_by:
+        return CompactionReport()
+    sections = defaultdict(list)
+    for folder in base.folders:
+        sections[folder.split("/")[1]].append(folder)
+
+    scattered = {}
+    for folders in (folders for folders in sections.values() if len(folders) > 1):
+        measured = {folder: _measure(table.spark, table.path, [folder]) for folder in folders}
+        small = {folder: sizes for folder, sizes in measured.items() if sizes[1] < target_bytes}
+        if len(small) > 1:
+            scattered |= small
+    if not scattered:
+        return CompactionReport()
+    gathered = table.publish(base.read(list(scattered)), base, scattered, **base.notes)
+    before = map(sum, zip(*scattered.values(), strict=True))
+    return CompactionReport(*before, *_measure(table.spark, table.path, gathered.new_folders()))
+
+
+def _measure(spark: SparkSession, parent: str, folders: Iterable[str]) -> tuple[int, int]:
+    listings = (filesystem.list_folder(spark, f"{parent}/{folder}") for folder in folders)
     sizes = [file.size for listing in listings for file in listing]
     return len(sizes), sum(sizes)

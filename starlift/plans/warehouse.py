@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlift.plans.bronze import Batch, Bronze, Source
-from starlift.plans.compaction import TARGET_FILE_BYTES, CompactionReport, compact
+from starlift.plans.compaction import TARGET_FILE_BYTES, CompactionReport, compact, compact_sections
 from starlift.plans.ingest import ingest_once
 from starlift.plans.lease import Lease
 from starlift.plans.silver import Silver, to_silver
@@ -159,6 +159,11 @@ class Warehouse:
         with self.lease():
             return compact(self.bronze, target_bytes)
 
+    def compact_fact(self, target_bytes: int = TARGET_FILE_BYTES) -> CompactionReport:
+        """Gather the small folders that merging loads have appended to the fact's sections."""
+        with self.lease():
+            return compact_sections(self.star.fact, target_bytes)
+
     def _follow_bronze(self, lease: Lease) -> None:
         for _ in self._steps_after_mark(self.control.read()):
             lease.confirm()

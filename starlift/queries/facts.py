@@ -11,9 +11,10 @@ from starlift.model import BRANCH, DEALER, FACT_KEYS, MEASURES, SALE_IDS, Dimens
 from starlift.operators.dimension import least_keys
 from starlift.operators.lookup import keyed, lookup, matching
 from starlift.operators.merge import AmbiguousMergeError, merge_into, unambiguous
+from starlift.plans.compaction import compact_sections
 from starlift.plans.monthly import MONTH, MonthlyFact
 from starlift.plans.repair import rekey_fact_table, repair_keys
-from starlift.plans.star import DATES_PER_SECTION, FACT_TABLE, Star
+from starlift.plans.star import DATES_PER_SECTION, FACT_TABLE, Star, StarVersion
 from starlift.queries.dimensions import inherited_dimension
 from starlift.queries.inputs import (
     delivered_after,
@@ -42,7 +43,19 @@ def fact_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the later deliveries into a stored fact: corrections replace earlier measures."""
-    silver = silver_sales(spark, data_dir)
+    return _merged_star(spark, data_dir).sales().select(*SALE_IDS, *MEASURES)
+
+
+def fact_section_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather the small folders that a merge has left in the fact's sections; return all facts."""
+    merged = _merged_star(spark, data_dir)
+    log.info("compacted the fact: %s", compact_sections(merged.fact.table))
+    compacted = StarVersion(merged.fact.table.existing(), merged.members)
+    return compacted.sales().select(*SALE_IDS, *MEASURES)
+
+
+def _merged_star(spark: SparkSession, tables: str) -> StarVersion:
+    silver = silver_sales(spark, tables)
     earlier, later = delivered_by(silver), delivered_after(silver)
     star = Star(spark, scratch_folder(spark, "gold"), dates_per_section=DATES_PER_SECTION)
     first_members = star.load_dimensions(earlier)
@@ -51,7 +64,7 @@ def fact_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: star.rebuild_fact(earlier, first_members),
         lambda: star.load_dimensions(later, whole_history=False),
     )
-    return star.merge_fact(later, members, newest_wins=True).sales().select(*SALE_IDS, *MEASURES)
+    return star.merge_fact(later, members, newest_wins=True)
 
 
 def merge_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from starlift.operators.merge import (
     take_greatest,
     unambiguous,
 )
+from starlift.plans.compaction import CompactionReport, compact_sections
 from starlift.session import local_frame
 from starlift.sources.snapshots import SnapshotTable
 from tests.support import rows_of
@@ -113,3 +114,22 @@ def test_inserts_rewrite_nothing_and_a_correction_one_section(spark, tmp_path, e
     third = merge_into(table, keyed(frame(spark, (21, "a", 3)), *KEYS))
     assert rows_of(third.read(third.new_folders())) == Counter([(21, None, 1), (21, "a", 3)])
     assert rows_of(third.read()) == merged_by_hand(stored + added, [(21, "a", 3)], False)
+
+
+def test_compaction_gathers_only_the_small_folders_of_a_section(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), section_by="day div 10")
+    assert compact_sections(table) == CompactionReport()
+    history = [(1, str(random.Random(n).random()), n) for n in range(2000)] + [(21, "a", 1)]
+    added = [(None, "a", 2), (1, None, 2), (11, "b", 2)]
+    first = table.overwrite(frame(spark, *history))
+    table.append(frame(spark, *added))
+    scattered = table.append(frame(spark, *added), mark="DT00011")
+
+    report = compact_sections(table, 10_000)
+    gathered = table.existing()
+    assert (report.files_before, report.files_after) == (6, 3)
+    assert set(first.folders) < set(gathered.folders) and len(gathered.folders) == 5
+    assert rows_of(gathered.read()) == rows_of(scattered.read()) == Counter(history + 2 * added)
+    assert gathered.notes == {"mark": "DT00011"}
+    assert compact_sections(table, 10_000) == CompactionReport()
+    assert table.existing().version == gathered.version
