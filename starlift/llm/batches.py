@@ -21,6 +21,8 @@ from starlift.session import scratch_folder
 from starlift.sources import filesystem
 
 CHUNK_BYTES = 2 * 1024 * 1024
+BATCH_BYTES = 4_000_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _RUN_BYTES = 64 * 1024
 _WHITE_SPACE = re.compile(rb"\s")
@@ -119,11 +121,22 @@ def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def map_texts(
     spark: SparkSession, text: Column, function: Callable[[Texts], pa.Array], result_type: str
 ) -> Column:
-    """Apply ``function``, which gives one value for each text of a chunk, to a text column."""
+    """Apply ``function``, which gives one value for each text of a chunk, to a text column.
+
+    A batch is held several times outside the executor's heap. So unless the session has its own
+    ``BATCH_SETTING``, this sets it to a few chunks.
+    """
     ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
     def over_chunks(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in Texts.of(column).chunks()])
+        # Workers outlive their tasks, and Arrow's own allocator would keep all that they once used.
+        pool = pa.system_memory_pool()
+        pa.set_memory_pool(pool)
+        results = pa.concat_arrays([function(chunk) for chunk in Texts.of(column).chunks()])
+        pool.release_unused()
+        return results
 
     return F.arrow_udf(over_chunks, result_type)(text.cast("binary"))
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from starlift.llm import queries, ranking
+from starlift.llm import batches, queries, ranking
 from starlift.llm.exact_dedup import exact_duplicates
 from starlift.llm.packing import pack_pieces
 from starlift.llm.sharding import assign_shards
@@ -58,3 +58,12 @@ def test_pieces_without_ids_are_packed_in_many_tasks(half_without_ids):
     assert largest_partition(packed) < 1000
     places = sorted(8 * row.sequence_id + row.offset for row in packed.collect())
     assert places == list(range(0, 16_000, 4))
+
+
+def test_text_batches_are_bounded_unless_the_session_has_its_own_limit(spark, sample_tables):
+    with settings(spark, {batches.BATCH_SETTING: 12345}):
+        queries.license_scan(spark, sample_tables)
+        assert spark.conf.get(batches.BATCH_SETTING) == "12345"
+        spark.conf.unset(batches.BATCH_SETTING)
+        queries.license_scan(spark, sample_tables)
+        assert spark.conf.get(batches.BATCH_SETTING) == str(batches.BATCH_BYTES)
