@@ -45,14 +45,19 @@ def rank_within(rows: DataFrame, group: str, identity: Sequence[str], name: str)
     A hash of the ``identity`` columns picks a row's cell, which ``PART`` divides further if the
     rows have it. Each cell numbers its own rows and adds the sizes of the cells before it. ``rows``
     is read twice, so it should be stored.
+
+    Rows of one identity are ordered by a hash of all their columns. A task that is run again may
+    receive them in another order, and must still give each the number that it had before.
     """
     part = F.col(PART) if PART in rows.columns else 0
     rows = rows.withColumn("_cell", _cell(identity) * CELLS + part).drop(PART)
+    rows = rows.withColumn("_content", F.xxhash64(F.struct("*").cast("string")))
     earlier = Window.partitionBy(group).orderBy("_cell")
     before = (F.sum("count").over(earlier) - F.col("count")).alias("_before")
     cells = rows.groupBy(group, "_cell").count().select(group, "_cell", before)
-    in_cell = F.row_number().over(Window.partitionBy(group, "_cell").orderBy(*identity)) - 1
-    numbered = rows.withColumn(name, in_cell).join(cells.hint("merge"), [group, "_cell"])
+    in_cell = Window.partitionBy(group, "_cell").orderBy(*identity, "_content")
+    numbered = rows.withColumn(name, F.row_number().over(in_cell) - 1).drop("_content")
+    numbered = numbered.join(cells.hint("merge"), [group, "_cell"])
     return numbered.withColumn(name, F.col(name) + F.col("_before")).drop("_cell", "_before")
 
 

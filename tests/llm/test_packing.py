@@ -100,6 +100,15 @@ def test_documents_can_be_read_back_from_the_sequences(spark):
     assert read_back == [token for _, text in rows for token in (*library_ids(text), 2)]
 
 
+def test_pieces_without_ids_get_the_same_places_in_any_order_of_arrival(spark):
+    def places(rows):
+        pieces = local_frame(spark, rows, "doc_id long, piece int, length long, ids binary")
+        return rows_of(pack_pieces(pieces, 2))
+
+    rows = [(None, 0, 1, id_bytes([token])) for token in range(200, 208)]
+    assert places(rows) == places(rows[::-1])
+
+
 def test_pieces_that_cannot_fit_are_refused(spark):
     pieces = local_frame(spark, [(1, 0, 9), (2, 0, None)], "doc_id long, piece int, length long")
     with pytest.raises(ValueError, match="2 pieces"):

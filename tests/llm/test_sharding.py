@@ -103,6 +103,15 @@ def test_odd_rows(spark, rows):
     assert rows_of(again) == rows_of(placed)
 
 
+def test_rows_without_ids_get_the_same_slots_in_any_order_of_arrival(spark):
+    def slots(rows):
+        docs, text = corpus(spark, rows), F.col("text")
+        return rows_of(assign_shards(docs, shard_count=1, group=F.lit("all"), payload=text))
+
+    rows = [(None, letter) for letter in "abcdefgh"]
+    assert slots(rows) == slots(rows[::-1])
+
+
 def test_written_shards_hold_every_row(spark, tmp_path):
     write_shards(corpus(spark, ODD_ROWS), str(tmp_path / "shards"), shard_count=3)
     written = spark.read.parquet(str(tmp_path / "shards"))
