@@ -63,6 +63,21 @@ class Texts(NamedTuple):
             bounds = self.bounds[first : end + 1]
             yield Texts(self.data[bounds[0] : bounds[-1]], bounds - bounds[0])
 
+    def cut(self, border: re.Pattern[bytes]) -> tuple[Texts, np.ndarray]:
+        """The strings in parts, each ending at the first ``border`` after ``CHUNK_BYTES``.
+
+        With them comes ``firsts``: string ``i`` has the parts from ``firsts[i]`` to the next.
+        """
+        cuts = []
+        for index in np.flatnonzero(np.diff(self.bounds) > CHUNK_BYTES):
+            start, end = self.bounds[index : index + 2].tolist()
+            while found := border.search(self.data, start + CHUNK_BYTES, end):
+                start = found.start()
+                cuts.append(start)
+        bounds = np.insert(self.bounds, np.searchsorted(self.bounds, cuts), cuts)
+        firsts = np.arange(len(self.bounds)) + np.searchsorted(cuts, self.bounds)
+        return Texts(self.data, bounds), firsts
+
 
 class Words(NamedTuple):
     """The words of several texts, with A to Z in lower case.

@@ -37,6 +37,10 @@ _INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _SPELLING = {byte: 0x100 + index for index, byte in enumerate(_INVISIBLE)}
 _READING = {character: byte for byte, character in _SPELLING.items()}
 
+# A blank after a visible ASCII character starts a pre-token, whatever stands around the two.
+_BORDER = re.compile(rb"(?<=[!-~]) ")
+_NOWHERE = re.compile(rb"(?!)")
+
 
 def id_bytes(ids: list[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit integers."""
@@ -51,25 +55,41 @@ class WholeTokenEncoder(ABC):
         proven = {entry: ids[0] for entry, ids in encoded if len(ids) == 1} | (special or {})
         self.whole_tokens = pa.array(list(proven), pa.large_binary())
         self._whole_ids = pa.array([id_bytes([i]) for i in proven.values()], pa.large_binary())
+        self._border = _NOWHERE if any(map(_BORDER.search, special or ())) else _BORDER
 
     @abstractmethod
     def _library_ids(self, pre_token: bytes) -> list[int]:
         """Run the merges on one pre-token."""
 
     @abstractmethod
-    def _split(self, texts: Texts) -> tuple[Texts, np.ndarray]:
-        """The texts as the tokenizer sees them, and where pre-tokens start or the last one ends."""
+    def _split(self, texts: Texts) -> np.ndarray:
+        """Where the pre-tokens of prepared texts start, and where the last one ends."""
+
+    def _prepare(self, texts: Texts) -> Texts:
+        """The texts as the tokenizer sees them."""
+        return texts
 
     def count(self, texts: Texts) -> np.ndarray:
-        """The number of tokens in each text."""
+        """The number of tokens in each text. A long one is taken part by part, to bound memory."""
+        parts, firsts = self._prepare(texts).cut(self._border)
+        counts = np.concatenate([self._count_chunk(chunk) for chunk in parts.chunks()])
+        return np.diff(running_total(counts)[firsts])
+
+    def encode(self, texts: Texts) -> Texts:
+        """The ids of each text, as ``id_bytes`` gives them."""
+        parts, firsts = self._prepare(texts).cut(self._border)
+        encoded = [self._encode_chunk(chunk).to_arrow() for chunk in parts.chunks()]
+        ids = Texts.of(pa.concat_arrays(encoded))
+        return Texts(ids.data, ids.bounds[firsts])
+
+    def _count_chunk(self, texts: Texts) -> np.ndarray:
         distinct, occurrences, firsts = self._pre_tokens(texts)
         is_whole = pc.is_in(distinct, self.whole_tokens).to_numpy(zero_copy_only=False)
         counts = np.ones(len(distinct), np.int64)
         counts[~is_whole] = np.diff(self._merge(distinct.filter(~is_whole)).bounds) // ID_BYTES
         return np.diff(running_total(counts[occurrences])[firsts])
 
-    def encode(self, texts: Texts) -> Texts:
-        """The ids of each text, as ``id_bytes`` gives them."""
+    def _encode_chunk(self, texts: Texts) -> Texts:
         distinct, occurrences, firsts = self._pre_tokens(texts)
         ids = self._whole_ids.take(pc.index_in(distinct, self.whole_tokens))
         merged = self._merge(distinct.filter(ids.is_null())).to_arrow()
@@ -83,7 +103,7 @@ class WholeTokenEncoder(ABC):
 
     def _pre_tokens(self, texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The distinct pre-tokens, which of them stands at each place, and each text's first."""
-        texts, starts = self._split(texts)
+        starts = self._split(texts)
         coded = Texts(texts.data, starts).to_arrow().dictionary_encode()
         return coded.dictionary, coded.indices.to_numpy(), np.searchsorted(starts, texts.bounds)
 
@@ -117,7 +137,7 @@ class ByteLevelEncoder(WholeTokenEncoder):
         spelt = pre_token.decode("latin-1").translate(_SPELLING)
         return [token.id for token in self._tokenizer.model.tokenize(spelt)]
 
-    def _split(self, texts: Texts) -> tuple[Texts, np.ndarray]:
+    def _split(self, texts: Texts) -> np.ndarray:
         data, classes = texts.data, self._byte_classes(texts.data)
         added = self._added_spans(texts)
         border = np.zeros(len(data) + 1, bool)
@@ -144,7 +164,7 @@ class ByteLevelEncoder(WholeTokenEncoder):
 
         for start, end in added:
             starts[start + 1 : end] = False
-        return texts, np.flatnonzero(starts)
+        return np.flatnonzero(starts)
 
     def _added_spans(self, texts: Texts) -> np.ndarray:
         data, bounds = texts.data.tobytes(), texts.bounds.tolist()
@@ -171,7 +191,20 @@ class ByteLevelEncoder(WholeTokenEncoder):
         return self._classes[points]
 
 
-class WordEndEncoder(WholeTokenEncoder):
+class BlankSplitEncoder(WholeTokenEncoder):
+    """Puts a blank before each text that isn't empty, and cuts before each run of blanks."""
+
+    def _prepare(self, texts: Texts) -> Texts:
+        strings = texts.to_arrow()
+        led = pc.binary_replace_slice(strings, 0, 0, b" ")
+        return Texts.of(pc.if_else(np.diff(texts.bounds) > 0, led, strings))
+
+    def _split(self, texts: Texts) -> np.ndarray:
+        blank = texts.data == ord(" ")
+        return np.union1d(np.flatnonzero(blank[1:] & ~blank[:-1]) + 1, texts.bounds)
+
+
+class WordEndEncoder(BlankSplitEncoder):
     """BPE that drops white space and marks the ends of words. Pre-tokens lie between blanks."""
 
     def __init__(self, tokenizer: Tokenizer):
@@ -184,11 +217,8 @@ class WordEndEncoder(WholeTokenEncoder):
     def _library_ids(self, pre_token: bytes) -> list[int]:
         return self._tokenizer.encode(pre_token.decode(), add_special_tokens=False).ids
 
-    def _split(self, texts: Texts) -> tuple[Texts, np.ndarray]:
-        return _split_before_blanks(texts)
 
-
-class PieceEncoder(WholeTokenEncoder):
+class PieceEncoder(BlankSplitEncoder):
     """SentencePiece that keeps all blanks, adds one in front, and has none inside a piece."""
 
     def __init__(self, model: bytes):
@@ -203,18 +233,6 @@ class PieceEncoder(WholeTokenEncoder):
         """The library puts the first blank back, except before an empty text."""
         return self._processor.encode(pre_token[1:].decode()) or [self._processor.piece_to_id("▁")]
 
-    def _split(self, texts: Texts) -> tuple[Texts, np.ndarray]:
-        return _split_before_blanks(texts)
-
-
-def _split_before_blanks(texts: Texts) -> tuple[Texts, np.ndarray]:
-    """Put a blank before each text that isn't empty, and cut before each run of blanks."""
-    strings = texts.to_arrow()
-    led = pc.binary_replace_slice(strings, 0, 0, b" ")
-    led = Texts.of(pc.if_else(np.diff(texts.bounds) > 0, led, strings))
-    blank = led.data == ord(" ")
-    return led, np.union1d(np.flatnonzero(blank[1:] & ~blank[:-1]) + 1, led.bounds)
-
 
 @lru_cache(maxsize=3)
 def prove_encoder(definition: bytes) -> WholeTokenEncoder:

@@ -1,7 +1,9 @@
 import os
+import tracemalloc
 from collections import Counter
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -10,11 +12,11 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from starlift.llm import queries
+from starlift.llm import batches, queries
 from starlift.llm.batches import Texts
 from starlift.llm.token_counts import count_tokens
 from starlift.llm.tokenizer import id_bytes, prove_encoder
-from tests.llm.corpus import ODD_ROWS, cluttered, corpus, library_ids, stored_texts
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, cluttered, corpus, library_ids, stored_texts
 from tests.support import final_plan, rows_of
 
 AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0　'sStrevmld1²!é字😀́", "  ", "'ll", "<|endoftext|>", "<|"]
@@ -42,6 +44,39 @@ def test_ids_and_counts_equal_the_librarys(name, texts):
     assert encoder.whole_tokens.index(b" the").as_py() >= 0
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
+@settings(max_examples=150, deadline=None, database=None)
+@given(TEXTS, st.integers(1, 6))
+@example(["it 's  a \n b <|endoftext|> c \xa0d ", "", "so it is"], 1)
+def test_cutting_texts_into_parts_changes_no_id(name, texts, part_bytes):
+    (encoder, encode), joined = encoder_and_library(name), Texts.of(pa.array(texts))
+    with patch.object(batches, "CHUNK_BYTES", part_bytes):
+        assert list(encoder.encode(joined).strings()) == [id_bytes(encode(text)) for text in texts]
+        assert encoder.count(joined).tolist() == [len(encode(text)) for text in texts]
+
+
+def test_counting_a_long_text_takes_less_memory_than_the_text(monkeypatch):
+    (encoder, _), joined = encoder_and_library("byte_bpe_50k.json"), Texts.of(pa.array([LONG_TEXT]))
+    monkeypatch.setattr(batches, "CHUNK_BYTES", 20_000)
+    tracemalloc.start()
+    try:
+        (count,) = encoder.count(joined)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert count == len(library_ids(LONG_TEXT)) and peak < len(joined.data)
+
+
+def test_a_special_string_with_a_blank_is_never_cut(monkeypatch):
+    vocabulary = {entry: i for i, entry in enumerate(pre_tokenizers.ByteLevel.alphabet())}
+    tokenizer = Tokenizer(models.BPE(vocabulary, []))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.add_special_tokens(["<new page>"])
+    monkeypatch.setattr(batches, "CHUNK_BYTES", 1)
+    encoder = prove_encoder(tokenizer.to_str().encode())
+    assert encoder.count(Texts.of(pa.array(["a <new page>"]))).tolist() == [3]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_other_tokenizers_reach_the_executors(spark, sample_tables, name):
     (_, encode), rows = encoder_and_library(name), stored_texts(sample_tables)
