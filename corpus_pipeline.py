@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ from starlift.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from starlift.llm.quality import drop_low_quality
 from starlift.llm.simhash import drop_near_duplicates
 from starlift.queries.inputs import read_table
-from starlift.session import build_session, stage
+from starlift.session import build_session, stage, staged
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,10 +88,14 @@ def write_sequences(spark: SparkSession, sf_dir: str, target: str) -> None:
 
 
 def _apply(spark: SparkSession, stages: Sequence[tuple[str, Callable]], sf_dir: str) -> DataFrame:
+    """A stage's output is released once the next is stored, so at most two copies take space."""
+    *earlier, (_, last_stage) = stages
     docs = queries.documents(spark, sf_dir)
-    for _, apply_stage in stages:
-        docs = stage(apply_stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as outputs:
+        for _, apply_stage in earlier:
+            with outputs.pop_all():
+                docs = outputs.enter_context(staged(apply_stage(spark, docs, sf_dir)))
+        return stage(last_stage(spark, docs, sf_dir))
 
 
 if __name__ == "__main__":
