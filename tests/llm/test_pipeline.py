@@ -6,6 +6,7 @@ import pytest
 import corpus_pipeline
 from starlift.llm import queries
 from starlift.session import stage
+from starlift.sources import filesystem
 from tests.llm import test_decontamination, test_simhash
 from tests.llm.corpus import ODD_ROWS, cluttered, corpus, stored_texts
 from tests.llm.test_packing import expected_pieces, sequence_count
@@ -51,6 +52,23 @@ def test_a_run_applies_all_stages_and_describes_the_written_ids(spark, sample_ta
         assert zlib.crc32(written) == piece.ids_crc32
 
 
+def test_a_run_keeps_only_the_copy_that_the_next_stage_reads(spark, sample_tables, monkeypatch):
+    inputs, copies = [], []
+
+    def stored_copies():
+        return sum(filesystem.exists(spark, path) for path in inputs[1:])
+
+    def pass_on(spark, docs, data_dir):
+        inputs.append(docs.inputFiles()[0])
+        copies.append(stored_copies())
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("pass_on", pass_on)] * 4)
+    result = corpus_pipeline.run(spark, sample_tables)
+    assert copies == [0, 1, 1, 1] and stored_copies() == 0
+    assert rows_of(result, "doc_id", "text") == Counter(stored_texts(sample_tables))
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_odd_rows_pass_through_all_stages(spark, sample_tables, rows):
     (*_, clean), packed = run_stages(spark, cluttered(corpus(spark, rows)), sample_tables)
