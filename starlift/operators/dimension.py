@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlift.model import Dimension
 from starlift.operators.keys import assign_keys, number_after
-from starlift.operators.lookup import Keyed, broadcast_limit, keyed, lookup
+from starlift.operators.lookup import Keyed, broadcast_limit, join_on, keyed, lookup, matching
 from starlift.operators.merge import Update, merge, merge_unique, take_greatest, take_incoming
 from starlift.operators.repeats import greatest_per_key
-from starlift.session import checkpoint_with, observe
+from starlift.session import checkpoint, checkpoint_with, observe
 from starlift.sources.snapshots import Snapshot, SnapshotTable
 
 _CHANGED = "_changed"
@@ -45,33 +45,52 @@ def load_dimension(
     id under several keys; all of them are updated.
     """
     members, ids = current_members(rows, dimension), [dimension.id]
-    update = take_greatest if dimension.recency and not whole_history else take_incoming
     base = table.current() or adopt_dimension(table, dimension)
-    is_unique = base is None or base.is_unique_by(ids)
-    reserved = base.notes.get("reserved", 0) if base else 0
-    may_stay = base is not None and not whole_history and set(members.columns) <= set(base.columns)
+    if base is None:
+        unkeyed = members.withColumn(dimension.key, F.lit(None).cast("bigint"))
+        return table.publish(assign_keys(unkeyed, dimension.key, dimension.id), None, unique_by=ids)
+    reserved = base.notes.get("reserved", 0)
+    upserted = _upserted(base, members, dimension, whole_history, reserved)
+    if upserted is None:
+        table.register(base)
+        return base
+    unique_by = ids if base.is_unique_by(ids) else None
+    return table.publish(upserted, base, unique_by=unique_by, reserved=reserved)
+
+
+def _upserted(
+    base: Snapshot, members: DataFrame, dimension: Dimension, whole_history: bool, reserved: int
+) -> DataFrame | None:
+    """All members after the merge, with their keys; none if an increment changes nothing."""
+    stored, unmentioned, ids = base.read(), None, [dimension.id]
+    update = take_greatest if dimension.recency and not whole_history else take_incoming
+    may_stay = not whole_history and set(members.columns) <= set(base.columns)
     if may_stay:
         members, update = members.withColumn(_CHANGED, F.lit(True)), _noting_changes(update)
-    if base is None:
-        merged = members.withColumn(dimension.key, F.lit(None).cast("bigint"))
+    if whole_history:
+        # A member that the history no longer mentions takes the next name that comes.
+        stored = stored.drop(*(f"last_{column}" for column in dimension.recency))
+
+    is_unique = base.is_unique_by(ids)
+    if is_unique and (whole_history or base.size <= broadcast_limit(base.table.spark)):
+        merged = merge_unique(stored, members, ids, update)
     else:
-        stored = base.read()
-        if whole_history:
-            # A member that the history no longer mentions takes the next name that comes.
-            stored = stored.drop(*(f"last_{column}" for column in dimension.recency))
-        if is_unique and (whole_history or base.size <= broadcast_limit(table.spark)):
-            merged = merge_unique(stored, members, ids, update)
-        else:
-            # Measuring the members pays off here: if they are few, the stored table isn't shuffled.
-            merged = merge(stored, keyed(members, *ids), update, unique_target=is_unique)
-        merged = merged.select(*dict.fromkeys([*base.columns, *merged.columns]))
+        incoming = keyed(members, *ids)
+        if may_stay and incoming.fits_broadcast:
+            # What a small increment doesn't mention is neither shuffled nor checkpointed.
+            reserved = max(reserved, stored.agg(F.max(dimension.key)).first()[0] or 0)
+            mentioned = F.broadcast(incoming.rows.select(*ids))
+            unmentioned = join_on(stored, mentioned, ids, "left_anti", null_safe=False)
+            stored = checkpoint(matching(stored, incoming))
+        merged = merge(stored, incoming, update, unique_target=is_unique)
+
+    merged = merged.select(*dict.fromkeys([*base.columns, *merged.columns]))
     is_changed = F.col(_CHANGED) | F.isnull(dimension.key)
     merged, seen = observe(merged, changes=F.count_if(is_changed)) if may_stay else (merged, None)
     numbered = assign_keys(merged.drop(_CHANGED), dimension.key, dimension.id, reserved)
     if seen and not seen.get["changes"]:
-        table.register(base)
-        return base
-    return table.publish(numbered, base, unique_by=ids if is_unique else None, reserved=reserved)
+        return None
+    return numbered if unmentioned is None else unmentioned.unionByName(numbered)
 
 
 def _noting_changes(update: Update) -> Update:

@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlift.model import BRANCH
-from starlift.operators import keys
+from starlift.operators import dimension, keys
 from starlift.operators.dimension import keys_by_id, load_dimension, new_member_keys
+from starlift.operators.lookup import BROADCAST_SETTING
 from starlift.plans.repair import rekey_facts, repair_keys
 from starlift.session import local_frame
 from starlift.sources.snapshots import SnapshotTable
-from tests.support import final_plan, rows_of, sale, sales
+from tests.support import final_plan, rows_of, sale, sales, settings
 
 COLUMNS = (BRANCH.key, BRANCH.id, "branch_name")
 
@@ -73,6 +74,29 @@ def test_only_an_increment_that_changes_a_member_makes_a_version(spark, table, e
     assert members(table.existing()) == [(1, "B1", "North"), (2, "B2", "North")]
 
 
+def test_a_small_increment_merges_only_the_members_that_it_mentions(spark, table, monkeypatch):
+    def counting(merged, *arguments):
+        merged_rows.append(merged.count())
+        return keys.assign_keys(merged, *arguments)
+
+    load_dimension(table, sales(spark, *(sale(branch_id=f"B{n:03}") for n in range(500))), BRANCH)
+    increment, merged_rows = sales(spark, sale(branch_id="B000", branch_name="South"), sale()), []
+    monkeypatch.setattr(dimension, "assign_keys", counting)
+    with settings(spark, {BROADCAST_SETTING: 10_000}):
+        loaded, again = (load_dimension(table, increment, BRANCH, False) for _ in range(2))
+    others = [(n + 1, f"B{n:03}", "North") for n in range(1, 500)]
+    assert members(loaded) == [(1, "B000", "South"), *others, (501, "B1", "North")]
+    assert merged_rows == [2, 2] and again.version == loaded.version == 2
+
+
+def test_an_increment_updates_all_keys_of_an_inherited_id(spark, table):
+    table.overwrite(stored(spark, (9, "B1", "Stale"), (4, "B1", None), (20, None, "Lost")))
+    for new in ([sale()], [sale(branch_name="South"), sale(branch_id="B2")]):
+        loaded = load_dimension(table, sales(spark, *new), BRANCH, whole_history=False)
+    renamed = [(4, "B1", "South"), (9, "B1", "South")]
+    assert members(loaded) == [*renamed, (20, None, "Lost"), (21, "B2", "North")]
+
+
 def test_an_inherited_dimension_keeps_its_repeated_ids(spark, table, either_join):
     table.overwrite(stored(spark, (9, "B1", "Stale"), (4, "B1", None), (20, None, "Lost")))
     loaded = load_dimension(table, sales(spark, sale(), sale(branch_id="B2")), BRANCH)
