@@ -13,6 +13,9 @@ from starlift.sources.lines import list_files, report_hidden_files
 
 FILES_PER_BATCH = 10_000
 
+# Each batch adds a folder to the sections that it writes. Streams gather them after this many.
+BATCHES_PER_COMPACTION = 50
+
 # Spark skips files that are a week older than the newest it has seen. A moved file keeps its time.
 ANY_FILE_AGE = "36500d"
 

@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starlift.model import SALE_COLUMNS, Dimension
 from starlift.operators.dimension import load_dimension
+from starlift.plans.compaction import compact_sections
 from starlift.plans.silver import Silver, to_silver
 from starlift.plans.star import Star
 from starlift.sources.snapshots import SnapshotTable
-from starlift.streaming.runner import for_each_batch, start
+from starlift.streaming.runner import BATCHES_PER_COMPACTION, for_each_batch, start
 
 
 def append_to_silver(
@@ -34,10 +35,20 @@ def upsert_dimension(
     )
 
 
-def maintain_star(sales: DataFrame, star: Star, interval: str | None = None) -> StreamingQuery:
-    """Keep one fact row for each combination of the four ids, with its newest measures."""
+def maintain_star(
+    sales: DataFrame,
+    star: Star,
+    interval: str | None = None,
+    compact_every: int = BATCHES_PER_COMPACTION,
+) -> StreamingQuery:
+    """Keep one fact row for each combination of the four ids, with its newest measures.
+
+    After each ``compact_every`` batches, the small folders of the fact's sections are gathered.
+    """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         star.keep_newest(batch, star.load_dimensions(batch, whole_history=False))
+        if (batch_id + 1) % compact_every == 0:
+            compact_sections(star.fact)
 
     return for_each_batch(to_silver(sales), merge_batch, star.folder, interval)

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from starlift.functions.sales import model_category
 from starlift.model import SALE_COLUMNS
 from starlift.operators.lookup import keyed, matching, unmatched
+from starlift.plans.compaction import compact_sections
 from starlift.sources.snapshots import Snapshot, SnapshotTable
-from starlift.streaming.runner import for_each_batch
+from starlift.streaming.runner import BATCHES_PER_COMPACTION, for_each_batch
 
 _GROUP = ("date_id", "model_category")
 _AMOUNTS = ("sale_count", "revenue", "units_sold")
@@ -25,12 +26,14 @@ class DailyTotals:
 
     A copy may follow its original after any time, so no watermark could bound the stream's state.
     The sales seen so far are therefore kept in a table instead. It has sections of consecutive
-    days, and a batch is compared only with the sales of its own dates.
+    days, and a batch is compared only with the sales of its own dates. After each ``compact_every``
+    batches, the small folders of those sections are gathered.
     """
 
     spark: SparkSession
     folder: str
     days_per_section: int = 16
+    compact_every: int = BATCHES_PER_COMPACTION
 
     @property
     def totals(self) -> SnapshotTable:
@@ -57,6 +60,9 @@ class DailyTotals:
             earlier = totals.read() if totals and seen.new_folders() != seen.folders else None
             added = _add(earlier, seen.read(seen.new_folders()))
             self.totals.publish(added, totals, batch_id=batch_id)
+        # Not earlier: until the totals hold the batch, its folders must stay apart from the others.
+        if (batch_id + 1) % self.compact_every == 0:
+            compact_sections(self.seen)
 
 
 def _unseen(sales: DataFrame, seen: Snapshot | None) -> DataFrame:

@@ -111,6 +111,26 @@ def test_totals_catch_up_after_a_stop_between_their_two_tables(spark, tmp_path,
     assert rows_of(daily.totals.read(), "sale_count") == Counter([(3,), (1,)])
 
 
+def test_totals_gather_their_folders_and_still_know_every_sale(spark, tmp_path):
+    daily = totals.DailyTotals(spark, str(tmp_path), compact_every=2)
+    for batch_id, revenue in [(0, 1), (1, 2), (1, 2)]:
+        daily.add_batch(sales(spark, sale(revenue=revenue)), batch_id)
+        assert len(daily.seen.existing().folders) == 1
+    daily.add_batch(sales(spark, sale(revenue=1), sale(revenue=4)), 2)
+    assert rows_of(daily.totals.read(), "sale_count", "revenue") == Counter([(3, 7)])
+
+
+def test_a_star_stream_gathers_the_folders_of_its_fact(spark, tmp_path):
+    landing, star = str(tmp_path / "landing"), Star(spark, str(tmp_path / "gold"), None, 16)
+    for branch in ("B1", "B2"):
+        sales(spark, sale(branch_id=branch)).coalesce(1).write.parquet(landing, mode="append")
+    for _ in range(2):
+        maintain_star(sales_stream(spark, landing, 1), star, compact_every=2).awaitTermination()
+        assert len(star.fact.existing().folders) == 1
+        assert rows_of(star.read().sales(), "branch_id") == Counter([("B1",), ("B2",)])
+        forget_last_commit(star.folder)
+
+
 def test_sales_files_are_taken_once_as_they_land(spark, tmp_path):
     intake, landing = SalesIntake(spark, str(tmp_path / "intake")), tmp_path / "landing"
     good = f"{HEADER}\n{RECORD}\n"
