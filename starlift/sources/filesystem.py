@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
@@ -84,9 +84,17 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
 def list_input(spark: SparkSession, path: str) -> list[Entry]:
     """Like ``list_folder``, but only the markers that writers leave behind are passed over."""
     fs, location = _locate(spark, path)
-    if not fs.isDirectory(location):
-        return []
-    entries = map(_entry, fs.listStatus(location))
+    return _without_markers(fs.listStatus(location)) if fs.isDirectory(location) else []
+
+
+def list_hidden(spark: SparkSession, path: str) -> list[Entry]:
+    """What ``list_input`` has and ``list_folder`` lacks, without fetching the other entries."""
+    fs, location = _locate(spark, f"{exact_pattern(path)}/[{''.join(HIDDEN_PREFIXES)}]*")
+    return _without_markers(fs.globStatus(location) or ())
+
+
+def _without_markers(statuses: Iterable[Any]) -> list[Entry]:
+    entries = map(_entry, statuses)
     return sorted(entry for entry in entries if not _WRITER_MARKER.fullmatch(entry.name))
 
 

@@ -108,6 +108,11 @@ def report_hidden_files(files: Sequence[TextFile]) -> list[str]:
     return names
 
 
+def report_hidden_in(spark: SparkSession, folder: str) -> list[str]:
+    """``report_hidden_files`` for the files directly in ``folder``."""
+    return report_hidden_files(files_among(spark, filesystem.list_hidden(spark, folder)))
+
+
 def scan_lines(spark: SparkSession, files: Sequence[TextFile], in_order: bool = False) -> DataFrame:
     """The lines of files from one folder, with ``position``. Large files are read by many tasks.
 

@@ -17,13 +17,7 @@ from starlift.model import DATA_FILE_PREFIX
 from starlift.plans.ingest import SalesIntake
 from starlift.plans.typed_conversion import TypedConversion
 from starlift.sources import filesystem
-from starlift.sources.lines import (
-    PIECES_PREFIX,
-    TextFile,
-    files_among,
-    list_files,
-    report_hidden_files,
-)
+from starlift.sources.lines import PIECES_PREFIX, TextFile, files_among, report_hidden_in
 from starlift.streaming.runner import ANY_FILE_AGE, FILES_PER_BATCH, for_each_batch
 
 _ARRIVAL = "path string, modificationTime timestamp, length bigint, content binary"
@@ -35,10 +29,15 @@ def ingest_as_landed(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Take the sales files that land in a folder. Each start reports those with hidden names."""
-    report_hidden_files(list_files(intake.spark, landing, filesystem.HIDDEN_PREFIXES))
+    """Take the sales files that land in a folder. Each start and batch reports hidden names."""
+
+    def take(files: list[TextFile]) -> None:
+        intake.take_files(files)
+        report_hidden_in(intake.spark, landing)
+
+    report_hidden_in(intake.spark, landing)
     arrivals = _arrivals(intake.spark, landing, files_per_batch)
-    return for_each_batch(arrivals, _on_files(intake.take_files, landing), intake.folder, interval)
+    return for_each_batch(arrivals, _on_files(take, landing), intake.folder, interval)
 
 
 def convert_as_landed(

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starlift.model import DELIVERED_SALE_SCHEMA
-from starlift.sources.filesystem import HIDDEN_PREFIXES
-from starlift.sources.lines import list_files, report_hidden_files
+from starlift.sources.lines import report_hidden_in
 
 FILES_PER_BATCH = 10_000
 
@@ -24,7 +23,7 @@ def sales_stream(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The sales in the Parquet files that land in ``folder``. Hidden names there are reported."""
-    report_hidden_files(list_files(spark, folder, HIDDEN_PREFIXES))
+    report_hidden_in(spark, folder)
     reader = spark.readStream.schema(DELIVERED_SALE_SCHEMA)
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     return reader.parquet(folder)

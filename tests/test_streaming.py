@@ -165,3 +165,17 @@ def test_a_running_conversion_takes_new_data_files_only(spark, tmp_path):
 def test_a_stream_reports_the_files_that_it_will_pass_over(spark, tmp_path, caplog):
     sales_stream(spark, write_tree(tmp_path, {"_late.parquet": "", "_SUCCESS": ""}))
     assert "_late.parquet was not loaded" in caplog.text and "_SUCCESS" not in caplog.text
+
+
+def test_a_running_stream_reports_a_hidden_name_that_lands_later(spark, tmp_path, caplog):
+    intake, good = SalesIntake(spark, str(tmp_path / "intake")), f"{HEADER}\n{RECORD}\n"
+    landing = Path(write_tree(tmp_path / "landing", {"_SUCCESS": ""}))
+    stream = ingest_as_landed(intake, str(landing), interval="100 milliseconds")
+    try:
+        write_tree(tmp_path, {"landing/.b.csv": good, "c.csv": good})
+        (tmp_path / "c.csv").rename(landing / "c.csv")
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert ".b.csv was not loaded" in caplog.text
+    assert rows_of(intake.read_sales(), "file_name") == Counter([("c.csv",)])
