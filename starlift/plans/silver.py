@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starlift.functions.sales import model_category, revenue_per_unit
 from starlift.model import SILVER_SCHEMA
 from starlift.plans.bronze import Bronze
+from starlift.session import table_codec
 from starlift.sources import filesystem, metastore
 from starlift.sources.journal import Journal
 
@@ -71,4 +72,5 @@ class Silver:
         return self.spark.sql(query.replace("{silver}", relation), args=parameters)
 
     def _write(self, bronze_rows: DataFrame, mode: str) -> None:
-        to_silver(bronze_rows).select(*SILVER_SCHEMA.names).write.parquet(self.folder, mode=mode)
+        rows = to_silver(bronze_rows).select(*SILVER_SCHEMA.names)
+        rows.write.parquet(self.folder, mode=mode, compression=table_codec(self.spark))

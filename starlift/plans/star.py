@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starlift.functions.conditions import any_null
 from starlift.functions.sales import revenue_per_unit
 from starlift.model import DATE, FACT_KEYS, MEASURES, SALE_DIMENSIONS, SALE_IDS, Dimension
+from starlift.operators.bundles import bundled_lookup
 from starlift.operators.dimension import (
     adopt_dimension,
     key_aliases,
@@ -39,12 +40,12 @@ Members = Mapping[Dimension, Snapshot]
 
 def with_keys(rows: DataFrame, members: Members) -> DataFrame:
     """Add each dimension's surrogate key; it is null where the id is null or unknown."""
-    return lookup(rows, *(keys_by_id(stored, d) for d, stored in members.items()))
+    return bundled_lookup(rows, *(keys_by_id(stored, d) for d, stored in members.items()))
 
 
 def with_members(facts: DataFrame, members: Members) -> DataFrame:
     """Add the ids and attributes to which the surrogate keys lead."""
-    return lookup(facts, *(members_by_key(stored, d) for d, stored in members.items()))
+    return bundled_lookup(facts, *(members_by_key(stored, d) for d, stored in members.items()))
 
 
 @dataclass(frozen=True)
@@ -133,7 +134,7 @@ class Star:
 
     def append_fact(self, silver: DataFrame, members: Members, **notes: Any) -> StarVersion:
         """Add one fact row for each row of ``silver``, without touching the stored ones."""
-        facts = lookup(silver, *_keys_for(silver, members)).select(*FACT_COLUMNS)
+        facts = bundled_lookup(silver, *_keys_for(silver, members)).select(*FACT_COLUMNS)
         return StarVersion(self.fact.append(facts, **_versions(members), **notes), members)
 
     def merge_fact(
@@ -149,10 +150,10 @@ class Star:
         if newest_wins:
             sales, incomplete = silver.select(*SALE_IDS, *CORRECTION_ORDER), any_null(SALE_IDS)
             newest = greatest_per_key(sales.where(~incomplete), SALE_IDS, CORRECTION_ORDER)
-            facts = lookup(newest.unionByName(sales.where(incomplete)), *keys, costly=True)
+            facts = bundled_lookup(newest.unionByName(sales.where(incomplete)), *keys, costly=True)
             source = keyed(facts.select(*FACT_COLUMNS), *FACT_KEYS)
         else:
-            source = unambiguous(lookup(silver, *keys).select(*FACT_COLUMNS), *FACT_KEYS)
+            source = unambiguous(bundled_lookup(silver, *keys).select(*FACT_COLUMNS), *FACT_KEYS)
         repeating = [d for d, stored in members.items() if not stored.is_unique_by([d.id])]
         aliases = [key_aliases(members[dimension].read(), dimension) for dimension in repeating]
         merged = merge_into(self.fact, source, aliases=aliases, **_versions(members), **notes)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlift.functions.sizes import total_bytes
-from starlift.session import local_frame, observe
+from starlift.session import local_frame, observe, table_codec
 from starlift.sources import filesystem, metastore
 from starlift.sources.journal import Journal
 
@@ -193,12 +193,12 @@ class SnapshotTable:
         path, size = f"{self.path}/{folder}", total_bytes(rows.schema)
         if self.section_by is None:
             watched, written = observe(rows, size=size)
-            watched.write.parquet(path)
+            watched.write.parquet(path, compression=table_codec(self.spark))
             return [folder], written.get["size"]
         sectioned = rows.withColumn("section", _section(self.section_by))
         sectioned = sectioned.hint("rebalance", "section")
         watched, written = observe(sectioned, size=size, sections=F.collect_set("section"))
-        watched.write.parquet(path, partitionBy="section")
+        watched.write.parquet(path, partitionBy="section", compression=table_codec(self.spark))
         sections = sorted(written.get["sections"])
         if needs_file and not sections:
             sections = [NULL_SECTION]

@@ -2,8 +2,10 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from starlift.operators.bundles import bundled_lookup
 from starlift.operators.lookup import (
     BROADCAST_SETTING,
     keyed,
@@ -77,3 +79,24 @@ def test_frequent_keys_are_always_named(spark):
     named = {key for (key,) in rows.where(is_hot).distinct().collect()}
     assert 0 in named
     assert len(named) <= 10
+
+
+@pytest.mark.parametrize(("share", "is_shuffled"), [(2, False), (10, True), (100, True)])
+def test_a_lookup_in_bundles_finds_exactly_the_same_rows(spark, share, is_shuffled):
+    held = ["", ",", "a,b", "%2C", "a ", "é", *(f"k{n}" for n in range(20))]
+    notes = {key: (n, None if n % 3 else key) for n, key in enumerate(held)}
+    stored = [(None, -1, "nameless"), *((key, *note) for key, note in notes.items())]
+    table = keyed(local_frame(spark, stored, "id string, n int, note string"), "id")
+    asked = [*held, *held, None, "a", "b", "%", "%252C", "K1", "k1,k2"]
+    with settings(spark, {BROADCAST_SETTING: table.size // share}):
+        found = bundled_lookup(ids(spark, *asked), table)
+        assert ("SortMergeJoin" in final_plan(found)) == is_shuffled
+    assert rows_of(found) == Counter((key, *notes.get(key, (None, None))) for key in asked)
+
+
+@pytest.mark.parametrize("kind", ["int", "bigint", "double"])
+def test_numbers_of_any_type_are_found_in_bundles(spark, kind):
+    table = keyed(spark.range(-100, 100).withColumn("twice", F.col("id") * 2), "id")
+    with settings(spark, {BROADCAST_SETTING: table.size // 2}):
+        found = bundled_lookup(spark.range(-100, 110).select(F.col("id").cast(kind)), table)
+    assert rows_of(found) == Counter((n, n * 2 if n < 100 else None) for n in range(-100, 110))

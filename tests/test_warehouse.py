@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from starlift.model import BRANCH, FACT_KEYS, MEASURES, SALE_COLUMNS
@@ -140,3 +141,26 @@ def test_silver_is_replaced_and_its_sql_takes_parameters_as_values(spark, tmp_pa
     assert rows_of(silver.sql(query, day="it's")) == Counter([("Orb", 100.0)])
     assert silver.sql(query, day="' OR '1' = '1").isEmpty()
     assert "EqualTo(date_id,DT00001)" in final_plan(silver.sql(query, day="DT00001"))
+
+
+def test_a_rebuild_moves_no_sale_for_a_dimension_whose_keys_are_small(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path))
+    monkeypatch.delattr("starlift.operators.lookup._salted_join")
+    with settings(spark, {BROADCAST_SETTING: 15_000}):
+        warehouse.load(sales(spark, *(sale(branch_id=f"B{n:03}", revenue=n) for n in range(500))))
+    star = warehouse.star.read()
+    assert star.members[BRANCH].size > 5 * 15_000
+    assert rows_of(star.fact.read(), "revenue", BRANCH.key) == {(n, n + 1): 1 for n in range(500)}
+
+
+def test_rebuilt_layers_are_compressed_more_tightly_than_bronze(spark, tmp_path):
+    def codecs(layer):
+        files = map(pq.read_metadata, (tmp_path / layer).rglob("*.parquet"))
+        return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.load(sales(spark, *FIRST))
+    assert codecs("bronze") == {"SNAPPY"} and codecs("silver") == codecs("gold") == {"ZSTD"}
+    with settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        warehouse.silver.refresh(warehouse.bronze.read())
+    assert codecs("silver") == {"SNAPPY"}
