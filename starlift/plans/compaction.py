@@ -13,9 +13,10 @@ from collections import defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlift.functions.sizes import total_bytes
 from starlift.plans.bronze import Bronze
 from starlift.session import observe
 from starlift.sources import filesystem
@@ -23,6 +24,9 @@ from starlift.sources.snapshots import SnapshotTable
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
+# About the most that one task sorts, as the rows take it in memory.
+SORT_BYTES = 256 * 1024 * 1024
+
 
 class CompactionReport(NamedTuple):
     """The files that were replaced, and those that replace them."""
@@ -65,10 +69,8 @@ def compact(
     before = _measure(bronze.spark, bronze.folder, [*names, *overlapped])
     names += [name for part in overlapped.values() for name in part["batches"] if name in batches]
 
-    # The second sort key lets a date with very many rows, even equal ones, fill several files.
-    rows = bronze.stored(names).withColumn("split", F.spark_partition_id())
-    rows = rows.repartitionByRange(math.ceil(before[1] / target_bytes), "date_id", "split")
-    watched, found = observe(rows.sortWithinPartitions("date_id").drop("split", "file"), **extents)
+    rows = _arranged_by_date(bronze.stored(names).drop("file"), math.ceil(before[1] / target_bytes))
+    watched, found = observe(rows, **extents)
     folder = f"compacted-{uuid.uuid4().hex}"
     watched.write.parquet(f"{bronze.folder}/{folder}", compression="snappy")
 
@@ -77,6 +79,27 @@ def compact(
     return CompactionReport(*before, *_measure(bronze.spark, bronze.folder, [folder]))
 
 
+def _arranged_by_date(rows: DataFrame, files: int) -> DataFrame:
+    """One partition for each file, with a range of dates of its own.
+
+    In memory, the rows of a file take many times its size. So they are sorted in narrower ranges,
+    which the file's task only strings together, in the order in which they reach it.
+    """
+    size = rows.agg(total_bytes(rows.schema)).first()[0]
+    ranges_per_file = max(math.ceil(size / files / SORT_BYTES), 1)
+    # The second key lets a date with very many rows, even equal ones, fill several ranges.
+    ranges = (
+        rows.withColumn("place", F.monotonically_increasing_id())
+        .repartitionByRange(files * ranges_per_file, "date_id", "place")
+        .drop("place")
+        .sortWithinPartitions("date_id")
+    )
+    if ranges_per_file == 1:
+        return ranges
+    file = (F.spark_partition_id() / ranges_per_file).cast("int")
+    return ranges.withColumn("file", file).repartitionById(files, "file").drop("file")
+
+
 def retired_folders(bronze: Bronze) -> list[str]:
     """The batch folders whose rows are now read from compacted files, for a retention job."""
     folders = sorted(f"{bronze.folder}/{name}" for name in bronze.amendments().compacted_batches)

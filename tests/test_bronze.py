@@ -13,7 +13,7 @@ from starlift.plans.warehouse import Warehouse
 from starlift.queries.increments import REPORT_VIEW, bronze_compaction
 from starlift.reports.layers import changed_keys
 from starlift.sources.control import ControlTable
-from tests.support import rows_of, sale, sales, table_rows
+from tests.support import largest_partition, rows_of, sale, sales, table_rows
 
 FIRST = [sale(date_id="DT00001", revenue=1), sale(date_id="DT00002", revenue=2)]
 WRONG = [
@@ -121,6 +121,26 @@ def test_compaction_keeps_all_rows_and_splits_even_a_hot_date(spark, tmp_path, m
     assert len(retired_folders(bronze)) == 4 and compact(bronze) == CompactionReport()
 
 
+@pytest.mark.parametrize("dates", [1, 40])
+def test_no_task_sorts_all_rows_of_a_compacted_file(spark, tmp_path, monkeypatch, dates):
+    def measured_sort(frame, *columns):
+        sorted_rows.append(largest_partition(frame))
+        return sort(frame, *columns)
+
+    rows = [sale(date_id=f"DT{n % dates:05}", revenue=n) for n in range(3000)] + [sale(load_no=2)]
+    source, bronze = sales(spark, *rows), Warehouse(spark, str(tmp_path)).bronze
+    bronze.copy_history(source.coalesce(1))
+    size = sum(path.stat().st_size for path in files_below(bronze.folder))
+    sort, sorted_rows = type(source).sortWithinPartitions, []
+    monkeypatch.setattr(type(source), "sortWithinPartitions", measured_sort)
+    monkeypatch.setattr("starlift.plans.compaction.SORT_BYTES", 80_000, raising=False)
+
+    assert compact(bronze, target_bytes=size // 2).files_after == 2
+    assert max(sorted_rows) < 500
+    assert rows_of(bronze.stored().drop("batch", "file")) == Counter(rows)
+    assert_ranges_apart(bronze.stored().where("load_no = 1").select("file", "date_id").collect())
+
+
 def test_loads_and_withdrawals_go_on_between_compactions(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), incremental=True)
     warehouse.replay(sales(spark, *FIRST, *THIRD))
