@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from starlift.operators.lookup import keyed_names, matching
 from starlift.operators.mapping import file_ledger, map_columns
-from starlift.session import checkpoint_with, local_frame, staged
+from starlift.session import checkpoint_with, local_frame, staged, table_codec
 from starlift.sources import filesystem
 from starlift.sources.feeds import SALES_FEED, Feed
 from starlift.sources.lines import (
@@ -98,7 +98,7 @@ def ingest_once(
     files are tried again. ``finished`` only spares unchanged files from being read.
     """
     files = finished.pending(_choose_files(finished.journal.spark, folder, file_names))
-    with _validated(finished.journal.spark, files, feed) as checked:
+    with _validated(finished.journal.spark, files, feed, by_content=True) as checked:
         held = source.receipts()
         new = {name: receipt for name, receipt in checked.receipts.items() if receipt not in held}
         if new or not held:
@@ -119,15 +119,24 @@ def validate_files(
 
 
 @contextmanager
-def _validated(spark: SparkSession, files: Sequence[TextFile], feed: Feed) -> Iterator[_Validated]:
-    """Parse files once, and log those that fail. Their records last for the length of a block."""
-    hashes = {f"_hash_{seed}": F.xxhash64(F.lit(seed), "line_no", "line_text") for seed in (1, 2)}
+def _validated(
+    spark: SparkSession, files: Sequence[TextFile], feed: Feed, by_content: bool = False
+) -> Iterator[_Validated]:
+    """Parse files once, and log those that fail. Their records last for the length of a block.
+
+    A receipt is the file's name. Only ``by_content`` it also holds hashes of all lines, since
+    those can't be compressed and add much to what is staged.
+    """
+    seeds = (1, 2) if by_content else ()
+    hashes = {f"_hash_{seed}": F.xxhash64(F.lit(seed), "line_no", "line_text") for seed in seeds}
+    noted = hashes | {"line_no": F.when(F.isnotnull("reason"), F.col("line_no"))}
+    codec = table_codec(spark)
     receipt = F.concat_ws(":", *map(F.bit_xor, hashes), "file_name")
     # There is one outcome for each file, so they are no more than the folder's listing.
     outcomes = F.collect_list(F.struct("file_name", "status", "first_bad_line", "receipt"))
     with (
         numbered_lines(spark, [file for file in files if not file.is_hidden]) as lines,
-        staged(map_columns(lines, feed).withColumns(hashes).drop("line_text")) as mapped,
+        staged(map_columns(lines, feed).withColumns(noted).drop("line_text"), codec) as mapped,
     ):
         ledger = file_ledger(mapped, receipt=receipt)
         ledger, found = checkpoint_with(ledger, outcomes=F.to_json(outcomes))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlift.operators.lookup import keyed, lookup
-from starlift.session import local_frame, staged
+from starlift.session import local_frame, staged, table_codec
 from starlift.sources import filesystem
 from starlift.sources.journal import Journal
 from starlift.sources.partitions import partition_value
@@ -169,7 +169,8 @@ def numbered_lines(spark: SparkSession, files: Sequence[TextFile]) -> Iterator[D
     """
     split = ["file_name", "piece", "split"]
     so_far = Window.partitionBy("file_name").orderBy(F.length("piece"), "piece", "split")
-    with staged(scan_lines(spark, files).select("file_name", "position.*", "line_text")) as scanned:
+    lines = scan_lines(spark, files).select("file_name", "position.*", "line_text")
+    with staged(lines, table_codec(spark)) as scanned:
         shifts = (
             scanned.groupBy(*split)
             .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))

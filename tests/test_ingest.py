@@ -2,9 +2,12 @@
 
 import os
 from collections import Counter
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
+from starlift import session
 from starlift.model import SALE_COLUMNS
 from starlift.plans.ingest import (
     SalesIntake,
@@ -165,6 +168,21 @@ def test_feeds_with_their_own_dialects_and_mappings_share_a_table(spark, tmp_pat
     assert failed == Counter([("piped", "y.csv", "bad_header")])
 
 
+def test_feeds_are_staged_tightly_and_without_hashes(spark, tmp_path, monkeypatch):
+    def inspected(*arguments):
+        rows = through_parquet(*arguments)
+        copies.extend(pq.read_metadata(urlparse(file).path) for file in rows.inputFiles())
+        return rows
+
+    through_parquet, copies, appended = session._through_parquet, [], Counter()
+    monkeypatch.setattr(session, "_through_parquet", inspected)
+    feeds = {write_tree(tmp_path, {"a.csv": GOOD_FILE}): Feed()}
+    ingest_feeds(spark, feeds, lambda rows: appended.update(rows_of(rows)))
+    assert appended == Counter([("sales", "a.csv", *SALE)])
+    assert {copy.row_group(0).column(0).compression for copy in copies if copy.num_rows} == {"ZSTD"}
+    assert not [name for copy in copies for name in copy.schema.names if "hash" in name]
+
+
 def test_a_corrected_file_replaces_its_rows_and_its_quarantine(spark, tmp_path):
     intake, landing = SalesIntake(spark, str(tmp_path / "intake")), tmp_path / "landing"
     bad = RECORD.replace(",2025,", ",25th,")
