@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlift.functions.conditions import any_null, any_of
-from starlift.model import FACT_KEYS, SALE_DIMENSIONS, SALE_IDS
-from starlift.operators.lookup import keyed, lookup
+from starlift.model import FACT_KEYS, SALE_DIMENSIONS, SALE_IDS, Dimension
+from starlift.operators.lookup import Keyed, keyed, keyed_with, lookup
 from starlift.plans.bronze import Bronze
 from starlift.plans.star import FACT_TABLE, Star, StarVersion
 from starlift.plans.warehouse import Warehouse
-from starlift.session import run_together
+from starlift.session import map_together, run_together
 from starlift.sources.snapshots import SnapshotTable
 
 _REPORT_PAUSE_SECONDS = 0.5
@@ -54,8 +54,8 @@ def star_consistency(star: StarVersion, bronze: Bronze) -> DataFrame:
     and no fact row has a key that its dimensions lack (``dangling_rows``).
     """
     mark = F.lit(star.fact.notes["mark"]).cast("string")
-    dangling = any_of(F.isnotnull(d.key) & F.isnull(d.id) for d in star.members)
-    facts = star.sales().select(F.lit(True).alias("is_fact"), dangling.alias("dangling"))
+    members = {dimension: stored.read() for dimension, stored in star.members.items()}
+    facts = _checked(star.fact.read(), members).select(F.lit(True).alias("is_fact"), "dangling")
     copied = bronze.read(star.fact.notes["batches"])
     return facts.union(copied.select(F.lit(False), F.lit(False))).agg(
         F.lit(star.fact.version).alias("version"),
@@ -77,9 +77,7 @@ def watch_by_name(star: Star, change: Callable[[], object]) -> set[tuple[int, in
     def report() -> None:
         facts = star.spark.table(star.fact.name)
         known = {d: star.spark.table(star.dimension(d).name) for d in SALE_DIMENSIONS}
-        sales = lookup(facts, *(keyed(known[d].select(d.key, d.id), d.key) for d in known))
-        dangling = any_of(F.isnotnull(d.key) & F.isnull(d.id) for d in SALE_DIMENSIONS)
-        seen.add(tuple(sales.agg(F.count("*"), F.count_if(dangling)).first()))
+        seen.add(tuple(_checked(facts, known).agg(F.count("*"), F.count_if("dangling")).first()))
 
     def keep_reporting() -> None:
         while not ended.wait(_REPORT_PAUSE_SECONDS):
@@ -96,6 +94,40 @@ def watch_by_name(star: Star, change: Callable[[], object]) -> set[tuple[int, in
     return seen
 
 
+def _checked(facts: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """For each row of the fact joined to its members, whether one of its keys is ``dangling``."""
+    checks = map_together(facts.sparkSession, lambda d: _key_check(members[d], d), members)
+    tables, strays = zip(*checks, strict=True)
+    facts = facts.select("*", *map(_key_block, members))
+    return lookup(facts, *tables).select(any_of(strays).alias("dangling"))
+
+
+def _key_check(members: DataFrame, dimension: Dimension) -> tuple[Keyed, Column]:
+    """A table to look facts up in, and the condition that their key leads to no id.
+
+    The table has one bit for each key. Keys lie close together, so even that of a very large
+    dimension can be broadcast. If a key repeats, the members themselves are joined, so that the
+    facts which they multiply show.
+    """
+    key, bits = dimension.key, f"_{dimension.name}_bits"
+    bit = F.expr(f"shiftleft(1L, int(bigint({key}) & 63))")
+    blocks = members.groupBy(_key_block(dimension)).agg(
+        F.bit_or(F.when(F.isnotnull(dimension.id), bit)).alias(bits),
+        (F.count(key) > F.bit_count(F.bit_or(bit))).alias(repeats := f"_{dimension.name}_repeats"),
+    )
+    table, found = keyed_with(blocks, blocks.columns[0], repeats=F.count_if(repeats))
+    if found["repeats"]:
+        is_unknown, table = F.isnull(dimension.id), keyed(members.select(key, dimension.id), key)
+    else:
+        is_unknown = F.coalesce(bits, F.lit(0)).bitwiseAND(bit) == 0
+    return table, F.isnotnull(key) & is_unknown
+
+
+def _key_block(dimension: Dimension) -> Column:
+    """The 64 keys of a block share one integer."""
+    return F.shiftright(F.col(dimension.key).cast("bigint"), 6).alias(f"_{dimension.name}_block")
+
+
 def member_keys(star: StarVersion) -> DataFrame:
     """Every member of every dimension: ``dimension``, ``member_id`` and ``member_key``."""
     members = [
