@@ -143,9 +143,10 @@ def keys_by_id(stored: Snapshot, dimension: Dimension) -> Keyed:
     return Keyed(stored.read().select(dimension.id, dimension.key), (dimension.id,), stored.size)
 
 
-def members_by_key(stored: Snapshot, dimension: Dimension) -> Keyed:
-    """The lookup from surrogate key to business id and attributes."""
-    members = stored.read().select(dimension.key, dimension.id, *dimension.attributes)
+def members_by_key(stored: Snapshot, dimension: Dimension, ids_only: bool = False) -> Keyed:
+    """The lookup from surrogate key to business id and, unless ``ids_only``, attributes."""
+    attributes = () if ids_only else dimension.attributes
+    members = stored.read().select(dimension.key, dimension.id, *attributes)
     return Keyed(members, (dimension.key,), stored.size)
 
 

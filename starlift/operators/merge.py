@@ -93,7 +93,8 @@ def merge_into(
 
     One pass over the stored keys finds the matches. Only the folders that hold one are rewritten;
     the other source rows are appended. If the table has sections, they must follow from the keys,
-    and that pass reads only those that the source falls into.
+    and that pass reads only those that the source falls into. For a large source it would shuffle
+    them all anyway, so if the table can't repeat a key, they are merged and rewritten in one join.
 
     Each of the ``aliases`` maps values of one key column to the value that each is an ``alias_of``.
     A stored row matches through its aliases and keeps them. A table that has only ever taken
@@ -109,6 +110,9 @@ def merge_into(
 
     strays = any(alias.keys[0] in (base.section_by or "") for alias in aliases)
     near = base.folders if strays else base.folders_near(source.rows)
+    if is_unique and near and not source.fits_broadcast:
+        merged = merge(base.read(near), source, update, unique_target=True)
+        return table.publish(merged, base, replacing=near, **(base.notes | notes))
     changed, touched = _located(source, base, near, aliases)
     merged = base.read([])
     if touched:

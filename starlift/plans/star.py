@@ -20,7 +20,7 @@ from starlift.operators.dimension import (
     load_dimension,
     members_by_key,
 )
-from starlift.operators.lookup import Keyed, keyed, lookup, narrowed
+from starlift.operators.lookup import Keyed, keyed, narrowed
 from starlift.operators.merge import merge_into, take_greatest, unambiguous
 from starlift.operators.repeats import greatest_per_key
 from starlift.session import map_together
@@ -43,9 +43,10 @@ def with_keys(rows: DataFrame, members: Members) -> DataFrame:
     return bundled_lookup(rows, *(keys_by_id(stored, d) for d, stored in members.items()))
 
 
-def with_members(facts: DataFrame, members: Members) -> DataFrame:
-    """Add the ids and attributes to which the surrogate keys lead."""
-    return bundled_lookup(facts, *(members_by_key(stored, d) for d, stored in members.items()))
+def with_members(facts: DataFrame, members: Members, ids_only: bool = False) -> DataFrame:
+    """Add the ids and, unless ``ids_only``, the attributes to which the surrogate keys lead."""
+    tables = (members_by_key(stored, d, ids_only) for d, stored in members.items())
+    return bundled_lookup(facts, *tables)
 
 
 @dataclass(frozen=True)
@@ -58,10 +59,13 @@ class StarVersion:
     fact: Snapshot
     members: Members
 
-    def sales(self, *dimensions: Dimension) -> DataFrame:
-        """The fact rows with what their keys lead to in the given dimensions, by default in all."""
+    def sales(self, *dimensions: Dimension, ids_only: bool = False) -> DataFrame:
+        """The fact rows with what their keys lead to in the given dimensions, by default in all.
+
+        With ``ids_only``, larger dimensions can be read without a shuffle of the fact.
+        """
         wanted = {dimension: self.members[dimension] for dimension in dimensions or self.members}
-        return with_members(self.fact.read(), wanted)
+        return with_members(self.fact.read(), wanted, ids_only)
 
 
 @dataclass(frozen=True)
@@ -165,9 +169,9 @@ class Star:
         This fact keeps each row's ``load_no`` and its null keys match each other, so sales that
         come out of order or a second time can neither undo a correction nor be added twice.
         """
-        newest = greatest_per_key(silver, SALE_IDS, CORRECTION_ORDER)
-        facts = lookup(newest, *_keys_for(silver, members), costly=True)
-        source = keyed(facts.select(*CORRECTION_ORDER, *FACT_KEYS), *FACT_KEYS, null_safe=True)
+        facts = bundled_lookup(silver, *_keys_for(silver, members))
+        newest = greatest_per_key(facts, FACT_KEYS, CORRECTION_ORDER)
+        source = keyed(newest.select(*CORRECTION_ORDER, *FACT_KEYS), *FACT_KEYS, null_safe=True)
         merged = merge_into(self.fact, source, take_greatest, **_versions(members))
         return StarVersion(merged, members)
 

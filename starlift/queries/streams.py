@@ -84,7 +84,7 @@ def stream_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact as a stream merges it: the newest measures of each combination of the four ids."""
     star = Star(spark, scratch_folder(spark, "gold"), dates_per_section=DATES_PER_SECTION)
     _stream_sales(spark, data_dir, lambda sales: maintain_star(sales, star))
-    return star.read().sales().select(*SALE_IDS, "load_no", *MEASURES)
+    return star.read().sales(ids_only=True).select(*SALE_IDS, "load_no", *MEASURES)
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

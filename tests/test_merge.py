@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starlift.operators.lookup import keyed
+from starlift.operators.lookup import BROADCAST_SETTING, keyed
 from starlift.operators.merge import (
     AmbiguousMergeError,
     merge,
@@ -16,9 +16,11 @@ from starlift.operators.merge import (
     unambiguous,
 )
 from starlift.plans.compaction import CompactionReport, compact_sections
+from starlift.plans.silver import to_silver
+from starlift.plans.star import Star
 from starlift.session import local_frame
 from starlift.sources.snapshots import SnapshotTable
-from tests.support import rows_of
+from tests.support import rows_of, sale, sales, settings
 
 KEYS = ("day", "shop")
 
@@ -116,6 +118,29 @@ def test_inserts_rewrite_nothing_and_a_correction_one_section(spark, tmp_path, e
     assert rows_of(third.read()) == merged_by_hand(stored + added, [(21, "a", 3)], False)
 
 
+def test_a_large_batch_of_sales_is_merged_in_one_join(spark, tmp_path, monkeypatch):
+    def sold(branches, **changes):
+        return [sale(branch_id=branch, branch_name="North " * 20, **changes) for branch in branches]
+
+    def keep_newest(*rows):
+        return star.keep_newest(to_silver(sales(spark, *rows)), members)
+
+    star = Star(spark, str(tmp_path), dates_per_section=1)
+    branches = [None, *(f"B{n}" for n in range(299))]
+    first = [*sold(branches[:200], revenue=1, load_no=2), sale(date_id="DT00002")]
+    second = sold(branches[:100], revenue=2, load_no=3) * 2 + sold(branches, revenue=3)
+    members = star.load_dimensions(to_silver(sales(spark, *first, *second)))
+    # Without these two, a merge or read that shuffles the facts once more fails.
+    monkeypatch.delattr("starlift.operators.lookup._salted_join")
+    monkeypatch.delattr("starlift.operators.merge._located")
+    with settings(spark, {BROADCAST_SETTING: 12_000}):
+        before, after = keep_newest(*first), keep_newest(*second)
+        found = rows_of(after.sales(ids_only=True), "branch_id", "revenue")
+    revenues = [2] * 100 + [1] * 100 + [3] * 100
+    assert found == Counter([*zip(branches, revenues, strict=True), ("B1", 100)])
+    assert len(set(before.fact.folders) & set(after.fact.folders)) == 1
+
+
 def test_compaction_gathers_only_the_small_folders_of_a_section(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), section_by="day div 10")
     assert compact_sections(table) == CompactionReport()
