@@ -1,6 +1,10 @@
+import os
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -71,6 +75,18 @@ def test_the_plan_for_billions_of_pieces_is_small_and_nearly_full():
     assert sum(layout.copies for layout in layouts) < 1.01 * lengths.sum() * 50_000 / 1024
 
 
+def test_planning_ends_in_a_process_that_has_forked():
+    script = (
+        "import os; from starlift.llm.linear_grouping import plan_layouts;"
+        "os.fork() or os._exit(0); os.wait();"
+        "layouts = plan_layouts(dict.fromkeys(range(385, 640), 2), 1024, 256, 256);"
+        "print(sum(layout.copies for layout in layouts))"
+    )
+    top, threaded = Path(__file__).parents[2], os.environ | {"OPENBLAS_NUM_THREADS": "8"}
+    command = [sys.executable, "-c", script]
+    assert int(subprocess.check_output(command, cwd=top, env=threaded, timeout=30)) == 255
+
+
 def test_the_query_cuts_like_the_library_and_wastes_little(spark, larger_tables):
     packed = queries.packed_sequences(spark, larger_tables).collect()
     expected = expected_pieces(stored_texts(larger_tables), 1024)
